@@ -1,0 +1,61 @@
+"""A stored table that takes frequent, small changes by key."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.operators.keyed import apply_changes
+from tillhouse.sources.tables import Table
+
+MERGE_EVERY = 32
+
+
+class UpsertTable:
+    """Changes are appended and applied on reading, so a write costs only as much as it changes.
+
+    Every ``merge_every`` writes they are merged into the stored rows, which keeps reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY):
+        self._table = Table(spark, path)
+        self._merge_every = merge_every
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self._table.exists
+
+    @property
+    def notes(self) -> dict:
+        """What writers have recorded; a note stays until it is given again."""
+        return self._table.notes
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current().drop("_deleted", "_version")
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], *, delete_flag: str | None = None, notes: Mapping | None = None
+    ) -> "UpsertTable":
+        """Insert or replace rows, at most one per key. Those whose ``delete_flag`` column is true are deleted."""
+        version = self._table.version + 1
+        values = [column for column in rows.columns if column != delete_flag]
+        changes = rows.selectExpr(*values, f"{delete_flag or 'false'} AS _deleted", f"{version} AS _version")
+        notes = {**self.notes, **(notes or {}), "keys": list(keys)}
+        if not self.exists:
+            self._table.replace(changes.where("NOT _deleted"), notes={**notes, "merged": version})
+        elif version - notes["merged"] >= self._merge_every:
+            self._table.replace(self._apply(self._current(), changes), notes={**notes, "merged": version})
+        else:
+            self._table.append(changes, notes=notes)
+        return self
+
+    def _current(self) -> DataFrame:
+        stored = self._table.read()
+        merged = self.notes["merged"]
+        if merged == self._table.version:
+            return stored
+        return self._apply(stored.where(f"_version <= {merged}"), self._table.read(after_version=merged))
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return apply_changes(rows, changes, self.notes["keys"], newest_first="_version DESC", is_delete="_deleted")
