@@ -6,6 +6,8 @@ from datetime import UTC, date, datetime, time, timedelta
 GRAINS = ("day", "week", "month", "quarter", "year")
 DAY = timedelta(days=1)
 
+_EPOCH = date(1970, 1, 1)
+
 # ISO 8601 in its extended form: the local date and time, and the zone that may follow.
 _ISO_LOCAL = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
@@ -89,12 +91,12 @@ def in_lookback(timestamp: str, now: datetime, lookback: timedelta) -> str:
 def on_days(timestamp: str, days: Iterable[date | None]) -> str:
     """Whether the timestamp lies on one of the days, as ranges that a scan can use; None stands for null."""
     days = set(days)
-    known = sorted(days - {None})
-    firsts = [day for day in known if day - DAY not in days]
-    lasts = [day for day in known if day + DAY not in days]
+    numbers = {(day - _EPOCH).days for day in days - {None}}
+    starts = sorted(86400 * number for number in numbers if number - 1 not in numbers)
+    ends = sorted(86400 * (number + 1) for number in numbers if number + 1 not in numbers)
     conditions = [
-        f"{timestamp} >= {instant(first)} AND {timestamp} < {instant(last + DAY)}"
-        for first, last in zip(firsts, lasts)
+        f"{timestamp} >= timestamp_seconds({start}) AND {timestamp} < timestamp_seconds({end})"
+        for start, end in zip(starts, ends)
     ]
     if None in days:
         conditions.append(f"{timestamp} IS NULL")

@@ -73,7 +73,13 @@ def refresh_silver(spark: SparkSession, bronze: Source, silver_dir: str) -> Data
 
 
 def refresh_gold_table(
-    spark: SparkSession, silver_dir: str, gold_dir: str, name: str, *, by_date: bool = False, database: str | None = None
+    spark: SparkSession,
+    silver_dir: str,
+    gold_dir: str,
+    name: str,
+    *,
+    by_date: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace one gold table from its stored silver table, and read it back.
 

@@ -38,7 +38,8 @@ def area_under_roc(rows: DataFrame, label: str, model: str, baseline: str) -> Da
 
     def area(which: str) -> str:
         only = f"FILTER (WHERE {which})"
-        return ratio(f"sum(hits * (misses_so_far - misses / 2)) {only}", f"double(sum(hits) {only}) * sum(misses) {only}")
+        pairs = f"double(sum(hits) {only}) * sum(misses) {only}"
+        return ratio(f"sum(hits * (misses_so_far - misses / 2)) {only}", pairs)
 
     return ranked.agg(*named(metric="'area_under_roc'", model=area("is_model"), baseline=area("NOT is_model")))
 

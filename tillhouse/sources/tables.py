@@ -129,9 +129,12 @@ class Table:
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table, so dropping it could delete data")
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-        location = f"{self.path}/{self._versions[-1].folder}"
-        catalog.createTable(name, location, self._marker["format"], StructType.fromJson(self._marker["schema"]))
-        if self._marker["partition_by"] and self._live_folders():
+        columns = StructType.fromJson(self._marker["schema"]).toDDL()
+        partitions = f"PARTITIONED BY (`{self._marker['partition_by']}`)" if self._marker["partition_by"] else ""
+        location = quoted(f"{self.path}/{self._versions[-1].folder}")
+        definition = f"({columns}) USING {self._marker['format']} {partitions} LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", args={"name": name})
+        if partitions:
             catalog.recoverPartitions(name)
 
     def _publish(self, mode: str, rows: DataFrame, layout: Mapping, notes: Mapping | None) -> "Table":

@@ -83,7 +83,8 @@ def start_silver(bronze: DataFrame, folder: str, *, interval: str | None = DEFAU
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as events:
-            append_once(spark, [(table, usable_events(events, spec).drop("event_id")) for spec, table in tables], batch_id)
+            outputs = [(table, usable_events(events, spec).select(*spec.columns)) for spec, table in tables]
+            append_once(spark, outputs, batch_id)
 
     keyed = bronze.where(one_of("event_type", FACT_TYPES)).select("*", *named(
         entity_id=by_type({spec.event_type: spec.id_column for spec in SILVER_TABLES}),

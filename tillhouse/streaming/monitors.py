@@ -106,8 +106,8 @@ def start_running_metrics(
         amount=as_total("total_amount"), lines=f"sort_array(transform({sold}, item -> {line}))"
     ))
 
-    def share(dimension: str, value: str, orders: str, revenue: str) -> str:
-        return f"struct('{dimension}' AS dimension, {value} AS dimension_value, {orders} AS orders, {revenue} AS revenue)"
+    def share(name: str, value: str, count: str, revenue: str) -> str:
+        return f"struct('{name}' AS dimension, {value} AS dimension_value, {count} AS orders, {revenue} AS revenue)"
 
     is_first = "if(line.product_id <=> get(lines, place - 1).product_id, 0, 1)"
     shares = drop_repeats(orders, ["order_id"], "created_at", horizon).selectExpr(f"""inline(concat(
