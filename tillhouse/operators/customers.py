@@ -80,7 +80,7 @@ def orphan_orders(placed_orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """The orders whose customer has no profile, each with the profile that has the order's email, if any."""
     known = materialize(profiles.select("customer_id", "email"))
     orders = placed_orders.select("order_id", "customer_id", "created_at", "total_amount", "customer_email")
-    orphans = orders.join(known, "customer_id", "left_anti").distinct()
+    orphans = orders.join(known, "customer_id", "left_anti").dropDuplicates(["order_id"])
     owners = known.selectExpr("email", "customer_id AS suggested_customer_id")
     return orphans.withColumn("email", F.lower("customer_email")).join(owners, "email", "left").select(
         "order_id", "customer_id", "created_at", "total_amount", "suggested_customer_id"
