@@ -86,6 +86,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(got) == len(wanted), (len(got), len(wanted))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The steps by which Spark computes the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

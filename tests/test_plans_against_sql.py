@@ -1,5 +1,6 @@
 """Every plan against its DuckDB statement: on the sample shop, on odd rows in a harsh session, and on no rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,11 +17,18 @@ def shop(request, spark, harsh_spark, odd_data, empty_data):
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(case["name"] for case in cases if case["shop"] == request.param)
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield folder, {name: pool.submit(lambda name=name: PLANS[name](session, folder).toArrow()) for name in names}
+        yield folder, {name: pool.submit(run, session, name, folder) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
+def run(session, name, folder):
+    result = PLANS[name](session, folder)
+    return result.toArrow(), physical_plan(result)
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
 def test_plan_gives_what_its_sql_states(shop, name):
     folder, results = shop
-    assert_same(results[name].result(), duck(folder, sql_of(name)))
+    rows, steps = results[name].result()
+    assert_same(rows, duck(folder, sql_of(name)))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", steps)

@@ -74,13 +74,13 @@ def test_bronze_lands_by_type_and_day_and_loses_no_message(spark, odd_rows, tmp_
         for piece in pieces:
             deliver_piece(data, odd_rows, piece)
         messages = stream_raw(spark, data, "hub_messages", files_per_trigger=1)
-        queries = ingest.start_bronze(messages, str(folder), interval=None)
-        run_to_end(*queries)
-        assert len(queries[0].recentProgress) == len(pieces)
+        query = ingest.start_bronze(messages, str(folder), interval=None)
+        run_to_end(query)
+        assert len(query.recentProgress) == len(pieces)
     landed = ingest.read_bronze(spark, str(folder))
     assert_same(landed, duck(data, sql_of("hub_to_bronze_stream")))
-    assert landed.count() + spark.read.parquet(f"{folder}/rejects").count() == len(odd_rows["hub_messages"])
-    assert (folder / "bronze/event_type=OrderEvent/year=2026/month=3/day=31").is_dir()
+    assert landed.count() + ingest.read_rejects(spark, str(folder)).count() == len(odd_rows["hub_messages"])
+    assert (folder / "messages/layer=bronze/event_type=OrderEvent/year=2026/month=3/day=31").is_dir()
     assert_same(ingest.read_bronze(spark, str(folder), ["007", "Ünï"]), landed.where("event_type IN ('007', 'Ünï')"))
 
 

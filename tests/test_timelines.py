@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same, settings
+from tests.helpers import assert_same, physical_plan, settings
 from tillhouse.operators.timelines import SLICE, SLICE_ROWS_SETTING, Timelines
 
 ORDER = ["moment", "id"]
@@ -44,7 +44,7 @@ def test_a_storm_of_copies_is_combined_before_the_shuffle_by_key(spark, rows):
     stormy = rows.union(spark.range(3000).selectExpr("-1L", "'hot'", "0", "5L"))
     with settings(spark, {SLICE_ROWS_SETTING: "40"}):
         numbered = Timelines.of(stormy, ["key"], ORDER, drop_repeats=True).numbered("n").rows
-    assert "REPARTITION_BY_COL" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in physical_plan(numbered)
     assert tuple(numbered.where("key = 'hot'").selectExpr("count(DISTINCT n)", "max(n)").first()) == (2001, 2001)
 
 

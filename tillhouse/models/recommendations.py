@@ -19,7 +19,7 @@ from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.timelines import Timelines
 from tillhouse.sources.scratch import materialize
 
-# Interest is counted in views: what a purchase is worth, and what everyone is assumed to have in the whole shop.
+# Having viewed a product is one unit of interest. These are the units of a purchase, and everyone's in the shop.
 _PURCHASE_INTEREST = 3
 _SHOP_INTEREST = 10
 _FAVOURITE_CATEGORIES = 4
@@ -35,10 +35,11 @@ def recommend_products(placed_orders: DataFrame, behaviour: DataFrame, cutoff: d
         bought.selectExpr("customer_id", "inline(items)").where(IS_SALE).select("customer_id", "product_id").distinct()
     )
     seen = behaviour.where(f"event_type = 'View' AND product_id IS NOT NULL AND event_time < {instant(cutoff)}")
-    views = materialize(
-        seen.groupBy("customer_id", "product_id", "category").agg(*named(interest="count(DISTINCT event_id)"))
-    )
-    interests = stacked([views, purchases.selectExpr("*", f"{_PURCHASE_INTEREST}L AS interest", "true AS is_owned")])
+    views = materialize(seen.select("customer_id", "product_id", "category").distinct())
+    interests = stacked([
+        views.selectExpr("*", "1 AS interest"),
+        purchases.selectExpr("*", f"{_PURCHASE_INTEREST} AS interest", "true AS is_owned"),
+    ])
 
     sightings = views.where("category IS NOT NULL").groupBy("product_id", "category").count()
     categories = first_per_key(sightings, ["product_id"], "count DESC, category").drop("count")

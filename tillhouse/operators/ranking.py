@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.operators.timelines import Timelines
+from tillhouse.sources.scratch import materialize
 
 MAX_PAGE_SIZE = 100
 
@@ -39,13 +40,14 @@ def latest_rows(rows: DataFrame, time: str, tie_break: str, count: int = 10) ->
 def paginate(rows: DataFrame, ascending: Sequence[str], page: int = 1, page_size: int = 10) -> DataFrame:
     """One page of rows by ascending expressions, each with its ``position`` and the page counts.
 
-    Early pages are a top-k. Deep ones number the rows in parallel, so no task sorts all that precedes them.
+    The rows are computed once for both. Early pages are a top-k. Deep ones number the rows in parallel, so no task
+    sorts all that precedes them.
     """
     if page < 1:
         raise ValueError("pages count from 1")
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"the page size must be from 1 to {MAX_PAGE_SIZE}")
-    last = page * page_size
+    rows, last = materialize(rows), page * page_size
     if last < MAX_TOP:
         numbered = top(rows, ", ".join(ascending), last)
     else:

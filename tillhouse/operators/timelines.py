@@ -168,7 +168,11 @@ def _with_slices(
 ) -> DataFrame:
     """Number each hot row's slice: the count of its key's cuts up to the row, found by binary search."""
     placed = rows.select("*", *named(_key=_as_struct(keys), _place=_as_struct(order)))
-    placed = placed.join(F.broadcast(cuts), "_key", "left").withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
+    if keys:
+        placed = placed.join(F.broadcast(cuts), "_key", "left")
+    else:
+        placed = placed.withColumn("_cuts", cuts.select("_cuts").scalar())
+    placed = placed.withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         advance = f"if(get(_cuts, {SLICE} + {step - 1}) <= _place, {step}, 0)"

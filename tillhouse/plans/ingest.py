@@ -29,10 +29,13 @@ def capture_facts_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def hub_to_bronze_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hub_to_bronze_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_trigger: int | None = None
+) -> DataFrame:
     """Land the event log in a bronze folder by type and day, set invalid messages aside, and list bronze."""
     folder = f"{output_folder(spark, out_dir)}/landing"
-    run_to_end(*ingest.start_bronze(stream_raw(spark, data_dir, "hub_messages"), folder, interval=None))
+    messages = stream_raw(spark, data_dir, "hub_messages", files_per_trigger=files_per_trigger)
+    run_to_end(ingest.start_bronze(messages, folder, interval=None))
     return ingest.read_bronze(spark, folder)
 
 

@@ -10,6 +10,7 @@ A table has one writer at a time. Nothing is ever deleted; ``superseded`` names
 import uuid
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
+        self._partitions_in = cache(self._root.names)
         self._versions = [_Version.parse(name) for name in self._root.names(_MARKERS)]
         self._marker = self._root.read_json(f"{_MARKERS}/{self._versions[-1].name}") if self._versions else {}
 
@@ -166,7 +168,7 @@ class Table:
             if version.number <= after_version:
                 break
             if self._marker["partition_by"]:
-                partitions = self._root.names(version.folder)
+                partitions = self._partitions_in(version.folder)
                 folders += [f"{version.folder}/{name}" for name in partitions if name not in replaced]
                 if version.mode == "partitions":
                     replaced.update(partitions)

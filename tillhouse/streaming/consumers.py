@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,7 @@ def start_capture(
     spark = messages.sparkSession
     facts = {event_type: Table(spark, f"{folder}/{event_type}") for event_type in FACT_TYPES}
     rejected = Table(spark, f"{folder}/dead_letters")
+    open_envelopes = cache(lambda: Table(spark, envelope_path))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as captured:
@@ -42,7 +44,7 @@ def start_capture(
             append_once(spark, [*outputs, (rejected, capture.dead_letters(captured))], batch_id)
         if envelope_path:
             try:
-                forward_envelopes(facts, Table(spark, envelope_path))
+                forward_envelopes(facts, open_envelopes())
             except Exception:
                 log.exception("facts are stored, but could not be forwarded to %s", envelope_path)
 

@@ -14,42 +14,39 @@ from tillhouse.sources.schemas import FACT_TYPES, RAW_SCHEMAS
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, drop_repeats, start, start_batches
 
-BRONZE_PARTITIONS = ("event_type", "year", "month", "day")
-
 _MESSAGE_COLUMNS = ("partition_id", "sequence_number", "byte_offset", "enqueued_time", "body")
-_BRONZE_SCHEMA = f"""
+_LANDED_SCHEMA = f"""
     event_timestamp timestamp, {RAW_SCHEMAS['hub_messages']}, unusual_type string,
-    event_type string, year int, month int, day int"""
+    layer string, event_type string, year int, month int, day int"""
 
 # A type that no file system is sure to take as a folder name goes to one shared folder, and is kept in its rows.
 _FITS_A_FOLDER = r"event_type RLIKE r'\A(?!_)\p{Print}{1,64}\z'"
 _SHARED_FOLDER = "_unusual"
 
 
-def start_bronze(
-    messages: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Land valid messages raw in ``bronze``, partitioned by type and UTC day, and the others in ``rejects``.
+def start_bronze(messages: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Land valid messages raw in ``messages/layer=bronze``, by type and UTC day, and the rest in ``layer=rejects``.
 
-    Both are plain Parquet folders. The intake per trigger is set on the stream's reader.
+    Both are plain Parquet and belong to one sink, so each message is parsed once and is never missing from both.
+    The intake per trigger is set on the stream's reader.
     """
-    spark, decoded = messages.sparkSession, decode_envelopes(messages)
-    valid = decoded.where(IS_VALID).withColumns({
+    landed = decode_envelopes(messages).withColumns({
+        "layer": F.expr(f"if({IS_VALID}, 'bronze', 'rejects')"),
         "unusual_type": F.expr(f"if({_FITS_A_FOLDER}, NULL, event_type)"),
-        "event_type": F.expr(f"if({_FITS_A_FOLDER}, event_type, '{_SHARED_FOLDER}')"),
+        "event_type": F.expr(f"if({IS_VALID}, if({_FITS_A_FOLDER}, event_type, '{_SHARED_FOLDER}'), NULL)"),
     })
-    invalid = decoded.where(f"NOT ({IS_VALID})").select(*_MESSAGE_COLUMNS)
-    landing = valid.writeStream.format("parquet").partitionBy(*BRONZE_PARTITIONS).option("path", f"{folder}/bronze")
-    rejecting = invalid.writeStream.format("parquet").option("path", f"{folder}/rejects")
-    return (
-        start(spark, landing, f"{folder}/checkpoint/bronze", interval),
-        start(spark, rejecting, f"{folder}/checkpoint/rejects", interval),
-    )
+    writer = landed.writeStream.format("parquet").partitionBy("layer", "event_type", "year", "month", "day")
+    return start(messages.sparkSession, writer.option("path", f"{folder}/messages"), folder, interval)
+
+
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that ``start_bronze`` has set aside, as they arrived."""
+    return _read_layer(spark, folder, "rejects").select(*_MESSAGE_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, folder: str, event_types: Sequence[str] | None = None) -> DataFrame:
     """The messages that ``start_bronze`` has landed; with ``event_types``, only their folders are read."""
-    landed = spark.read.schema(_BRONZE_SCHEMA).parquet(f"{folder}/bronze")
+    landed = _read_layer(spark, folder, "bronze")
     event_type = "coalesce(unusual_type, event_type)"
     if event_types is not None:
         landed = landed.where(one_of("event_type", [*event_types, _SHARED_FOLDER]))
@@ -94,6 +91,10 @@ def start_silver(bronze: DataFrame, folder: str, *, interval: str | None = DEFAU
     return start_batches(unseen, store, folder, interval)
 
 
+def _read_layer(spark: SparkSession, folder: str, layer: str) -> DataFrame:
+    return spark.read.schema(_LANDED_SCHEMA).parquet(f"{folder}/messages").where(f"layer = {quoted(layer)}")
+
+
 def _routed(events: DataFrame, event_type: str) -> DataFrame:
     return events.where(f"event_type = {quoted(event_type)}").select(
         "event_type", "partition_id", "sequence_number", "event_timestamp", *fact_columns(event_type)

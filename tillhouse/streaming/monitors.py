@@ -25,6 +25,8 @@ from tillhouse.streaming.runtime import (
     with_horizon,
 )
 
+_HOURS_PER_STATE_ROW = 8
+
 
 def read_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of the monitor that was started on a folder."""
@@ -127,8 +129,20 @@ def _figures(spark: SparkSession, folder: str) -> UpsertTable:
 
 
 def _trailing_hour_counts(events: DataFrame, ids: list[str], by: list[str], horizon: str | None) -> DataFrame:
-    """Count distinct events per ``window_end``. A trailing hour includes its end, unlike Spark's windows."""
+    """Count distinct events per ``window_end``. A trailing hour includes its end, unlike Spark's windows.
+
+    Every event lies in four hours. One row of state counts a run of consecutive hours, so that an event touches one
+    row or two instead of four.
+    """
+    hour, step = 3600, 900
     just_before = events.withColumn("event_time", F.expr(shifted("event_time", -timedelta(microseconds=1))))
-    hours = named(hour="window(event_time, '1 hour', '15 minutes')")
-    counts = drop_repeats(just_before, ids, "event_time", horizon).groupBy(*hours, *by).count()
-    return counts.selectExpr("hour.end AS window_end", *by, "count")
+    length, slide = hour + (_HOURS_PER_STATE_ROW - 1) * step, _HOURS_PER_STATE_ROW * step
+    in_runs = drop_repeats(just_before, ids, "event_time", horizon).select("*", *named(
+        run=f"window(event_time, '{length} seconds', '{slide} seconds')"
+    ))
+    elapsed = "unix_seconds(event_time) - unix_seconds(run.start)"
+    counters = (f"count_if({elapsed} BETWEEN {start} AND {start + hour - 1})" for start in range(0, slide, step))
+    runs = in_runs.groupBy("run", *by).agg(*named(counts=f"array({', '.join(counters)})"))
+    return runs.selectExpr("run", *by, "posexplode(counts) AS (place, count)").where("count > 0").selectExpr(
+        f"timestamp_seconds(unix_seconds(run.start) + {hour} + {step} * place) AS window_end", *by, "count"
+    )

@@ -26,11 +26,11 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a stream on a checkpoint, at an interval or, without one, until the available input is used up."""
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+    """Start a stream on a folder's checkpoint, at an interval or, without one, until the input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(spark):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def start_batches(
@@ -38,7 +38,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a stream that hands the new or changed rows of each micro-batch, and its number, to ``handle``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(stream.sparkSession, writer, f"{folder}/checkpoint", interval)
+    return start(stream.sparkSession, writer, folder, interval)
 
 
 def start_upserts(
@@ -56,14 +56,12 @@ def start_upserts(
     return start_batches(totals, upsert, folder, interval)
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for streams that were started without an interval. If one fails, all are stopped."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream that was started without an interval, and stop it if the wait is interrupted."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def has_batch(table: Table | UpsertTable, batch_id: int) -> bool:
