@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import PLANS, assert_same, duck, sample_data, sql_of
+from tests.helpers import PLANS, assert_same, duck, physical_plan, sample_data, sql_of
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])

@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import PLANS, assert_same, deliver, duck, minute, sql_of, tuples
+from tillhouse.jobs.refresh import refresh_lakehouse
 from tillhouse.plans.lakehouse_sql import SILVER_INCREMENTAL_LOAD
-from tillhouse.sources.envelopes import fact_columns, typed_events
+from tillhouse.sources.envelopes import as_bronze, fact_columns, from_kafka, typed_events
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.readers import stream_raw
 from tillhouse.sources.schemas import FACT_TYPES
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import consumers, ingest, monitors
 from tillhouse.streaming.cart_alerts import CartAlerts
-from tillhouse.streaming.runtime import run_to_end
+from tillhouse.streaming.runtime import has_batch, run_to_end
 
 PIECES = 3
 
@@ -112,6 +113,26 @@ def test_facts_are_stored_while_forwarding_fails_and_forwarded_once_afterwards(s
     assert_same(Table(spark, f"{folder}/dead_letters").read().drop("body"), duck(data, sql_of("capture_rejections")))
 
 
+def test_an_order_travels_from_the_bus_through_the_event_log_to_gold(spark, odd_data, tmp_path):
+    facts = PLANS["capture_facts_stream"](spark, odd_data, str(tmp_path))
+    records = Table(spark, tmp_path / "facts/envelopes").read().selectExpr(
+        "binary(body) AS value", "0 AS partition", "bigint(substr(message_id, 9)) AS offset", "now() AS timestamp"
+    )
+    from_kafka(records).write.parquet(f"{tmp_path}/log/hub_messages.parquet")
+    landed = PLANS["hub_to_bronze_stream"](spark, f"{tmp_path}/log", str(tmp_path))
+    refresh_lakehouse(spark, as_bronze(landed), f"{tmp_path}/silver", f"{tmp_path}/gold")
+    orders = facts.where("event_type = 'OrderEvent'").select("order_id", "event_timestamp").distinct().count()
+    statuses = Table(spark, tmp_path / "gold/order_status").read()
+    assert tuples(statuses.select("status", "order_count")) == [("Created", orders)]
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, tmp_path):
+    table = Table(spark, tmp_path).replace(spark.range(1), notes={"batch": 3})
+    assert (has_batch(table, 3), has_batch(table, 4)) == (True, False)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        has_batch(table, 0)
+
+
 def test_a_late_delete_moves_the_creation_of_a_replicated_product(spark, tmp_path):
     def change(number, kind):
         return {"change_id": number, "product_id": "p", "change_type": kind, "changed_at": minute(number)}

@@ -13,6 +13,9 @@ from tillhouse.sources.scratch import materialize
 
 _PLACE = "struct(occurred_at, event_id)"
 
+# What a payment takes from the step that creates it.
+_TERMS = ("order_id", "user_id", "amount", "currency")
+
 
 def payment_charges(placed_orders: DataFrame, currency: str = "USD") -> DataFrame:
     """One gateway charge, in cents, for each order with a real id, a real customer and no negative total."""
@@ -34,7 +37,7 @@ def payment_states(payment_events: DataFrame) -> DataFrame:
     is_create = "FILTER (WHERE event_id = created.event_id)"
     steps = _with_milestones(payment_events).rows.where("created IS NOT NULL")
     return steps.selectExpr("*", "settled.step <=> 'Complete' AS completed").groupBy("payment_id").agg(*named(
-        **{column: f"max({column}) {is_create}" for column in ("order_id", "user_id", "amount", "currency")},
+        **{column: f"max({column}) {is_create}" for column in _TERMS},
         status=first_label({
             "Refunded": f"any({refund})",
             "Completed": "any(completed)",
@@ -125,7 +128,10 @@ def _with_milestones(payment_events: DataFrame) -> Timelines:
         WHEN action = 'Process' AND {is_blank('gateway_id')} THEN NULL
         WHEN action IN ('Fail', 'Refund') AND {is_blank('reason')} THEN NULL
         ELSE action END"""
-    steps = payment_events.select("*", *named(step=step)).drop("gateway_id")
+    terms = {column: f"if(action = 'Create', {column}, NULL)" for column in _TERMS}
+    steps = payment_events.select("payment_id", "occurred_at", "event_id", "action", "reason", *named(
+        step=step, **terms
+    ))
     milestone = f"struct({_PLACE} AS place, step)"
     leaves_pending = f"step IN ('Process', 'Fail', 'Cancel') AND {_PLACE} > created"
     leaves_processing = f"step IN ('Complete', 'Fail', 'Cancel') AND {_PLACE} > opened.place"

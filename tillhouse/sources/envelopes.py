@@ -12,6 +12,7 @@ from tillhouse.functions.json_values import as_json, is_string, member, member_a
 from tillhouse.functions.times import utc_date
 from tillhouse.sources.schemas import BRONZE_FIELDS, EVENT_FIELDS, FACT_TYPES
 
+MESSAGE_COLUMNS = ("partition_id", "sequence_number", "byte_offset", "enqueued_time", "body")
 IS_VALID = "event_type IS NOT NULL AND event_timestamp IS NOT NULL"
 
 
@@ -25,6 +26,14 @@ def fact_columns(event_type: str) -> dict[str, str]:
     return {"detail_type" if field == "event_type" else field: field for field in EVENT_FIELDS[event_type]}
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as event log messages. Kafka numbers records but has no byte offset."""
+    return records.selectExpr(
+        "offset AS sequence_number", "bigint(partition) AS partition_id", "bigint(NULL) AS byte_offset",
+        "timestamp AS enqueued_time", "string(value) AS body",
+    )
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``body``; null unless the body is one complete JSON value."""
     # Filters cannot move through a generator, so the parse is not copied into each of them.
@@ -47,7 +56,7 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     day = utc_date("event_timestamp")
     return open_envelopes(messages).select(
         "event_type", "event_timestamp", *named(year=f"year({day})", month=f"month({day})", day=f"day({day})"),
-        "partition_id", "sequence_number", "byte_offset", "enqueued_time", "body",
+        *MESSAGE_COLUMNS,
     )
 
 
@@ -61,13 +70,13 @@ def typed_events(messages: DataFrame) -> DataFrame:
 
 
 def as_bronze(messages: DataFrame) -> DataFrame:
-    """Valid messages in the shape of the bronze table, ready for the silver jobs.
+    """Valid messages, fresh or landed, in the shape of the bronze table, ready for the silver jobs.
 
     ``event_id`` only breaks ties between copies, so it packs the message's place in a log of up to 4,096
     partitions. The log does not record processing, so the enqueue time stands in for it.
     """
     data = ", ".join(f"{_own_field(field)} AS {field}" for field in BRONZE_FIELDS)
-    return open_envelopes(messages).where(IS_VALID).selectExpr(
+    return open_envelopes(messages.select(*MESSAGE_COLUMNS)).where(IS_VALID).selectExpr(
         "shiftleft(sequence_number, 12) + partition_id AS event_id", "event_type", "event_timestamp",
         f"struct({data}) AS data", "enqueued_time AS event_processed_utc_time", "partition_id",
         "enqueued_time AS event_enqueued_utc_time",

@@ -42,5 +42,9 @@ class Folder:
         if not self._files.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for a folder that this application created."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.readers import literal_path
 
 
@@ -27,8 +28,10 @@ def scratch_folder(spark: SparkSession, purpose: str = "step") -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
-    They go to Parquet rather than to a checkpoint, so that later steps still prune columns and know the size.
+    They go to Parquet rather than to a checkpoint, so that later steps still prune columns and know the size. The
+    folder is new, or the write would fail, and goes when the application ends.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
+    Folder(rows.sparkSession, folder).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.columns import named, one_of, quoted
 from tillhouse.jobs.running import computed_once
 from tillhouse.operators.silver import SILVER_TABLES, usable_events
-from tillhouse.sources.envelopes import IS_VALID, decode_envelopes, fact_columns, typed_events
+from tillhouse.sources.envelopes import IS_VALID, MESSAGE_COLUMNS, decode_envelopes, fact_columns, typed_events
 from tillhouse.sources.schemas import FACT_TYPES, RAW_SCHEMAS
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, drop_repeats, start, start_batches
 
-_MESSAGE_COLUMNS = ("partition_id", "sequence_number", "byte_offset", "enqueued_time", "body")
 _LANDED_SCHEMA = f"""
     event_timestamp timestamp, {RAW_SCHEMAS['hub_messages']}, unusual_type string,
     layer string, event_type string, year int, month int, day int"""
@@ -41,7 +40,7 @@ def start_bronze(messages: DataFrame, folder: str, *, interval: str | None = DEF
 
 def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that ``start_bronze`` has set aside, as they arrived."""
-    return _read_layer(spark, folder, "rejects").select(*_MESSAGE_COLUMNS)
+    return _read_layer(spark, folder, "rejects").select(*MESSAGE_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, folder: str, event_types: Sequence[str] | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ def read_bronze(spark: SparkSession, folder: str, event_types: Sequence[str] | N
     if event_types is not None:
         landed = landed.where(one_of("event_type", [*event_types, _SHARED_FOLDER]))
         landed = landed.where(one_of(event_type, event_types))
-    return landed.select(*named(event_type=event_type), "event_timestamp", "year", "month", "day", *_MESSAGE_COLUMNS)
+    return landed.select(*named(event_type=event_type), "event_timestamp", "year", "month", "day", *MESSAGE_COLUMNS)
 
 
 def start_routing(messages: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:

@@ -66,7 +66,10 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def has_batch(table: Table | UpsertTable, batch_id: int) -> bool:
     """Whether a table already holds a micro-batch, as it may when the batch is replayed after a stop."""
-    return table.notes.get("batch", -1) >= batch_id
+    stored = table.notes.get("batch", -1)
+    if stored > batch_id:
+        raise RuntimeError(f"the table holds batch {stored}, but its checkpoint is only at batch {batch_id}")
+    return stored == batch_id
 
 
 def append_once(spark: SparkSession, outputs: Sequence[tuple[Table, DataFrame]], batch_id: int) -> None:
