@@ -1,6 +1,6 @@
 """Bringing stored tables up to date without redoing their history.
 
-What reaches the application here is one row per calendar period that new events touch.
+What reaches the application here is one row per calendar day that new events touch.
 """
 
 from collections.abc import Mapping
@@ -101,11 +101,14 @@ def _merge(table: Table, spec: SilverTable, events: DataFrame) -> None:
     The mark moves with the last write, and both writes can be repeated, so a stop at any point is harmless.
     """
     events = _with_period(events, table.notes["grain"])
-    touched = dict(events.groupBy(_PERIOD).agg(F.expr(_LAST_LANDED)).collect())
+    days = events.groupBy(_PERIOD, *named(day=utc_date("event_timestamp")))
+    touched = days.agg(*named(last_landed=_LAST_LANDED)).collect()
     if not touched:
         return
     rank = f"struct({SURVIVOR_ORDER})"
-    stored = table.read(partitions=touched).selectExpr(*spec.keys, f"{rank} AS stored_rank")
+    nearby = table.read(partitions={row[_PERIOD] for row in touched})
+    on_same_days = nearby.where(on_days("event_timestamp", (row.day for row in touched)))
+    stored = on_same_days.selectExpr(*spec.keys, f"{rank} AS stored_rank")
     compared = join_by_key(silver.survivors(events, spec), stored, spec.keys)
     winners = materialize(compared.where(f"stored_rank IS NULL OR {rank} < stored_rank"))
     displaces = dict(winners.groupBy(_PERIOD).agg(F.expr("count(stored_rank) > 0")).collect())
@@ -113,7 +116,7 @@ def _merge(table: Table, spec: SilverTable, events: DataFrame) -> None:
         better = winners.where("stored_rank IS NOT NULL").drop("stored_rank")
         merged = silver.survivors(table.read(partitions=rewritten).unionByName(better), spec)
         table.replace_partitions(merged, notes=table.notes)
-    mark = max(table.notes["landed_until"], *touched.values())
+    mark = max(table.notes["landed_until"], *(row.last_landed for row in touched))
     if displaces or mark > table.notes["landed_until"]:
         unseen = winners.where("stored_rank IS NULL").drop("stored_rank")
         table.append(unseen, notes={**table.notes, "landed_until": mark})

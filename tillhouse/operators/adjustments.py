@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillhouse.functions.columns import first_label, named
+from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.stock import AVAILABLE
 from tillhouse.operators.timelines import SLICE, Timelines, slice_rows
 from tillhouse.operators.validation import ADJUSTMENT_RULES, passes
@@ -29,14 +30,14 @@ def decide_adjustments(movements: DataFrame, inventory: DataFrame) -> DataFrame:
     """The ``outcome`` of each adjustment and the stock on hand after it. Removals cannot touch reserved units."""
     adjustments = movements.where("kind = 'Adjust'").select(
         "product_id", *_ORDER, "quantity", *named(is_valid=passes(ADJUSTMENT_RULES))
-    )
+    ).distinct()
     stock = inventory.select("product_id", "quantity_reserved", *named(opening=AVAILABLE))
-    entries = adjustments.join(stock, "product_id", "left").withColumns({
+    entries = materialize(join_by_key(adjustments, stock, ["product_id"]).withColumns({
         "change": F.expr("if(is_valid AND opening IS NOT NULL, bigint(quantity), 0L)"),
         "opening": F.expr("coalesce(opening, 0L)"),
-    })
+    }))
     size = _SLICE_FACTOR * slice_rows(movements.sparkSession)
-    timelines = Timelines.of(entries, ["product_id"], _ORDER, drop_repeats=True, rows_per_slice=size)
+    timelines = Timelines.of(entries, ["product_id"], _ORDER, rows_per_slice=size)
     if timelines.has_hot_keys:
         sliced = materialize(timelines.sliced.sortWithinPartitions(SLICE))
         folded = _fold(_with_openings(sliced, _slice_openings(sliced), "left"), "product_id", SLICE)

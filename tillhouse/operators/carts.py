@@ -29,7 +29,7 @@ def cart_lines(behaviour: DataFrame) -> DataFrame:
     events = behaviour.selectExpr("*", "struct(event_time, event_id) AS place")
     additions = events.where(f"event_type = 'AddToCart' AND {passes(CART_ITEM_RULES)}").select(
         *line, "product_name", "price", "quantity", "place"
-    )
+    ).distinct()
     emptied = events.where("event_type IN ('ClearCart', 'Purchase')").groupBy("customer_id").agg(*named(
         emptied="max(place)"
     ))
@@ -38,7 +38,7 @@ def cart_lines(behaviour: DataFrame) -> DataFrame:
         last_set="max(struct(place, quantity)) FILTER (WHERE event_type = 'SetQuantity' AND quantity > 0)",
     ))
     in_cart = join_by_key(additions, emptied, ["customer_id"]).where(fails("place < emptied")).drop("emptied")
-    live = join_by_key(in_cart.distinct(), edits, line).where(fails("place < removed"))
+    live = join_by_key(in_cart, edits, line).where(fails("place < removed"))
     overridden = "place < last_set.place"
     return live.groupBy(*line).agg(*named(
         product_name="min_by(product_name, place)",
@@ -87,10 +87,10 @@ def abandoned_carts(
 ) -> DataFrame:
     """The additions within the look-back whose customer placed no order at any time in it."""
     since = instant(now - lookback)
-    additions = cart_additions(behaviour).where(f"added_at > {since}").drop("event_id")
-    buyers = placed_orders.where(f"created_at > {since} AND customer_id IS NOT NULL").select("customer_id").distinct()
+    additions = cart_additions(behaviour).where(f"added_at > {since}").drop("event_id").distinct()
+    buyers = placed_orders.where(f"created_at > {since} AND customer_id IS NOT NULL").groupBy("customer_id").count()
     elapsed = micros_between(floored("added_at", _MINUTE), floored(instant(now), _MINUTE))
-    abandoned = join_by_key(additions, buyers, ["customer_id"], "left_anti").distinct()
+    abandoned = join_by_key(additions, buyers, ["customer_id"]).where("count IS NULL").drop("count")
     return abandoned.select("*", *named(minutes_since_abandonment=f"{elapsed} DIV {micros(_MINUTE)}"))
 
 

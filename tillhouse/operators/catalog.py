@@ -43,11 +43,11 @@ def merge_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def changes_in_effect(changes: DataFrame) -> DataFrame:
-    """Each product's changes from its last create or delete on. No later arrival can revive the older ones."""
+    """Each product's distinct changes from its last create or delete on. No later arrival can revive older ones."""
     resets = changes.where("change_type IN ('Created', 'Deleted')").groupBy("product_id").agg(*named(
         last_reset=f"max({_PLACE})"
     ))
-    with_resets = join_by_key(changes.where(IS_CHANGE), resets, ["product_id"])
+    with_resets = join_by_key(changes.where(IS_CHANGE).distinct(), resets, ["product_id"])
     return with_resets.where(fails(f"{_PLACE} < last_reset")).drop("last_reset")
 
 

@@ -9,6 +9,7 @@ from tillhouse.functions.times import utc_period
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.keyed import first_per_key, join_by_key
+from tillhouse.operators.orders import unique_orders
 from tillhouse.operators.validation import ADDRESS_RULES, PROFILE_RULES, REGISTRATION_RULES, passes
 from tillhouse.sources.scratch import materialize
 
@@ -46,14 +47,16 @@ def customer_profiles(requests: DataFrame) -> DataFrame:
     place = f"struct({_IN_TURN})"
     starts = registered_customers(requests).groupBy("customer_id").agg(*named(start=f"min({place})"))
     effect = f"""CASE
-        WHEN {place} = start THEN 'Register'
         WHEN action = 'Update' AND {passes(PROFILE_RULES)} THEN action
         WHEN action = 'AddAddress' AND address.address_id IS NOT NULL AND {passes(ADDRESS_RULES)} THEN action
-        WHEN action IN ('SetDefault', 'Delete') THEN action END"""
-    accepted = join_by_key(requests, starts, ["customer_id"], "inner").where(f"{place} >= start").select(
+        WHEN action IN ('Register', 'SetDefault', 'Delete') THEN action END"""
+    effects = requests.select(
         "customer_id", "email", "address.address_id", "address.is_default",
         *named(place=place, effect=effect, details="struct(first_name, last_name, phone_number)"),
     ).distinct()
+    accepted = join_by_key(effects, starts, ["customer_id"], "inner").where(
+        "if(effect = 'Register', place = start, place > start)"
+    )
     per_address = accepted.groupBy("customer_id", "address_id").agg(*named(
         email="max(email) FILTER (WHERE effect = 'Register')",
         latest="max(struct(place, details)) FILTER (WHERE effect IN ('Register', 'Update'))",
@@ -79,8 +82,8 @@ def customer_profiles(requests: DataFrame) -> DataFrame:
 def orphan_orders(placed_orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """The orders whose customer has no profile, each with the profile that has the order's email, if any."""
     known = materialize(profiles.select("customer_id", "email"))
-    orders = placed_orders.select("order_id", "customer_id", "created_at", "total_amount", "customer_email")
-    orphans = orders.join(known, "customer_id", "left_anti").dropDuplicates(["order_id"])
+    orders = unique_orders(placed_orders, "customer_id", "created_at", "total_amount", "customer_email")
+    orphans = join_by_key(orders, known, ["customer_id"], "left_anti")
     owners = known.selectExpr("email", "customer_id AS suggested_customer_id")
     return orphans.withColumn("email", F.lower("customer_email")).join(owners, "email", "left").select(
         "order_id", "customer_id", "created_at", "total_amount", "suggested_customer_id"

@@ -143,9 +143,7 @@ def saga_metrics(placed_orders: DataFrame, order_events: DataFrame, movements: D
     failures = order_events.where("event_type = 'ReservationFailed'").groupBy("order_id").agg(*named(
         failed_at="min(occurred_at)"
     ))
-    reversible = _hold_movements(movements).where("kind != 'Fulfil'")
-    affected = join_by_key(reversible, failures, ["order_id"], "left_semi").distinct()
-    products = affected.groupBy(*HOLD_KEYS).agg(*named(
+    products = _hold_movements(movements).where("kind != 'Fulfil'").distinct().groupBy(*HOLD_KEYS).agg(*named(
         reserved="sum(quantity) FILTER (WHERE kind = 'Reserve')",
         released="sum(if(kind = 'Release', quantity, 0))",
         released_at="max(moved_at) FILTER (WHERE kind = 'Release')",
@@ -155,7 +153,7 @@ def saga_metrics(placed_orders: DataFrame, order_events: DataFrame, movements: D
         is_restored="every(released >= reserved) AND count(released_at) > 0",
         released_at="max(released_at)",
     ))
-    orders = unique_orders(placed_orders).join(failures, "order_id", "left").join(compensations, "order_id", "left")
+    orders = unique_orders(placed_orders).join(failures.join(compensations, "order_id", "left"), "order_id", "left")
     failed, partial, restored = "count(failed_at)", "count_if(is_partial)", "count_if(is_restored)"
     latency = f"greatest({seconds_between('failed_at', 'released_at')}, 0)"
     return orders.agg(*named(

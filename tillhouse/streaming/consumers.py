@@ -94,11 +94,12 @@ def start_replica(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if has_batch(replica, batch_id):
             return
-        append_once(spark, [(history, batch)], batch_id)
-        touched = catalog.product_states(lookup_by_keys(history.read(), batch, "product_id"))
+        append_once(spark, [(history, batch.distinct())], batch_id)
+        arrived = history.read(after_version=history.version - 1)
+        touched = catalog.product_states(lookup_by_keys(history.read(), arrived, "product_id"))
         replica.upsert(touched, ["product_id"], delete_flag="is_deleted", notes={"batch": batch_id})
         if (batch_id + 1) % merge_every == 0:
-            history.replace(catalog.changes_in_effect(history.read()).distinct(), notes=history.notes)
+            history.replace(catalog.changes_in_effect(history.read()), notes=history.notes)
 
     return start_batches(changes.where(catalog.IS_CHANGE), apply, folder, interval)
 
