@@ -174,6 +174,17 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, fo
     assert len(owned) < 1000 or hits > 1.5 * baseline_hits
 
 
+def test_a_reseller_is_offered_the_few_products_that_it_lacks(spark, tmp_path):
+    def order(customer, products):
+        items = [{"product_id": f"p{number:04}", "quantity": 1} for number in products]
+        return {"order_id": customer, "customer_id": customer, "created_at": datetime(2026, 1, 1), "items": items}
+
+    deliver(tmp_path, "placed_orders", [order("reseller", range(2500)), order("shopper", range(2499, 2503))])
+    deliver(tmp_path, "behaviour_events", [])
+    offers = PLANS["product_recommendations"](spark, str(tmp_path)).where("customer_id = 'reseller'")
+    assert tuples(offers.select("position", "product_id")) == [(1, "p2500"), (2, "p2501"), (3, "p2502")]
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_later_rows_do_not_influence_a_model(spark, harsh_spark, odd_rows, odd_data, tmp_path, name):
     cutoff, columns = MODELS[name]

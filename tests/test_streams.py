@@ -167,6 +167,22 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_order(spa
     assert alerted_after(orders=[("eve", 5030)]) == [3, 5]
 
 
+def test_alerts_stay_right_while_the_clock_moves_through_months_with_stragglers(spark, odd_rows, tmp_path):
+    for table, time in (("behaviour_events", "event_time"), ("placed_orders", "created_at")):
+        in_time, pieces = sorted(odd_rows[table], key=lambda row: row[time]), [[] for _ in range(8)]
+        for place, row in enumerate(in_time):
+            pieces[6 * place // len(in_time) + (2 if place % 5 == 0 else 0)].append(row)
+        for piece in pieces:
+            deliver(tmp_path, table, piece)
+    alerts = CartAlerts(spark, f"{tmp_path}/out")
+    events, orders = (
+        stream_raw(spark, str(tmp_path), table, files_per_trigger=1) for table in ("behaviour_events", "placed_orders")
+    )
+    run_to_end(alerts.start(events, orders, interval=None))
+    alerts.finish()
+    assert_same(alerts.read(), duck(tmp_path, sql_of("abandoned_cart_alerts_stream")))
+
+
 def test_a_running_monitor_serves_the_last_quarter_of_an_hour(spark, tmp_path):
     def sell(*minutes):
         deliver(tmp_path, "bronze_events", [

@@ -22,7 +22,9 @@ from tillhouse.sources.scratch import materialize
 # Having viewed a product is one unit of interest. These are the units of a purchase, and everyone's in the shop.
 _PURCHASE_INTEREST = 3
 _SHOP_INTEREST = 10
+
 _FAVOURITE_CATEGORIES = 4
+_PLACES_PER_BLOCK = 1000
 
 # The shelf of the whole shop is the one without a category.
 _SHELVES = "explode(if(category IS NULL, array(category), array(category, NULL))) AS shelf"
@@ -71,7 +73,9 @@ def _reaches(interests: DataFrame, products: DataFrame, count: int) -> DataFrame
     ))
     favourites = top_per_key(tastes, ["customer_id"], "interest DESC, shelf", _FAVOURITE_CATEGORIES + 1)
     buyers = favourites.selectExpr("*", "max(owned) OVER (PARTITION BY customer_id) > 0 AS is_buyer").where("is_buyer")
-    return buyers.selectExpr(
+    # A reseller may own most of the catalog, so places are counted out in blocks and never form one huge array.
+    blocks = buyers.selectExpr("*", f"explode(sequence(1L, owned + {count}, {_PLACES_PER_BLOCK})) AS first_place")
+    return blocks.selectExpr(
         "customer_id", "shelf", f"if(shelf IS NULL, {_SHOP_INTEREST}, interest) AS taste",
-        f"explode(sequence(1L, owned + {count})) AS place",
+        f"explode(sequence(first_place, least(first_place + {_PLACES_PER_BLOCK - 1}, owned + {count}))) AS place",
     )

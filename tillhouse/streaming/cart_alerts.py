@@ -1,8 +1,9 @@
 """Alerts for cart additions that no order follows in time.
 
 A watermarked join would lose late orders and could never take an alert back. So additions and orders are kept in a
-table, and the latest event time seen serves as the clock. An alert is raised once the clock passes its deadline,
-and withdrawn if an order for its wait turns up afterwards.
+table, and the latest event time seen serves as the clock. An alert is raised once the clock reaches its deadline,
+and withdrawn if an order for its wait turns up afterwards. All three tables are only appended to, and a micro-batch
+reads no further back in them than its oldest event reaches.
 """
 
 from datetime import timedelta
@@ -14,22 +15,21 @@ from tillhouse.functions.times import DAY, micros
 from tillhouse.operators.carts import ABANDONED_AFTER, cart_additions, with_following_orders
 from tillhouse.operators.frames import stacked
 from tillhouse.sources.tables import Table
-from tillhouse.sources.upserts import UpsertTable
-from tillhouse.streaming.runtime import DEFAULT_INTERVAL, has_batch, start_batches
+from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, has_batch, start_batches
 
-_ADDITION = ("event_id", "customer_id", "product_id", "added_at")
-
-# Times are microseconds here, which Parquet statistics cover in any session. These lie beyond all timestamps.
-_BEGINNING, _END = -(2**62), 2**62
+# An event's ``moment`` is its time in microseconds, which Parquet statistics cover in any session.
+_ADDITION = ("event_id", "customer_id", "product_id", "added_at", "moment")
+_BEFORE_ALL_TIME = -(2**62)
 
 
 class CartAlerts:
-    """The alerts in one folder, with the events and the checkpoint behind them."""
+    """The ``raised`` and ``withdrawn`` alerts in one folder, with the events and the checkpoint behind them."""
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = ABANDONED_AFTER):
-        self._folder, self._wait = folder, wait
+        self._spark, self._folder, self._wait = spark, folder, wait
         self._events = Table(spark, f"{folder}/events")
-        self._alerts = UpsertTable(spark, f"{folder}/alerts")
+        self._raised = Table(spark, f"{folder}/raised")
+        self._withdrawn = Table(spark, f"{folder}/withdrawn")
 
     def start(
         self, behaviour: DataFrame, placed_orders: DataFrame, *, interval: str | None = DEFAULT_INTERVAL
@@ -42,47 +42,53 @@ class CartAlerts:
 
     def finish(self) -> None:
         """End every wait, because the input has ended. The stream may still be started again later."""
-        clock = self._alerts.notes["clock"]
-        self._alerts.upsert(self._raised(self._due(clock, _END), clock), ["event_id"], delete_flag="ordered")
+        waiting_since = self._raised.notes["clock"] - micros(self._wait)
+        waiting = self._since(self._events, waiting_since)
+        self._raised.append(self._new_alerts(waiting, waiting_since), notes=self._raised.notes)
 
     def read(self) -> DataFrame:
         """The alerts that stand now."""
-        return self._alerts.read()
+        alerts = self._raised.read().drop("moment")
+        return alerts.join(self._withdrawn.read(), "event_id", "left_anti") if self._withdrawn.exists else alerts
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._alerts, batch_id):
+        if has_batch(self._raised, batch_id):
             return
-        if not has_batch(self._events, batch_id):
-            self._events.append(batch, notes={"batch": batch_id})
+        append_once(self._spark, [(self._events, batch)], batch_id)
         arrived = self._events.read(after_version=self._events.version - 1)
-        before = self._alerts.notes.get("clock", _BEGINNING)
-        earliest, clock = arrived.selectExpr(
-            f"coalesce(min(moment), {before}L)", f"greatest(max(moment), {before}L)"
+        old_clock, wait = self._raised.notes.get("clock", _BEFORE_ALL_TIME), micros(self._wait)
+        oldest, clock = arrived.selectExpr(
+            f"least(min(moment), {old_clock}L) - {wait}L", f"greatest(max(moment), {old_clock}L)"
         ).first()
 
-        overdue = arrived.where(f"moment <= {before - micros(self._wait)}L")
-        changes = self._raised(self._due(before, clock).unionByName(overdue), min(earliest, before))
-        if self._alerts.exists:
-            standing = self.read().where(f"deadline >= timestamp_micros({earliest}L)").select(*_ADDITION)
-            judged = with_following_orders(standing, arrived.where("created_at IS NOT NULL"), self._wait)
-            changes = changes.unionByName(judged.where("ordered"))
-        reached = {str(clock // micros(DAY)): self._events.version, **self._alerts.notes.get("reached", {})}
-        notes = {"batch": batch_id, "clock": clock, "reached": reached}
-        self._alerts.upsert(changes, ["event_id"], delete_flag="ordered", notes=notes)
-
-    def _due(self, before: int, clock: int) -> DataFrame:
-        """The events whose wait ends as the clock moves on."""
-        wait = micros(self._wait)
-        return self._since(before - wait + 1).where(f"moment <= {clock - wait}L")
-
-    def _raised(self, due: DataFrame, first_deadline: int) -> DataFrame:
-        additions = due.where("added_at IS NOT NULL").select(*_ADDITION).distinct()
-        orders = self._since(first_deadline - micros(self._wait)).where("created_at IS NOT NULL")
-        return with_following_orders(additions, orders, self._wait).where("NOT ordered")
-
-    def _since(self, moment: int) -> DataFrame:
-        """The stored events from a moment on. None of them was written before the clock reached that day."""
-        reached = self._alerts.notes.get("reached", {})
-        versions = [version for day, version in reached.items() if int(day) >= moment // micros(DAY)]
-        first = min(versions, default=self._events.version)
-        return self._events.read(after_version=first - 1).where(f"moment >= {moment}L")
+        if self._raised.exists:
+            answered = self._judged(self._since(self._raised, oldest), arrived).where("ordered")
+            append_once(self._spark, [(self._withdrawn, answered.select("event_id"))], batch_id)
+
+        # Due are the waits that this batch ends, and those of late additions, which were over when they came.
+        late = arrived.where(f"moment < {old_clock - wait}L")
+        due = self._since(self._events, old_clock - wait).where(f"moment <= {clock - wait}L").unionByName(late)
+        today = {str(clock // micros(DAY)): {"events": self._events.version - 1, "raised": self._raised.version}}
+        notes = {"batch": batch_id, "clock": clock, "versions_before": today | self._versions_before()}
+        self._raised.append(self._new_alerts(due, oldest), notes=notes)
+
+    def _new_alerts(self, due: DataFrame, oldest: int) -> DataFrame:
+        """Alerts for the additions among the due events that have no order and no alert yet."""
+        unanswered = self._judged(due, self._since(self._events, oldest)).where("NOT ordered").drop("ordered")
+        if not self._raised.exists:
+            return unanswered
+        return unanswered.join(self._since(self._raised, oldest), "event_id", "left_anti")
+
+    def _judged(self, with_additions: DataFrame, with_orders: DataFrame) -> DataFrame:
+        additions = with_additions.where("added_at IS NOT NULL").select(*_ADDITION).distinct()
+        return with_following_orders(additions, with_orders.where("created_at IS NOT NULL"), self._wait)
+
+    def _since(self, table: Table, moment: int) -> DataFrame:
+        """The events or raised alerts from a moment on. None was written before the clock reached that day."""
+        name = "events" if table is self._events else "raised"
+        versions = [held[name] for day, held in self._versions_before().items() if int(day) >= moment // micros(DAY)]
+        return table.read(after_version=min(versions, default=0)).where(f"moment >= {moment}L")
+
+    def _versions_before(self) -> dict[str, dict[str, int]]:
+        """For each day that the clock has shown, the versions that the tables had before it did."""
+        return self._raised.notes.get("versions_before", {})
