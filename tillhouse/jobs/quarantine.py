@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.jobs.running import computed_once
 from tillhouse.operators import validation
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.validation import Rules
@@ -43,11 +42,11 @@ def validate_records(rows: DataFrame, kind: RecordType, folder: str, extra_rules
     """Store a raw table's accepted records and quarantine the others, and return the verdict on each."""
     accepted = Table(rows.sparkSession, f"{folder}/accepted/{kind.name}")
     quarantine = Table(rows.sparkSession, f"{folder}/quarantine/{kind.name}")
-    records = rows.where(kind.selection).distinct()
-    with computed_once(validation.check(records, kind.rules, extra_rules or {})) as checked:
-        normalised = {column: F.expr(value) for column, value in kind.normalised.items()}
-        accepted.replace(checked.where("accepted").select(*rows.columns).withColumns(normalised))
-        quarantine.replace(checked.where("NOT accepted").drop("accepted"))
+    checked = validation.check(rows.where(kind.selection).distinct(), kind.rules, extra_rules or {})
+    normalised = {column: F.expr(value) for column, value in kind.normalised.items()}
+    # Each filter reaches the scan, so every record is shuffled once, which is cheaper than caching them all.
+    accepted.replace(checked.where("accepted").select(*rows.columns).withColumns(normalised))
+    quarantine.replace(checked.where("NOT accepted").drop("accepted"))
     return stacked([accepted.read(), quarantine.read()]).selectExpr(
         f"{quoted(kind.name)} AS record_type", f"{kind.id_column} AS record_id", "failed_fields IS NULL AS accepted",
         "coalesce(failed_fields, '') AS failed_fields",

@@ -43,7 +43,7 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several outputs are written from them. Lost partitions are recomputed from lineage."""
     rows.persist()
     try:
-        compute(rows)
+        compute(rows.select())
         yield rows
     finally:
         rows.unpersist()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import fails, named
+from tillhouse.functions.columns import fails
 from tillhouse.operators.ranking import top_per_key
 
 
@@ -18,12 +18,12 @@ def join_by_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     """Join many rows to at most one row per key. Null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an aggregate on
-    the same key does not. Joining on the keys as one struct gives each side a shuffle of its own, and makes a
-    later aggregate on the key combine before it shuffles.
+    the same key does not. A null-safe join partitions by other expressions than the bare keys. That gives each side
+    a shuffle of its own, and makes a later aggregate on the key combine before it shuffles.
     """
-    key = named(_join_key=f"struct({', '.join(keys)})")
-    joined = rows.select("*", *key).join(per_key.select("*", *key).drop(*keys), "_join_key", how)
-    return joined.drop("_join_key")
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {their_key}" for key, their_key in theirs.items()))
+    return rows.join(per_key.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def lookup_by_keys(table: DataFrame, wanted: DataFrame, key: str, *, ignore_case: bool = False) -> DataFrame:

@@ -1,16 +1,25 @@
 """What each product sells per period."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named
 from tillhouse.functions.money import total_or_zero
-from tillhouse.functions.times import each_period, utc_date
+from tillhouse.functions.times import DAY, calendar_date, each_period, instant, period_start, utc_date
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.orders import IS_SALE, order_lines
+from tillhouse.operators.ranking import top
 from tillhouse.sources.scratch import materialize
 
+_TOTALS = {
+    "total_orders": "count(*)",
+    "unique_customers": "count(DISTINCT customer_id)",
+    "total_quantity": "sum(units)",
+    "total_revenue": total_or_zero("revenue"),
+}
+
 
 def product_period_sales(
     placed_orders: DataFrame, grains: Sequence[str] = ("day", "week", "month", "year")
@@ -20,19 +29,27 @@ def product_period_sales(
     Ranking the products themselves would sort a whole catalog in one task. Their distinct unit counts are ranked
     instead: a period that sells n units has at most about the square root of 2n of those.
     """
-    lines = order_lines(placed_orders, "customer_id", "created_at").where(IS_SALE)
-    purchases = lines.groupBy("order_id", "product_id", "customer_id", *named(day=utc_date("created_at"))).agg(*named(
-        units="sum(quantity)", revenue="sum(unit_price * quantity)"
-    )).selectExpr(each_period("day", grains), "*")
+    purchases = _purchases(placed_orders).selectExpr(each_period("day", grains), "*")
     period = ["grain", "period_start"]
-    sales = materialize(purchases.groupBy(*period, "product_id").agg(*named(
-        total_orders="count(*)",
-        unique_customers="count(DISTINCT customer_id)",
-        total_quantity="sum(units)",
-        total_revenue=total_or_zero("revenue"),
-    )))
+    sales = materialize(purchases.groupBy(*period, "product_id").agg(*named(**_TOTALS)))
     ranks = sales.groupBy(*period, "total_quantity").count().selectExpr(
         *period, "total_quantity",
         "1 + sum(count) OVER (PARTITION BY grain, period_start ORDER BY total_quantity DESC) - count AS sales_rank",
     )
     return join_by_key(sales, ranks, [*period, "total_quantity"])
+
+
+def best_sellers(placed_orders: DataFrame, today: date, grain: str = "month", count: int = 10) -> DataFrame:
+    """The products with the most units sold from the start of the current day, week, month or year through today."""
+    start = f"timestamp_seconds(86400L * unix_date({period_start(calendar_date(today), grain)}))"
+    current = placed_orders.where(f"created_at >= {start} AND created_at < {instant(today + DAY)}")
+    sales = _purchases(current).groupBy("product_id").agg(*named(**_TOTALS))
+    return top(sales, "total_quantity DESC, product_id", count)
+
+
+def _purchases(placed_orders: DataFrame) -> DataFrame:
+    """One row per order and product."""
+    lines = order_lines(placed_orders, "customer_id", "created_at").where(IS_SALE)
+    return lines.groupBy("order_id", "product_id", "customer_id", *named(day=utc_date("created_at"))).agg(*named(
+        units="sum(quantity)", revenue="sum(unit_price * quantity)"
+    ))

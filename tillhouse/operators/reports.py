@@ -11,6 +11,7 @@ from tillhouse.functions.times import as_utc, instant, utc_date
 from tillhouse.operators.frames import side_by_side, stacked
 from tillhouse.operators.keyed import first_per_key, join_by_key
 from tillhouse.operators.ranking import top
+from tillhouse.operators.sales import with_growth
 
 # The payment service and its gateway spell success differently.
 PAID_STATUSES = ("Completed", "succeeded")
@@ -81,6 +82,14 @@ def dashboard_kpis(
     )
 
 
+def daily_revenue_growth(daily_orders: DataFrame) -> DataFrame:
+    """The growth of each day of the daily orders table over the calendar day before; 0 without a base."""
+    days = daily_orders.where("order_date IS NOT NULL").select(*named(
+        grain="'day'", period_start=utc_date("order_date"), revenue=as_total("coalesce(total_revenue, 0)")
+    ))
+    return with_growth(days).selectExpr("period_start AS order_date", "revenue", "prior_revenue", "growth")
+
+
 def recent_daily_orders(orders: DataFrame, today: date, days: int = 7) -> DataFrame:
     """Orders per UTC date from ``days`` before today on. Today and any later dates are included."""
     return _recent(orders, today, days).groupBy(*named(order_date=utc_date("event_timestamp"))).agg(*named(

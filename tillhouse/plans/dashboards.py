@@ -34,6 +34,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's order revenue with its growth over the day before."""
+    return reports.daily_revenue_growth(gold.daily_orders(cleaned(spark, data_dir, ORDERS)))
+
+
 def recent_daily_orders(spark: SparkSession, data_dir: str, *, today: date = TODAY, days: int = 7) -> DataFrame:
     """Orders per day for the last days."""
     return reports.recent_daily_orders(cleaned(spark, data_dir, ORDERS), today, days)

@@ -51,6 +51,14 @@ DASHBOARD_KPIS = f"""
         SELECT count(*) AS total_customers, avg(lifetime_value) AS average_customer_ltv
         FROM ({GOLD_CUSTOMER_METRICS}))"""
 
+DAILY_REVENUE_GROWTH = f"""
+    WITH days AS (
+        SELECT {day('event_timestamp')} AS order_date, coalesce(sum(total_amount), 0) AS revenue
+        FROM ({SILVER_ORDERS}) WHERE event_timestamp IS NOT NULL GROUP BY 1)
+    SELECT this.*, prior.revenue AS prior_revenue,
+           coalesce((this.revenue - prior.revenue)::DOUBLE / nullif(prior.revenue, 0), 0) AS growth
+    FROM days this LEFT JOIN days prior ON prior.order_date = this.order_date - 1"""
+
 RECENT_DAILY_ORDERS = f"""
     SELECT {day('event_timestamp')} AS order_date, count(*) AS order_count,
            coalesce(sum(total_amount), 0) AS total_amount

@@ -1,12 +1,12 @@
 """Orders and their payments."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import selling
 from tillhouse.operators import baskets, notifications, orders, payments, product_sales
-from tillhouse.plans.common import output_folder, raw_tables
+from tillhouse.plans.common import TODAY, output_folder, raw_tables
 from tillhouse.sources.readers import read_raw
 from tillhouse.sources.scratch import materialize
 
@@ -62,6 +62,13 @@ def product_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sales.product_period_sales(read_raw(spark, data_dir, "placed_orders"))
 
 
+def best_sellers(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, period: str = "month", count: int = 10
+) -> DataFrame:
+    """The products that sell most in the current day, week, month or year."""
+    return product_sales.best_sellers(read_raw(spark, data_dir, "placed_orders"), today, period, count)
+
+
 def bought_together(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The products most often bought with each product."""
     return baskets.bought_together(read_raw(spark, data_dir, "placed_orders"), count)

@@ -95,6 +95,12 @@ PRODUCT_PERIOD_SALES = f"""
                  sum(coalesce(unit_price, 0)::DECIMAL(38, 2) * quantity) AS total_revenue
           FROM (SELECT *, unnest(['day', 'week', 'month', 'year']) AS grain FROM {SOLD_LINES}) GROUP BY 1, 2, 3)"""
 
+BEST_SELLERS = f"""
+    SELECT (row_number() OVER (ORDER BY sales_rank, product_id))::INT AS position,
+           * EXCLUDE (grain, period_start, sales_rank)
+    FROM ({PRODUCT_PERIOD_SALES}) WHERE grain = 'month' AND period_start = DATE '2026-03-01'
+    QUALIFY position <= 10"""
+
 BOUGHT_TOGETHER = f"""
     WITH baskets AS (
         SELECT *, count(*) OVER (PARTITION BY product_id) AS support
