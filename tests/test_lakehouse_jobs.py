@@ -51,7 +51,7 @@ def test_bronze_may_be_a_named_table_and_gold_may_be_stored_by_date(spark, odd_d
     refresh.refresh_silver_table(spark, "landed", f"{tmp_path}/silver", silver.ORDERS)
     daily = refresh.refresh_gold_table(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", "daily_orders", by_date=True)
     assert_same(daily, duck(odd_data, sql_of("gold_daily_orders")))
-    assert list(tmp_path.glob("gold/daily_orders/*/day=2026-03-31"))
+    assert list(tmp_path.glob("gold/daily_orders/**/day=2026-03-31"))
 
 
 def test_a_load_takes_late_tied_and_undated_events_and_rewrites_only_where_it_must(spark, tmp_path):

@@ -57,10 +57,23 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path):
     assert tuples(table.read()) == everything
     assert tuples(table.read(partitions=[None, TUESDAY])) == [(None, 2), (TUESDAY, 4)]
     assert tuples(table.read(partitions=[])) == []
+    assert [Path(folder).name for folder in table.superseded()] == ["day=2026-03-02"] * 2
     assert tuples(table.compact().read()) == everything
     assert len(table.superseded()) == 4
 
 
+def test_compacted_rows_are_not_read_as_new(spark, tmp_path):
+    table = Table(spark, tmp_path).append(spark.range(1)).append(spark.range(1, 2)).compact().append(spark.range(2, 3))
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+    assert tuples(table.read(after_version=1)) == [(1,), (2,)]
+
+
+def test_a_plain_read_of_the_folder_fails_instead_of_mixing_versions(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1)).replace(spark.range(1))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()

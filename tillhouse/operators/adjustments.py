@@ -39,8 +39,8 @@ def decide_adjustments(movements: DataFrame, inventory: DataFrame) -> DataFrame:
     size = _SLICE_FACTOR * slice_rows(movements.sparkSession)
     timelines = Timelines.of(entries, ["product_id"], _ORDER, rows_per_slice=size)
     if timelines.has_hot_keys:
-        sliced = materialize(timelines.sliced.sortWithinPartitions(SLICE))
-        folded = _fold(_with_openings(sliced, _slice_openings(sliced), "left"), "product_id", SLICE)
+        hot = materialize(timelines.sliced.where(f"{SLICE} IS NOT NULL").sortWithinPartitions(SLICE))
+        folded = _fold(_with_openings(timelines.sliced, _slice_openings(hot), "left"), "product_id", SLICE)
     else:
         folded = _fold(timelines.rows, "product_id")
     return folded.select("movement_id", "product_id", "moved_at", "quantity", *named(
@@ -127,14 +127,13 @@ class _HotProduct:
         self.lookahead = max(2 * progress, self.lookahead // 2, 8)
 
 
-def _slice_openings(sliced: DataFrame) -> list[tuple[str, int, int]]:
+def _slice_openings(hot: DataFrame) -> list[tuple[str, int, int]]:
     """The exact opening stock of every slice of the hot products.
 
     A trial reports how far its guess may be off without changing any decision. The first unsettled slice always
     starts from the truth, so each job settles at least one. The look-ahead shrinks while guesses keep failing,
     which keeps the total work linear.
     """
-    hot = sliced.where(f"{SLICE} IS NOT NULL")
     layout = hot.groupBy("product_id", "opening").agg(*named(slices=f"sort_array(collect_set({SLICE}))"))
     products = {
         row.product_id: _HotProduct(dict.fromkeys(row.slices, row.opening), lookahead=4 * len(row.slices))

@@ -1,8 +1,9 @@
 """Stored tables that change by write-then-publish.
 
 Overwriting plain Parquet in place loses the table if the job dies, and cannot read what it replaces. So every
-write goes to a new ``version=...`` folder, and counts only once a small marker for it exists in ``_published``.
-The marker also holds the schema and the job's progress notes, which therefore change together with the data.
+write goes to a new folder in ``_data``, and counts only once a small marker for it exists in ``_published``. The
+marker also holds the schema and the job's progress notes, which therefore change together with the data. Spark
+skips both folders when it lists the table's own, so a plain read of that cannot mix versions by accident.
 
 A table has one writer at a time. Nothing is ever deleted; ``superseded`` names what retention may remove.
 """
@@ -20,6 +21,7 @@ from tillhouse.functions.columns import quoted
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.readers import literal_path, small_frame
 
+_DATA = "_data"
 _MARKERS = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,7 +42,11 @@ class _Version(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"version={self.name}"
+        return f"{_DATA}/version={self.name}"
+
+    @property
+    def is_whole_table(self) -> bool:
+        return self.mode in ("replace", "compact")
 
 
 class Table:
@@ -87,7 +93,8 @@ class Table:
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
         if not self._marker["partition_by"]:
             return self.spark.read.load(paths, self._marker["format"], schema)
-        return self.spark.read.load(paths, self._marker["format"], schema, basePath=self.path).select(*schema.names)
+        partitioned = self.spark.read.load(paths, self._marker["format"], schema, basePath=f"{self.path}/{_DATA}")
+        return partitioned.select(*schema.names)
 
     def replace(
         self,
@@ -101,10 +108,10 @@ class Table:
         layout = {"schema": rows.schema.toNullable().jsonValue(), "format": file_format, "partition_by": partition_by}
         return self._publish("replace", rows, layout, notes)
 
-    def append(self, rows: DataFrame, *, partition_by: str | None = None, notes: Mapping | None = None) -> "Table":
-        """Add rows. New columns are accepted and read as null in older rows. The first write sets the layout."""
+    def append(self, rows: DataFrame, *, notes: Mapping | None = None) -> "Table":
+        """Add rows, creating the table if need be. New columns are accepted and read as null in older rows."""
         if not self.exists:
-            return self.replace(rows, partition_by=partition_by, notes=notes)
+            return self.replace(rows, notes=notes)
         return self._publish("append", rows, self._widened_layout(rows.schema), notes)
 
     def replace_partitions(self, rows: DataFrame, *, notes: Mapping | None = None) -> "Table":
@@ -114,19 +121,26 @@ class Table:
         return self._publish("partitions", rows, self._widened_layout(rows.schema), notes)
 
     def compact(self) -> "Table":
-        """Rewrite the rows as one version of evenly sized files, keeping layout and notes."""
+        """Rewrite the rows as one version of evenly sized files. They do not count as newly written."""
         rows = self.read() if self._marker.get("partition_by") else self.read().hint("rebalance")
-        return self._publish("replace", rows, self._marker, self.notes)
+        return self._publish("compact", rows, self._marker, self.notes)
 
     def superseded(self) -> list[str]:
-        """The folders of published versions that no longer hold any current row."""
-        live = {folder.partition("/")[0] for folder in self._live_folders()}
-        return [f"{self.path}/{version.folder}" for version in self._versions if version.folder not in live]
+        """The folders of the published versions and partitions that no longer hold any current row."""
+        live = set(self._live_folders())
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        folders = []
+        for version in self._versions:
+            if version.folder in partly_live:
+                folders += [f"{version.folder}/{name}" for name in self._partitions_in(version.folder)]
+            else:
+                folders.append(version.folder)
+        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
     def register(self, name: str) -> None:
         """Point the external catalog table ``name`` at a freshly replaced or compacted table."""
         catalog = self.spark.catalog
-        if not self.exists or self._versions[-1].mode != "replace":
+        if not self.exists or not self._versions[-1].is_whole_table:
             raise ValueError(f"replace or compact {self.path} before registering it")
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
@@ -167,6 +181,8 @@ class Table:
         for version in reversed(self._versions):
             if version.number <= after_version:
                 break
+            if after_version and version.mode == "compact":
+                continue
             if self._marker["partition_by"]:
                 partitions = self._partitions_in(version.folder)
                 folders += [f"{version.folder}/{name}" for name in partitions if name not in replaced]
@@ -174,6 +190,6 @@ class Table:
                     replaced.update(partitions)
             else:
                 folders.append(version.folder)
-            if version.mode == "replace":
+            if version.is_whole_table:
                 break
         return folders

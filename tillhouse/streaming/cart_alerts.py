@@ -42,6 +42,8 @@ class CartAlerts:
 
     def finish(self) -> None:
         """End every wait, because the input has ended. The stream may still be started again later."""
+        if not self._raised.exists:
+            return
         waiting_since = self._raised.notes["clock"] - micros(self._wait)
         waiting = self._since(self._events, waiting_since)
         self._raised.append(self._new_alerts(waiting, waiting_since), notes=self._raised.notes)
