@@ -61,7 +61,7 @@ def test_a_load_takes_late_tied_and_undated_events_and_rewrites_only_where_it_mu
         return tuples(stored.select("order_id", "total_amount")), set(stored.inputFiles())
 
     rows = [order_event(1, "a", 0, 5, 9 * WEEK), order_event(2, "b", WEEK, 5, 9 * WEEK)]
-    _, first_files = load(rows)
+    _, first_files = load(rows, grain="week")
     rows += [
         order_event(3, "tied", 0, 5, 9 * WEEK), order_event(4, "undated", None, 5, 10 * WEEK),
         order_event(5, "a", 0, 6, 10 * WEEK), order_event(6, "b", WEEK, 4, 10 * WEEK),
@@ -78,6 +78,14 @@ def test_a_load_takes_late_tied_and_undated_events_and_rewrites_only_where_it_mu
         load(rows, mode="some")
 
 
+@pytest.mark.parametrize(("rows_per_partition", "grain"), [(2, "day"), (14, "week"), (15, "month")])
+def test_a_full_load_partitions_as_finely_as_its_rows_allow(spark, tmp_path, monkeypatch, rows_per_partition, grain):
+    monkeypatch.setattr(incremental, "_MIN_PARTITION_ROWS", rows_per_partition)
+    bronze = raw_frame(spark, "bronze_events", [order_event(1, "a", 0, 0, 0), order_event(2, "b", 1, 0, 0)])
+    incremental.load_silver(spark, bronze, str(tmp_path))
+    assert Table(spark, tmp_path / "orders").notes["grain"] == grain
+
+
 def test_other_load_boundaries_and_a_stop_give_the_same_silver(spark, odd_data, tmp_path, monkeypatch):
     bronze = read_raw(spark, odd_data, "bronze_events")
 

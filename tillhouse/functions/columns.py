@@ -11,6 +11,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def named_once(**expressions: str) -> Column:
+    """Like ``named``, for costly expressions that a later filter uses.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it. These columns come
+    from a one-row generator, which no filter on them can pass, so each is computed once.
+    """
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return F.expr(f"inline(array(struct({fields})))")
+
+
 def quoted(text: str) -> str:
     """A string literal. The dollar sign is escaped because Spark substitutes ``${...}`` before parsing."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -106,9 +106,8 @@ def on_days(timestamp: str, days: Iterable[date | None]) -> str:
 def parse_iso(text: str) -> str:
     """An ISO 8601 date and time cut to microseconds, or null. Without a zone it is UTC.
 
-    The shape is checked first because a bare cast also accepts ``2026``, ``now`` and the like.
+    The shape is checked first because a bare cast also accepts ``2026``, ``now`` and the like. The appended ``Z``
+    becomes the zone of a text that has none, and is otherwise left out of the match.
     """
-    return (
-        rf"try_cast(CASE WHEN {text} RLIKE r'\A{_ISO_LOCAL}{_ISO_ZONE}\z' THEN {text} "
-        rf"WHEN {text} RLIKE r'\A{_ISO_LOCAL}\z' THEN concat({text}, 'Z') END AS timestamp_ltz)"
-    )
+    shaped = rf"regexp_extract(concat({text}, 'Z'), r'\A({_ISO_LOCAL}{_ISO_ZONE})Z?\z', 1)"
+    return f"try_cast({shaped} AS timestamp_ltz)"

@@ -23,6 +23,7 @@ from tillhouse.sources.tables import Table
 LOAD_MODES = ("incremental", "full")
 
 _PERIOD = "period"
+_MIN_PARTITION_ROWS = 1_000_000
 _LAST_LANDED = "max(unix_micros(event_processed_utc_time))"
 
 
@@ -32,15 +33,15 @@ def load_silver(
     silver_dir: str,
     *,
     mode: str = "incremental",
-    grain: str = "week",
+    grain: str | None = None,
     overlap: timedelta = timedelta(minutes=10),
 ) -> None:
     """Merge the bronze rows that landed since the last run into the four silver tables.
 
     Each table notes how far it has read by landing time, not event time, so late and undated events are never
     missed. It reads the ``overlap`` before that mark again, for ties and for writers that commit out of turn.
-    Tables are partitioned by the ``grain`` of event time that their last full load chose. A table that is
-    missing or has no mark is loaded in full.
+    A table that is missing or has no mark is loaded in full. A full load partitions it by the ``grain`` of event
+    time, by default the finest of day, week and month that does not make for small files.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
@@ -90,8 +91,12 @@ def append_sales(bronze: DataFrame, path: str, extra_fields: Mapping[str, str] |
     return table.append(sales.withColumn("processed_at", F.current_timestamp())).read()
 
 
-def _load_all(table: Table, spec: SilverTable, events: DataFrame, grain: str) -> None:
-    notes = {"grain": grain, "landed_until": events.selectExpr(_LAST_LANDED).first()[0]}
+def _load_all(table: Table, spec: SilverTable, events: DataFrame, grain: str | None) -> None:
+    days = events.groupBy(*named(day=utc_date("event_timestamp"))).agg(*named(rows="count(*)", last=_LAST_LANDED))
+    mark, daily_rows = days.selectExpr("max(last)", "coalesce(max(rows), 0)").first()
+    fitting = (name for name, length in (("day", 1), ("week", 7)) if length * daily_rows >= _MIN_PARTITION_ROWS)
+    grain = grain or next(fitting, "month")
+    notes = {"grain": grain, "landed_until": mark}
     table.replace(_with_period(silver.survivors(events, spec), grain), partition_by=_PERIOD, notes=notes)
 
 

@@ -19,7 +19,7 @@ from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.timelines import Timelines
 from tillhouse.sources.scratch import materialize
 
-# Having viewed a product is one unit of interest. These are the units of a purchase, and everyone's in the shop.
+# Having viewed a product is one unit of interest. A purchase is worth more, and everyone has some in the whole shop.
 _PURCHASE_INTEREST = 3
 _SHOP_INTEREST = 10
 

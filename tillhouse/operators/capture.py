@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.columns import first_label, named, one_of, quoted
+from tillhouse.functions.columns import first_label, named, named_once, one_of, quoted
 from tillhouse.functions.json_values import member_length
 from tillhouse.functions.text import is_guid
 from tillhouse.sources.bus import payload_fields, unwrap
@@ -70,7 +70,7 @@ def capture_facts(messages: DataFrame) -> DataFrame:
             branches.setdefault(column, []).append(f"WHEN {quoted(capture.message_type)} THEN {value}")
     columns = {column: f"CASE message_type {' '.join(cases)} END" for column, cases in branches.items()}
     facts = unwrap(messages.where(IS_CAPTURED)).select(
-        *messages.columns, *named(**columns, is_readable="payload IS NOT NULL")
+        *messages.columns, named_once(**columns, is_readable="payload IS NOT NULL")
     )
     return facts.select("*", *named(rejection=first_label({
         "unreadable_payload": "NOT is_readable",

@@ -40,6 +40,30 @@ def order_lines(placed_orders: DataFrame, *columns: str, keep_empty: bool = Fals
     return lines.selectExpr("order_id", *columns, "offset + 1 AS line_number", "item.*")
 
 
+def revenue_shares(orders: DataFrame) -> DataFrame:
+    """The ``orders`` and ``revenue`` that each order adds to its day, its customer and each of its products.
+
+    Plain sums of these count distinct orders, which a stream cannot do otherwise: an order's lines are sorted by
+    product, and only the first line of each product counts the order.
+    """
+    sold = orders.select("customer_id", *named(
+        day=f"string({utc_date('created_at')})",
+        amount=as_total("total_amount"),
+        lines=f"""sort_array(transform(
+            filter(items, item -> item.unit_price IS NOT NULL AND item.quantity > 0),
+            item -> struct(item.product_id AS product_id, {as_total('item.unit_price * item.quantity')} AS amount)))""",
+    ))
+
+    def share(name: str, value: str, count: str, revenue: str) -> str:
+        return f"struct('{name}' AS dimension, {value} AS dimension_value, {count} AS orders, {revenue} AS revenue)"
+
+    first_only = "if(line.product_id <=> get(lines, place - 1).product_id, 0, 1)"
+    per_product = f"transform(lines, (line, place) -> {share('product', 'line.product_id', first_only, 'line.amount')})"
+    per_order = f"array({share('day', 'day', '1', 'amount')}, {share('customer', 'customer_id', '1', 'amount')})"
+    shares = sold.selectExpr(f"inline(concat({per_order}, coalesce({per_product}, array())))")
+    return shares.where("dimension_value IS NOT NULL")
+
+
 def price_orders(placed_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with its first ``error``, or else with its ``items`` named and priced from the catalog."""
     contact = ("customer_id", "customer_email", "customer_name")

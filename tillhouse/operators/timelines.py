@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import named, named_once
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -177,5 +177,4 @@ def _with_slices(
         step = 1 << bit
         advance = f"if(get(_cuts, {SLICE} + {step - 1}) <= _place, {step}, 0)"
         placed = placed.withColumn(SLICE, F.expr(f"{SLICE} + {advance}"))
-    # A filter pushed below the search would inline every step into the next. It cannot pass a generator.
-    return placed.select(*rows.columns, F.expr(f"explode_outer(array({SLICE})) AS {SLICE}"))
+    return placed.select(*rows.columns, named_once(**{SLICE: SLICE}))

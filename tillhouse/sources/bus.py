@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.columns import named, quoted
+from tillhouse.functions.columns import named, named_once, quoted
 from tillhouse.functions.json_values import is_object, member, member_as
 from tillhouse.functions.money import MONEY
 from tillhouse.sources.envelopes import with_document
@@ -40,8 +40,8 @@ ITEM_FIELDS = {"product_id": "string", "quantity": "int", "unit_price": MONEY}
 def unwrap(messages: DataFrame) -> DataFrame:
     """Add the variant ``payload``: the body's ``message`` if it has one, else the body; null unless an object."""
     inner = f"coalesce({member('document', 'message')}, document)"
-    payload = named(payload=f"if({is_object(inner)}, {inner}, NULL)")
-    return with_document(messages).select("*", *payload).drop("document")
+    payload = named_once(payload=f"if({is_object('inner')}, inner, NULL)")
+    return with_document(messages).select("*", *named(inner=inner)).select(*messages.columns, payload)
 
 
 def payload_fields(message_type: str) -> dict[str, str]:

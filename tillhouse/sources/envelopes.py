@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.columns import named, one_of, quoted
+from tillhouse.functions.columns import named, named_once, one_of, quoted
 from tillhouse.functions.json_values import as_json, is_string, member, member_as, parse_document, whole_document
 from tillhouse.functions.times import utc_date
 from tillhouse.sources.schemas import BRONZE_FIELDS, EVENT_FIELDS, FACT_TYPES
@@ -36,15 +36,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``body``; null unless the body is one complete JSON value."""
-    # Filters cannot move through a generator, so the parse is not copied into each of them.
-    parsed = messages.selectExpr("*", f"explode(array({parse_document('string(body)')})) AS parsed")
+    parsed = messages.select("*", named_once(parsed=parse_document("string(body)")))
     return parsed.select("*", *named(document=whole_document("parsed", "string(body)"))).drop("parsed")
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
     """Add ``event_type``, ``event_timestamp`` and the variant ``payload``, each null where unreadable."""
     declared_type = member_as("document", "EventType")
-    return with_document(messages).select("*", *named(
+    return with_document(messages).select("*", named_once(
         event_type=f"if({is_string(member('document', 'EventType'))}, nullif({declared_type}, ''), NULL)",
         event_timestamp=member_as("document", "Timestamp", "timestamp"),
         payload=member("document", "Data"),

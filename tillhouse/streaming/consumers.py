@@ -31,23 +31,27 @@ def start_capture(
     """Append bus messages as facts to a table per event type, and unusable ones to ``dead_letters``.
 
     With an ``envelope_path``, stored facts are also forwarded there. If that fails, capture goes on, and the next
-    micro-batch that can write there catches up.
+    micro-batch or start that can write there catches up.
     """
     spark = messages.sparkSession
     facts = {event_type: Table(spark, f"{folder}/{event_type}") for event_type in FACT_TYPES}
     rejected = Table(spark, f"{folder}/dead_letters")
     open_envelopes = cache(lambda: Table(spark, envelope_path))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as captured:
-            outputs = [(table, capture.facts_of_type(captured, event_type)) for event_type, table in facts.items()]
-            append_once(spark, [*outputs, (rejected, capture.dead_letters(captured))], batch_id)
-        if envelope_path:
+    def forward() -> None:
+        if envelope_path and all(table.exists for table in facts.values()):
             try:
                 forward_envelopes(facts, open_envelopes())
             except Exception:
                 log.exception("facts are stored, but could not be forwarded to %s", envelope_path)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as captured:
+            outputs = [(table, capture.facts_of_type(captured, event_type)) for event_type, table in facts.items()]
+            append_once(spark, [*outputs, (rejected, capture.dead_letters(captured))], batch_id)
+        forward()
+
+    forward()
     unseen = drop_repeats(messages.where(capture.IS_CAPTURED), ["message_id"], "sent_at", horizon)
     return start_batches(capture.capture_facts(unseen), store, folder, interval)
 

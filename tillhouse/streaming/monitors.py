@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import named
-from tillhouse.functions.money import as_total, total
-from tillhouse.functions.times import instant, shifted, utc_date
+from tillhouse.functions.money import total
+from tillhouse.functions.times import instant, shifted
 from tillhouse.jobs.running import computed_once
-from tillhouse.operators import behaviour, monitoring
+from tillhouse.operators import behaviour, monitoring, orders
 from tillhouse.operators.keyed import lookup_by_keys
 from tillhouse.sources.upserts import UpsertTable
 from tillhouse.streaming.runtime import (
@@ -97,30 +97,11 @@ def start_funnel(
 def start_running_metrics(
     placed_orders: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL, horizon: str | None = None
 ) -> StreamingQuery:
-    """Keep orders and revenue per day, customer and product current.
-
-    A stream cannot count distinct orders. Instead an order's lines are sorted by product, and only the first line
-    of each product counts the order.
-    """
-    sold = "filter(items, item -> item.product_id IS NOT NULL AND item.unit_price IS NOT NULL AND item.quantity > 0)"
-    line = f"struct(item.product_id AS product_id, {as_total('item.unit_price * item.quantity')} AS revenue)"
-    orders = placed_orders.select("order_id", "created_at", "customer_id", *named(
-        amount=as_total("total_amount"), lines=f"sort_array(transform({sold}, item -> {line}))"
-    ))
-
-    def share(name: str, value: str, count: str, revenue: str) -> str:
-        return f"struct('{name}' AS dimension, {value} AS dimension_value, {count} AS orders, {revenue} AS revenue)"
-
-    is_first = "if(line.product_id <=> get(lines, place - 1).product_id, 0, 1)"
-    shares = drop_repeats(orders, ["order_id"], "created_at", horizon).selectExpr(f"""inline(concat(
-        array({share('day', f"string({utc_date('created_at')})", '1', 'amount')}),
-        array({share('customer', 'customer_id', '1', 'amount')}),
-        coalesce(transform(lines, (line, place) -> {share('product', 'line.product_id', is_first, 'line.revenue')}),
-                 array())))""")
+    """Keep orders and revenue per day, customer and product current."""
+    placed = placed_orders.select("order_id", "created_at", "customer_id", "total_amount", "items")
+    shares = orders.revenue_shares(drop_repeats(placed, ["order_id"], "created_at", horizon))
     keys = ["dimension", "dimension_value"]
-    totals = shares.where("dimension_value IS NOT NULL").groupBy(*keys).agg(*named(
-        order_count="sum(orders)", revenue=total("revenue")
-    ))
+    totals = shares.groupBy(*keys).agg(*named(order_count="sum(orders)", revenue=total("revenue")))
     return start_upserts(totals, keys, _figures(placed_orders.sparkSession, folder), folder, interval)
 
 
