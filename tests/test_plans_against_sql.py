@@ -27,8 +27,9 @@ def run(session, name, folder):
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
-def test_plan_gives_what_its_sql_states(shop, name):
+def test_plan_gives_what_its_sql_states(shop, name, empty_data):
     folder, results = shop
     rows, steps = results[name].result()
     assert_same(rows, duck(folder, sql_of(name)))
+    assert rows.num_rows or folder == empty_data
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", steps)

@@ -121,6 +121,13 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in files)
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert Path(scratch_folder(SimpleNamespace(sparkContext=context, conf={}))).is_relative_to(tmp_path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -40,7 +40,9 @@ def test_a_hot_key_is_cut_even_where_its_times_are_equal(rows):
     assert sliced.groupBy("key", SLICE).count().selectExpr("max(count)").first()[0] < 400
 
 
-def test_a_storm_of_copies_is_combined_before_the_shuffle_by_key(spark, rows):
+@pytest.mark.parametrize("most_cuts", [15, 50_000])
+def test_a_storm_of_copies_is_combined_before_the_shuffle_by_key(spark, rows, monkeypatch, most_cuts):
+    monkeypatch.setattr("tillhouse.operators.timelines.MAX_CUTS", most_cuts)
     stormy = rows.union(spark.range(3000).selectExpr("-1L", "'hot'", "0", "5L"))
     with settings(spark, {SLICE_ROWS_SETTING: "40"}):
         numbered = Timelines.of(stormy, ["key"], ORDER, drop_repeats=True).numbered("n").rows

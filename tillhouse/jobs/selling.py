@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.running import computed_once
 from tillhouse.operators import carts, orders
 from tillhouse.operators.frames import stacked
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 
@@ -20,10 +20,10 @@ def take_orders(placed_orders: DataFrame, products: DataFrame, folder: str) -> D
     """Store accepted orders as pending and refused ones with their error, and return the verdict on each."""
     spark = placed_orders.sparkSession
     accepted, refused = Table(spark, f"{folder}/accepted_orders"), Table(spark, f"{folder}/refused_orders")
-    with computed_once(orders.price_orders(placed_orders, products)) as priced:
-        pending = priced.where("accepted").drop("accepted", "error", "error_line")
-        accepted.replace(pending.selectExpr("*", "'Pending' AS status"))
-        refused.replace(priced.where("NOT accepted").drop("accepted", "items", "line_count", "total_amount"))
+    priced = materialize(orders.price_orders(placed_orders, products))
+    pending = priced.where("accepted").drop("accepted", "error", "error_line")
+    accepted.replace(pending.selectExpr("*", "'Pending' AS status"))
+    refused.replace(priced.where("NOT accepted").drop("accepted", "items", "line_count", "total_amount"))
     return stacked([accepted.read(), refused.read()]).selectExpr(
         "order_id", "error IS NULL AS accepted", "error", "error_line", "line_count", "total_amount"
     )

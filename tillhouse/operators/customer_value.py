@@ -14,6 +14,7 @@ from tillhouse.sources.scratch import materialize
 
 # For each score, a value that is higher for better customers.
 _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
+_HIGHER_SCORES = (2, 3, 4, 5)
 
 
 def ltv_histogram(customer_metrics: DataFrame, width: Decimal | int = 100) -> DataFrame:
@@ -55,18 +56,23 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
     thresholds are all that scoring a customer takes.
     """
     customers = materialize(recency_frequency_monetary(sales, "sale_timestamp", today))
+    scores = {
+        score: "1" + "".join(f" + if({merit} >= lowest.{score}_{points}, 1, 0)" for points in _HIGHER_SCORES)
+        for score, merit in _MERITS.items()
+    }
+    with_thresholds = customers.withColumn("lowest", _score_thresholds(customers).selectExpr("struct(*)").scalar())
+    return with_thresholds.select(*customers.columns, *named(**scores))
+
+
+def _score_thresholds(customers: DataFrame) -> DataFrame:
+    """One row with the lowest merit that earns each score, such as ``f_score_3``; null if nobody earns it."""
     merits = ", ".join(f"'{score}', {as_total(merit)}" for score, merit in _MERITS.items())
     values = customers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)").groupBy("score", "merit")
     worst_first = Timelines.of(values.count(), ["score"], ["merit"]).running_sums(at_or_below="count").rows
-
-    def thresholds(score: str) -> str:
-        earns = (f"score = '{score}' AND 5 * (at_or_below - count) >= {fifths} * everyone" for fifths in range(1, 5))
-        return f"array({', '.join(f'min(merit) FILTER (WHERE {condition})' for condition in earns)}) AS {score}"
-
-    limits = worst_first.withColumn("everyone", row_count(customers)).selectExpr(
-        f"struct({', '.join(thresholds(score) for score in _MERITS)})"
+    scored = worst_first.withColumn("everyone", row_count(customers)).selectExpr(
+        "score", "merit", "1 + 5 * (at_or_below - count) DIV everyone AS points"
     )
-    return customers.withColumn("limits", limits.scalar()).select(*customers.columns, *named(**{
-        score: " + ".join(["1", *(f"if(limits.{score}[{index}] <= {merit}, 1, 0)" for index in range(4))])
-        for score, merit in _MERITS.items()
+    return scored.agg(*named(**{
+        f"{score}_{points}": f"min(merit) FILTER (WHERE score = '{score}' AND points >= {points})"
+        for score in _MERITS for points in _HIGHER_SCORES
     }))

@@ -28,13 +28,17 @@ def unique_orders(placed_orders: DataFrame, *columns: str) -> DataFrame:
     return placed_orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
+def without_item_names(placed_orders: DataFrame) -> DataFrame:
+    """The orders without the client's product names, which no rule uses and no shuffle needs to carry."""
+    return placed_orders.withColumn("items", F.expr("arrays_zip(items.product_id, items.unit_price, items.quantity)"))
+
+
 def order_lines(placed_orders: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
     """One row per item of each order: ``line_number`` from 1, product, price, quantity and the order's ``columns``.
 
     With ``keep_empty``, an order without items has one row whose line number is null.
     """
-    items = F.expr("arrays_zip(items.product_id, items.unit_price, items.quantity)")
-    orders = unique_orders(placed_orders.withColumn("items", items), *columns, "items")
+    orders = unique_orders(without_item_names(placed_orders), *columns, "items")
     explode = "posexplode_outer" if keep_empty else "posexplode"
     lines = orders.selectExpr("order_id", *columns, f"{explode}(items) AS (offset, item)")
     return lines.selectExpr("order_id", *columns, "offset + 1 AS line_number", "item.*")

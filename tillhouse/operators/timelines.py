@@ -158,7 +158,8 @@ def _as_struct(expressions: Sequence[str]) -> str:
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The sampled places of every key that the sample hit more than once."""
     places = rows.select(*named(_key=_as_struct(keys), place=_as_struct(order)))
-    sample = places.sample(1 / rows_per_slice, seed=1).orderBy(F.expr("xxhash64(_key, place)")).limit(MAX_CUTS)
+    # A full sample is trimmed at random. Trimming by a hash would keep or lose all copies of a row together.
+    sample = places.sample(fraction=1 / rows_per_slice, seed=1).orderBy(F.rand(seed=2**40)).limit(MAX_CUTS)
     hits = sample.groupBy("_key").agg(*named(_cuts="array_sort(collect_set(place))", hits="count(*)"))
     return hits.where("hits > 1").selectExpr("_key", "_cuts", "hits > size(_cuts) AS has_copies")
 

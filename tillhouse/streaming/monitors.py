@@ -99,7 +99,7 @@ def start_running_metrics(
 ) -> StreamingQuery:
     """Keep orders and revenue per day, customer and product current."""
     placed = placed_orders.select("order_id", "created_at", "customer_id", "total_amount", "items")
-    shares = orders.revenue_shares(drop_repeats(placed, ["order_id"], "created_at", horizon))
+    shares = orders.revenue_shares(drop_repeats(orders.without_item_names(placed), ["order_id"], "created_at", horizon))
     keys = ["dimension", "dimension_value"]
     totals = shares.groupBy(*keys).agg(*named(order_count="sum(orders)", revenue=total("revenue")))
     return start_upserts(totals, keys, _figures(placed_orders.sparkSession, folder), folder, interval)
