@@ -37,8 +37,10 @@ _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 # The share of a ratio that passes between a path and its parent.
 _THROUGH_PROSE, _THROUGH_SECTION, _THROUGH_BOX = 0.98, 0.85, 0.3
-# The weights of a path outside a marked article, and of one as far as can be from the headline.
-_OUTSIDE_ARTICLE, _FAR_FROM_HEADLINE = 0.05, 0.15
+# The weight of a path as far as can be from the headline.
+_FAR_FROM_HEADLINE = 0.15
+# The weights of a path outside a marked article: usually, and if the headline is outside too, as it is beside teasers.
+_OUTSIDE_ARTICLE, _OUTSIDE_WITH_HEADLINE = 0.005, 0.5
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
@@ -57,7 +59,7 @@ class _Path:
 
     @property
     def is_eligible(self) -> bool:
-        is_link_list = self.tag != "h1" and 3 * self.link_chars > 2 * self.chars
+        is_link_list = self.tag != "h1" and _is_mostly_links(self.link_chars, self.chars)
         return self.blocks > 0 and not self.is_furniture and not is_link_list
 
 
@@ -81,6 +83,10 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
     elements, blocks = read_blocks(page)
     path_of = _tag_paths(elements, blocks)
+    # An item that is nothing but a link belongs to a menu, even if the article's own lists have the same path.
+    blocks = [
+        block for block in blocks if block.element.tag != "li" or not _is_mostly_links(block.link_chars, len(block.text))
+    ]
     for block in blocks:
         path = path_of[block.element]
         path.blocks += 1
@@ -96,10 +102,11 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """The fused score of each eligible path. Parents come before their children."""
     eligible = [path for path in paths if path.is_eligible]
     has_article = any(path.in_article for path in eligible)
-    headlines = [path for path in eligible if path.tag == "h1" and path.in_article == has_article]
-    nearness = _smoothed(paths, dict.fromkeys(headlines[:1], 1.0))
+    headlines = sorted((path for path in eligible if path.tag == "h1"), key=lambda path: not path.in_article)[:1]
+    nearness = _smoothed(paths, dict.fromkeys(headlines, 1.0))
+    outside = _OUTSIDE_ARTICLE if all(path.in_article for path in headlines) else _OUTSIDE_WITH_HEADLINE
     weights = {
-        path: max(nearness[path], _FAR_FROM_HEADLINE) * (1 if path.in_article == has_article else _OUTSIDE_ARTICLE)
+        path: max(nearness[path], _FAR_FROM_HEADLINE) * (1 if path.in_article == has_article else outside)
         / math.sqrt(path.blocks)
         for path in eligible
     }
@@ -107,7 +114,11 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     punctuation = _smoothed(paths, {path: (path.punctuation + 1) * weight for path, weight in weights.items()})
     scores = {path: math.sqrt(text[path] * punctuation[path]) for path in eligible}
     # A headline often stands just outside the box that holds its paragraphs.
-    return scores | {path: min(scores[path] / _THROUGH_BOX, max(scores.values())) for path in headlines[:1]}
+    return scores | {path: min(scores[path] / _THROUGH_BOX, max(scores.values())) for path in headlines}
+
+
+def _is_mostly_links(link_chars: int, chars: int) -> bool:
+    return 3 * link_chars > 2 * chars
 
 
 def _smoothed(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float]:
