@@ -1,8 +1,9 @@
 """The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002) between words and a fixed set of landmarks.
 
-Two words are alike to the degree that they contain the same three characters in the same order, counting the word's
-two ends as characters. The three need not be adjacent: each character skipped, up to three, costs a factor. Sharing
-is measured as a cosine and then raised to a power, which keeps the kernel valid and makes chance overlaps negligible.
+Two words with the same initial are alike to the degree that they contain the same three characters in the same order,
+counting the word's two ends as characters. The three need not be adjacent: each character skipped, up to three, costs
+a factor. Sharing is measured as a cosine and then raised to a power, which keeps the kernel valid and makes chance
+overlaps negligible. Requiring the initial spares the harmless words that merely have an insult inside them.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from tillhouse.llm.batches import code_points, offsets_of, ranges, run_starts
 MAX_SKIPPED = 3
 
 _FEATURE_BITS = 20
-_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _CHARS_PER_STEP = 4096
 
 
@@ -51,7 +52,8 @@ class SubsequenceKernel:
         lengths = np.diff(offsets)
         tags = np.repeat(np.arange(len(words)) << (_FEATURE_BITS + 2), lengths)
         chars_after = np.repeat(offsets[1:], lengths) - np.arange(len(points)) - 1
-        first, second, third = ((points * factor ^ (points * factor >> 15)) * factor for factor in _MULTIPLIERS)
+        initial, first, second, third = ((points * odd ^ (points * odd >> 15)) * odd for odd in _MULTIPLIERS)
+        first += np.repeat(initial[offsets[:-1] + 1], lengths)
         found = []
         for skipped in range(MAX_SKIPPED + 1):
             at = np.flatnonzero(chars_after >= skipped + 2)

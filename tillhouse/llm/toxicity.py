@@ -1,15 +1,17 @@
 """Toxicity by a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
-The kernel of two sentences is the sum of the subsequence kernel over their pairs of words, so an insult still matches
-with characters inserted or left out. Signs inside a word are ignored, and a word spelled out in single letters is put
-together again. The Nyström method projects sentences onto a few hundred landmark words, where the machine is linear.
-A sentence's margin is then a sum over its words, so a task evaluates the kernel once per distinct word.
-
-A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text only the worst
-sentence is taken to be toxic, and it is chosen anew as the machine improves (Andrews et al., NeurIPS 2002). A document
-is scored by its worst sentence.
+The kernel of two sentences is the sum of the subsequence kernel over their pairs of distinct words, so an insult still
+matches with characters inserted or left out. Signs inside a word are ignored, and a word spelled out in single letters
+is put together again. The Nyström method projects sentences onto a few hundred landmark words, where the machine is
+linear. A sentence's margin is then a sum over its words, so a task evaluates the kernel once per distinct word.
+
+A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text, those with a
+word that toxic texts use far more often are toxic, and so is its worst one, which is chosen anew as the machine
+improves (Andrews et al., NeurIPS 2002). A document is scored by its worst sentence.
 """
 
+import random
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +31,9 @@ from tillhouse.sources.scratch import materialize
 SENTENCE_WORDS = 24
 
 _SPELLED_LETTERS = 4
-_PASSES = 6
-_CLEAN_SENTENCES_PER_PASS = 3000
+_PASSES = 4
+_SENTENCES_PER_PASS = 2000
+_EVIDENT_SUSPICION = 1.0
 
 
 class ToxicityModel(NamedTuple):
@@ -45,7 +48,7 @@ class ToxicityModel(NamedTuple):
 
 
 class _Sentences(NamedTuple):
-    """Texts as numbers into a ``vocabulary``. Sentences start at ``bounds`` of ``words`` and belong to ``owners``."""
+    """Sentences as sets of numbers into a ``vocabulary``. They start at ``bounds`` and belong to texts, ``owners``."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -60,6 +63,10 @@ class _Sentences(NamedTuple):
         worst[self.owners[firsts]] = np.maximum.reduceat(sums, firsts)
         return worst
 
+    def worst_word(self, sentence: int, word_values: np.ndarray) -> int:
+        words = self.words[self.bounds[sentence]:self.bounds[sentence + 1]]
+        return words[word_values[words].argmax()]
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -68,9 +75,9 @@ def fit_toxicity_model(
     rows_per_class: int = 4000,
     bytes_per_class: int = 8 << 20,
     landmarks: int = 320,
-    decay: float = 0.7,
-    power: int = 3,
-    cost: float = 10.0,
+    decay: float = 0.6,
+    power: int = 2,
+    cost: float = 1.0,
 ) -> ToxicityModel:
     """Fit the machine to the documents for which ``labels`` has ``toxic`` 0 or 1.
 
@@ -135,8 +142,11 @@ def _sentences(texts: pa.Array) -> _Sentences:
     starts = np.repeat(starts[:-1], parts) + SENTENCE_WORDS * ranges(0, parts)
     plain, places = _with_spelled_words(plain, places, split.firsts)
     distinct = plain.dictionary_encode()
-    owners = np.searchsorted(split.firsts, starts, "right") - 1
-    return _Sentences(distinct.dictionary, distinct.indices.to_numpy()[places], np.append(starts, len(places)), owners)
+    tags = np.repeat(np.arange(len(starts)) << 32, np.diff(starts, append=len(places)))
+    uses = np.sort(tags | distinct.indices.to_numpy()[places])
+    uses = uses[run_starts(uses)]
+    bounds, owners = np.append(run_starts(uses >> 32), len(uses)), np.searchsorted(split.firsts, starts, "right") - 1
+    return _Sentences(distinct.dictionary, uses.astype(np.int32), bounds, owners)
 
 
 def _with_spelled_words(words: pa.Array, places: np.ndarray, firsts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -186,26 +196,42 @@ def _train(
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """The landmarks' weights, the bias, and each sentence's margin without the bias.
 
-    Each pass adds the clean sentences that score highest to those that the machine learns from.
+    Each pass adds the clean sentences that score highest to those that the machine learns from. It also learns from the
+    worst word of each toxic sentence with a letter inserted, so that the margin leaves room for such disguises.
     """
-    similarities = [rows.astype(np.float16) for rows in kernel.rows(python_strings(sentences.vocabulary))]
+    vocabulary = python_strings(sentences.vocabulary)
+    similarities = [rows.astype(np.float16) for rows in kernel.rows(vocabulary)]
     eigenvalues, eigenvectors = np.linalg.eigh(np.concatenate(list(kernel.rows(landmarks)), dtype=np.float64))
     projection = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
     toxic, clean = np.flatnonzero(in_toxic), np.flatnonzero(~in_toxic)
-    sums = np.maximum.reduceat(suspicion[sentences.words], sentences.bounds[:-1])
-    negatives = clean[::max(len(clean) // _CLEAN_SENTENCES_PER_PASS, 1)]
+    values, sums = suspicion, np.maximum.reduceat(suspicion[sentences.words], sentences.bounds[:-1])
+    negatives, evident = (
+        some[::len(some) // _SENTENCES_PER_PASS + 1] for some in (clean, toxic[sums[toxic] > _EVIDENT_SUSPICION])
+    )
     solution = np.zeros(projection.shape[1] + 1)
     for _ in range(_PASSES):
         by_text = toxic[np.lexsort((-sums[toxic], sentences.owners[toxic]))]
-        negatives = np.union1d(negatives, clean[np.argsort(-sums[clean], kind="stable")[:_CLEAN_SENTENCES_PER_PASS]])
-        chosen = np.concatenate([by_text[run_starts(sentences.owners[by_text])], negatives])
-        features = _sentence_kernels(sentences, chosen, kernel) @ projection
-        solution = _linear_svm(features, np.where(in_toxic[chosen], 1.0, -1.0), cost, solution)
+        negatives = np.union1d(negatives, clean[np.argsort(-sums[clean], kind="stable")[:_SENTENCES_PER_PASS]])
+        positives = by_text[run_starts(sentences.owners[by_text])]
+        # A toxic text in which nothing stands out is more likely mislabelled than worth bending the machine for.
+        positives = positives[sums[positives] >= min(np.median(sums[positives]) / 3, sums[positives].max())]
+        positives = np.union1d(positives, evident)
+        disguises = _disguised([vocabulary[sentences.worst_word(sentence, values)] for sentence in positives])
+        examples = [_sentence_kernels(sentences, np.append(negatives, positives), kernel), *kernel.rows(disguises)]
+        signs = np.repeat([-1.0, 1.0], [len(negatives), 2 * len(positives)])
+        solution = _linear_svm(np.concatenate(examples) @ projection, signs, cost, solution)
         weights = (projection @ solution[:-1]).astype(np.float32)
-        sums = sentences.sums(np.concatenate([rows @ weights for rows in similarities]))
+        values = np.concatenate([rows @ weights for rows in similarities])
+        sums = sentences.sums(values)
     return weights, float(solution[-1]), sums
 
 
+def _disguised(words: list[str]) -> list[str]:
+    draw = random.Random(0)
+    cuts = [draw.randint(1, max(len(word) - 1, 1)) for word in words]
+    return [word[:cut] + draw.choice(string.ascii_lowercase) + word[cut:] for word, cut in zip(words, cuts)]
+
+
 def _sentence_kernels(sentences: _Sentences, chosen: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """The kernel between some of the sentences and the landmarks."""
     lengths = np.diff(sentences.bounds)[chosen]
@@ -219,17 +245,15 @@ def _sentence_kernels(sentences: _Sentences, chosen: np.ndarray, kernel: Subsequ
 
 def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float, start: np.ndarray) -> np.ndarray:
     """Weights and bias that minimise the squared hinge loss, by Newton's method (Chapelle, 2007)."""
-    inputs = np.column_stack([features, np.ones(len(features))])
-
-    def loss(solution: np.ndarray) -> float:
-        return solution @ solution + cost * np.square(np.maximum(1 - signs * (inputs @ solution), 0)).sum()
-
-    solution = start
+    inputs = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    solution, lengths = start, 0.5 ** np.arange(8)[:, None]
     for _ in range(40):
-        inside = signs * (inputs @ solution) < 1
-        support = inputs[inside]
-        step = np.linalg.solve(support.T @ support + np.eye(len(start)) / cost, support.T @ signs[inside]) - solution
-        if np.abs(step).max() < 1e-6:
+        slack = 1 - inputs @ solution
+        support = inputs[slack > 0]
+        step = np.linalg.solve(support.T @ support + np.eye(len(start)) / cost, support.sum(axis=0)) - solution
+        if np.abs(step).max() < 1e-4:
             break
-        solution = min((solution + step / 2 ** halvings for halvings in range(5)), key=loss)
+        errors = np.maximum(slack - lengths * (inputs @ step), 0)
+        candidates = solution + lengths * step
+        solution = candidates[np.argmin(np.square(candidates).sum(axis=1) + cost * np.square(errors).sum(axis=1))]
     return solution
