@@ -28,7 +28,7 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, which two seeds have next to no phrase in common of."""
     draw = random.Random(seed)
     return " ".join(
-        "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 5))) + ("." if place % 11 == 10 or place == words - 1 else "")
+        "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 5))) + "." * (place % 11 == 10 or place == words - 1)
         for place in range(words)
     )
 

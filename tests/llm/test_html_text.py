@@ -18,6 +18,7 @@ BODY = f"<p>{FIRST}<h2>A turn</h2><ul><li>One<li>Two</ul><blockquote><p>Said so.
 EXPECTED = ["The title", FIRST, "A turn", "One", "Two", "Said so.", SECOND, "End."]
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 6)}</a></li>' for seed in range(30)) + "</ul>"
 TITLE = "<h1>The title</h1>"
+SOUP = "<p>,</p>,<p hidden>,<li>,<td>,<tr>,<h1>,</h2>,<a href=x>,</a>,<svg>,<div>,<article>,x,&".split(",")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}</header>
@@ -57,7 +58,7 @@ def test_hostile_pages_take_linear_time(noise):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <p hidden> <li> <td> <tr> <h1> </h2> <a href=x> </a> <svg> <div> x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -34,7 +34,8 @@ def test_the_posterior_equals_that_of_plain_naive_bayes(spark):
     for lang in ("de", "en"):
         texts = [text for own, text in EXAMPLES if own == lang]
         counts = Counter(gram for text in texts for gram in grams(text))
-        joint[lang] = len(texts) * math.prod((counts[gram] + 5) / (counts.total() + 5 * 2 ** 18) for gram in grams("at e"))
+        chances = [(counts[gram] + 5) / (counts.total() + 5 * 2 ** 18) for gram in grams("at e")]
+        joint[lang] = len(texts) * math.prod(chances)
     found = identify_languages(documents(spark, [(1, "AT, 7 e!")]), fitted(spark, EXAMPLES, max_gram=3, smoothing=5))
     assert tuple(found.first()) == (1, "en", pytest.approx(joint["en"] / sum(joint.values()), rel=1e-4))
 

@@ -19,7 +19,7 @@ from tillhouse.llm.tokenizing import Encoder, read_tokenizer
 
 DEFINITION = read_tokenizer(queries.TOKENIZER)
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
-FRAGMENTS = [" ", " ", "\n", "\t", "a", "the", "'s", "é", "à", "\u00a0", "\u2003", "\x85", "中", "1", ".", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\taéà  \x85中1.", "the", "'s", "<|endoftext|>"]
 
 
 def ids_of(text, tokenizer=TOKENIZER):

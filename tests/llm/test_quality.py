@@ -38,7 +38,8 @@ def test_measurements_equal_a_plain_count(spark):
 def test_each_rule_catches_its_kind_of_text_and_none_a_clean_one(spark):
     # Deliberately spoiled text, made up for the test.
     spoiled = {
-        "too_few_words": prose(1, 49), "repeated_phrases": f"{CLEAN} {CLEAN}", "odd_word_length": CLEAN.replace(" ", "", 80),
+        "too_few_words": prose(1, 49), "repeated_phrases": f"{CLEAN} {CLEAN}",
+        "odd_word_length": CLEAN.replace(" ", "", 80),
         "many_symbols": CLEAN.replace(" ", " | ", 20), "mostly_capitals": CLEAN.upper(),
         "few_letters": CLEAN.replace(" ", "123456 "), "repeated_lines": CLEAN + "\nSame." * 3,
         "repeated_line_text": f"{CLEAN}\n{prose(2, 50)}\n{prose(2, 50)}", "bullet_list": lines_of("- {}."),

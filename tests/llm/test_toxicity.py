@@ -50,7 +50,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
         [sum(weight * vector(landmark)[key] for key, weight in vector(word).items()) ** 2 for landmark in landmarks]
         for word in words
     ]
-    assert np.concatenate(list(SubsequenceKernel(landmarks, 0.6, 2).rows(words))) == pytest.approx(np.array(expected), abs=1e-5)
+    found = np.concatenate(list(SubsequenceKernel(landmarks, 0.6, 2).rows(words)))
+    assert found == pytest.approx(np.array(expected), abs=1e-5)
 
 
 def test_disguised_insults_are_caught(spark, model):

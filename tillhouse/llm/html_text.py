@@ -85,7 +85,8 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     path_of = _tag_paths(elements, blocks)
     # An item that is nothing but a link belongs to a menu, even if the article's own lists have the same path.
     blocks = [
-        block for block in blocks if block.element.tag != "li" or not _is_mostly_links(block.link_chars, len(block.text))
+        block for block in blocks
+        if block.element.tag != "li" or not _is_mostly_links(block.link_chars, len(block.text))
     ]
     for block in blocks:
         path = path_of[block.element]

@@ -12,7 +12,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 QUALITY_MEASUREMENTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), places AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split

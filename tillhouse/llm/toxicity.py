@@ -34,6 +34,10 @@ _SPELLED_LETTERS = 4
 _PASSES = 4
 _SENTENCES_PER_PASS = 2000
 _EVIDENT_SUSPICION = 1.0
+# Calibration supposes this many texts with only a disguised insult for each plainly toxic one.
+_DISGUISED_SHARE = 0.25
+# Training keeps the kernel between all its words and the landmarks in 16-bit fixed point, in which this is 1.
+_UNIT = 1 << 15
 
 
 class ToxicityModel(NamedTuple):
@@ -93,8 +97,11 @@ def fit_toxicity_model(
         return ToxicityModel([], np.zeros(0, np.float32), 1.0 if in_toxic.any() else -1.0, decay, power)
     vocabulary, suspicion = python_strings(sentences.vocabulary), _suspicion(sentences, in_toxic)
     chosen = _landmarks(vocabulary, suspicion, landmarks, decay, power)
-    weights, bias, sums = _train(sentences, in_toxic, suspicion, chosen, SubsequenceKernel(chosen, decay, power), cost)
-    calibration = fit_sigmoid(bias + sentences.worst(sums, len(sample)), is_toxic, ~is_toxic)
+    kernel = SubsequenceKernel(chosen, decay, power)
+    weights, bias, sums, disguised = _train(sentences, in_toxic, suspicion, chosen, kernel, cost)
+    margins = bias + np.append(sentences.worst(sums, len(sample)), disguised)
+    positives = np.append(is_toxic, np.full(len(disguised), _DISGUISED_SHARE * is_toxic.sum() / len(disguised)))
+    calibration = fit_sigmoid(margins, positives, positives == 0)
     return ToxicityModel(chosen, weights, bias, decay, power, calibration)
 
 
@@ -193,16 +200,19 @@ def _train(
     landmarks: list[str],
     kernel: SubsequenceKernel,
     cost: float,
-) -> tuple[np.ndarray, float, np.ndarray]:
-    """The landmarks' weights, the bias, and each sentence's margin without the bias.
+) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """The landmarks' weights, the bias, and without that bias the margins of the sentences and of some disguises.
 
     Each pass adds the clean sentences that score highest to those that the machine learns from. It also learns from the
     worst word of each toxic sentence with a letter inserted, so that the margin leaves room for such disguises.
     """
     vocabulary = python_strings(sentences.vocabulary)
-    similarities = [rows.astype(np.float16) for rows in kernel.rows(vocabulary)]
+    similarities, filled = np.empty((len(vocabulary), len(landmarks)), np.uint16), 0
+    for rows in kernel.rows(vocabulary):
+        similarities[filled:filled + len(rows)] = np.rint(rows * _UNIT)
+        filled += len(rows)
     eigenvalues, eigenvectors = np.linalg.eigh(np.concatenate(list(kernel.rows(landmarks)), dtype=np.float64))
-    projection = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
+    projection = (eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])).astype(np.float32)
     toxic, clean = np.flatnonzero(in_toxic), np.flatnonzero(~in_toxic)
     values, sums = suspicion, np.maximum.reduceat(suspicion[sentences.words], sentences.bounds[:-1])
     negatives, evident = (
@@ -216,14 +226,15 @@ def _train(
         # A toxic text in which nothing stands out is more likely mislabelled than worth bending the machine for.
         positives = positives[sums[positives] >= min(np.median(sums[positives]) / 3, sums[positives].max())]
         positives = np.union1d(positives, evident)
-        disguises = _disguised([vocabulary[sentences.worst_word(sentence, values)] for sentence in positives])
-        examples = [_sentence_kernels(sentences, np.append(negatives, positives), kernel), *kernel.rows(disguises)]
+        insults = [vocabulary[sentences.worst_word(sentence, values)] for sentence in positives]
+        disguises = np.concatenate(list(kernel.rows(_disguised(insults))))
+        learned = _sentence_kernels(sentences, np.append(negatives, positives), similarities)
         signs = np.repeat([-1.0, 1.0], [len(negatives), 2 * len(positives)])
-        solution = _linear_svm(np.concatenate(examples) @ projection, signs, cost, solution)
+        solution = _linear_svm(np.concatenate([learned, disguises]) @ projection, signs, cost, solution)
         weights = (projection @ solution[:-1]).astype(np.float32)
-        values = np.concatenate([rows @ weights for rows in similarities])
+        values = np.concatenate([rows @ weights for rows in np.array_split(similarities, 256)]) / _UNIT
         sums = sentences.sums(values)
-    return weights, float(solution[-1]), sums
+    return weights, float(solution[-1]), sums, disguises @ weights
 
 
 def _disguised(words: list[str]) -> list[str]:
@@ -232,15 +243,13 @@ def _disguised(words: list[str]) -> list[str]:
     return [word[:cut] + draw.choice(string.ascii_lowercase) + word[cut:] for word, cut in zip(words, cuts)]
 
 
-def _sentence_kernels(sentences: _Sentences, chosen: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
+def _sentence_kernels(sentences: _Sentences, chosen: np.ndarray, similarities: np.ndarray) -> np.ndarray:
     """The kernel between some of the sentences and the landmarks."""
-    lengths = np.diff(sentences.bounds)[chosen]
-    used, places = np.unique(sentences.words[ranges(sentences.bounds[chosen], lengths)], return_inverse=True)
-    rows = np.concatenate(list(kernel.rows(python_strings(sentences.vocabulary.take(used)))))
-    sums, starts = np.zeros((len(chosen), rows.shape[1]), np.float32), offsets_of(lengths)[:-1]
+    starts, lengths = sentences.bounds[chosen], np.diff(sentences.bounds)[chosen]
+    sums = np.zeros((len(chosen), similarities.shape[1]), np.float32)
     for word in range(lengths.max()):
-        sums[lengths > word] += rows[places[starts[lengths > word] + word]]
-    return sums
+        sums[lengths > word] += similarities[sentences.words[starts[lengths > word] + word]]
+    return sums / _UNIT
 
 
 def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float, start: np.ndarray) -> np.ndarray:
