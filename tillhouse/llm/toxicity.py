@@ -33,7 +33,9 @@ SENTENCE_WORDS = 24
 _SPELLED_LETTERS = 4
 _PASSES = 4
 _SENTENCES_PER_PASS = 2000
-_EVIDENT_SUSPICION = 1.0
+# Toxic texts are supposed to use an insult this many times as often as clean ones do.
+_INSULT_ODDS = 30
+_EVIDENT_SUSPICION = 6.0
 # Calibration supposes this many texts with only a disguised insult for each plainly toxic one.
 _DISGUISED_SHARE = 0.25
 # Training keeps the kernel between all its words and the landmarks in 16-bit fixed point, in which this is 1.
@@ -169,7 +171,7 @@ def _with_spelled_words(words: pa.Array, places: np.ndarray, firsts: np.ndarray)
 
 
 def _suspicion(sentences: _Sentences, in_toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log of how much more often toxic texts use it, shrunk towards 0 for rare words.
+    """For each word, the log-likelihood ratio of its uses if toxic texts favour it, against if they do not.
 
     A word counts once for each word that it follows, so copies of a text add nothing.
     """
@@ -178,7 +180,7 @@ def _suspicion(sentences: _Sentences, in_toxic: np.ndarray) -> np.ndarray:
     uses = (np.sort(pairs[chosen]) for chosen in (is_toxic, ~is_toxic))
     toxic, clean = (np.bincount(used[run_starts(used)] // size, minlength=size) for used in uses)
     share = toxic.sum() / (toxic.sum() + clean.sum())
-    return np.log((toxic / share + 4) / (clean / (1 - share) + 4))
+    return toxic * np.log(_INSULT_ODDS) - (toxic + clean) * np.log1p((_INSULT_ODDS - 1) * share)
 
 
 def _landmarks(vocabulary: list[str], suspicion: np.ndarray, count: int, decay: float, power: int) -> list[str]:
@@ -189,7 +191,7 @@ def _landmarks(vocabulary: list[str], suspicion: np.ndarray, count: int, decay:
     suspects = [vocabulary[place] for place in ranked]
     harmless = [vocabulary[place] for place in np.flatnonzero(has_letters & (suspicion <= 0))]
     kernel = SubsequenceKernel(suspects, decay, power)
-    likeness = np.concatenate([rows @ np.exp(suspicion[ranked]) for rows in kernel.rows(harmless)])
+    likeness = np.concatenate([rows @ suspicion[ranked] for rows in kernel.rows(harmless)])
     return suspects + [harmless[place] for place in np.argsort(-likeness, kind="stable")[:count // 4]]
 
 
@@ -203,8 +205,8 @@ def _train(
 ) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
     """The landmarks' weights, the bias, and without that bias the margins of the sentences and of some disguises.
 
-    Each pass adds the clean sentences that score highest to those that the machine learns from. It also learns from the
-    worst word of each toxic sentence with a letter inserted, so that the margin leaves room for such disguises.
+    Each pass adds the clean sentences that score highest to those that the machine learns from. It also learns from
+    each toxic sentence with a letter inserted in its worst word, so that the margin leaves room for such disguises.
     """
     vocabulary = python_strings(sentences.vocabulary)
     similarities, filled = np.empty((len(vocabulary), len(landmarks)), np.uint16), 0
@@ -226,11 +228,14 @@ def _train(
         # A toxic text in which nothing stands out is more likely mislabelled than worth bending the machine for.
         positives = positives[sums[positives] >= min(np.median(sums[positives]) / 3, sums[positives].max())]
         positives = np.union1d(positives, evident)
-        insults = [vocabulary[sentences.worst_word(sentence, values)] for sentence in positives]
-        disguises = np.concatenate(list(kernel.rows(_disguised(insults))))
-        learned = _sentence_kernels(sentences, np.append(negatives, positives), similarities)
-        signs = np.repeat([-1.0, 1.0], [len(negatives), 2 * len(positives)])
-        solution = _linear_svm(np.concatenate([learned, disguises]) @ projection, signs, cost, solution)
+        insults = [sentences.worst_word(sentence, values) for sentence in positives]
+        plain = _sentence_kernels(sentences, positives, similarities)
+        respelled = np.concatenate(list(kernel.rows(_disguised([vocabulary[word] for word in insults]))))
+        disguises = plain - similarities[insults] / np.float32(_UNIT) + respelled
+        # Empty sentences among the clean ones make text that resembles no landmark clean too.
+        harmless = np.pad(_sentence_kernels(sentences, negatives, similarities), ((0, len(negatives) // 4 + 1), (0, 0)))
+        signs = np.repeat([-1.0, 1.0], [len(harmless), 2 * len(positives)])
+        solution = _linear_svm(np.concatenate([harmless, plain, disguises]) @ projection, signs, cost, solution)
         weights = (projection @ solution[:-1]).astype(np.float32)
         values = np.concatenate([rows @ weights for rows in np.array_split(similarities, 256)]) / _UNIT
         sums = sentences.sums(values)
