@@ -12,6 +12,7 @@ from tillhouse.functions.columns import quoted
 from tillhouse.functions.money import rounded_mean
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import on_days, parse_iso, utc_date
+from tillhouse.sources.bus import typed_messages
 from tillhouse.sources.envelopes import encode_envelopes, typed_events
 from tillhouse.sources.readers import small_frame
 
@@ -50,6 +51,10 @@ def test_quoted_text_comes_back_unchanged(spark, text):
     ("2026-03-01T10:00:00.1234569Z", datetime(2026, 3, 1, 10, 0, 0, 123456, UTC)),
     ("2026-03-01T01:00:00+02:00", datetime(2026, 2, 28, 23, tzinfo=UTC)),
     ("2026-03-01T10:00:00", datetime(2026, 3, 1, 10, tzinfo=UTC)),
+    ("2026-03-01T10:00Z", datetime(2026, 3, 1, 10, tzinfo=UTC)),
+    ("2026-03-01T10:00:00,5Z", datetime(2026, 3, 1, 10, 0, 0, 500_000, UTC)),
+    ("20260301T100000Z", datetime(2026, 3, 1, 10, tzinfo=UTC)),
+    ("2026-03-01T10-0130", datetime(2026, 3, 1, 11, 30, tzinfo=UTC)),
     ("2026-02-30T10:00:00Z", None), ("2026", None), ("now", None), ("2026-03-01T10:00:00Z\n", None),
 ])
 def test_iso_times(harsh_spark, text, expected):
@@ -79,3 +84,22 @@ def test_an_unreadable_member_spoils_no_other(spark):
     event = typed_events(raw_frame(spark, "hub_messages", [{"body": body}])).first()
     assert (event.event_type, event.item_count) == ("OrderEvent", 2)
     assert (event.event_timestamp, event.total_amount) == (None, None)
+
+
+def test_a_repeated_or_huge_extra_member_is_ignored_but_broken_json_is_not_read(spark):
+    # The messages are made up for the test, and the last three deliberately damaged.
+    start = '{"EventType": "OrderEvent", "Timestamp": "2026-03-01T10:00Z", "Data": {"TotalAmount": 9999999999999999.99}'
+    ends = [
+        ', "X": 1, "X": 2}', ', "X": "' + "x" * 21_000_000 + '"}',
+        ', "X": 1, "X": 2', ', "X": 1, "X": 2} {}', ', "X": 1, "X": [oops]}',
+    ]
+    rows = [{"sequence_number": number, "body": start + end} for number, end in enumerate(ends)]
+    messages = raw_frame(spark, "hub_messages", rows)
+    read = datetime(2026, 3, 1, 10, tzinfo=UTC), Decimal("9999999999999999.99")
+    assert tuples(typed_events(messages).select("sequence_number", "event_timestamp", "total_amount")) == [
+        (0, *read), (1, *read),
+    ]
+    body = '{"X": 1, "X": 2, "message": {"orderId": "o", "items": [{"productId": "p", "quantity": 2}]}}'
+    on_the_bus = raw_frame(spark, "bus_messages", [{"message_type": "OrderCreated", "body": body}])
+    orders = typed_messages(on_the_bus, "OrderCreated")
+    assert tuples(orders.selectExpr("order_id", "inline(items)")) == [("o", "p", 2, None)]

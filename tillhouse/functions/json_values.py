@@ -1,9 +1,11 @@
 """JSON writing, and strict reading through Spark's variant type.
 
 A body is parsed once. Members are then converted one by one, so a bad value spoils no other, and numbers never
-pass through a double.
+pass through a double. Only a body that the variant parser refuses is read again, for its declared members.
 """
 
+from collections.abc import Iterable
+
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.times import parse_iso
 
@@ -28,6 +30,25 @@ def whole_document(parsed: str, body: str) -> str:
     return f"if(try_variant_get({parsed}, '$[1]', 'int') = octet_length({body}), variant_get({parsed}, '$[0]'), NULL)"
 
 
+def object_of(names: Iterable[str], **nested: str) -> str:
+    """For ``declared_document``: the shape of an object with members of any type and shaped ``nested`` ones."""
+    shapes = dict.fromkeys(names, "variant") | nested
+    return f"struct<{', '.join(f'`{name}`: {shape}' for name, shape in shapes.items())}>"
+
+
+def declared_document(body: str, shape: str) -> str:
+    """A variant of only the members that a shape declares, or null unless the body is one complete JSON value.
+
+    This takes valid JSON that is no variant because a name is repeated or a member is huge. Of repeated members the
+    last counts. The first pass only checks the syntax, since a pass that converts members would skip over errors.
+    """
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    followed_by_size = f"""concat('{{"value":', {body}, ',"size":', octet_length({body}), '}}')"""
+    is_whole = f"from_json({followed_by_size}, 'size int', {strict}).size = octet_length({body})"
+    declared = f"to_json(from_json({body}, {quoted(shape)}), map('ignoreNullFields', 'true'))"
+    return f"if({is_whole}, try_parse_json({declared}), NULL)"
+
+
 def member(value: str, path: str) -> str:
     """The variant at a dotted, case-sensitive path; null if it is missing."""
     return f"try_variant_get({value}, '$.{path}')"

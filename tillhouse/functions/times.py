@@ -8,9 +8,8 @@ DAY = timedelta(days=1)
 
 _EPOCH = date(1970, 1, 1)
 
-# ISO 8601 in its extended form: the local date and time, and the zone that may follow.
-_ISO_LOCAL = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+# An ISO 8601 calendar date, time and zone, in extended or basic form. Minutes, seconds and a fraction are optional.
+_ISO_TIME = r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def as_utc(moment: date | datetime) -> datetime:
@@ -106,8 +105,8 @@ def on_days(timestamp: str, days: Iterable[date | None]) -> str:
 def parse_iso(text: str) -> str:
     """An ISO 8601 date and time cut to microseconds, or null. Without a zone it is UTC.
 
-    The shape is checked first because a bare cast also accepts ``2026``, ``now`` and the like. The appended ``Z``
-    becomes the zone of a text that has none, and is otherwise left out of the match.
+    A bare cast also accepts ``2026``, ``now`` and the like, so the text is rewritten in the full extended form, and any
+    other text as that form without digits. The appended ``Z`` becomes the zone of a text that has none.
     """
-    shaped = rf"regexp_extract(concat({text}, 'Z'), r'\A({_ISO_LOCAL}{_ISO_ZONE})Z?\z', 1)"
-    return f"try_cast({shaped} AS timestamp_ltz)"
+    rewritten = rf"regexp_replace(concat({text}, 'Z'), r'(?s)\A(?:{_ISO_TIME}Z?|.*)\z', r'$1-$2-$3T$4:$5:$6.$7\0$8')"
+    return f"try_cast(replace(replace({rewritten}, '::', ':00:'), ':.', ':00.') AS timestamp_ltz)"

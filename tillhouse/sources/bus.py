@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named, named_once, quoted
-from tillhouse.functions.json_values import is_object, member, member_as
+from tillhouse.functions.json_values import is_object, member, member_as, object_of
 from tillhouse.functions.money import MONEY
 from tillhouse.sources.envelopes import with_document
 
@@ -41,7 +41,10 @@ def unwrap(messages: DataFrame) -> DataFrame:
     """Add the variant ``payload``: the body's ``message`` if it has one, else the body; null unless an object."""
     inner = f"coalesce({member('document', 'message')}, document)"
     payload = named_once(payload=f"if({is_object('inner')}, inner, NULL)")
-    return with_document(messages).select("*", *named(inner=inner)).select(*messages.columns, payload)
+    names = [_camel_case(name) for fields in MESSAGE_FIELDS.values() for name in fields]
+    items = f"array<{object_of(map(_camel_case, ITEM_FIELDS))}>"
+    shape = object_of(names, items=items, message=object_of(names, items=items))
+    return with_document(messages, shape).select("*", *named(inner=inner)).select(*messages.columns, payload)
 
 
 def payload_fields(message_type: str) -> dict[str, str]:

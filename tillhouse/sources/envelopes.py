@@ -3,12 +3,22 @@
 Everything here works row by row, on batches and streams alike.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named, named_once, one_of, quoted
-from tillhouse.functions.json_values import as_json, is_string, member, member_as, parse_document, whole_document
+from tillhouse.functions.json_values import (
+    as_json,
+    declared_document,
+    is_string,
+    member,
+    member_as,
+    object_of,
+    parse_document,
+    whole_document,
+)
 from tillhouse.functions.times import utc_date
 from tillhouse.sources.schemas import BRONZE_FIELDS, EVENT_FIELDS, FACT_TYPES
 
@@ -34,16 +44,24 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed ``body``; null unless the body is one complete JSON value."""
+def with_document(messages: DataFrame, shape: str) -> DataFrame:
+    """Add ``document``, the parsed ``body``; null unless that is one complete JSON value.
+
+    It has at least those of the body's members that ``shape`` declares.
+    """
     parsed = messages.select("*", named_once(parsed=parse_document("string(body)")))
-    return parsed.select("*", *named(document=whole_document("parsed", "string(body)"))).drop("parsed")
+    document = f"coalesce({whole_document('parsed', 'string(body)')}, {declared_document('string(body)', shape)})"
+    return parsed.select(*messages.columns, named_once(document=document))
 
 
-def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add ``event_type``, ``event_timestamp`` and the variant ``payload``, each null where unreadable."""
+def open_envelopes(messages: DataFrame, more_members: Iterable[str] = ()) -> DataFrame:
+    """Add ``event_type``, ``event_timestamp`` and the variant ``payload``, each null where unreadable.
+
+    ``more_members`` are those that the caller needs of the payload besides the fields of bronze.
+    """
     declared_type = member_as("document", "EventType")
-    return with_document(messages).select("*", named_once(
+    shape = object_of(["EventType", "Timestamp"], Data=object_of([*map(member_name, BRONZE_FIELDS), *more_members]))
+    return with_document(messages, shape).select("*", named_once(
         event_type=f"if({is_string(member('document', 'EventType'))}, nullif({declared_type}, ''), NULL)",
         event_timestamp=member_as("document", "Timestamp", "timestamp"),
         payload=member("document", "Data"),
@@ -71,20 +89,23 @@ def typed_events(messages: DataFrame) -> DataFrame:
 def as_bronze(messages: DataFrame) -> DataFrame:
     """Valid messages, fresh or landed, in the shape of the bronze table, ready for the silver jobs.
 
-    ``event_id`` only breaks ties between copies, so it packs the message's place in a log of up to 4,096
-    partitions. The log does not record processing, so the enqueue time stands in for it.
+    A message's place in the log breaks ties between copies. One that has not been landed counts as processed when it
+    was enqueued. A landed one keeps the type of its folder, so that a filter on the type skips other folders.
     """
+    is_landed = "landed_at" in messages.columns
+    landing = ["landed_at", "event_type AS landed_type"] if is_landed else ["enqueued_time AS landed_at"]
     data = ", ".join(f"{_own_field(field)} AS {field}" for field in BRONZE_FIELDS)
-    return open_envelopes(messages.select(*MESSAGE_COLUMNS)).where(IS_VALID).selectExpr(
-        "shiftleft(sequence_number, 12) + partition_id AS event_id", "event_type", "event_timestamp",
-        f"struct({data}) AS data", "enqueued_time AS event_processed_utc_time", "partition_id",
-        "enqueued_time AS event_enqueued_utc_time",
+    return open_envelopes(messages.selectExpr(*MESSAGE_COLUMNS, *landing)).where(IS_VALID).selectExpr(
+        "sequence_number AS event_id", "landed_type AS event_type" if is_landed else "event_type", "event_timestamp",
+        f"struct({data}) AS data", "landed_at AS event_processed_utc_time", "partition_id",
+        "enqueued_time AS event_enqueued_utc_time", "partition_id AS log_partition",
     )
 
 
 def pick_members(messages: DataFrame, event_types: tuple[str, ...], paths: Mapping[str, str]) -> DataFrame:
     """Distinct valid messages of some types, with the text found at paths below ``Data`` as named columns."""
-    return open_envelopes(messages).where(f"{IS_VALID} AND {one_of('event_type', event_types)}").select(
+    opened = open_envelopes(messages, [re.split(r"[.\[]", path)[0] for path in paths.values()])
+    return opened.where(f"{IS_VALID} AND {one_of('event_type', event_types)}").select(
         "event_type", "event_timestamp", "partition_id", "sequence_number",
         *named(**{column: member_as("payload", path) for column, path in paths.items()}),
     ).distinct()
