@@ -24,6 +24,9 @@ _SHARE_HALF_LIFE = 35
 # Tukey's biweight gives no weight to errors beyond this many median absolute errors.
 _OUTLIER_LIMIT = 7.0
 _FITTING_PASSES = 12
+# A slope of 1 costs as much as one error of this size, and each weekday starts with this share of an ordinary day.
+_SLOPE_PENALTY = 10.0
+_FACTOR_PRIOR_DAYS = 0.05
 
 
 def forecast_revenue(placed_orders: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -92,22 +95,25 @@ def extrapolate(history: Mapping[int, float], days: int) -> np.ndarray:
     """Continue daily totals, given by age with yesterday as 1, as a linear trend times a factor per weekday.
 
     Missing days count as 0. The fit is repeated with less weight on days that it misses badly, so that sales
-    events and outages do not bend it. With under two weeks of history the forecast is the mean.
+    events and outages do not bend it. A light penalty holds the slope near 0 and the factors near 1 while
+    history is too short to show them.
     """
     length = max(history, default=0)
     past = np.arange(-length, 0)
     values = np.array([max(history.get(-day, 0), 0) for day in past], dtype=float)
-    if length < 14 or not values.any():
-        return np.full(days, values.mean() if length else 0.0)
+    if not values.any():
+        return np.zeros(days)
 
     recency = 0.5 ** (-past / _TREND_HALF_LIFE)
     weights, factors = recency, np.ones(7)
     for _ in range(_FITTING_PASSES):
         design = np.column_stack([np.ones(length), past]) * (factors[past % 7] * np.sqrt(weights))[:, None]
-        level, slope = np.linalg.lstsq(design, values * np.sqrt(weights))[0]
+        penalised = np.vstack([design, [0, _SLOPE_PENALTY]])
+        level, slope = np.linalg.lstsq(penalised, np.append(values * np.sqrt(weights), 0))[0]
         trend = np.maximum(level + slope * past, 0)
-        expected = np.bincount(past % 7, weights * trend)
-        factors = np.divide(np.bincount(past % 7, weights * values), expected, out=factors, where=expected > 0)
+        prior = _FACTOR_PRIOR_DAYS * values.mean()
+        observed, expected = (np.bincount(past % 7, weights * daily, 7) + prior for daily in (values, trend))
+        factors = observed / expected
         errors = np.abs(values - trend * factors[past % 7])
         limit = _OUTLIER_LIMIT * max(np.median(errors), 0.05 * values.mean())
         weights = recency * np.maximum(1 - (errors / limit) ** 2, 0) ** 2

@@ -18,7 +18,7 @@ _FEATURES = (
     "log1p(greatest(amount, 0))",
     "ln(attempts)",
     "log1p(failures)",
-    f"log1p(least({_HOURS_KNOWN}, 24 * 60))",
+    f"log1p({_HOURS_KNOWN})",
     "first_seen = occurred_at",
     "(first_completed < occurred_at) IS TRUE",
     "(first_fraud < occurred_at) IS TRUE",

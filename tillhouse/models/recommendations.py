@@ -1,9 +1,12 @@
 """Products to recommend, from a two-step model: a customer picks a shelf, then a product on it.
 
 A customer's taste for each category and a product's share of its category are both estimated from views and
-purchases. One more shelf holds the whole shop, and serves those of whom little is known. A customer is offered only
-the front of their favourite shelves, as deep as it takes to get past what they own, so no step pairs all customers
-with all products.
+purchases. One more shelf holds the whole shop, and serves those of whom little is known. A product's score is its
+share of each of its two shelves times the customer's taste for that shelf.
+
+Within a category the score falls with a product's place, and a product of an untouched category scores no more than
+those before it in the whole shop. So a customer's best products all lie at the front of their own shelves, no deeper
+than it takes to get past what they own. The result is exact, and no step pairs all customers with all products.
 """
 
 from datetime import date
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.columns import named
 from tillhouse.functions.times import instant
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.keyed import first_per_key, join_by_key
+from tillhouse.operators.keyed import first_per_key, join_by_key, lookup_by_keys
 from tillhouse.operators.orders import IS_SALE
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.timelines import Timelines
@@ -23,7 +26,6 @@ from tillhouse.sources.scratch import materialize
 _PURCHASE_INTEREST = 3
 _SHOP_INTEREST = 10
 
-_FAVOURITE_CATEGORIES = 4
 _PLACES_PER_BLOCK = 1000
 
 # The shelf of the whole shop is the one without a category.
@@ -48,9 +50,12 @@ def recommend_products(placed_orders: DataFrame, behaviour: DataFrame, cutoff: d
     products = interests.groupBy("product_id").agg(*named(popularity="sum(interest)", buyers="count(is_owned)"))
     products = materialize(products.where("buyers > 0").join(categories, "product_id", "left"))
 
-    offers = join_by_key(_reaches(interests, products, count), _shelf_places(products), ["shelf", "place"], "inner")
-    candidates = offers.groupBy("customer_id", "product_id").agg(*named(score="sum(taste * share)"))
-    unowned = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
+    tastes, places = materialize(_tastes(interests, products)), materialize(_shelf_places(products))
+    offers = join_by_key(_reaches(tastes, count), places, ["shelf", "place"], "inner")
+    pair = ["customer_id", "product_id"]
+    candidates = offers.select(*pair).distinct().join(purchases, pair, "left_anti")
+    shelved = join_by_key(join_by_key(candidates, places, ["product_id"]), tastes, ["customer_id", "shelf"], "inner")
+    unowned = shelved.groupBy(*pair).agg(*named(score="sum(taste * share)"))
     best = top_per_key(unowned, ["customer_id"], "score DESC, product_id", count)
     return best.select("customer_id", "position", "product_id", "score")
 
@@ -65,17 +70,21 @@ def _shelf_places(products: DataFrame) -> DataFrame:
     )
 
 
-def _reaches(interests: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """The places on each shelf that a buyer is offered, with their ``taste`` for that shelf."""
-    shelved = interests.drop("category").join(products.select("product_id", "category"), "product_id")
+def _tastes(interests: DataFrame, products: DataFrame) -> DataFrame:
+    """Each buyer's ``taste`` for every shelf that they touched, and how many of its products they have ``owned``."""
+    categories = products.select("product_id", "category")
+    shelved = join_by_key(interests.drop("category"), categories, ["product_id"], "inner")
     tastes = shelved.selectExpr("*", _SHELVES).groupBy("customer_id", "shelf").agg(*named(
-        interest="sum(interest)", owned="count(is_owned)"
+        taste=f"if(shelf IS NULL, {_SHOP_INTEREST}, sum(interest))", owned="count(is_owned)"
     ))
-    favourites = top_per_key(tastes, ["customer_id"], "interest DESC, shelf", _FAVOURITE_CATEGORIES + 1)
-    buyers = favourites.selectExpr("*", "max(owned) OVER (PARTITION BY customer_id) > 0 AS is_buyer").where("is_buyer")
+    return lookup_by_keys(tastes, interests.where("is_owned"), "customer_id")
+
+
+def _reaches(tastes: DataFrame, count: int) -> DataFrame:
+    """The places on each shelf among which a buyer's best products must be."""
     # A reseller may own most of the catalog, so places are counted out in blocks and never form one huge array.
-    blocks = buyers.selectExpr("*", f"explode(sequence(1L, owned + {count}, {_PLACES_PER_BLOCK})) AS first_place")
+    blocks = tastes.selectExpr("*", f"explode(sequence(1L, owned + {count}, {_PLACES_PER_BLOCK})) AS first_place")
     return blocks.selectExpr(
-        "customer_id", "shelf", f"if(shelf IS NULL, {_SHOP_INTEREST}, interest) AS taste",
+        "customer_id", "shelf",
         f"explode(sequence(first_place, least(first_place + {_PLACES_PER_BLOCK - 1}, owned + {count}))) AS place",
     )
