@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -127,3 +128,18 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     catalog = [f"p{number:05}" for number in range(50_000)]
     companions = bought_together(raw_frame(spark, "placed_orders", orders_of([catalog, catalog, catalog[:30_000]])))
     assert_same(companions.groupBy("orders_together").count(), [(2, 5 * 20_000), (3, 5 * 30_000)])
+
+
+def test_large_baskets_that_overlap_irregularly_count_exactly(spark):
+    dice, catalog = Random(4), [f"p{number:04}" for number in range(4000)]
+    baskets = [dice.sample(catalog, 2000) for _ in range(16)]
+    holds = np.array([np.isin(catalog, basket) for basket in baskets], np.float32)
+    together = (holds.T @ holds).astype(np.int8)
+    np.fill_diagonal(together, 0)
+    expected = [
+        (catalog[own], position, catalog[other], together[own, other].item())
+        for own, best in enumerate(np.argsort(-together, kind="stable")[:, :5])
+        for position, other in enumerate(best, start=1) if together[own, other] >= 2
+    ]
+    companions = bought_together(raw_frame(spark, "placed_orders", orders_of(baskets)))
+    assert_same(companions.drop("confidence", "lift"), expected)

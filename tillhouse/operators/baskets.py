@@ -5,12 +5,15 @@ baskets count in full without that:
 
 * Products that lie in exactly the same bulk baskets form one *family*, and are counted once for all of them. A
   wholesale list that is ordered again and again is a single family.
-* A family's largest basket is never expanded. Whether another family shares it is looked up instead, and two
-  families that share nothing else cannot reach the two baskets that a companion needs.
-* Families that do meet in smaller bulk baskets are matched in tiles of bounded size.
+* Families are numbered and cut into blocks. A task counts one block against another in a matrix of fixed size, and
+  passes on only each family's few best companions. No pair of a bulk basket becomes a row before that.
 * Within a family only the id tells products apart, so only its lowest ids can be anyone's best companions.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named
@@ -18,10 +21,13 @@ from tillhouse.functions.money import ratio
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.ranking import top_per_key
+from tillhouse.operators.timelines import Timelines
 from tillhouse.sources.scratch import materialize
 
 RETAIL_BASKET_SIZE = 200
 
+# A block of families is this many times as large as a retail basket can be.
+_BLOCK_FACTOR = 5
 _PAIR = ("product_id", "other_product_id")
 _IS_COMPANION = "together >= 2"
 _BEST_FIRST = "together DESC, other_product_id"
@@ -36,9 +42,10 @@ def bought_together(placed_orders: DataFrame, count: int = 5, retail_size: int =
 
     pairs = _retail_pairs(baskets.where(f"size BETWEEN 2 AND {retail_size}"))
     if largest > retail_size:
-        candidates = _with_bulk(materialize(pairs), baskets.where(f"size > {retail_size}"), count, retail_size)
+        bulk = baskets.where(f"size > {retail_size}")
+        candidates = _with_bulk(materialize(pairs), bulk, count, _BLOCK_FACTOR * retail_size)
     else:
-        candidates = _both_ways(pairs.where(_IS_COMPANION), *_PAIR)
+        candidates = _both_ways(pairs.where(_IS_COMPANION))
     best = top_per_key(candidates, ["product_id"], _BEST_FIRST, count)
 
     support = baskets.selectExpr("explode(products) AS product_id").groupBy("product_id").count()
@@ -59,32 +66,21 @@ def _retail_pairs(baskets: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(*named(together="count(*)"))
 
 
-def _both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    views = pairs.selectExpr("*", f"explode(if({left} = {right}, array(false), array(false, true))) AS is_swapped")
-    return views.selectExpr(
-        f"if(is_swapped, {right}, {left}) AS {left}", f"if(is_swapped, {left}, {right}) AS {right}", "together"
-    )
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    one, other = _PAIR
+    return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS ({one}, {other})", "together")
 
 
-def _with_bulk(retail_pairs: DataFrame, bulk: DataFrame, count: int, tile_size: int) -> DataFrame:
+def _with_bulk(retail_pairs: DataFrame, bulk: DataFrame, count: int, block_size: int) -> DataFrame:
     """Every pair that can be among a product's best, with its count over retail and bulk baskets."""
-    lines = bulk.selectExpr("struct(size, order_id) AS basket", "explode(products) AS product_id")
-    # A family is known by its largest basket and a 128-bit fingerprint of all its baskets.
-    fingerprint = "bit_xor(xxhash64(1, basket)) AS high, bit_xor(xxhash64(2, basket)) AS low"
-    families = materialize(lines.groupBy("product_id").agg(*named(
-        family=f"struct(max(basket) AS largest, {fingerprint})"
-    )))
-    memberships = materialize(join_by_key(lines, families, ["product_id"]).select("basket", "family").distinct())
+    lines = bulk.selectExpr("order_id", "explode(products) AS product_id")
+    families = _families(lines)
+    memberships = join_by_key(lines, families, ["product_id"]).select("order_id", "family")
 
-    retail = join_by_key(retail_pairs, families, ["product_id"])
+    retail = join_by_key(retail_pairs.withColumnRenamed("together", "in_retail"), families, ["product_id"])
     retail = join_by_key(retail, families.toDF("other_product_id", "other_family"), ["other_product_id"])
-    in_bulk = "family IS NOT NULL AND other_family IS NOT NULL"
-    retail = retail.select(*_PAIR, *named(
-        in_retail="together",
-        family=f"if({in_bulk}, least(family, other_family), NULL)",
-        other_family=f"if({in_bulk}, greatest(family, other_family), NULL)",
-    ))
-    shared = materialize(_shared_baskets(memberships, retail.where(in_bulk), tile_size))
+    asked = retail.select("family", "other_family").dropna()
+    shared = materialize(_shared_baskets(memberships, asked, count + 1, block_size))
     retail_totals = join_by_key(retail, shared, ["family", "other_family"]).select(
         *_PAIR, *named(together="in_retail + coalesce(together, 0)")
     )
@@ -93,33 +89,51 @@ def _with_bulk(retail_pairs: DataFrame, bulk: DataFrame, count: int, tile_size:
     lowest_ids = top_per_key(families, ["family"], "product_id", count + 1).selectExpr(
         "family AS other_family", "product_id AS other_product_id"
     )
-    offers = _both_ways(shared.where(_IS_COMPANION), "family", "other_family")
-    offers = join_by_key(offers, lowest_ids, ["other_family"], "inner")
+    offers = join_by_key(shared.where(_IS_COMPANION), lowest_ids, ["other_family"], "inner")
     best_offers = top_per_key(offers, ["family"], _BEST_FIRST, count + 1)
     bulk_only = join_by_key(families, best_offers, ["family"], "inner").where("product_id != other_product_id")
 
-    candidates = stacked([_both_ways(retail_totals.where(_IS_COMPANION), *_PAIR), bulk_only])
+    candidates = stacked([_both_ways(retail_totals.where(_IS_COMPANION)), bulk_only])
     return candidates.groupBy(*_PAIR).agg(*named(together="max(together)"))
 
 
-def _shared_baskets(memberships: DataFrame, asked: DataFrame, tile_size: int) -> DataFrame:
-    """The bulk baskets that two families share, for all that share several and for the ``asked`` pairs.
-
-    In each pair ``family`` is not above ``other_family``, so its largest basket is the last they can share.
-    """
-    smaller = memberships.where("basket != family.largest")
-    tiles = smaller.groupBy("basket").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
-    smaller = join_by_key(smaller, tiles, ["basket"])
-    tiled = smaller.groupBy("basket", *named(tile="pmod(xxhash64(family), tiles)")).agg(*named(
-        others="collect_list(family)"
+def _families(lines: DataFrame) -> DataFrame:
+    """Each product's ``family``, known by a 128-bit fingerprint of its baskets and numbered by its lowest product."""
+    fingerprint = "struct(bit_xor(xxhash64(1, order_id)) AS high, bit_xor(xxhash64(2, order_id)) AS low)"
+    products = materialize(lines.groupBy("product_id").agg(*named(fingerprint=fingerprint)))
+    founders = products.groupBy("fingerprint").agg(*named(founder="min(product_id)"))
+    numbered = Timelines.of(founders, [], ["founder"]).numbered("family").rows
+    return materialize(join_by_key(products, numbered, ["fingerprint"]).select("product_id", "family"))
+
+
+def _shared_baskets(memberships: DataFrame, asked: DataFrame, best: int, size: int) -> DataFrame:
+    """The bulk baskets that two families share: for each family's ``best`` in every block, and for ``asked`` pairs."""
+    def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together, is_wanted = np.zeros((size, size), np.int64), np.zeros((size, size), bool)
+        for meeting in (row for batch in batches for row in batch.to_pylist()):
+            cells = np.ix_(meeting["members"], meeting["others"])
+            together[cells] += meeting["baskets"]
+            if meeting["is_asked"]:
+                is_wanted[cells] = True
+        rows = np.flatnonzero(together.max(axis=1) > 1)
+        is_wanted[rows[:, None], np.argsort(-together[rows], axis=1, kind="stable")[:, :best]] = True
+        rows, columns = np.nonzero(is_wanted)
+        yield pa.record_batch({
+            "family": key[0].as_py() * size + rows,
+            "other_family": key[1].as_py() * size + columns,
+            "together": together[rows, columns],
+        })
+
+    parts = materialize(memberships.groupBy("order_id", *named(block=f"family DIV {size}")).agg(*named(
+        members=f"sort_array(collect_set(family % {size}))"
+    )))
+    meetings = parts.join(parts.toDF("order_id", "other_block", "others"), "order_id")
+    questions = asked.select(*named(
+        block=f"family DIV {size}", members=f"array(family % {size})",
+        other_block=f"other_family DIV {size}", others=f"array(other_family % {size})",
     ))
-    visits = smaller.selectExpr("basket", "family", "explode(sequence(0L, tiles - 1)) AS tile")
-    meetings = join_by_key(visits, tiled, ["basket", "tile"], "inner").selectExpr(
-        "family", "explode(others) AS other_family", "1L AS together"
-    ).where("family <= other_family")
-    pairs = stacked([meetings, asked.selectExpr("family", "other_family", "0L AS together")])
-    counted = pairs.groupBy("family", "other_family").agg(*named(together="sum(together)", basket="family.largest"))
-    also_there = memberships.selectExpr("basket", "family AS other_family", "1L AS in_largest")
-    return join_by_key(counted, also_there, ["basket", "other_family"]).selectExpr(
-        "family", "other_family", "together + coalesce(in_largest, 0) AS together"
-    )
+    tiles = stacked([meetings, questions]).groupBy("block", "other_block", "members", "others").agg(*named(
+        baskets="count(order_id)", is_asked="any(order_id IS NULL)"
+    ))
+    schema = "family bigint, other_family bigint, together bigint"
+    return tiles.groupBy("block", "other_block").applyInArrow(count_tile, schema)
