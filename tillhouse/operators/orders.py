@@ -13,7 +13,7 @@ from tillhouse.functions.money import as_total, ratio, total
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import as_utc, instant, utc_date
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.keyed import join_by_key
+from tillhouse.operators.keyed import join_by_key, lookup_by_keys
 from tillhouse.operators.ranking import paginate
 from tillhouse.operators.timelines import Timelines
 
@@ -177,7 +177,8 @@ def daily_outcomes(placed_orders: DataFrame, order_events: DataFrame) -> DataFra
 
 
 def search_orders(
-    orders: DataFrame,
+    placed_orders: DataFrame,
+    order_events: DataFrame,
     *,
     customer_id: str | None = None,
     status: str | None = None,
@@ -186,18 +187,24 @@ def search_orders(
     page: int = 1,
     page_size: int = 10,
 ) -> DataFrame:
-    """One page of the orders that pass every given filter, newest first. Both times are inclusive."""
+    """One page of the orders that pass every given filter, newest first. Both times are inclusive.
+
+    The status is derived only for the orders that pass the other filters.
+    """
     if start and end and as_utc(start) > as_utc(end):
         raise ValueError("the start lies after the end")
+    orders = placed_orders
     if customer_id and customer_id.strip():
         orders = orders.where(F.col("customer_id") == customer_id)
-    if status:
-        orders = orders.where(F.col("status") == status)
     if start:
         orders = orders.where(f"created_at >= {instant(start)}")
     if end:
         orders = orders.where(f"created_at <= {instant(end)}")
-    return paginate(orders, _newest_first("order_id"), page, page_size)
+    events = order_events if orders is placed_orders else lookup_by_keys(order_events, orders, "order_id")
+    states = order_states(orders, events, "customer_id", "created_at", "total_amount")
+    if status:
+        states = states.where(F.col("status") == status)
+    return paginate(states.drop("updated_at", "cancellation_reason"), _newest_first("order_id"), page, page_size)
 
 
 def customer_history(records: DataFrame, customer: str, record_id: str) -> DataFrame:

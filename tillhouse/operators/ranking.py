@@ -11,20 +11,23 @@ from tillhouse.sources.scratch import materialize
 
 MAX_PAGE_SIZE = 100
 
-# Up to this rank Spark trims each task's rows before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
-MAX_TOP = 1000
+# Below this rank Spark trims each task's rows before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+_TRIMMED_RANKS = 1000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1.
 
-    Every task keeps only its own best rows of a key before the shuffle, so a hot key costs no more than any other.
+    Only each reading task's best rows of a key meet in one place, so a hot key costs no more than any other.
     """
-    if not 0 <= count < MAX_TOP:
-        raise ValueError(f"a top list holds fewer than {MAX_TOP} rows; page through longer ones")
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    numbered = rows.selectExpr("*", f"row_number() OVER ({partition} ORDER BY {order}) AS {name}")
-    return numbered.where(f"{name} <= {count}")
+    if count < 0:
+        raise ValueError("a top list cannot have a negative length")
+    if count >= _TRIMMED_RANKS and keys:
+        by_task = rows.selectExpr("*", "spark_partition_id() AS _task")
+        rows = _first_rows(by_task, [*keys, "_task"], order, count, name).drop("_task", name)
+    elif count >= _TRIMMED_RANKS:
+        rows = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order} LIMIT {count}", rows=rows)
+    return _first_rows(rows, keys, order, count, name)
 
 
 def top(rows: DataFrame, order: str, count: int) -> DataFrame:
@@ -40,26 +43,37 @@ def latest_rows(rows: DataFrame, time: str, tie_break: str, count: int = 10) ->
 def paginate(rows: DataFrame, ascending: Sequence[str], page: int = 1, page_size: int = 10) -> DataFrame:
     """One page of rows by ascending expressions, each with its ``position`` and the page counts.
 
-    The rows are computed once for both. Early pages are a top-k. Deep ones number the rows in parallel, so no task
-    sorts all that precedes them.
+    Early pages are a top-k beside a count, and write nothing. Deep ones number the rows in parallel, so no task sorts
+    all that precedes them.
     """
-    if page < 1:
-        raise ValueError("pages count from 1")
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"the page size must be from 1 to {MAX_PAGE_SIZE}")
-    rows, last = materialize(rows), page * page_size
-    if last < MAX_TOP:
-        numbered = top(rows, ", ".join(ascending), last)
+    return in_pages(rows, ascending, page_size, page).drop("page")
+
+
+def in_pages(rows: DataFrame, ascending: Sequence[str], page_size: int, page: int | None = None) -> DataFrame:
+    """The rows of one page or of all, each with its ``position``, its ``page`` and the page counts."""
+    if page_size < 1 or (page is not None and page < 1):
+        raise ValueError("pages count from 1 and hold at least one row")
+    if page and page * page_size < _TRIMMED_RANKS:
+        numbered = top(rows, ", ".join(ascending), page * page_size)
     else:
+        rows = materialize(rows)
         numbered = Timelines.of(rows, [], ascending).numbered("position").rows
-    on_page = numbered.where(f"position > {last - page_size}").withColumn("total_count", row_count(rows))
+    place = named(position="bigint(position)", page=f"(position - 1) DIV {page_size} + 1")
+    paged = numbered.select(*place, *rows.columns)
     total_pages = f"(total_count + {page_size - 1}) DIV {page_size}"
-    return on_page.select(
-        *named(position="bigint(position)"), *rows.columns, "total_count",
-        *named(total_pages=total_pages, has_previous=f"{page} > 1", has_next=f"{page} < {total_pages}"),
+    return paged.where(f"page = {page or 'page'}").withColumn("total_count", row_count(rows)).select(
+        "*", *named(total_pages=total_pages, has_previous="page > 1", has_next=f"page < {total_pages}")
     )
 
 
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a value for use in another DataFrame."""
     return rows.agg(F.expr("count(*)")).scalar()
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str) -> DataFrame:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    numbered = rows.selectExpr("*", f"row_number() OVER ({partition} ORDER BY {order}) AS {name}")
+    return numbered.where(f"{name} <= {count}")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named, named_once
+from tillhouse.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -130,7 +131,8 @@ class Timelines:
         key = named(_key=_as_struct(self.keys))
         summaries = self.sliced.where(f"{SLICE} IS NOT NULL").groupBy(*key, SLICE).agg(*named(**per_slice))
         carries = {f"_carried_{name}": carry for name, carry in carried.items()}
-        context = summaries.select("_key", SLICE, *named(**carries))
+        # Left lazy, the summaries would hold a copy of the plan so far, and every further step would double it.
+        context = materialize(summaries.select("_key", SLICE, *named(**carries)))
         combined = windowed.select("*", *key).join(F.broadcast(context), ["_key", SLICE], "left").withColumns(
             {name: F.expr(combine.format(within=name, carried=f"_carried_{name}")) for name in within}
         )

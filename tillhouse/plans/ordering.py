@@ -44,9 +44,8 @@ def search_orders(
     page_size: int = 10,
 ) -> DataFrame:
     """One page of the orders of a customer, status and time range, newest first."""
-    states = orders.order_states(*_orders_and_events(spark, data_dir), "customer_id", "created_at", "total_amount")
     return orders.search_orders(
-        states.drop("updated_at", "cancellation_reason"),
+        *_orders_and_events(spark, data_dir),
         customer_id=customer_id, status=status, start=start, end=end, page=page, page_size=page_size,
     ).drop("status")
 
