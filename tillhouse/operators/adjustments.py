@@ -1,29 +1,15 @@
-"""Manual stock adjustments, applied in order.
+"""Manual stock adjustments, applied in order."""
 
-A refused removal changes the stock that every later one sees, so no window function can decide them. Sorted rows
-stream through a small fold instead, all products side by side. A hot product is cut into slices first, and the
-stock with which each slice opens is found by folding the slices in parallel from guesses.
-"""
-
-from dataclasses import dataclass, field
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tillhouse.functions.columns import first_label, named
+from tillhouse.operators.balances import BALANCE_AFTER, IS_REFUSED, with_balances
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.stock import AVAILABLE
-from tillhouse.operators.timelines import SLICE, Timelines, slice_rows
 from tillhouse.operators.validation import ADJUSTMENT_RULES, passes
-from tillhouse.sources.readers import small_frame
-from tillhouse.sources.scratch import materialize
 
-# A wrong guess costs a further job, so slices here are this many times larger than those of a window.
-_SLICE_FACTOR = 5
 _ORDER = ("moved_at", "movement_id")
-_IS_REFUSED = "(change < 0 AND available + change < 0)"
 
 
 def decide_adjustments(movements: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -32,25 +18,18 @@ def decide_adjustments(movements: DataFrame, inventory: DataFrame) -> DataFrame:
         "product_id", *_ORDER, "quantity", *named(is_valid=passes(ADJUSTMENT_RULES))
     ).distinct()
     stock = inventory.select("product_id", "quantity_reserved", *named(opening=AVAILABLE))
-    entries = materialize(join_by_key(adjustments, stock, ["product_id"]).withColumns({
+    entries = join_by_key(adjustments, stock, ["product_id"]).withColumns({
         "change": F.expr("if(is_valid AND opening IS NOT NULL, bigint(quantity), 0L)"),
         "opening": F.expr("coalesce(opening, 0L)"),
-    }))
-    size = _SLICE_FACTOR * slice_rows(movements.sparkSession)
-    timelines = Timelines.of(entries, ["product_id"], _ORDER, rows_per_slice=size)
-    if timelines.has_hot_keys:
-        hot = materialize(timelines.sliced.where(f"{SLICE} IS NOT NULL").sortWithinPartitions(SLICE))
-        folded = _fold(_with_openings(timelines.sliced, _slice_openings(hot), "left"), "product_id", SLICE)
-    else:
-        folded = _fold(timelines.rows, "product_id")
-    return folded.select("movement_id", "product_id", "moved_at", "quantity", *named(
+    })
+    return with_balances(entries, _ORDER).select("movement_id", "product_id", "moved_at", "quantity", *named(
         outcome=first_label({
             "invalid": "NOT is_valid",
             "not_found": "quantity_reserved IS NULL",
             "restocked": "quantity > 0",
-            "insufficient": _IS_REFUSED,
+            "insufficient": IS_REFUSED,
         }, "removed"),
-        on_hand_after=f"quantity_reserved + available + if({_IS_REFUSED}, 0, change)",
+        on_hand_after=f"quantity_reserved + {BALANCE_AFTER}",
     ))
 
 
@@ -64,92 +43,3 @@ def adjusted_inventory(inventory: DataFrame, decisions: DataFrame) -> DataFrame:
         "last_restocked_at": F.expr("coalesce(restocked_at, last_restocked_at)"),
         "updated_at": F.expr("coalesce(adjusted_at, updated_at)"),
     }).select(*inventory.columns)
-
-
-def _fold(entries: DataFrame, *group: str) -> DataFrame:
-    """Add the stock ``available`` before each entry. Each group starts from its ``opening``."""
-
-    def run(batches):
-        balance = 0
-        for batch in batches:
-            before = []
-            for restart, change in zip(batch["restart"].to_pylist(), batch["change"].to_pylist()):
-                balance = balance if restart is None else restart
-                before.append(balance)
-                if change > 0 or balance + change >= 0:
-                    balance += change
-            yield batch.append_column("available", pa.array(before, pa.int64()))
-
-    is_first = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(_ORDER)}) = 1"
-    marked = entries.select("*", *named(restart=f"if({is_first}, opening, NULL)"))
-    schema = StructType(list(marked.schema)).add("available", LongType())
-    return marked.sortWithinPartitions(*group, *_ORDER).mapInArrow(run, schema)
-
-
-def _with_openings(sliced: DataFrame, openings: list[tuple[str, int, int]], how: str) -> DataFrame:
-    """Give slices their own opening stock. The list has one entry per slice, and ``Timelines`` bounds those."""
-    table = small_frame(sliced.sparkSession, openings, f"product_id string, {SLICE} int, slice_opening bigint")
-    opened = sliced.join(F.broadcast(table), ["product_id", SLICE], how)
-    return opened.withColumn("opening", F.expr("coalesce(slice_opening, opening)")).drop("slice_opening")
-
-
-@dataclass
-class _HotProduct:
-    """A product's slices in order: the opening stock of ``settled`` ones, and ``guesses`` for the rest."""
-
-    guesses: dict[int, int]
-    lookahead: int
-    settled: dict[int, int] = field(default_factory=dict)
-
-    def next_trial(self) -> list[tuple[int, int]]:
-        return list(self.guesses.items())[:self.lookahead]
-
-    def learn(self, outcomes: dict[int, Row]) -> None:
-        """Settle slices for as long as their trial decided as their true opening would, and guess anew."""
-        trial = self.next_trial()
-        stock, is_exact, progress = trial[0][1], True, 0
-        for number, guess in trial:
-            outcome, error = outcomes[number], stock - guess
-            holds = (outcome.spare is None or -error <= outcome.spare) and (
-                outcome.shortfall is None or error < outcome.shortfall
-            )
-            is_exact = is_exact and holds
-            if is_exact:
-                self.settled[number] = stock
-                del self.guesses[number]
-                progress += 1
-            else:
-                self.guesses[number] = stock
-            # Where decisions would differ, refusals tend to absorb the error, so the trial's end is the best guess.
-            stock = (stock if holds else guess) + outcome.net
-        for number in list(self.guesses)[len(trial) - progress:]:
-            self.guesses[number] = stock
-        self.lookahead = max(2 * progress, self.lookahead // 2, 8)
-
-
-def _slice_openings(hot: DataFrame) -> list[tuple[str, int, int]]:
-    """The exact opening stock of every slice of the hot products.
-
-    A trial reports how far its guess may be off without changing any decision. The first unsettled slice always
-    starts from the truth, so each job settles at least one. The look-ahead shrinks while guesses keep failing,
-    which keeps the total work linear.
-    """
-    layout = hot.groupBy("product_id", "opening").agg(*named(slices=f"sort_array(collect_set({SLICE}))"))
-    products = {
-        row.product_id: _HotProduct(dict.fromkeys(row.slices, row.opening), lookahead=4 * len(row.slices))
-        for row in layout.collect()
-    }
-    while trials := [(key, *trial) for key, product in products.items() for trial in product.next_trial()]:
-        numbers = [number for _, number, _ in trials]
-        tried = _with_openings(hot.where(f"{SLICE} BETWEEN {min(numbers)} AND {max(numbers)}"), trials, "inner")
-        summaries = _fold(tried, "product_id", SLICE).groupBy("product_id", SLICE).agg(*named(
-            net=f"sum(if({_IS_REFUSED}, 0, change))",
-            spare=f"min(available + change) FILTER (WHERE change < 0 AND NOT {_IS_REFUSED})",
-            shortfall=f"min(-(available + change)) FILTER (WHERE {_IS_REFUSED})",
-        ))
-        outcomes: dict[str, dict[int, Row]] = {}
-        for row in summaries.collect():
-            outcomes.setdefault(row.product_id, {})[row[SLICE]] = row
-        for key, outcome in outcomes.items():
-            products[key].learn(outcome)
-    return [(key, *entry) for key, product in products.items() for entry in product.settled.items()]
