@@ -49,6 +49,33 @@ def product_conversion(behaviour: DataFrame) -> DataFrame:
     ))
 
 
+def shopping_visits(behaviour: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each customer's runs of events without a longer ``pause``, with their channel, revenue and ``stage_reached``.
+
+    The stage counts how many of a view, a cart addition and a purchase the visit holds in that order.
+    """
+    events = behaviour.select("customer_id", "event_time", "event_id", "event_type", "source", *named(
+        amount="if(event_type = 'Purchase', price * quantity, NULL)"
+    ))
+    is_view, is_second_stage = "event_type = 'View'", "event_type = 'AddToCart' AND last_viewed = visit"
+    steps = (
+        Timelines.of(events, ["customer_id"], ["event_time", "event_id"], drop_repeats=True)
+        .previous(last_seen="event_time")
+        .running_sums(visit=f"int(event_time > {shifted('last_seen', pause)})")
+        .previous(last_viewed=f"if({is_view}, visit, NULL)")
+        .previous(last_added=f"if({is_second_stage}, visit, NULL)")
+    )
+    return steps.rows.groupBy("customer_id", "visit").agg(*named(
+        started_at="min(event_time)",
+        ended_at="max(event_time)",
+        event_count="count(*)",
+        channel=f"min_by(coalesce(source, 'Direct'), struct(event_time, event_id)) FILTER (WHERE {is_view})",
+        stage_reached=f"""max(CASE WHEN event_type = 'Purchase' AND last_added = visit THEN 3
+                                   WHEN {is_second_stage} THEN 2 WHEN {is_view} THEN 1 ELSE 0 END)""",
+        revenue=total_or_zero("amount"),
+    )).drop("visit")
+
+
 def product_views(behaviour: DataFrame) -> DataFrame:
     """The views, with repeats still in."""
     return behaviour.where("event_type = 'View'").select("event_id", "event_time", "product_id", "product_name")

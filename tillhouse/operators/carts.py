@@ -10,12 +10,15 @@ from tillhouse.functions.money import as_total, total, total_or_zero
 from tillhouse.functions.text import is_guid
 from tillhouse.functions.times import floored, instant, micros, micros_between, shifted
 from tillhouse.operators.keyed import join_by_key
+from tillhouse.operators.timelines import Timelines
 from tillhouse.operators.validation import CART_ITEM_RULES, passes
+from tillhouse.sources.scratch import materialize
 
 TAX_RATE = Decimal("0.08")
 ABANDONED_AFTER = timedelta(minutes=30)
 
 _MINUTE = timedelta(minutes=1)
+_IN_TURN = ("event_time", "event_id")
 
 
 def cart_lines(behaviour: DataFrame) -> DataFrame:
@@ -62,18 +65,42 @@ def cart_totals(lines: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:
     ))
 
 
-def checkout_requests(lines: DataFrame, items_per_row: int = 100_000) -> DataFrame:
+def checkout_requests(lines: DataFrame) -> DataFrame:
     """One order request per cart, without the lines whose product id is no GUID.
 
-    A request is one row, with ``part`` 0. Only a cart of more than ``items_per_row`` lines continues in further
-    parts. A quantity too large for an order item becomes null, which pricing refuses.
+    If a quantity is too large for an order item, the request has a ``refusal`` and no items.
     """
-    parts = lines.groupBy("customer_id").agg(*named(parts=f"ceil(count(*) / {items_per_row})")).where("parts > 1")
-    part = named(part="int(pmod(xxhash64(product_id), coalesce(parts, 1)))")
     item = "struct(product_id, product_name, price AS unit_price, try_cast(quantity AS int) AS quantity)"
-    return join_by_key(lines, parts, ["customer_id"]).groupBy("customer_id", *part).agg(*named(
-        items=f"sort_array(collect_list({item}) FILTER (WHERE {is_guid('product_id')}))"
+    overflows = f"any({is_guid('product_id')} AND try_cast(quantity AS int) IS NULL)"
+    return lines.groupBy("customer_id").agg(*named(
+        items=f"if({overflows}, NULL, sort_array(collect_list({item}) FILTER (WHERE {is_guid('product_id')})))",
+        refusal=f"if({overflows}, 'quantity_too_large', NULL)",
+    ))
+
+
+def abandonment_facts(behaviour: DataFrame) -> DataFrame:
+    """Each abandonment of a cart that held something, with its ``items`` at that point and their ``total_value``.
+
+    A customer's abandonments are numbered. Each state of a line lasts for a range of those numbers, and is paired with
+    exactly those abandonments, so the work follows the size of the result.
+    """
+    relevant = behaviour.where(f"""
+        event_type IN ('Abandon', 'ClearCart', 'Purchase', 'RemoveItem') OR event_type = 'SetQuantity' AND quantity > 0
+        OR event_type = 'AddToCart' AND {passes(CART_ITEM_RULES)}""").drop("received_at", "category", "source")
+    events = materialize(Timelines.of(relevant, ["customer_id"], _IN_TURN, drop_repeats=True).running_sums(
+        turn="int(event_type = 'Abandon')", cart="int(event_type IN ('ClearCart', 'Purchase'))"
+    ).rows)
+    abandonments = events.where("event_type = 'Abandon'")
+    abandoned = abandonments.groupBy("customer_id", "cart").agg(*named(last_turn="max(turn)"))
+    edits = events.where("event_type IN ('AddToCart', 'SetQuantity', 'RemoveItem')")
+    states = _line_states(join_by_key(edits, abandoned, ["customer_id", "cart"], "inner").where("turn < last_turn"))
+    seen = states.where("turn < until").selectExpr("customer_id", "item", "explode(sequence(turn + 1, until)) AS turn")
+    contents = seen.groupBy("customer_id", "turn").agg(*named(
+        items="sort_array(collect_list(item))", total_value=total("item.price * item.quantity")
     ))
+    return abandonments.join(contents, ["customer_id", "turn"]).selectExpr(
+        "event_id", "customer_id", "session_id", "event_time AS abandoned_at", "items", "total_value"
+    )
 
 
 def cart_additions(behaviour: DataFrame) -> DataFrame:
@@ -111,3 +138,26 @@ def with_following_orders(additions: DataFrame, orders: DataFrame, wait: timedel
     return join_by_key(waiting, nearest, ["customer_id", "slot"]).selectExpr(
         *additions.columns, "deadline", "(last_in_slot >= added_at OR first_in_next <= deadline) IS TRUE AS ordered"
     )
+
+
+def _line_states(edits: DataFrame) -> DataFrame:
+    """The line as an ``item`` after each edit that leaves one, and the abandonment ``until`` which it stays so."""
+    starts = "event_type = 'AddToCart' AND was_in_cart IS NOT TRUE"
+    terms = f"if({starts}, struct(product_name, price), NULL)"
+    # A line's quantity is all units ever added plus a correction, which changes when it starts or is set.
+    correction = f"if({starts} OR event_type = 'SetQuantity', quantity - added, NULL)"
+    steps = (
+        Timelines.of(edits, ["customer_id", "cart", "product_id"], _IN_TURN)
+        .running_sums(added="if(event_type = 'AddToCart', quantity, 0)")
+        .previous(was_in_cart="if(event_type = 'SetQuantity', NULL, event_type = 'AddToCart')")
+        .previous(earlier_terms=terms, earlier_correction=correction)
+        .following(next_turn="turn")
+    )
+    in_cart = steps.rows.where("event_type = 'AddToCart' OR event_type = 'SetQuantity' AND was_in_cart")
+    lines = in_cart.select("*", *named(
+        terms=f"coalesce({terms}, earlier_terms)", units=f"added + coalesce({correction}, earlier_correction)"
+    ))
+    return lines.select("customer_id", "turn", *named(
+        until="coalesce(next_turn, last_turn)",
+        item="struct(product_id, terms.product_name, terms.price, units AS quantity)",
+    ))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import fails, first_label, named
-from tillhouse.functions.money import as_total
+from tillhouse.functions.money import as_total, ratio
+from tillhouse.functions.times import DAY, floored, micros
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.keyed import first_per_key, join_by_key
+from tillhouse.operators.orders import IS_SALE, order_lines
 from tillhouse.operators.ranking import paginate
 from tillhouse.operators.timelines import Timelines
+from tillhouse.sources.scratch import materialize
 
 IS_CHANGE = "change_type IN ('Created', 'Updated', 'Deleted')"
 
@@ -133,6 +136,42 @@ def audit_order_prices(placed_orders: DataFrame, product_events: DataFrame) -> D
     )
 
 
+def price_elasticity(placed_orders: DataFrame, product_events: DataFrame) -> DataFrame:
+    """The least-squares response of each product's daily units to its price, relative to the means of both.
+
+    A day between the first and the last order is observed at the price that held at its opening midnight, if that is
+    positive. Days without sales count as zeros; they are counted per price, and never listed.
+    """
+    def first_day_from(time: str) -> str:
+        return f"(unix_micros({time}) + pmod(-unix_micros({time}), {micros(DAY)})) DIV {micros(DAY)}"
+
+    days = placed_orders.selectExpr(f"{first_day_from(floored('created_at', DAY))} AS day")
+    first, last = days.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), -1)").first()
+    sales = order_lines(placed_orders, "created_at").where(IS_SALE).groupBy("product_id", *named(
+        moment=floored("created_at", DAY)
+    )).agg(*named(units="sum(quantity)"))
+    entries = stacked([sales, _prices(product_events).withColumnRenamed("valid_from", "moment")])
+    timelines = Timelines.of(materialize(entries), ["product_id"], ["moment", "units"])
+    steps = timelines.previous(held="price").following(valid_to="if(units IS NULL, moment, NULL)").rows
+    span = f"least({first_day_from('valid_to')}, {last + 1}) - greatest({first_day_from('moment')}, {first})"
+    per_price = steps.groupBy("product_id", *named(level="coalesce(price, held)")).agg(*named(
+        days=f"sum(if(units IS NULL, greatest({span}, 0), 0))", units="coalesce(sum(units), 0)"
+    )).where("level > 0 AND days > 0")
+    # Distances from the lowest price are exact in decimals, and keep small changes of a large price from vanishing.
+    product = "OVER (PARTITION BY product_id)"
+    centred = per_price.selectExpr("*", f"double(level - min(level) {product}) AS above").selectExpr(
+        "*", f"above - sum(above * days) {product} / sum(days) {product} AS deviation"
+    )
+    mean_price = ratio("sum(double(level) * days)", "sum(days)")
+    slope = ratio("sum(deviation * units)", "sum(deviation * deviation * days)")
+    return centred.groupBy("product_id").agg(*named(
+        observed_days="sum(days)",
+        total_units="sum(units)",
+        mean_price=mean_price,
+        elasticity=ratio(f"{slope} * {mean_price} * sum(days)", "sum(units)"),
+    ))
+
+
 def _prices(product_events: DataFrame) -> DataFrame:
     dated = product_events.where("event_timestamp IS NOT NULL AND price IS NOT NULL")
     return dated.selectExpr("product_id", "event_timestamp AS valid_from", "price")

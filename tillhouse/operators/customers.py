@@ -10,6 +10,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.keyed import first_per_key, join_by_key
 from tillhouse.operators.orders import unique_orders
+from tillhouse.operators.ranking import in_pages
 from tillhouse.operators.validation import ADDRESS_RULES, PROFILE_RULES, REGISTRATION_RULES, passes
 from tillhouse.sources.scratch import materialize
 
@@ -44,39 +45,16 @@ def customer_profiles(requests: DataFrame) -> DataFrame:
     The default is the address that was last flagged on adding or chosen after adding, else the first one added.
     Requests are summarised per address and then per customer, so no account's history is replayed in one place.
     """
-    place = f"struct({_IN_TURN})"
-    starts = registered_customers(requests).groupBy("customer_id").agg(*named(start=f"min({place})"))
-    effect = f"""CASE
-        WHEN action = 'Update' AND {passes(PROFILE_RULES)} THEN action
-        WHEN action = 'AddAddress' AND address.address_id IS NOT NULL AND {passes(ADDRESS_RULES)} THEN action
-        WHEN action IN ('Register', 'SetDefault', 'Delete') THEN action END"""
-    effects = requests.select(
-        "customer_id", "email", "address.address_id", "address.is_default",
-        *named(place=place, effect=effect, details="struct(first_name, last_name, phone_number)"),
-    ).distinct()
-    accepted = join_by_key(effects, starts, ["customer_id"], "inner").where(
-        "if(effect = 'Register', place = start, place > start)"
-    )
-    per_address = accepted.groupBy("customer_id", "address_id").agg(*named(
-        email="max(email) FILTER (WHERE effect = 'Register')",
-        latest="max(struct(place, details)) FILTER (WHERE effect IN ('Register', 'Update'))",
-        deletes="count_if(effect = 'Delete')",
-        additions="count_if(effect = 'AddAddress')",
-        first_added="min(place) FILTER (WHERE effect = 'AddAddress')",
-        last_flagged="max(place) FILTER (WHERE effect = 'AddAddress' AND is_default)",
-        last_chosen="max(place) FILTER (WHERE effect = 'SetDefault')",
-    ))
-    made_default = "greatest(last_flagged, if(last_chosen > first_added, last_chosen, NULL))"
-    profiles = per_address.groupBy("customer_id").agg(*named(
-        email="lower(max(email))",
-        details="max(latest).details",
-        deletes="sum(deletes)",
-        address_count="sum(additions)",
-        default_address_id=f"coalesce(max_by(address_id, {made_default}), min_by(address_id, first_added))",
-    ))
-    return profiles.where("deletes = 0").select(
-        "customer_id", "email", "details.*", "address_count", "default_address_id"
+    return _profiles(requests).select("customer_id", "email", "details.*", "address_count", "default_address_id")
+
+
+def list_customers(requests: DataFrame, page_size: int = 10, page: int | None = None) -> DataFrame:
+    """The current customers in the order of registration, with their addresses' ids: all pages, or one."""
+    listed = _profiles(requests).selectExpr(
+        "customer_id", "email", "details.*", "address_ids", "start.requested_at AS created_at", "updated_at",
+        "start.request_id",
     )
+    return in_pages(listed, ["created_at", "request_id"], page_size, page).drop("request_id")
 
 
 def orphan_orders(placed_orders: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -125,3 +103,43 @@ def linked_accounts(requests: DataFrame) -> DataFrame:
     return requests.select("customer_id").distinct().join(grouped, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
+
+
+def _profiles(requests: DataFrame) -> DataFrame:
+    place = f"struct({_IN_TURN})"
+    starts = registered_customers(requests).groupBy("customer_id").agg(*named(start=f"min({place})"))
+    effect = f"""CASE
+        WHEN action = 'Update' AND {passes(PROFILE_RULES)} THEN action
+        WHEN action = 'AddAddress' AND address.address_id IS NOT NULL AND {passes(ADDRESS_RULES)} THEN action
+        WHEN action IN ('Register', 'SetDefault', 'Delete') THEN action END"""
+    effects = requests.select(
+        "customer_id", "email", "address.address_id", "address.is_default",
+        *named(place=place, effect=effect, details="struct(first_name, last_name, phone_number)"),
+    ).distinct()
+    accepted = join_by_key(effects, starts, ["customer_id"], "inner").where(
+        "if(effect = 'Register', place = start, place > start)"
+    )
+    per_address = accepted.groupBy("customer_id", "address_id").agg(*named(
+        email="max(email) FILTER (WHERE effect = 'Register')",
+        latest="max(struct(place, details)) FILTER (WHERE effect IN ('Register', 'Update'))",
+        deletes="count_if(effect = 'Delete')",
+        additions="count_if(effect = 'AddAddress')",
+        first_added="min(place) FILTER (WHERE effect = 'AddAddress')",
+        last_flagged="max(place) FILTER (WHERE effect = 'AddAddress' AND is_default)",
+        last_chosen="max(place) FILTER (WHERE effect = 'SetDefault')",
+        added="collect_list(struct(place, address_id)) FILTER (WHERE effect = 'AddAddress')",
+        last_change="max(place) FILTER (WHERE effect IN ('Register', 'Update', 'AddAddress'))",
+        start="min(start)",
+    ))
+    made_default = "greatest(last_flagged, if(last_chosen > first_added, last_chosen, NULL))"
+    profiles = per_address.groupBy("customer_id").agg(*named(
+        email="lower(max(email))",
+        details="max(latest).details",
+        deletes="sum(deletes)",
+        address_count="sum(additions)",
+        default_address_id=f"coalesce(max_by(address_id, {made_default}), min_by(address_id, first_added))",
+        address_ids="array_join(sort_array(flatten(collect_list(added))).address_id, ',')",
+        updated_at=f"max(greatest(last_change, {made_default})).requested_at",
+        start="min(start)",
+    ))
+    return profiles.where("deletes = 0")

@@ -1,15 +1,15 @@
 """Operational reports and dashboard figures over the silver and gold event tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named, one_of, quoted
 from tillhouse.functions.money import as_total, ratio, ratio_or_zero, total, total_or_zero
-from tillhouse.functions.times import as_utc, instant, utc_date
+from tillhouse.functions.times import as_utc, calendar_date, instant, utc_date
 from tillhouse.operators.frames import side_by_side, stacked
-from tillhouse.operators.keyed import first_per_key, join_by_key
+from tillhouse.operators.keyed import first_per_key, join_by_key, lookup_by_keys
 from tillhouse.operators.ranking import top
 from tillhouse.operators.sales import with_growth
 
@@ -20,6 +20,17 @@ COMPLETED_STATUSES = ("Completed", "Delivered")
 
 _NEWEST_FIRST = "event_timestamp DESC NULLS LAST"
 
+# Each chart's gold table, label, series and value.
+_CHARTS = {
+    "revenue_trend": ("daily_orders", utc_date("order_date"), "NULL", "total_revenue"),
+    "order_status": ("order_status", "status", "NULL", "order_count"),
+    "payment_methods": ("payment_metrics", "payment_method", "NULL", "payment_count"),
+    "categories": ("category_performance", "category", "NULL", "product_count"),
+    "customer_value": ("customer_metrics", "customer_id", "NULL", "lifetime_value"),
+    "inventory_movement": ("inventory_summary", "product_id", "NULL", "transaction_count"),
+    "payment_volume": ("daily_payments", utc_date("payment_date"), "status", "total_amount"),
+}
+
 
 def analytics_summary(
     orders: DataFrame,
@@ -184,3 +195,28 @@ def _reserved_units(inventory: DataFrame) -> DataFrame:
     return inventory.where("inventory_event_type = 'Reserved'").groupBy("product_id").agg(*named(
         reservation_count="count(*)", total_quantity="coalesce(sum(abs(bigint(quantity_change))), 0)"
     ))
+
+
+def dashboard_charts(
+    marts: Mapping[str, DataFrame], start: date | None = None, end: date | None = None, category: str | None = None
+) -> DataFrame:
+    """The points of all charts, from the gold tables by name, under optional slicers. Both dates are inclusive.
+
+    The dates choose days with orders, and payments follow those. The category chooses products, and stock follows.
+    """
+    marts = dict(marts)
+    if start or end:
+        days = marts["daily_orders"].where(
+            f"{utc_date('order_date')} BETWEEN {calendar_date(start or date.min)} AND {calendar_date(end or date.max)}"
+        )
+        paid = lookup_by_keys(marts["daily_payments"], days.selectExpr("order_date AS payment_date"), "payment_date")
+        marts |= {"daily_orders": days, "daily_payments": paid}
+    if category is not None:
+        is_chosen = f"category = {quoted(category)}"
+        stock = lookup_by_keys(marts["inventory_summary"], marts["product_performance"].where(is_chosen), "product_id")
+        marts |= {"category_performance": marts["category_performance"].where(is_chosen), "inventory_summary": stock}
+    points = stacked(
+        marts[mart].select(*named(chart=quoted(chart), label=f"string({label})", series=series, value=as_total(value)))
+        for chart, (mart, label, series, value) in _CHARTS.items()
+    )
+    return points.groupBy("chart", "label", "series").agg(*named(value=total("value")))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import fails, first_label, named
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import instant, seconds_between, shifted, utc_date
+from tillhouse.operators.balances import BALANCE_AFTER, IS_REFUSED, with_balances
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.orders import order_lines, order_states, unique_orders
+from tillhouse.operators.payments import payment_states
 from tillhouse.operators.stock import AVAILABLE
 from tillhouse.operators.validation import RESERVATION_LINE_RULES, passes
 
@@ -71,10 +73,10 @@ def catalog_stock_outcomes(placed_orders: DataFrame, products: DataFrame) -> Dat
     ))
 
 
-def open_holds(movements: DataFrame) -> DataFrame:
-    """The ``units`` of a product that an order has reserved and neither released nor fulfilled."""
+def open_holds(movements: DataFrame, **more: str) -> DataFrame:
+    """The ``units`` of a product that an order has reserved and not released or fulfilled, with ``more`` aggregates."""
     holds = _hold_movements(movements).distinct().groupBy(*HOLD_KEYS).agg(*named(
-        units="sum(quantity * if(kind = 'Reserve', 1L, -1L))"
+        units="sum(quantity * if(kind = 'Reserve', 1L, -1L))", **more
     ))
     return holds.where("units > 0")
 
@@ -91,6 +93,43 @@ def cancelled_holds(movements: DataFrame, placed_orders: DataFrame, order_events
     return join_by_key(open_holds(movements), cancelled, ["order_id"], "inner")
 
 
+def stale_holds(
+    movements: DataFrame, order_events: DataFrame, now: datetime, hold_time: timedelta = HOLD_TIME
+) -> DataFrame:
+    """The open holds of unpaid orders whose payment failed or whose time has run out, with that ``reason``."""
+    holds = open_holds(movements, expires_at=shifted("min(moved_at) FILTER (WHERE kind = 'Reserve')", hold_time))
+    results = order_events.where("event_type IN ('PaymentProcessed', 'PaymentFailed')")
+    payments = results.groupBy("order_id").agg(*named(is_paid="any(event_type = 'PaymentProcessed')"))
+    unpaid = join_by_key(holds.where("expires_at IS NOT NULL"), payments, ["order_id"]).where(fails("is_paid"))
+    reason = first_label({"payment_failed": "NOT is_paid", "expired": f"expires_at < {instant(now)}"})
+    due = unpaid.select(*HOLD_KEYS, *named(quantity="units", expires_at="expires_at", reason=reason))
+    return due.where("reason IS NOT NULL")
+
+
+def decide_releases(holds: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Release each product's stale holds in the order of their expiry, refusing any above what is still reserved."""
+    stocked = join_by_key(holds, inventory.select("product_id", "quantity_reserved"), ["product_id"])
+    entries = stocked.select("*", *named(opening="coalesce(bigint(quantity_reserved), 0L)", change="-quantity"))
+    return with_balances(entries, ["expires_at", "order_id"]).select(*holds.columns, *named(
+        outcome=first_label({"not_found": "quantity_reserved IS NULL", "refused": IS_REFUSED}, "released"),
+        reserved_after=f"if(quantity_reserved IS NULL, NULL, {BALANCE_AFTER})",
+    ))
+
+
+def released_holds(decisions: DataFrame) -> DataFrame:
+    """The holds that ``decide_releases`` released, with their new status."""
+    return decisions.where("outcome = 'released'").select(*HOLD_KEYS, *named(
+        units="quantity", expires_at="expires_at", status="if(reason = 'expired', 'Expired', 'Canceled')"
+    ))
+
+
+def release(inventory: DataFrame, holds: DataFrame) -> DataFrame:
+    """The inventory after the holds' units are free again."""
+    freed = inventory.join(_per_product(holds), "product_id", "left")
+    lowered = freed.withColumn("quantity_reserved", F.expr("quantity_reserved - coalesce(units, 0)"))
+    return lowered.drop("holds", "units")
+
+
 def fulfil(inventory: DataFrame, holds: DataFrame) -> DataFrame:
     """The inventory after the holds have left the warehouse, with ``holds_fulfilled`` and ``units_fulfilled``."""
     return inventory.join(_per_product(holds), "product_id", "left").withColumns({
@@ -168,6 +207,29 @@ def saga_metrics(placed_orders: DataFrame, order_events: DataFrame, movements: D
     ))
 
 
+def saga_findings(
+    placed_orders: DataFrame, order_events: DataFrame, payment_events: DataFrame, movements: DataFrame
+) -> DataFrame:
+    """One row for each way in which an order's status, its payments and its held stock contradict each other."""
+    paid = payment_states(payment_events).groupBy("order_id").agg(*named(
+        completed_payments="count_if(status = 'Completed')", refunded_payments="count_if(status = 'Refunded')"
+    ))
+    held = open_holds(movements).groupBy("order_id").agg(*named(held_units="sum(units)"))
+    figures = ["completed_payments", "refunded_payments", "held_units"]
+    orders = order_states(placed_orders, order_events).join(paid, "order_id", "left").join(held, "order_id", "left")
+    has_left, is_undone = "status IN ('Shipped', 'Delivered')", "status IN ('Cancelled', 'Refunded')"
+    findings = {
+        "charged_twice": "completed_payments > 1",
+        "paid_but_pending": "status = 'Pending' AND completed_payments > 0",
+        "refund_due": f"{is_undone} AND completed_payments > 0",
+        "shipped_unpaid": f"{has_left} AND completed_payments + refunded_payments = 0",
+        "stock_still_held": f"({has_left} OR {is_undone}) AND held_units > 0",
+    }
+    each = ", ".join(first_label({finding: condition}) for finding, condition in findings.items())
+    listed = orders.fillna(0, figures).selectExpr("order_id", f"explode(array({each})) AS finding", "status", *figures)
+    return listed.where("finding IS NOT NULL")
+
+
 def _with_units_so_far(lines: DataFrame) -> DataFrame:
     """Add the units of a line's product that its order has asked for up to that line."""
     so_far = "sum(quantity) OVER (PARTITION BY order_id, product_id ORDER BY line_number)"

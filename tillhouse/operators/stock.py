@@ -7,8 +7,9 @@ from tillhouse.functions.columns import first_label, named
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import utc_period
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.keyed import first_per_key
+from tillhouse.operators.keyed import first_per_key, join_by_key
 from tillhouse.operators.timelines import Timelines
+from tillhouse.sources.scratch import materialize
 
 # What a new warehouse record starts with, and the available units at which the badge turns low.
 DEFAULT_REORDER_LEVEL = 10
@@ -87,6 +88,27 @@ def closing_stock(movements: DataFrame, inventory: DataFrame) -> DataFrame:
     }).drop("on_hand", "reserved")
 
 
+def available_changes(movements: DataFrame) -> DataFrame:
+    """The movements that alter the available stock, with their ``change`` and with repeats still in."""
+    change = named(change=f"{_ON_HAND_CHANGE} - {_RESERVED_CHANGE}")
+    return movements.select("movement_id", "product_id", "moved_at", *change).where("change != 0")
+
+
+def level_crossings(changes: DataFrame, openings: DataFrame) -> DataFrame:
+    """The changes that take a product, from its ``opening`` stock on, to its ``reorder_level`` or back above it."""
+    entries = join_by_key(changes, openings, ["product_id"], "inner")
+    timelines = Timelines.of(entries, ["product_id"], ["moved_at", "movement_id"], drop_repeats=True)
+    balances = timelines.running_sums(net="change").rows.selectExpr("*", "opening + net AS available")
+    crossings = balances.where("(available <= reorder_level) != (available - change <= reorder_level)")
+    return materialize(crossings.select("movement_id", "product_id", "moved_at", "available", "reorder_level"))
+
+
+def low_spells(crossings: DataFrame) -> DataFrame:
+    """One alert for each crossing downwards. Crossings alternate, so the next one, if any, cleared it."""
+    spells = Timelines.of(crossings, ["product_id"], ["moved_at", "movement_id"]).following(cleared_at="moved_at")
+    return spells.rows.where("available <= reorder_level").withColumnRenamed("moved_at", "alerted_at")
+
+
 def reorder_suggestions(inventory: DataFrame) -> DataFrame:
     """The items at or below their reorder level, with the whole reorder lots that lift them above it."""
     lot = "greatest(reorder_quantity, 1)"
