@@ -68,6 +68,10 @@ def generate(seed: int) -> dict[str, list[dict]]:
     tables["bronze_events"] = [_bronze(dice, number) for number in range(900)]
     tables["products"] = [_product(dice, product_id) for product_id in PRODUCTS[:9] + PRODUCTS[11:]]
     tables["inventory_items"] = [_inventory_item(dice, product_id) for product_id in PRODUCTS[:8] + PRODUCTS[10:]]
+    tables["export_requests"] = [
+        {"request_id": number, "customer_id": customer, "requested_at": _LINES[0]}
+        for number, customer in enumerate([*CUSTOMERS[::4], CUSTOMERS[0], "stranger"])
+    ]
     for rows in tables.values():
         dice.shuffle(rows)
     return tables

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import PLANS, assert_same, duck, minute, raw_frame, sql_of, tuples
+from tests.helpers import PLANS, assert_same, deliver, duck, minute, raw_frame, sql_of, tuples
 from tillhouse.jobs import accounts
 from tillhouse.plans.common_sql import LINES
 from tillhouse.plans.shoppers_sql import VIEWS_WITH_DEFAULTS
@@ -20,12 +20,13 @@ def run(spark, odd_data, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda path: Table(spark, tmp_path / path).read()
+    return lambda path: spark.read.parquet(str(tmp_path / path))
 
 
-@pytest.mark.parametrize(
-    "name", ["catalog_merge", "init_inventory", "fulfil_reservations", "apply_adjustments", "register_customers"]
-)
+@pytest.mark.parametrize("name", [
+    "catalog_merge", "init_inventory", "fulfil_reservations", "apply_adjustments", "register_customers",
+    "release_stale_holds",
+])
 def test_a_second_run_changes_nothing(run, odd_data, name):
     run(name)
     assert_same(run(name), duck(odd_data, sql_of(name)))
@@ -74,6 +75,26 @@ def test_fulfilled_holds_add_up_to_the_lowered_stock(run, stored):
     assert tuples(lowered) == tuples(holds.groupBy("product_id").sum("units")) != []
 
 
+def test_stale_holds_are_released_in_turn_while_stock_is_reserved(spark, tmp_path):
+    holds = [("failed", 2), ("too_large", 9), ("expired", 1), ("paid", 1)]
+    deliver(tmp_path, "inventory_items", [{"product_id": "p", "quantity_on_hand": 50, "quantity_reserved": -8}])
+    deliver(tmp_path, "stock_movements", [
+        {"movement_id": turn, "product_id": "p", "kind": "Reserve", "moved_at": minute(turn), "quantity": units,
+         "order_id": order}
+        for turn, (order, units) in enumerate(holds)
+    ])
+    deliver(tmp_path, "order_events", [
+        {"order_id": "failed", "event_type": "PaymentFailed"}, {"order_id": "paid", "event_type": "PaymentProcessed"},
+    ])
+    outcomes = PLANS["release_stale_holds"](spark, str(tmp_path), str(tmp_path))
+    assert tuples(outcomes.select("order_id", "outcome", "reserved_after")) == [
+        ("expired", "released", 2), ("failed", "released", 3), ("too_large", "refused", 3),
+    ]
+    released, stock = (spark.read.parquet(f"{tmp_path}/releases/{name}") for name in ("holds", "inventory"))
+    assert tuples(released.select("order_id", "status")) == [("expired", "Expired"), ("failed", "Canceled")]
+    assert tuples(stock.select("quantity_on_hand", "quantity_reserved")) == [(50, 2)]
+
+
 def test_stock_is_restored_once_also_across_a_stop(run, stored, odd_data, monkeypatch):
     def stop(*_):
         raise OSError("stopped by the test")
@@ -103,13 +124,17 @@ def test_an_email_stored_by_an_earlier_run_is_refused(spark, tmp_path):
     assert register((1, "Ada@example.test"), (2, "bo@example.test")) == [
         (1, "ada@example.test", "duplicate"), (2, "bo@example.test", "registered"),
     ]
-    assert tuples(Table(spark, tmp_path).read().select("customer_id", "full_name")) == [
+    assert tuples(Table(spark, tmp_path, "customers").read().select("customer_id", "full_name")) == [
         ("c2", "Ada Example"), ("c5", "Ada Example"),
     ]
 
 
-def test_erasure_takes_out_the_person_and_nothing_else(spark, run, stored, odd_rows):
+def test_erasure_takes_out_the_person_and_nothing_else_and_keeps_no_older_copy(spark, run, stored, odd_rows, tmp_path):
+    requests = raw_frame(spark, "customer_requests", odd_rows["customer_requests"])
+    accounts.erase_customers({"customer_requests": requests}, requests.limit(0), str(tmp_path))
+    earlier_files = list(tmp_path.rglob("part-*"))
     run("customer_erasure")
+    assert earlier_files and not any(file.exists() for file in earlier_files)
     erased = {row["customer_id"] for row in odd_rows["customer_requests"] if row["action"] == "Delete"}
 
     def without(record, owner, *details):
@@ -137,6 +162,19 @@ def test_exported_records_read_back_as_the_rows_they_were(spark, run, stored, od
     assert_same(records.select(F.from_json("record", orders.schema).alias("row")).select("row.*"), theirs)
 
 
+def test_an_export_follows_a_customers_orders_into_tables_that_do_not_name_them(spark, tmp_path):
+    rows = {
+        "export_requests": [{"customer_id": "ann"}],
+        "placed_orders": [{"order_id": "own", "customer_id": "ann"}, {"order_id": "other", "customer_id": "bob"}],
+        "order_events": [{"event_id": 1, "order_id": "own"}, {"event_id": 2, "order_id": "other"}] * 2,
+        "payment_events": [{"order_id": "own", "user_id": "ann"}],
+        "bronze_events": [{"event_type": "PaymentEvent", "data": {"order_id": "own"}}],
+    }
+    for table in accounts.EXPORTED_OWNERS | accounts.ORDER_COLUMNS:
+        deliver(tmp_path, table, rows.get(table, []))
+    assert_same(PLANS["customer_data_export"](spark, str(tmp_path)), [("ann", table, 1) for table in rows])
+
+
 def test_callers_can_add_rules_and_accepted_currencies_are_upper_case(run, stored):
     run("validate_records", extra_rules={"payment": {"amount": F.col("amount") < 50, "gateway": "gateway_id = 'g-1'"}})
     accepted = stored("records/accepted/payment").collect()

@@ -34,7 +34,7 @@ def area_under_roc(scores, outcomes):
 
 
 def reported_quality(spark, out_dir, model):
-    return tuple(Table(spark, out_dir / "models" / model / "quality").read().first())[1:]
+    return tuple(Table(spark, out_dir, f"models/{model}/quality").read().first())[1:]
 
 
 def test_active_customers_are_within_five_percent(spark, folder):
@@ -174,6 +174,35 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, fo
     assert len(owned) < 1000 or hits > 1.5 * baseline_hits
 
 
+def test_recommendations_are_the_exact_top_ten_of_the_models_score(spark):
+    folder, before = sample_data("sf0.01"), "< '2026-03-01 00:00:00+00'"
+    assert_same(PLANS["product_recommendations"](spark, folder).drop("product_id"), duck(folder, f"""
+        WITH bought AS (
+            SELECT DISTINCT customer_id, product_id FROM {SOLD_LINES}
+            WHERE customer_id IS NOT NULL AND created_at {before}),
+        viewed AS (
+            SELECT DISTINCT customer_id, product_id, category FROM behaviour_events
+            WHERE event_type = 'View' AND event_time {before}),
+        shelves AS (
+            SELECT product_id, category FROM viewed WHERE category IS NOT NULL GROUP BY 1, 2
+            QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, category) = 1),
+        interests AS (
+            SELECT * FROM (SELECT *, 3 AS interest FROM bought UNION ALL SELECT customer_id, product_id, 1 FROM viewed)
+            SEMI JOIN bought USING (product_id) LEFT JOIN shelves USING (product_id)),
+        shares AS (
+            SELECT product_id, category, sum(interest) / sum(sum(interest)) OVER () AS of_shop,
+                   sum(interest) / sum(sum(interest)) OVER (PARTITION BY category) AS of_category
+            FROM interests GROUP BY 1, 2),
+        scored AS (
+            SELECT customer_id, 10 * of_shop + coalesce(taste, 0) * of_category AS score
+            FROM (SELECT * FROM (SELECT DISTINCT customer_id FROM bought), shares)
+            ANTI JOIN bought USING (customer_id, product_id)
+            LEFT JOIN (SELECT customer_id, category, sum(interest) AS taste FROM interests GROUP BY 1, 2)
+            USING (customer_id, category))
+        SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC) AS position, score
+        FROM scored QUALIFY position <= 10"""))
+
+
 def test_a_reseller_is_offered_the_few_products_that_it_lacks(spark, tmp_path):
     def order(customer, products):
         items = [{"product_id": f"p{number:04}", "quantity": 1} for number in products]

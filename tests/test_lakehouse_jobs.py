@@ -1,17 +1,18 @@
 """What the silver and gold jobs store, and that they can be stopped and run again."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.helpers import PLANS, assert_same, duck, minute, raw_frame, sql_of, tuples
-from tillhouse.functions.times import instant
+from tests.helpers import PLANS, assert_same, deliver, duck, minute, raw_frame, sql_of, tuples
 from tillhouse.jobs import incremental, refresh
 from tillhouse.jobs.running import StageFailed
 from tillhouse.operators import silver
+from tillhouse.operators.gold import Mart
+from tillhouse.plans.ingest_sql import with_backlog
 from tillhouse.plans.lakehouse_sql import CLEAN_SALES
-from tillhouse.sources.readers import read_raw
+from tillhouse.sources.readers import read_raw, stream_raw
 from tillhouse.sources.tables import Table
 
 WEEK = 7 * 24 * 60
@@ -55,63 +56,76 @@ def test_bronze_may_be_a_named_table_and_gold_may_be_stored_by_date(spark, odd_d
 
 
 def test_a_load_takes_late_tied_and_undated_events_and_rewrites_only_where_it_must(spark, tmp_path):
-    def load(rows, **options):
-        incremental.load_silver(spark, raw_frame(spark, "bronze_events", rows), str(tmp_path), **options)
-        stored = refresh.read_silver(spark, str(tmp_path), silver.ORDERS)
+    def load(*rows, **options):
+        if rows:
+            deliver(tmp_path, "bronze_events", rows)
+        incremental.load_silver(stream_raw(spark, str(tmp_path), "bronze_events"), f"{tmp_path}/silver", **options)
+        stored = refresh.read_silver(spark, f"{tmp_path}/silver", silver.ORDERS)
         return tuples(stored.select("order_id", "total_amount")), set(stored.inputFiles())
 
-    rows = [order_event(1, "a", 0, 5, 9 * WEEK), order_event(2, "b", WEEK, 5, 9 * WEEK)]
-    _, first_files = load(rows, grain="week")
-    rows += [
+    _, first_files = load(order_event(1, "a", 0, 5, 9 * WEEK), order_event(2, "b", WEEK, 5, 9 * WEEK), grain="week")
+    merged, files = load(
         order_event(3, "tied", 0, 5, 9 * WEEK), order_event(4, "undated", None, 5, 10 * WEEK),
         order_event(5, "a", 0, 6, 10 * WEEK), order_event(6, "b", WEEK, 4, 10 * WEEK),
-    ]
-    merged, files = load(rows, overlap=timedelta(0))
-    assert merged == [("a", 1), ("b", 6), ("tied", 3), ("undated", 4)]
-    assert [file.split("/")[-2] for file in first_files - files] == ["period=2026-03-09"]
-    assert load(rows) == (merged, files)
-
-    rows.append(order_event(7, "backdated", 0, 5, 0))
-    assert load(rows)[0] == merged
-    assert ("backdated", 7) in load(rows, mode="full")[0]
+        order_event(7, "weeks behind", 0, 5, 0),
+    )
+    assert merged == [("a", 1), ("b", 6), ("tied", 3), ("undated", 4), ("weeks behind", 7)]
+    assert [file.split("/")[-2] for file in first_files - files] == ["week=2026-03-09"]
+    assert load() == (merged, files)
+    reloaded, new_files = load(mode="full")
+    assert reloaded == merged and not files & new_files
     with pytest.raises(ValueError, match="mode"):
-        load(rows, mode="some")
+        load(mode="some")
 
 
-@pytest.mark.parametrize(("rows_per_partition", "grain"), [(2, "day"), (14, "week"), (15, "month")])
-def test_a_full_load_partitions_as_finely_as_its_rows_allow(spark, tmp_path, monkeypatch, rows_per_partition, grain):
-    monkeypatch.setattr(incremental, "_MIN_PARTITION_ROWS", rows_per_partition)
-    bronze = raw_frame(spark, "bronze_events", [order_event(1, "a", 0, 0, 0), order_event(2, "b", 1, 0, 0)])
-    incremental.load_silver(spark, bronze, str(tmp_path))
-    assert Table(spark, tmp_path / "orders").notes["grain"] == grain
+def test_other_load_boundaries_and_a_stop_give_the_same_silver(spark, odd_data, tmp_path, monkeypatch):
+    append, ends = Table.append, [datetime(2026, 3, 25, tzinfo=UTC)]
 
+    def append_only_to_new_tables(table, rows):
+        if table.exists:
+            raise OSError("stopped by the test")
+        return append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StageFailed):
+        patch.setattr(Table, "append", append_only_to_new_tables)
+        PLANS["silver_incremental_load"](spark, odd_data, str(tmp_path), load_ends=ends)
+    result = PLANS["silver_incremental_load"](spark, odd_data, str(tmp_path), load_ends=ends)
+    assert_same(result, duck(odd_data, sql_of("silver_incremental_load")))
 
-def test_other_load_boundaries_and_a_stop_give_the_same_silver(spark, odd_data, tmp_path, monkeypatch):
-    bronze = read_raw(spark, odd_data, "bronze_events")
 
-    def load_until(*moment):
-        landed = bronze.where(f"event_processed_utc_time <= {instant(datetime(*moment, tzinfo=UTC))}")
-        incremental.load_silver(spark, landed, f"{tmp_path}/silver", grain="month")
+def test_the_jobs_share_one_lake_that_equals_a_rebuild_and_serves_the_dashboard(spark, odd_data, tmp_path, monkeypatch):
+    lake = str(tmp_path)
 
-    def stop(*_, **__):
+    def stop(*_):
         raise OSError("stopped by the test")
 
-    load_until(2026, 1, 1)
-    with monkeypatch.context() as patch, pytest.raises(StageFailed):
-        patch.setattr(Table, "append", stop)
-        load_until(2026, 3, 25)
-    result = PLANS["silver_incremental_load"](spark, odd_data, str(tmp_path), load_ends=[])
-    assert_same(result, duck(odd_data, sql_of("silver_incremental_load")))
+    PLANS["lakehouse_refresh"](spark, odd_data, lake, database="live")
+    PLANS["lakehouse_refresh"](spark, odd_data, database="live")
+    assert all(lake in file for file in spark.table("live.order_status").inputFiles())
+    by_date = PLANS["gold_incremental_refresh"](spark, odd_data, lake)
+    assert_same(by_date, duck(odd_data, sql_of("gold_incremental_refresh")))
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="gold"):
+        patch.setattr(Mart, "combined", stop)
+        PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[datetime(2026, 3, 25, tzinfo=UTC)])
+    PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[])
+    for name in refresh.GOLD_TABLES:
+        assert_same(Table(spark, lake, f"gold/{name}").read(), duck(odd_data, with_backlog(sql_of(f"gold_{name}"))))
+
+    cards, files = PLANS["dashboard_kpis"](spark, "unused", lake), set(tmp_path.rglob("part-*"))
+    assert_same(cards, duck(odd_data, with_backlog(f"SELECT * FROM ({sql_of('dashboard_kpis')})")))
+    assert {file.removeprefix(f"file://{lake}/").split("/")[0] for file in cards.inputFiles()} == {"gold"}
+    PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[])
+    assert set(tmp_path.rglob("part-*")) == files
 
 
 def test_refreshing_days_leaves_the_other_days_files_alone(spark, tmp_path):
     old = raw_frame(spark, "bronze_events", [order_event(1, "a", 0, 0, 0), order_event(2, "b", WEEK, 0, 0)])
     late = raw_frame(spark, "bronze_events", [order_event(3, "c", 1, 0, 0), order_event(4, "d", None, 0, 0)])
     incremental.refresh_daily_orders(old, old, str(tmp_path))
-    before = set(Table(spark, tmp_path).read().inputFiles())
+    before = set(Table(spark, tmp_path, "daily_orders").read().inputFiles())
     for _ in range(2):
         assert set(incremental.refresh_daily_orders(old.union(late), late, str(tmp_path))) == {minute(0).date(), None}
-        stored = Table(spark, tmp_path).read()
+        stored = Table(spark, tmp_path, "daily_orders").read()
         assert tuples(stored.select("order_date", "total_revenue")) == [(None, 4), (minute(0), 4), (minute(WEEK), 2)]
         assert [file.split("/")[-2] for file in before & set(stored.inputFiles())] == ["day=2026-03-09"]
 
@@ -119,8 +133,8 @@ def test_refreshing_days_leaves_the_other_days_files_alone(spark, tmp_path):
 def test_sales_are_appended_once_whatever_the_slices(spark, odd_data, tmp_path):
     bronze = read_raw(spark, odd_data, "bronze_events")
     early = "event_processed_utc_time < TIMESTAMP '2026-02-15 00:00:00Z'"
-    incremental.append_sales(bronze.where(early), f"{tmp_path}/silver/sales")
-    incremental.append_sales(bronze.where(f"NOT {early}"), f"{tmp_path}/silver/sales")
+    incremental.append_sales(bronze.where(early), f"{tmp_path}/silver")
+    incremental.append_sales(bronze.where(f"NOT {early}"), f"{tmp_path}/silver")
     stored = PLANS["silver_sales_append"](spark, odd_data, str(tmp_path))
     assert_same(stored.where("processed_at IS NOT NULL").drop("processed_at"), duck(odd_data, CLEAN_SALES))
 
@@ -137,3 +151,5 @@ def test_a_new_sales_field_is_null_in_older_rows(spark, tmp_path):
     assert tuples(stored.select("order_id", "total_amount", "coupon")) == [
         ("new", Decimal("9.99"), "SPRING"), ("old", Decimal("9.99"), None),
     ]
+    with pytest.raises(ValueError, match="coupon is stored as string"):
+        incremental.append_sales(sale("newer", ", 7 AS coupon"), str(tmp_path), {"coupon": "int"})

@@ -4,8 +4,19 @@ import re
 
 import pytest
 
-from tests.helpers import PLANS, physical_plan, settings
+from tests.helpers import PLANS, physical_plan, sample_data, settings
+from tillhouse.operators import orders, reservations
+from tillhouse.operators.adjustments import decide_adjustments
 from tillhouse.operators.keyed import join_by_key
+from tillhouse.operators.timelines import SLICE_ROWS_SETTING
+from tillhouse.plans.common import raw_tables
+
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @pytest.fixture
@@ -39,19 +50,54 @@ def test_the_number_of_shuffles(steps, name, shuffles):
 
 
 @pytest.mark.parametrize("name", ["latest_events_by_type", "capture_rejections", "daily_orders_with_backlog"])
-def test_a_body_is_parsed_once(steps, name):
-    assert steps(name).count("parseJson") == 1
+def test_a_body_is_parsed_once_and_again_only_if_that_fails(steps, name):
+    plan = steps(name)
+    assert (plan.count("parseJson(concat"), plan.count("parseJson")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["payment_states", "refund_decisions", "shopping_visits"])
+def test_hot_keys_add_no_shuffle_of_the_rows(spark, name):
+    with settings(spark, {SLICE_ROWS_SETTING: "20"}):
+        plan = physical_plan(PLANS[name](spark, sample_data("sf0.01")))
+    # Besides the shuffle by key and slice, copies may be combined before it, and slices are added up after it.
+    assert "_slice" in plan and plan.count("Exchange hashpartitioning") <= 3
+
+
+@pytest.mark.parametrize("name", ["search_orders", "search_products"])
+def test_an_early_page_is_read_straight_from_the_tables(spark, odd_data, name):
+    assert all(odd_data in file for file in PLANS[name](spark, odd_data).inputFiles())
+
+
+def test_adjustments_are_decided_without_python(spark, odd_data):
+    plan = physical_plan(decide_adjustments(*raw_tables(spark, odd_data, "stock_movements", "inventory_items")))
+    assert not re.findall("Python|Arrow|Pandas", plan)
 
 
 def test_adaptive_execution_splits_a_hot_key_that_is_joined_to_its_own_aggregate(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS key", "md5(string(id)) AS value")
-    with settings(spark, {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }):
+    with settings(spark, SPLIT_SMALL_SKEW):
         joined = join_by_key(rows, rows.groupBy("key").count(), ["key"])
         regrouped = joined.groupBy("key").agg({"value": "max", "count": "max"})
         assert regrouped.toArrow().num_rows == 30_000
     assert "skew=true" in physical_plan(regrouped)
+
+
+@pytest.mark.parametrize(
+    "rule", [orders.price_orders, reservations.check_reservations, reservations.catalog_stock_outcomes]
+)
+def test_the_lines_of_a_hot_product_are_split_when_they_meet_its_stock(spark, rule):
+    product = "string(if(id % 3 > 0, id, 0)) AS product_id"
+    placed = spark.range(30_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS order_id", "timestamp_seconds(id) AS created_at",
+        f"array(struct({product}, 1.0 AS unit_price, 1 AS quantity)) AS items",
+        *(f"'x' AS {column}" for column in ("customer_id", "customer_email", "customer_name", "notes")),
+    )
+    stock = spark.range(100).selectExpr(
+        "string(id) AS product_id", "'Pan' AS name", "true AS is_active",
+        *(f"1 AS {column}" for column in ("price", "stock_quantity", "quantity_on_hand", "quantity_reserved")),
+    )
+    many_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, SPLIT_SMALL_SKEW | many_tasks):
+        judged = rule(placed, stock)
+        assert judged.toArrow().num_rows == 30_000
+    assert re.search(r"skew=true\) \[product_id", physical_plan(judged))

@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import PLANS, assert_same, duck, minute, raw_frame, sql_of, tuples
 from tillhouse.operators import carts, catalog, customers, keyed, orders, payments, reservations, silver, stock
-from tillhouse.operators.ranking import paginate
+from tillhouse.operators.ranking import paginate, top_per_key
 from tillhouse.sources.readers import read_raw, small_frame
 
 
@@ -124,13 +124,22 @@ def test_a_cart_line_keeps_its_first_price_and_a_set_quantity_needs_a_line(spark
     assert tuples(lines.select("product_id", "price", "quantity")) == [("a", 10, 5), ("b", 21, 8)]
 
 
-def test_a_huge_cart_is_requested_in_parts_and_in_full(spark):
-    lines = spark.range(100).selectExpr(
-        "'c' AS customer_id", "format_string('%08d-0000-4000-8000-000000000000', id) AS product_id",
-        "'Pan' AS product_name", "1.00 AS price", "1L AS quantity",
+def test_a_huge_cart_is_one_request_and_a_huge_quantity_is_refused(spark):
+    lines = spark.range(100_002).selectExpr(
+        "if(id = 0, 'greedy', 'busy') AS customer_id",
+        "format_string('%08d-0000-4000-8000-000000000000', id) AS product_id",
+        "'Pan' AS product_name", "1.00 AS price", "if(id = 0, 2147483648L, 1L) AS quantity",
     )
-    sizes = [len(row["items"]) for row in carts.checkout_requests(lines, items_per_row=25).collect()]
-    assert (len(sizes), sum(sizes)) == (4, 100)
+    requests = carts.checkout_requests(lines).selectExpr("customer_id", "array_size(items)", "refusal")
+    assert tuples(requests) == [("busy", 100_001, None), ("greedy", None, "quantity_too_large")]
+
+
+@pytest.mark.parametrize("keys", [[], ["parity"]])
+def test_a_top_list_may_be_long(spark, keys):
+    best = top_per_key(spark.range(30_000).selectExpr("id", "id % 2 AS parity"), keys, "id DESC", 5000)
+    lists = len(keys) + 1
+    expected = [(29_999 - place, place // lists + 1) for place in range(5000 * lists)]
+    assert tuples(best.select("id", "position")) == sorted(expected)
 
 
 def test_a_payment_refuses_steps_out_of_turn_and_is_refunded_once(spark):
@@ -209,3 +218,9 @@ def test_a_period_of_one_month_is_summarised_as_that_month(spark, odd_data):
     summary = PLANS["period_summary"](spark, odd_data, start=march, end=march + timedelta(days=30))
     months = sql_of("new_vs_returning")
     assert_same(summary, duck(odd_data, f"SELECT * EXCLUDE month_start FROM ({months}) WHERE month_start = '{march}'"))
+
+
+def test_any_single_page_of_customers_is_that_page_of_the_whole_list(spark, odd_data):
+    whole = tuples(PLANS["list_customers"](spark, odd_data, page_size=2))
+    assert tuples(PLANS["list_customers"](spark, odd_data, page_size=2, page=2)) == whole[2:4] != []
+    assert PLANS["list_customers"](spark, odd_data, page_size=500, page=2).isEmpty()

@@ -1,23 +1,24 @@
 """Streams that get the odd shop in pieces and out of order, and that are stopped and made to replay in between."""
 
 import json
+from contextlib import contextmanager, suppress
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import PLANS, assert_same, deliver, duck, minute, sql_of, tuples
 from tillhouse.jobs.refresh import refresh_lakehouse
 from tillhouse.plans.lakehouse_sql import SILVER_INCREMENTAL_LOAD
 from tillhouse.sources.envelopes import as_bronze, fact_columns, from_kafka, typed_events
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.readers import stream_raw
 from tillhouse.sources.schemas import FACT_TYPES
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import consumers, ingest, monitors
 from tillhouse.streaming.cart_alerts import CartAlerts
-from tillhouse.streaming.runtime import has_batch, run_to_end
+from tillhouse.streaming.runtime import run_to_end
 
 PIECES = 3
 
@@ -28,35 +29,81 @@ def deliver_piece(folder, odd_rows, piece):
 
 
 def run_with_a_crash(spark, name, odd_rows, tmp_path, monkeypatch):
-    """Run a plan after each piece. With the second it first dies right after publishing something."""
-    data, out = str(tmp_path / "data"), str(tmp_path / "out")
-    publish = Folder.write_json
+    """Run a plan after each piece. With the second it dies after writing, before its checkpoint notes the batch."""
+    data, out = str(tmp_path / "data"), tmp_path / "out"
+    write = Table.replace_partitions
 
-    def publish_and_die(*arguments):
-        publish(*arguments)
+    def write_and_die(*arguments, **options):
+        write(*arguments, **options)
         raise OSError("stopped by the test")
 
-    for piece in range(PIECES):
-        deliver_piece(data, odd_rows, piece)
-        if piece == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Folder, "write_json", publish_and_die)
-                PLANS[name](spark, data, out)
-        else:
-            result = PLANS[name](spark, data, out)
-    return data, result
+    deliver_piece(data, odd_rows, 0)
+    PLANS[name](spark, data, str(out))
+    deliver_piece(data, odd_rows, 1)
+    if list(out.rglob("_spark_metadata")):
+        # A file sink runs no code of ours that could be made to fail, so the note of its batch is taken back.
+        noted = set(out.rglob("commits/*"))
+        PLANS[name](spark, data, str(out))
+        for note in set(out.rglob("commits/*")) - noted:
+            note.unlink()
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            patch.setattr(Table, "replace_partitions", write_and_die)
+            PLANS[name](spark, data, str(out))
+    deliver_piece(data, odd_rows, 2)
+    return data, PLANS[name](spark, data, str(out))
+
+
+@contextmanager
+def unreadable(files):
+    """Spoil files for a while, so that reading one fails, and assert that nothing rewrote them meanwhile."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_bytes(b"spoiled for the test")
+    yield
+    assert contents and all(file.read_bytes() == b"spoiled for the test" for file in contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
 
 
 @pytest.mark.parametrize("name", [
     "capture_facts_stream", "route_events_stream", "notification_outbox_stream", "catalog_replica_stream",
     "sales_per_minute_stream", "top_viewed_products_stream", "conversion_funnel_stream", "running_metrics_stream",
-    "abandoned_cart_alerts_stream",
+    "abandoned_cart_alerts_stream", "low_stock_alerts_stream",
 ])
 def test_order_batches_and_crashes_do_not_change_the_result(spark, name, odd_rows, tmp_path, monkeypatch):
     data, result = run_with_a_crash(spark, name, odd_rows, tmp_path, monkeypatch)
     assert_same(result, duck(data, sql_of(name)))
 
 
+@pytest.mark.parametrize("name", [
+    "sales_per_minute_stream", "top_viewed_products_stream", "abandoned_cart_alerts_stream", "catalog_replica_stream",
+])
+def test_later_batches_neither_read_nor_rewrite_untouched_partitions(spark, name, tmp_path):
+    def happen(number, product):
+        at = minute(number * 1440)
+        deliver(tmp_path, "bronze_events", [{"event_type": "OrderCreated", "event_timestamp": at}])
+        deliver(tmp_path, "behaviour_events", [
+            {"event_id": 2 * number + odd, "event_time": at, "received_at": at, "customer_id": "c", "event_type": kind}
+            for odd, kind in enumerate(("View", "AddToCart"))
+        ])
+        deliver(tmp_path, "product_changes", [
+            {"change_id": number, "product_id": product, "change_type": "Updated", "changed_at": at}
+        ])
+        return PLANS[name](spark, str(tmp_path), f"{tmp_path}/out")
+
+    deliver(tmp_path, "placed_orders", [])
+    happen(0, "old")
+    first_partitions = {file.parent for file in tmp_path.glob("out/*/*/[mb]*=*/part-*")}
+    happen(40, "new")
+    with unreadable(file for partition in first_partitions for file in partition.glob("part-*")):
+        for number in (41, 42):
+            # The plan's own look at the whole table, after its stream has ended, is allowed to fail.
+            with suppress(Py4JJavaError):
+                happen(number, "new")
+    assert_same(happen(43, "new"), duck(tmp_path, sql_of(name)))
+
+
 def test_streamed_silver_keeps_one_real_copy_of_every_event(spark, odd_rows, tmp_path, monkeypatch):
     data, result = run_with_a_crash(spark, "silver_dedup_stream", odd_rows, tmp_path, monkeypatch)
     assert_same(result.drop("measure", "event_enqueued_utc_time"), duck(data, f"""
@@ -86,53 +133,44 @@ def test_bronze_lands_by_type_and_day_and_loses_no_message(spark, odd_rows, tmp_
 
 
 def test_facts_are_stored_while_forwarding_fails_and_forwarded_once_afterwards(spark, odd_rows, tmp_path, monkeypatch):
-    data, folder, envelopes = str(tmp_path / "data"), str(tmp_path / "facts"), str(tmp_path / "envelopes")
-
-    def capture():
-        run_to_end(consumers.start_capture(stream_raw(spark, data, "bus_messages"), folder, envelopes, interval=None))
+    data, folder = str(tmp_path / "data"), str(tmp_path / "facts")
 
-    def refuse(*_):
-        raise OSError("the envelope output is down")
+    def refuse(facts, _, *keep):
+        return facts.selectExpr(*keep, "string(raise_error('the envelope output is down')) AS body")
 
-    for piece in range(PIECES):
+    for piece in range(2):
         deliver_piece(data, odd_rows, piece)
-        with monkeypatch.context() as patch:
-            if piece == 1:
+        facts = consumers.start_capture(stream_raw(spark, data, "bus_messages"), folder, interval=None).run_to_end()
+        if piece == 0:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(consumers, "encode_envelopes", refuse)
-            capture()
+                consumers.start_forwarding(facts, folder, interval=None).run_to_end()
 
-    forwarded = Table(spark, envelopes).read()
+    forwarded = consumers.start_forwarding(facts, folder, interval=None).run_to_end().read("envelopes")
     assert list(json.loads(forwarded.first().body)) == ["EventType", "Timestamp", "Data"]
     decoded = typed_events(forwarded.selectExpr("body", "0 AS partition_id", "message_id AS sequence_number"))
     for event_type in FACT_TYPES:
         columns = ["event_timestamp", *fact_columns(event_type)]
         assert_same(
             decoded.where(f"event_type = '{event_type}'").selectExpr("sequence_number AS message_id", *columns),
-            Table(spark, f"{folder}/{event_type}").read().select("message_id", *columns),
+            spark.read.parquet(f"{folder}/{event_type}").select("message_id", *columns),
         )
-    assert_same(Table(spark, f"{folder}/dead_letters").read().drop("body"), duck(data, sql_of("capture_rejections")))
+    assert_same(Table(spark, folder, "dead_letters").read().drop("body"), duck(data, sql_of("capture_rejections")))
 
 
 def test_an_order_travels_from_the_bus_through_the_event_log_to_gold(spark, odd_data, tmp_path):
     facts = PLANS["capture_facts_stream"](spark, odd_data, str(tmp_path))
-    records = Table(spark, tmp_path / "facts/envelopes").read().selectExpr(
+    records = Table(spark, tmp_path, "facts/envelopes").read().selectExpr(
         "binary(body) AS value", "0 AS partition", "bigint(substr(message_id, 9)) AS offset", "now() AS timestamp"
     )
     from_kafka(records).write.parquet(f"{tmp_path}/log/hub_messages.parquet")
     landed = PLANS["hub_to_bronze_stream"](spark, f"{tmp_path}/log", str(tmp_path))
     refresh_lakehouse(spark, as_bronze(landed), f"{tmp_path}/silver", f"{tmp_path}/gold")
     orders = facts.where("event_type = 'OrderEvent'").select("order_id", "event_timestamp").distinct().count()
-    statuses = Table(spark, tmp_path / "gold/order_status").read()
+    statuses = Table(spark, tmp_path, "gold/order_status").read()
     assert tuples(statuses.select("status", "order_count")) == [("Created", orders)]
 
 
-def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, tmp_path):
-    table = Table(spark, tmp_path).replace(spark.range(1), notes={"batch": 3})
-    assert (has_batch(table, 3), has_batch(table, 4)) == (True, False)
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        has_batch(table, 0)
-
-
 def test_a_late_delete_moves_the_creation_of_a_replicated_product(spark, tmp_path):
     def change(number, kind):
         return {"change_id": number, "product_id": "p", "change_type": kind, "changed_at": minute(number)}
@@ -141,15 +179,19 @@ def test_a_late_delete_moves_the_creation_of_a_replicated_product(spark, tmp_pat
                  [change(6, "Updated")], [change(4, "Deleted")]):
         deliver(tmp_path, "product_changes", rows)
         changes = stream_raw(spark, str(tmp_path), "product_changes")
-        run_to_end(consumers.start_replica(changes, f"{tmp_path}/out", interval=None, merge_every=2))
+        run_to_end(consumers.start_replica(changes, f"{tmp_path}/out", interval=None))
     assert tuples(consumers.read_replica(spark, f"{tmp_path}/out")) == [("p", None, None, None, minute(5), minute(6))]
+    deliver(tmp_path, "product_changes", [change(7, "Deleted")])
+    run_to_end(consumers.start_replica(changes, f"{tmp_path}/out", interval=None))
+    assert spark.read.parquet(f"{tmp_path}/out/replica").isEmpty()
 
 
 def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_order(spark, tmp_path):
-    def alerted_after(additions=(), orders=()):
+    def alerted_after(additions=(), orders=(), views=()):
         deliver(tmp_path, "behaviour_events", [
-            {"event_id": number, "event_time": minute(at), "customer_id": who, "event_type": "AddToCart"}
-            for number, who, at in additions
+            *({"event_id": number, "event_time": minute(at), "customer_id": who, "event_type": "AddToCart"}
+              for number, who, at in additions),
+            *({"event_time": minute(at), "received_at": minute(seen), "event_type": "View"} for at, seen in views),
         ])
         deliver(tmp_path, "placed_orders", [{"customer_id": who, "created_at": minute(at)} for who, at in orders])
         alerts = CartAlerts(spark, f"{tmp_path}/out")
@@ -158,8 +200,9 @@ def test_an_alert_is_raised_when_its_wait_ends_and_withdrawn_by_a_late_order(spa
         return [row[0] for row in tuples(alerts.read())]
 
     assert alerted_after(additions=[(1, "ann", -20), (2, "bob", -10)]) == []
+    assert alerted_after(views=[(300, -9)], orders=[("dee", 300)]) == []
     assert alerted_after(additions=[(3, "cy", 10)]) == [1]
-    assert alerted_after(orders=[("bob", 20), ("dee", 5000)]) == [1, 3]
+    assert alerted_after(orders=[("bob", 20)], views=[(5000, 5000)]) == [1, 3]
     assert alerted_after(additions=[(4, "bob", 0), (5, "bob", 21), (6, "eve", 5000)], orders=[("ann", 10)]) == [3, 5]
     alerts = CartAlerts(spark, f"{tmp_path}/out")
     alerts.finish()

@@ -8,110 +8,82 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import settings, tuples
-from tillhouse.sources.readers import read_source
+from tillhouse.sources.readers import read_source, small_frame
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import Table
-from tillhouse.sources.upserts import UpsertTable
+from tillhouse.sources.tables import Partitioning, Table, by_bucket
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
+BY_DAY = Partitioning("stored_day", "day")
 
 
-def test_replace_changes_data_and_schema_and_may_read_the_table_itself(spark, tmp_path):
-    table = Table(spark, tmp_path).replace(spark.range(3))
-    table.replace(table.read().selectExpr("string(id * 2) AS doubled"))
-    assert tuples(Table(spark, tmp_path).read()) == [("0",), ("2",), ("4",)]
-    assert len(table.superseded()) == 1
+def days(spark, *rows):
+    return small_frame(spark, rows, "day date, value int")
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    Table(spark, tmp_path).replace(spark.range(2), notes={"step": 1})
-    with pytest.raises(PySparkException):
-        Table(spark, tmp_path).replace(spark.range(9).selectExpr("if(id = 8, raise_error('no'), id) AS id"))
-    reopened = Table(spark, tmp_path)
-    assert (tuples(reopened.read()), reopened.notes) == ([(0,), (1,)], {"step": 1})
-
-
-def test_writing_removes_nothing_that_was_in_the_folder(spark, tmp_path):
-    (tmp_path / "keep.txt").write_text("someone else's file")
-    Table(spark, tmp_path).replace(spark.range(2))
-    files = set(tmp_path.rglob("*"))
-    assert tuples(Table(spark, tmp_path).replace(spark.range(1)).read()) == [(0,)]
-    assert files <= set(tmp_path.rglob("*"))
-
-
-def test_append_accepts_new_columns_but_no_new_types(spark, tmp_path):
-    table = Table(spark, tmp_path).append(spark.range(1)).append(spark.range(1, 2).selectExpr("'new' AS note", "id"))
-    assert tuples(table.read()) == [(0, None), (1, "new")]
-    assert tuples(table.read(after_version=1)) == [(1, "new")]
-    with pytest.raises(ValueError, match="id is stored as bigint"):
-        table.append(spark.range(1).selectExpr("string(id) AS id"))
+def test_replacing_changes_data_schema_and_layout_and_leaves_one_plain_copy(spark, tmp_path):
+    Table(spark, tmp_path, "table", BY_DAY).replace(days(spark, (MONDAY, 1)))
+    table = Table(spark, tmp_path, "table").replace(spark.range(2).selectExpr("string(id * 2) AS doubled"))
+    assert tuples(read_source(spark, f"{tmp_path}/table")) == tuples(table.read()) == [("0",), ("2",)]
+    assert len(list(tmp_path.rglob("part-*"))) == len(table.read().inputFiles())
 
 
-def test_only_the_given_partitions_are_replaced(spark, tmp_path):
-    def days(*rows):
-        return spark.createDataFrame(list(rows), "day date, value int")
+def test_nothing_but_a_table_is_ever_written_over(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/keep.txt").write_text("someone else's file")
+    for name in ("", "..", "table/..", "notes"):
+        with pytest.raises(ValueError):
+            Table(spark, tmp_path, name).replace(spark.range(1))
+    assert [path.name for path in tmp_path.rglob("*")] == ["notes", "keep.txt"]
 
-    table = Table(spark, tmp_path / "odd [name]").replace(days((MONDAY, 1), (None, 2)), partition_by="day")
-    table.append(days((MONDAY, 3), (TUESDAY, 4))).replace_partitions(days((MONDAY, 5))).append(days((MONDAY, 6)))
-    everything = [(None, 2), (MONDAY, 5), (MONDAY, 6), (TUESDAY, 4)]
-    assert tuples(table.read()) == everything
-    assert tuples(table.read(partitions=[None, TUESDAY])) == [(None, 2), (TUESDAY, 4)]
-    assert tuples(table.read(partitions=[])) == []
-    assert [Path(folder).name for folder in table.superseded()] == ["day=2026-03-02"] * 2
-    assert tuples(table.compact().read()) == everything
-    assert len(table.superseded()) == 4
 
-
-def test_compacted_rows_are_not_read_as_new(spark, tmp_path):
-    table = Table(spark, tmp_path).append(spark.range(1)).append(spark.range(1, 2)).compact().append(spark.range(2, 3))
-    assert tuples(table.read()) == [(0,), (1,), (2,)]
-    assert tuples(table.read(after_version=1)) == [(1,), (2,)]
+def test_a_failed_write_of_partitions_leaves_the_table_as_it_was(spark, tmp_path):
+    table = Table(spark, tmp_path, "table", BY_DAY).replace(days(spark, (MONDAY, 1), (TUESDAY, 2)))
+    with pytest.raises(PySparkException):
+        table.replace_partitions(table.read().selectExpr("day", "if(value = 2, raise_error('no'), 9) AS value"))
+    assert tuples(Table(spark, tmp_path, "table").read()) == [(MONDAY, 1), (TUESDAY, 2)]
 
 
-def test_a_plain_read_of_the_folder_fails_instead_of_mixing_versions(spark, tmp_path):
-    Table(spark, tmp_path).replace(spark.range(1)).replace(spark.range(1))
-    with pytest.raises(PySparkException):
-        spark.read.parquet(str(tmp_path))
+def test_only_the_given_partitions_are_replaced_or_emptied(spark, tmp_path):
+    table = Table(spark, tmp_path / "odd [name]", "table", BY_DAY).replace(days(spark, (MONDAY, 1), (None, 2)))
+    table.append(days(spark, (MONDAY, 3), (TUESDAY, 4))).replace_partitions(days(spark, (MONDAY, 5)))
+    assert tuples(table.read()) == [(None, 2), (MONDAY, 5), (TUESDAY, 4)]
+    assert tuples(table.read(BY_DAY.touched_by(days(spark, (None, 0), (TUESDAY, 0))))) == [(None, 2), (TUESDAY, 4)]
+    assert tuples(table.read([])) == []
+    assert tuples(table.replace_partitions(days(spark), [str(MONDAY)]).read()) == [(None, 2), (TUESDAY, 4)]
+    with pytest.raises(ValueError, match="partitioned by stored_day"):
+        Table(spark, tmp_path / "odd [name]", "table", by_bucket("day")).append(days(spark))
 
 
-def test_a_missing_table_says_so(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        Table(spark, tmp_path).read()
+def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
+    Table(spark, tmp_path, "table", BY_DAY).replace(days(spark))
+    assert Table(spark, tmp_path, "table").read().dtypes == days(spark).dtypes
+    assert spark.read.parquet(f"{tmp_path}/table").collect() == []
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_file_formats_round_trip(spark, tmp_path, file_format):
     rows = spark.range(3).selectExpr("id", "CAST(id / 4 AS decimal(18,2)) AS amount", "'a,\"b\"' AS text")
-    assert tuples(Table(spark, tmp_path / "table").replace(rows, file_format=file_format).read()) == tuples(rows)
-    rows.write.save(f"{tmp_path}/plain", file_format)
-    assert tuples(read_source(spark, f"{tmp_path}/plain", file_format=file_format, schema=rows.schema)) == tuples(rows)
+    assert tuples(Table(spark, tmp_path, "table", file_format=file_format).replace(rows).read()) == tuples(rows)
+    assert tuples(read_source(spark, f"{tmp_path}/table", file_format=file_format, schema=rows.schema)) == tuples(rows)
 
 
 def test_a_registered_name_follows_the_table_but_never_replaces_a_managed_one(spark, tmp_path):
-    table = Table(spark, tmp_path).replace(spark.range(2))
-    table.register("registered")
-    table.replace(spark.range(1).selectExpr("'x' AS text", "DATE '2026-03-02' AS day"), partition_by="day")
+    Table(spark, tmp_path, "table").replace(spark.range(2)).register("registered")
+    table = Table(spark, tmp_path, "table", BY_DAY).replace(days(spark, (MONDAY, 1))).append(days(spark, (MONDAY, 2)))
     table.register("registered")
-    assert tuples(read_source(spark, "registered")) == [("x", MONDAY)]
+    assert tuples(read_source(spark, "registered")) == [(MONDAY, 1, MONDAY), (MONDAY, 2, MONDAY)]
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):
         table.register("managed")
 
 
-@pytest.mark.parametrize("merge_every", [1, 2, 32])
-def test_upserts_insert_replace_and_delete_by_key(spark, tmp_path, merge_every):
-    batches = [
-        [("a", 1, False), (None, 2, False), ("gone", 0, True)],
-        [("a", 3, False), ("b", 4, False)],
-        [(None, 5, False), ("a", 0, True)],
-        [("a", 6, False), ("b", 0, True)],
-    ]
+def test_upserts_insert_and_replace_by_key(spark, tmp_path):
     expected = {}
-    for batch in batches:
-        changes = spark.createDataFrame(batch, "key string, value int, deleted boolean")
-        table = UpsertTable(spark, tmp_path, merge_every).upsert(changes, ["key"], delete_flag="deleted")
-        expected |= {key: None if deleted else value for key, value, deleted in batch}
-        assert tuples(table.read()) == tuples(entry for entry in expected.items() if entry[1] is not None)
+    for batch in ({"a": 1, None: 2}, {"a": 3, "b": 4}, {}, {None: 5}):
+        changes = small_frame(spark, list(batch.items()), "key string, value int")
+        table = Table(spark, tmp_path, "table", by_bucket("key", buckets=2)).upsert(changes, ["key"])
+        expected |= batch
+        assert tuples(table.read()) == tuples(expected.items())
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):

@@ -20,13 +20,18 @@ def total_or_zero(amount: str) -> str:
 
 
 def rounded_mean(value: str) -> str:
-    """Aggregate: the mean to two places, halves away from zero.
+    """Aggregate: the mean to two places, halves away from zero."""
+    return rounded_share(f"sum({value})", f"count({value})")
+
+
+def rounded_share(amount: str, count: str) -> str:
+    """An amount divided by a count, to two places, halves away from zero.
 
     Spark's decimal ``avg`` keeps six places, and rounding that again can be a cent off in large groups, so
     this divides whole cents.
     """
-    cents = f"CAST(CAST(sum({value}) AS decimal(30,2)) * 100 AS decimal(32,0))"
-    whole_cents = f"(2 * abs({cents}) + count({value})) DIV (2 * greatest(count({value}), 1))"
+    cents = f"CAST(CAST({amount} AS decimal(30,2)) * 100 AS decimal(32,0))"
+    whole_cents = f"(2 * abs({cents}) + {count}) DIV (2 * greatest({count}, 1))"
     return f"CAST(if({cents} < 0, -0.01, 0.01) * ({whole_cents}) AS {MONEY})"
 
 

@@ -33,13 +33,20 @@ PERSONAL_DATA = {
     "bronze_events": PersonalData("data.customer_id", kept=True),
 }
 
+# Where a table names an order, through which a row can be about a customer without naming them.
+ORDER_COLUMNS = {
+    **dict.fromkeys(["placed_orders", "order_events", "payment_events", "stock_movements"], "order_id"),
+    "bronze_events": "data.order_id",
+}
+EXPORTED_OWNERS = {**{name: rule.owner for name, rule in PERSONAL_DATA.items()}, "export_requests": "customer_id"}
+
 
-def register_customers(requests: DataFrame, path: str) -> DataFrame:
+def register_customers(requests: DataFrame, folder: str) -> DataFrame:
     """Append the new customers to the stored ones, and return the outcome of each registration.
 
     An email that an earlier run stored is refused. The request that claimed it keeps its outcome if it comes again.
     """
-    table = Table(requests.sparkSession, path)
+    table = Table(requests.sparkSession, folder, "customers")
     registered = customers.registered_customers(requests)
     table.append(registered.join(table.read(), "email", "left_anti") if table.exists else registered)
     return customers.registration_outcomes(requests, table.read())
@@ -50,23 +57,37 @@ def deleted_customers(requests: DataFrame) -> DataFrame:
     return requests.where("action = 'Delete'").select("customer_id").distinct()
 
 
-def export_customer_data(tables: Mapping[str, DataFrame], wanted: DataFrame, path: str) -> DataFrame:
-    """Store every distinct row about the ``wanted`` customers as a JSON record, and read the records back."""
+def export_customer_data(tables: Mapping[str, DataFrame], wanted: DataFrame, folder: str) -> DataFrame:
+    """Store each distinct row about the ``wanted`` customers or their orders as a JSON record, and read them back.
+
+    An order is a customer's if any table names the two together. A row that names someone else is never handed over.
+    """
     owners = materialize(wanted.selectExpr("customer_id AS _owner").distinct())
+    own_rows = {
+        name: tables[name].join(owners, F.expr(f"{column} = _owner")) for name, column in EXPORTED_OWNERS.items()
+    }
+    orders = materialize(stacked(
+        own_rows[name].selectExpr("_owner", f"{column} AS _order")
+        for name, column in ORDER_COLUMNS.items() if name in own_rows
+    ).distinct())
+    order_rows = {
+        name: tables[name].join(orders, F.expr(f"{column} = _order AND {EXPORTED_OWNERS.get(name, 'NULL')} IS NULL"))
+        for name, column in ORDER_COLUMNS.items()
+    }
     records = stacked(
-        rows.join(owners, F.expr(f"{PERSONAL_DATA[name].owner} = _owner"), "left_semi").select(*named(
-            customer_id=PERSONAL_DATA[name].owner, table_name=quoted(name), record=as_json("struct(*)")
+        rows.select(*named(
+            customer_id="_owner", table_name=quoted(name), record=as_json(f"struct({', '.join(tables[name].columns)})")
         ))
-        for name, rows in tables.items()
+        for name, rows in [*own_rows.items(), *order_rows.items()]
     )
-    return Table(wanted.sparkSession, path).replace(records.distinct()).read()
+    return Table(wanted.sparkSession, folder, "customer_export").replace(records.distinct()).read()
 
 
 def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, folder: str) -> DataFrame:
-    """Store a copy of each table without the ``erased`` customers, and report what happened to its rows.
+    """Store a copy of each table without the ``erased`` customers under that name, and report what became of its rows.
 
-    Every copy is read back, and fails its stage if an erased id is left. The inputs and any superseded copies are
-    not touched; retention has to remove those.
+    Each copy replaces that of an earlier run, is read back, and fails its stage if an erased id is left. The inputs
+    are not touched; retention has to remove those.
     """
     spark = erased.sparkSession
     owners = materialize(erased.selectExpr("customer_id AS _owner").distinct())
@@ -75,7 +96,7 @@ def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, folder:
         with stage(f"erasure/{name}"):
             rule = PERSONAL_DATA[name]
             before = _census(tables[name], rule, owners)
-            copy = Table(spark, f"{folder}/{name}").replace(_without(tables[name], rule, owners)).read()
+            copy = Table(spark, folder, f"erased/{name}").replace(_without(tables[name], rule, owners)).read()
             after = _census(copy, rule, owners)
             if after.owned:
                 raise ValueError(f"{after.owned} rows still name an erased customer")

@@ -1,131 +1,153 @@
 """Bringing stored tables up to date without redoing their history.
 
-What reaches the application here is one row per calendar day that new events touch.
+Progress is a Structured Streaming checkpoint of the files that have been read, so no row is missed for being late,
+tied or undated. It lies inside the silver table that it belongs to, hidden from readers, and goes when a full refresh
+replaces that table. Every step can be repeated, so a stop at any point is harmless. What reaches the application
+here is one row per calendar day that new events touch.
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.functions.times import micros, on_days, utc_date, utc_period
-from tillhouse.jobs.refresh import DAY_COLUMN, with_day
+from tillhouse.functions.times import on_days, utc_date
+from tillhouse.jobs.refresh import GOLD_TABLES, gold_table, silver_table
 from tillhouse.jobs.running import in_parallel, stage
 from tillhouse.operators import gold, silver
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.silver import SILVER_TABLES, SURVIVOR_ORDER, SilverTable
-from tillhouse.sources.readers import Source, read_source
+from tillhouse.sources.readers import small_frame
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
+from tillhouse.streaming import ingest
+from tillhouse.streaming.runtime import run_to_end, start_batches
 
 LOAD_MODES = ("incremental", "full")
 
-_PERIOD = "period"
-_MIN_PARTITION_ROWS = 1_000_000
-_LAST_LANDED = "max(unix_micros(event_processed_utc_time))"
+
+def update_lakehouse(messages: DataFrame, lake_dir: str, *, feed: str = "landing") -> None:
+    """Land what is new in a stream of event log messages, merge it into silver, and then bring gold up to date.
+
+    ``feed`` names the subfolder that they land in; each source of messages needs one of its own.
+    """
+    spark, landing = messages.sparkSession, f"{lake_dir}/{feed}"
+    with stage("bronze"):
+        run_to_end(ingest.start_bronze(messages, landing, interval=None))
+    load_silver(ingest.follow_bronze(spark, landing), f"{lake_dir}/silver", feed=feed)
+    update_gold(spark, f"{lake_dir}/silver", f"{lake_dir}/gold")
 
 
 def load_silver(
-    spark: SparkSession,
-    bronze: Source,
-    silver_dir: str,
-    *,
-    mode: str = "incremental",
-    grain: str | None = None,
-    overlap: timedelta = timedelta(minutes=10),
+    bronze: DataFrame, silver_dir: str, *, feed: str = "bronze", mode: str = "incremental", grain: str | None = None
 ) -> None:
-    """Merge the bronze rows that landed since the last run into the four silver tables.
+    """Merge the rows of a bronze stream that each silver table has not seen yet into it.
 
-    Each table notes how far it has read by landing time, not event time, so late and undated events are never
-    missed. It reads the ``overlap`` before that mark again, for ties and for writers that commit out of turn.
-    A table that is missing or has no mark is loaded in full. A full load partitions it by the ``grain`` of event
-    time, by default the finest of day, week and month that does not make for small files.
+    Progress is kept per table and ``feed``, the name of the stream's source. A missing table gets everything, and so
+    does every table in ``full`` mode, which first empties it. A new table is partitioned by ``grain`` of event time.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
-    landed = read_source(spark, bronze)
+    spark = bronze.sparkSession
 
     def load(spec: SilverTable) -> None:
         with stage(f"silver/{spec.name}"):
-            table = Table(spark, f"{silver_dir}/{spec.name}")
-            events = silver.usable_events(landed, spec)
-            mark = table.notes.get("landed_until")
-            if mode == "full" or mark is None:
-                _load_all(table, spec, events, grain)
-            else:
-                since = f"timestamp_micros({mark - micros(overlap)}L)"
-                _merge(table, spec, events.where(f"event_processed_utc_time >= {since}"))
+            table, events = silver_table(spark, silver_dir, spec, grain), silver.usable_events(bronze, spec)
+            if mode == "full":
+                table.replace(small_frame(spark, [], events.schema))
+            progress = f"{table.path}/_progress/feeds/{feed}"
+            run_to_end(start_batches(events, lambda batch: _merge(table, spec, batch), progress, None))
+            if not table.exists:
+                table.append(small_frame(spark, [], events.schema))
 
     in_parallel(spark, load, SILVER_TABLES)
 
 
-def refresh_daily_orders(bronze: DataFrame, new_rows: DataFrame, path: str) -> list[date | None]:
+def update_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
+    """Bring the gold tables up to date with the periods of silver whose files are new since the last update.
+
+    Each mart keeps subtotals per period. Only those periods of silver are read again, and the subtotals are added up.
+    The marts of a silver table that has not changed are left alone. The first update after a full refresh reads all.
+    """
+    def update(spec: SilverTable) -> None:
+        source = silver_table(spark, silver_dir, spec)
+        reader = spark.readStream.schema(f"event_timestamp timestamp, {source.partitioning.column} date")
+        files = reader.option("ignoreMissingFiles", True).parquet(source.path)
+
+        def refresh(batch: DataFrame) -> None:
+            periods = source.partitioning.touched_by(batch)
+            names = [name for name, table in GOLD_TABLES.items() if table.source is spec]
+            in_parallel(spark, lambda name: _update_mart(source, periods, gold_dir, name), names)
+
+        with stage(f"gold from {spec.name}"):
+            run_to_end(start_batches(files, refresh, f"{source.path}/_progress/gold", None))
+
+    in_parallel(spark, update, SILVER_TABLES)
+
+
+def refresh_daily_orders(bronze: DataFrame, new_rows: DataFrame, gold_dir: str) -> list[date | None]:
     """Recompute the days of the daily orders table that ``new_rows`` touch, and return them; None is undated.
 
-    ``bronze`` includes the new rows. Copies of an event share its time, so a day can be cleaned on its own. A
-    missing table is built from all of bronze.
+    ``bronze`` includes the new rows. Copies of an event share its time, so a day can be cleaned on its own. A missing
+    table is built from all of bronze. One that is not stored by date yet becomes so, and full refreshes keep it so.
     """
-    table = Table(bronze.sparkSession, path)
-    arrived = silver.usable_events(new_rows if table.exists else bronze, silver.ORDERS)
-    days = [row.day for row in arrived.select(*named(day=utc_date("event_timestamp"))).distinct().collect()]
+    table = gold_table(bronze.sparkSession, gold_dir, "daily_orders", by_date=True)
+    if table.exists and not table.stored_partition_column:
+        table.replace(materialize(table.read()))
+    days = _days(silver.usable_events(new_rows if table.exists else bronze, silver.ORDERS))
     orders = silver.clean(bronze.where(on_days("event_timestamp", days)), silver.ORDERS)
-    rows = with_day(gold.daily_orders(orders), "order_date")
-    if not table.exists:
-        table.replace(rows, partition_by=DAY_COLUMN)
-    elif days:
-        table.replace_partitions(rows)
+    table.replace_partitions(gold.daily_orders(orders))
     return days
 
 
-def append_sales(bronze: DataFrame, path: str, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
-    """Append the valid sales whose order is not stored yet, and read the table back.
+def append_sales(bronze: DataFrame, silver_dir: str, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Append the valid sales whose order is not stored yet to the table ``sales``, and read it back.
 
     ``extra_fields`` names, with their types, payload fields that earlier appends lacked.
     """
-    table = Table(bronze.sparkSession, path)
-    sales = silver.clean_sales(bronze, extra_fields)
+    table = Table(bronze.sparkSession, silver_dir, "sales")
+    sales = silver.clean_sales(bronze, extra_fields).withColumn("processed_at", F.current_timestamp())
     if table.exists:
-        sales = sales.join(table.read(), "order_id", "left_anti")
-    return table.append(sales.withColumn("processed_at", F.current_timestamp())).read()
+        stored = table.read_evolved()
+        if changed := [name for name, kind in sales.dtypes if dict(stored.dtypes).get(name, kind) != kind]:
+            raise ValueError(f"{changed[0]} is stored as {dict(stored.dtypes)[changed[0]]}")
+        sales = sales.join(stored, "order_id", "left_anti")
+    stored = table.append(sales).read_evolved()
+    return stored.select(*dict.fromkeys([*sales.columns, *stored.columns]))
 
 
-def _load_all(table: Table, spec: SilverTable, events: DataFrame, grain: str | None) -> None:
-    days = events.groupBy(*named(day=utc_date("event_timestamp"))).agg(*named(rows="count(*)", last=_LAST_LANDED))
-    mark, daily_rows = days.selectExpr("max(last)", "coalesce(max(rows), 0)").first()
-    fitting = (name for name, length in (("day", 1), ("week", 7)) if length * daily_rows >= _MIN_PARTITION_ROWS)
-    grain = grain or next(fitting, "month")
-    notes = {"grain": grain, "landed_until": mark}
-    table.replace(_with_period(silver.survivors(events, spec), grain), partition_by=_PERIOD, notes=notes)
+def _days(events: DataFrame) -> list[date | None]:
+    return [row.day for row in events.select(*named(day=utc_date("event_timestamp"))).distinct().collect()]
 
 
 def _merge(table: Table, spec: SilverTable, events: DataFrame) -> None:
-    """Append unseen events, and rewrite only the periods in which a better copy of a stored one arrived.
-
-    The mark moves with the last write, and both writes can be repeated, so a stop at any point is harmless.
-    """
-    events = _with_period(events, table.notes["grain"])
-    days = events.groupBy(_PERIOD, *named(day=utc_date("event_timestamp")))
-    touched = days.agg(*named(last_landed=_LAST_LANDED)).collect()
-    if not touched:
+    """Append unseen events, and rewrite only the periods in which a better copy of a stored one arrived."""
+    arrived, rank = silver.survivors(events, spec), f"struct({SURVIVOR_ORDER})"
+    if not table.exists:
+        table.append(arrived)
+        return
+    arrived = materialize(arrived)
+    if not (days := _days(arrived)):
         return
-    rank = f"struct({SURVIVOR_ORDER})"
-    nearby = table.read(partitions={row[_PERIOD] for row in touched})
-    on_same_days = nearby.where(on_days("event_timestamp", (row.day for row in touched)))
-    stored = on_same_days.selectExpr(*spec.keys, f"{rank} AS stored_rank")
-    compared = join_by_key(silver.survivors(events, spec), stored, spec.keys)
+    on_same_days = table.read(table.partitioning.touched_by(arrived)).where(on_days("event_timestamp", days))
+    compared = join_by_key(arrived, on_same_days.selectExpr(*spec.keys, f"{rank} AS stored_rank"), spec.keys)
     winners = materialize(compared.where(f"stored_rank IS NULL OR {rank} < stored_rank"))
-    displaces = dict(winners.groupBy(_PERIOD).agg(F.expr("count(stored_rank) > 0")).collect())
-    if rewritten := [period for period, has_displaced in displaces.items() if has_displaced]:
-        better = winners.where("stored_rank IS NOT NULL").drop("stored_rank")
-        merged = silver.survivors(table.read(partitions=rewritten).unionByName(better), spec)
-        table.replace_partitions(merged, notes=table.notes)
-    mark = max(table.notes["landed_until"], *(row.last_landed for row in touched))
-    if displaces or mark > table.notes["landed_until"]:
-        unseen = winners.where("stored_rank IS NULL").drop("stored_rank")
-        table.append(unseen, notes={**table.notes, "landed_until": mark})
-
-
-def _with_period(events: DataFrame, grain: str) -> DataFrame:
-    return events.withColumn(_PERIOD, F.expr(utc_period("event_timestamp", grain)))
+    better = winners.where("stored_rank IS NOT NULL").drop("stored_rank")
+    if rewritten := table.partitioning.touched_by(better):
+        table.replace_partitions(silver.survivors(table.read(rewritten).unionByName(better), spec))
+    table.append(winners.where("stored_rank IS NULL").drop("stored_rank"))
+
+
+def _update_mart(source: Table, periods: set[str], gold_dir: str, name: str) -> None:
+    mart, layout, table = GOLD_TABLES[name].build, source.partitioning, gold_table(source.spark, gold_dir, name)
+    subtotals = Table(source.spark, source.path, f"_progress/subtotals/{name}", layout)
+    events = layout.add_to(source.read(periods))
+    # Any one of its events' times tells which period a subtotal belongs to.
+    per_period = mart.subtotals(events, layout.column, event_timestamp="min(event_timestamp)")
+    subtotals.replace_partitions(per_period.drop(layout.column))
+    if table.partitioning and periods != source.partitions():
+        table.replace_partitions(mart.combined(subtotals.read(periods)))
+    else:
+        table.replace(mart.combined(subtotals.read()))

@@ -40,8 +40,8 @@ RECORD_TYPES = (
 
 def validate_records(rows: DataFrame, kind: RecordType, folder: str, extra_rules: Rules | None = None) -> DataFrame:
     """Store a raw table's accepted records and quarantine the others, and return the verdict on each."""
-    accepted = Table(rows.sparkSession, f"{folder}/accepted/{kind.name}")
-    quarantine = Table(rows.sparkSession, f"{folder}/quarantine/{kind.name}")
+    accepted = Table(rows.sparkSession, folder, f"accepted/{kind.name}")
+    quarantine = Table(rows.sparkSession, folder, f"quarantine/{kind.name}")
     checked = validation.check(rows.where(kind.selection).distinct(), kind.rules, extra_rules or {})
     normalised = {column: F.expr(value) for column, value in kind.normalised.items()}
     # Each filter reaches the scan, so every record is shuffled once, which is cheaper than caching them all.

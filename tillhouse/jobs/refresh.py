@@ -1,29 +1,24 @@
 """The full refresh of the lakehouse: bronze to silver to gold."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named, quoted
-from tillhouse.functions.times import utc_date
 from tillhouse.jobs.running import in_parallel, stage
 from tillhouse.operators import gold, silver
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.silver import SILVER_TABLES, SilverTable
 from tillhouse.sources.readers import Source, read_source, small_frame
-from tillhouse.sources.tables import Table
-
-# The partition column of a gold table that is stored by date.
-DAY_COLUMN = "day"
+from tillhouse.sources.tables import DEFAULT_GRAIN, Table, by_period
 
 
 @dataclass(frozen=True)
 class GoldTable:
     """A mart, the silver table that it is built from, and the column that dates its rows, if any."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: gold.Mart
     source: SilverTable
     date_column: str | None = None
 
@@ -40,17 +35,36 @@ GOLD_TABLES = {
 }
 
 
+def silver_table(spark: SparkSession, silver_dir: str, table: SilverTable, grain: str | None = None) -> Table:
+    """A silver table, partitioned by the ``grain`` of event time; by default as it is stored already, or by month."""
+    grain = grain or Table(spark, silver_dir, table.name).stored_partition_column or DEFAULT_GRAIN
+    return Table(spark, silver_dir, table.name, by_period("event_timestamp", grain))
+
+
+def gold_table(spark: SparkSession, gold_dir: str, name: str, *, by_date: bool = False) -> Table:
+    """A gold table. A daily one is partitioned by date if that is asked for or if it is stored so already."""
+    table, date_column = Table(spark, gold_dir, name), GOLD_TABLES[name].date_column
+    if by_date and not date_column:
+        raise ValueError(f"{name} has no date to be partitioned by")
+    if date_column and (by_date or table.stored_partition_column):
+        return Table(spark, gold_dir, name, by_period(date_column, "day"))
+    return table
+
+
 def read_silver(spark: SparkSession, silver_dir: str, table: SilverTable) -> DataFrame:
     """A stored silver table, whether a full refresh or incremental loads wrote it."""
-    return Table(spark, f"{silver_dir}/{table.name}").read().select(*table.columns)
+    return Table(spark, silver_dir, table.name).read().select(*table.columns)
 
 
-def refresh_silver_table(spark: SparkSession, bronze: Source, silver_dir: str, table: SilverTable) -> DataFrame:
+def refresh_silver_table(
+    spark: SparkSession, bronze: Source, silver_dir: str, table: SilverTable, *, grain: str | None = None
+) -> DataFrame:
     """Replace one silver table from bronze, given as a DataFrame, a folder or a table name, and read it back."""
-    return Table(spark, f"{silver_dir}/{table.name}").replace(silver.clean(read_source(spark, bronze), table)).read()
+    rows = silver.survivors(silver.usable_events(read_source(spark, bronze), table), table)
+    return silver_table(spark, silver_dir, table, grain).replace(rows).read().select(*table.columns)
 
 
-def refresh_silver(spark: SparkSession, bronze: Source, silver_dir: str) -> DataFrame:
+def refresh_silver(spark: SparkSession, bronze: Source, silver_dir: str, *, grain: str | None = None) -> DataFrame:
     """Replace the four silver tables and report their quality.
 
     Each is read back, and fails its stage if it has a null id or not as many rows as were written.
@@ -61,8 +75,9 @@ def refresh_silver(spark: SparkSession, bronze: Source, silver_dir: str) -> Data
     def refresh(table: SilverTable) -> tuple:
         with stage(f"silver/{table.name}"):
             written = Observation()
-            rows = silver.clean(events, table).observe(written, *named(rows="count(*)"))
-            stored = Table(spark, f"{silver_dir}/{table.name}").replace(rows).read()
+            rows = silver.survivors(silver.usable_events(events, table), table)
+            counted = rows.observe(written, *named(rows="count(*)"))
+            stored = silver_table(spark, silver_dir, table, grain).replace(counted).read()
             report = silver.quality({table.name: stored}).first()
             if report.null_ids or report.total_rows != written.get["rows"]:
                 raise ValueError(f"wrote {written.get['rows']} rows with ids, but read back {report}")
@@ -85,28 +100,27 @@ def refresh_gold_table(
 
     A daily table can be partitioned ``by_date``. With a ``database``, the table is also registered there by name.
     """
-    mart = GOLD_TABLES[name]
-    if by_date and not mart.date_column:
-        raise ValueError(f"{name} has no date to be partitioned by")
-    rows = mart.build(read_silver(spark, silver_dir, mart.source))
-    table = Table(spark, f"{gold_dir}/{name}")
-    if by_date:
-        table.replace(with_day(rows, mart.date_column), partition_by=DAY_COLUMN)
-    else:
-        table.replace(rows)
+    mart, table = GOLD_TABLES[name], gold_table(spark, gold_dir, name, by_date=by_date)
+    table.replace(mart.build(read_silver(spark, silver_dir, mart.source)))
     if database:
         table.register(f"{database}.{name}")
-    return table.read().drop(DAY_COLUMN)
+    return table.read()
 
 
 def refresh_lakehouse(
-    spark: SparkSession, bronze: Source, silver_dir: str, gold_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    bronze: Source,
+    silver_dir: str,
+    gold_dir: str,
+    *,
+    grain: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace all silver tables and, once that has succeeded, all gold tables; then count what is stored.
 
-    A failure raises ``StageFailed``, which names the table. Every table is then either new or as it was.
+    A failure raises ``StageFailed``, which names the table. That table may be missing until the job is run again.
     """
-    quality = refresh_silver(spark, bronze, silver_dir)
+    quality = refresh_silver(spark, bronze, silver_dir, grain=grain)
     if database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {quoted(str(gold_dir))}", args={"name": database}
@@ -121,8 +135,3 @@ def refresh_lakehouse(
         quality.selectExpr("'silver' AS layer", "table_name", "total_rows AS row_count"),
         silver.row_counts(marts).withColumn("layer", F.lit("gold")),
     ])
-
-
-def with_day(rows: DataFrame, date_column: str) -> DataFrame:
-    """Add the partition column of a daily gold table."""
-    return rows.withColumn(DAY_COLUMN, F.expr(utc_date(date_column)))

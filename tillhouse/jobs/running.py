@@ -38,17 +38,6 @@ def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while several outputs are written from them. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        compute(rows.select())
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def compute(rows: DataFrame) -> None:
     """Compute every row and keep none."""
     rows.write.save(format="noop", mode="append")

@@ -11,15 +11,20 @@ from tillhouse.sources.tables import Table
 def check_out_carts(behaviour: DataFrame, folder: str) -> DataFrame:
     """Store the open carts' lines and one order request per cart, and return the carts' totals."""
     spark = behaviour.sparkSession
-    lines = Table(spark, f"{folder}/cart_lines").replace(carts.cart_lines(behaviour)).read()
-    Table(spark, f"{folder}/order_requests").replace(carts.checkout_requests(lines))
+    lines = Table(spark, folder, "cart_lines").replace(carts.cart_lines(behaviour)).read()
+    Table(spark, folder, "order_requests").replace(carts.checkout_requests(lines))
     return carts.cart_totals(lines)
 
 
+def record_abandoned_carts(behaviour: DataFrame, folder: str) -> DataFrame:
+    """Store one fact for each abandonment of a cart that held something, and read the facts back."""
+    return Table(behaviour.sparkSession, folder, "abandoned_carts").replace(carts.abandonment_facts(behaviour)).read()
+
+
 def take_orders(placed_orders: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Store accepted orders as pending and refused ones with their error, and return the verdict on each."""
     spark = placed_orders.sparkSession
-    accepted, refused = Table(spark, f"{folder}/accepted_orders"), Table(spark, f"{folder}/refused_orders")
+    accepted, refused = Table(spark, folder, "accepted_orders"), Table(spark, folder, "refused_orders")
     priced = materialize(orders.price_orders(placed_orders, products))
     pending = priced.where("accepted").drop("accepted", "error", "error_line")
     accepted.replace(pending.selectExpr("*", "'Pending' AS status"))

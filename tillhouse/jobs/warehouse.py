@@ -1,21 +1,28 @@
 """Jobs that change the stored catalog and inventory."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import adjustments, catalog, reservations, stock
 from tillhouse.operators.frames import stacked
-from tillhouse.sources.tables import Table
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import DEFAULT_BUCKETS, Table, by_bucket
+
 
+def merge_catalog(products: DataFrame, changes: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge a batch of changes into the stored ``catalog``, which starts as ``products``, and read it back.
 
-def merge_catalog(products: DataFrame, changes: DataFrame, path: str) -> DataFrame:
-    """Merge a batch of changes into the stored catalog, which starts as ``products``, and read it back."""
-    table = Table(products.sparkSession, path)
-    return table.replace(catalog.merge_catalog(table.read() if table.exists else products, changes)).read()
+    Its ``buckets`` are swapped only once all are written, so a failed write leaves the previous catalog.
+    """
+    table = Table(products.sparkSession, folder, "catalog", by_bucket("product_id", buckets=buckets))
+    merged = catalog.merge_catalog(table.read() if table.exists else products, changes)
+    return table.replace_partitions(merged, even_if_empty=table.partitions()).read()
 
 
-def init_inventory(product_changes: DataFrame, inventory: DataFrame, path: str) -> DataFrame:
-    """Add the missing products to the stored inventory, which starts as ``inventory``, and read it back."""
-    table = Table(inventory.sparkSession, path)
+def init_inventory(product_changes: DataFrame, inventory: DataFrame, folder: str) -> DataFrame:
+    """Add the missing products to the stored ``inventory``, which starts as the given one, and read it back."""
+    table = Table(inventory.sparkSession, folder, "inventory")
     stored = table.read() if table.exists else inventory.selectExpr("*", "false AS inserted")
     missing = stock.new_inventory_items(product_changes, stored).selectExpr("*", "true AS inserted")
     return table.append(missing if table.exists else stacked([stored, missing])).read()
@@ -25,8 +32,8 @@ def reserve_stock(placed_orders: DataFrame, inventory: DataFrame, folder: str) -
     """Store the decision on each order and the holds of the reserved ones, and return the decisions."""
     spark = placed_orders.sparkSession
     checked = reservations.check_reservations(placed_orders, inventory)
-    decisions = Table(spark, f"{folder}/decisions").replace(checked).read()
-    Table(spark, f"{folder}/holds").replace(reservations.reservation_rows(placed_orders, decisions))
+    decisions = Table(spark, folder, "decisions").replace(checked).read()
+    Table(spark, folder, "holds").replace(reservations.reservation_rows(placed_orders, decisions))
     return decisions
 
 
@@ -38,9 +45,9 @@ def fulfil_reservations(movements: DataFrame, order_events: DataFrame, inventory
     """
     spark = movements.sparkSession
     stocked = reservations.paid_holds(movements, order_events).join(inventory.select("product_id"), "product_id")
-    holds = Table(spark, f"{folder}/holds").replace(stocked.selectExpr("*", "'Fulfilled' AS status")).read()
+    holds = Table(spark, folder, "holds").replace(stocked.selectExpr("*", "'Fulfilled' AS status")).read()
     lowered = reservations.fulfil(stock.closing_stock(movements, inventory), holds)
-    return Table(spark, f"{folder}/inventory").replace(lowered).read()
+    return Table(spark, folder, "inventory").replace(lowered).read()
 
 
 def restore_cancelled_stock(
@@ -48,22 +55,43 @@ def restore_cancelled_stock(
 ) -> DataFrame:
     """Give the holds of cancelled orders back to the stored catalog, and report what this run restored.
 
-    The catalog starts as ``products``. A hold is first entered in a ledger, once. The catalog notes how much of
-    the ledger it contains, so a run that stopped between the two writes is completed by the next.
+    The catalog is ``products`` plus every hold in a ledger. New holds enter the ledger last, so a run that stopped
+    before that is simply done again by the next.
     """
     spark = placed_orders.sparkSession
-    ledger, stored = Table(spark, f"{folder}/restored_holds"), Table(spark, f"{folder}/catalog")
-    holds = reservations.cancelled_holds(movements, placed_orders, order_events)
-    ledger.append(holds.join(ledger.read(), reservations.HOLD_KEYS, "left_anti") if ledger.exists else holds)
-    due = ledger.read(after_version=stored.notes.get("ledger_version", 0))
-    before = stored.read() if stored.exists else products
-    stored.replace(reservations.restock_catalog(before, due), notes={"ledger_version": ledger.version})
-    return reservations.restorations(before, due)
+    ledger = Table(spark, folder, "restored_holds")
+    due = reservations.cancelled_holds(movements, placed_orders, order_events)
+    if ledger.exists:
+        restored = ledger.read()
+        due = due.join(restored, reservations.HOLD_KEYS, "left_anti")
+        products = reservations.restock_catalog(products, restored)
+    due = materialize(due)
+    Table(spark, folder, "catalog").replace(reservations.restock_catalog(products, due))
+    ledger.append(due)
+    return reservations.restorations(products, due)
+
+
+def release_stale_holds(
+    movements: DataFrame, order_events: DataFrame, inventory: DataFrame, now: datetime, folder: str
+) -> DataFrame:
+    """Store the released holds of unpaid orders and the inventory after them, and return the outcome of each due hold.
+
+    ``inventory`` is the stock before all movements. Everything is derived from it and the logs afresh, so no run can
+    release a hold a second time.
+    """
+    spark = movements.sparkSession
+    current = materialize(stock.closing_stock(movements, inventory))
+    outcomes = reservations.decide_releases(reservations.stale_holds(movements, order_events, now), current)
+    decisions = Table(spark, folder, "decisions").replace(outcomes).read()
+    released = reservations.released_holds(decisions)
+    Table(spark, folder, "holds").replace(released)
+    Table(spark, folder, "inventory").replace(reservations.release(current, released))
+    return decisions
 
 
 def apply_adjustments(movements: DataFrame, inventory: DataFrame, folder: str) -> DataFrame:
     """Store the outcome of each adjustment and the inventory after them, and return the outcomes."""
     spark = movements.sparkSession
-    decisions = Table(spark, f"{folder}/decisions").replace(adjustments.decide_adjustments(movements, inventory)).read()
-    Table(spark, f"{folder}/inventory").replace(adjustments.adjusted_inventory(inventory, decisions))
+    decisions = Table(spark, folder, "decisions").replace(adjustments.decide_adjustments(movements, inventory)).read()
+    Table(spark, folder, "inventory").replace(adjustments.adjusted_inventory(inventory, decisions))
     return decisions

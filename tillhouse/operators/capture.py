@@ -62,6 +62,11 @@ _CAPTURES = (
 IS_CAPTURED = one_of("message_type", (capture.message_type for capture in _CAPTURES))
 
 
+def becomes(event_type: str) -> str:
+    """Whether a message is of the type that is captured as an event type."""
+    return one_of("message_type", (capture.message_type for capture in _CAPTURES if capture.event_type == event_type))
+
+
 def capture_facts(messages: DataFrame) -> DataFrame:
     """The messages of the captured types with their fact's columns, and a ``rejection`` if they are unusable."""
     branches: dict[str, list[str]] = {}

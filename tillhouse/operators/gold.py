@@ -4,81 +4,123 @@ The event marts count rows, not distinct entities, so an order with events at tw
 a group of its own, which makes every mart add up to its silver table.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import first_label, named
-from tillhouse.functions.money import ratio, rounded_mean, total
+from tillhouse.functions.money import as_total, ratio, rounded_share, total
 from tillhouse.functions.times import DAY, days_until, floored, utc_date
 
 # The fewest orders that a customer of each loyalty segment has placed; everyone else is new.
 SEGMENT_MINIMUM_ORDERS = {"VIP": 10, "Loyal": 5, "Repeat": 2}
 
 
-def daily_orders(orders: DataFrame) -> DataFrame:
-    """Orders, revenue and items per UTC day; ``order_date`` is the day's midnight."""
-    return orders.groupBy(*named(order_date=floored("event_timestamp", DAY))).agg(*named(
-        total_orders="count(*)",
-        total_revenue=total("total_amount"),
-        avg_order_value=rounded_mean("total_amount"),
-        total_items="sum(item_count)",
-        avg_items_per_order=rounded_mean("item_count"),
-    ))
+class Measure(NamedTuple):
+    """A formula over calls of ``count``, ``sum``, ``min`` and ``max``, which can all be taken in parts."""
 
+    formula: str
+    parts: tuple[str, ...]
 
-def order_status(orders: DataFrame) -> DataFrame:
-    """Order counts and amounts per status."""
-    return orders.groupBy("status").agg(*named(
-        order_count="count(*)", total_amount=total("total_amount"), avg_amount=rounded_mean("total_amount")
-    ))
 
+@dataclass(frozen=True)
+class Mart:
+    """An aggregate of a silver table. Calling it builds it at once; it can also be added up from subtotals."""
 
-def customer_metrics(orders: DataFrame) -> DataFrame:
-    """Orders, lifetime value and items per customer, whatever the orders' status."""
-    return orders.groupBy("customer_id").agg(*named(
-        total_orders="count(*)",
-        lifetime_value=total("total_amount"),
-        avg_order_value=rounded_mean("total_amount"),
-        total_items_purchased="sum(item_count)",
-    ))
+    keys: Mapping[str, str]
+    measures: Mapping[str, Measure]
 
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        values = {name: formula.format(*parts) for name, (formula, parts) in self.measures.items()}
+        return rows.groupBy(*named(**self.keys)).agg(*named(**values))
 
-def product_performance(products: DataFrame) -> DataFrame:
-    """Catalog events and price statistics per product; each name and category it has had is a row."""
-    return products.groupBy("product_id", "product_name", "category").agg(*named(
-        event_count="count(*)", avg_price=rounded_mean("price"), min_price="min(price)", max_price="max(price)"
-    ))
+    def subtotals(self, rows: DataFrame, by: str, **more: str) -> DataFrame:
+        """The parts of all measures, and ``more`` aggregates, per key and value of a further column."""
+        values = {
+            f"{name}_{place}": part for name, (_, parts) in self.measures.items() for place, part in enumerate(parts)
+        }
+        return rows.groupBy(by, *named(**self.keys)).agg(*named(**values, **more))
 
+    def combined(self, subtotals: DataFrame) -> DataFrame:
+        """The mart of all rows that the subtotals cover."""
+        def merged(name: str, parts: tuple[str, ...]) -> list[str]:
+            functions = (part.partition("(")[0].replace("count", "sum") for part in parts)
+            return [f"{function}({name}_{place})" for place, function in enumerate(functions)]
 
-def category_performance(products: DataFrame) -> DataFrame:
-    """Catalog events and mean price per category."""
-    return products.groupBy("category").agg(*named(product_count="count(*)", avg_price=rounded_mean("price")))
+        values = {name: formula.format(*merged(name, parts)) for name, (formula, parts) in self.measures.items()}
+        return subtotals.groupBy(*self.keys).agg(*named(**values))
 
 
-def payment_metrics(payments: DataFrame) -> DataFrame:
-    """Payment counts and amounts per status and method."""
-    return payments.groupBy("status", "payment_method").agg(*named(
-        payment_count="count(*)", total_amount=total("amount"), avg_amount=rounded_mean("amount")
-    ))
+def _columns(*names: str) -> dict[str, str]:
+    return dict(zip(names, names))
 
 
-def daily_payments(payments: DataFrame) -> DataFrame:
-    """Payment counts and amounts per UTC day and status, without currency conversion."""
-    return payments.groupBy(*named(payment_date=floored("event_timestamp", DAY)), "status").agg(*named(
-        payment_count="count(*)", total_amount=total("amount")
-    ))
+def _plain(call: str) -> Measure:
+    return Measure("{}", (call,))
 
 
-def inventory_summary(inventory: DataFrame) -> DataFrame:
-    """Stock events, their net change and the levels they reported, per product."""
-    return inventory.groupBy("product_id").agg(*named(
-        transaction_count="count(*)",
-        total_quantity_change="sum(quantity_change)",
-        avg_quantity_after=rounded_mean("quantity_after"),
-        min_quantity="min(quantity_after)",
-        max_quantity="max(quantity_after)",
-    ))
+def _total(column: str) -> Measure:
+    return Measure(as_total("{}"), (f"sum({column})",))
+
+
+def _mean(column: str) -> Measure:
+    return Measure(rounded_share("{0}", "{1}"), (f"sum({column})", f"count({column})"))
+
+
+_ROWS = _plain("count(*)")
+_MIDNIGHT = floored("event_timestamp", DAY)
+
+# Orders, revenue and items per UTC day; ``order_date`` is the day's midnight.
+daily_orders = Mart({"order_date": _MIDNIGHT}, {
+    "total_orders": _ROWS,
+    "total_revenue": _total("total_amount"),
+    "avg_order_value": _mean("total_amount"),
+    "total_items": _plain("sum(item_count)"),
+    "avg_items_per_order": _mean("item_count"),
+})
+
+order_status = Mart(_columns("status"), {
+    "order_count": _ROWS, "total_amount": _total("total_amount"), "avg_amount": _mean("total_amount"),
+})
+
+# Orders, lifetime value and items per customer, whatever the orders' status.
+customer_metrics = Mart(_columns("customer_id"), {
+    "total_orders": _ROWS,
+    "lifetime_value": _total("total_amount"),
+    "avg_order_value": _mean("total_amount"),
+    "total_items_purchased": _plain("sum(item_count)"),
+})
+
+# Catalog events and price statistics per product; each name and category it has had is a row.
+product_performance = Mart(_columns("product_id", "product_name", "category"), {
+    "event_count": _ROWS,
+    "avg_price": _mean("price"),
+    "min_price": _plain("min(price)"),
+    "max_price": _plain("max(price)"),
+})
+
+category_performance = Mart(_columns("category"), {"product_count": _ROWS, "avg_price": _mean("price")})
+
+payment_metrics = Mart(_columns("status", "payment_method"), {
+    "payment_count": _ROWS, "total_amount": _total("amount"), "avg_amount": _mean("amount"),
+})
+
+# Payment counts and amounts per UTC day and status, without currency conversion.
+daily_payments = Mart({"payment_date": _MIDNIGHT, "status": "status"}, {
+    "payment_count": _ROWS, "total_amount": _total("amount"),
+})
+
+# Stock events, their net change and the levels they reported, per product.
+inventory_summary = Mart(_columns("product_id"), {
+    "transaction_count": _ROWS,
+    "total_quantity_change": _plain("sum(quantity_change)"),
+    "avg_quantity_after": _mean("quantity_after"),
+    "min_quantity": _plain("min(quantity_after)"),
+    "max_quantity": _plain("max(quantity_after)"),
+})
 
 
 def daily_sales_summary(sales: DataFrame) -> DataFrame:

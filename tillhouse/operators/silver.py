@@ -12,8 +12,9 @@ from tillhouse.sources.schemas import EVENT_FIELDS, EVENT_IDS, SALES_TYPE
 
 LANDING_COLUMNS = ("event_timestamp", "event_processed_utc_time", "partition_id", "event_enqueued_utc_time")
 
-# Among the copies of an event, the first in this order survives.
-SURVIVOR_ORDER = "event_enqueued_utc_time, event_id"
+# Among the copies of an event, the first in this order survives. Only events that come straight from the event log have
+# a ``log_partition``, within which ``event_id`` numbers them.
+SURVIVOR_ORDER = "event_enqueued_utc_time, log_partition, event_id"
 
 VALID_SALE = "total_amount > 0 AND order_id IS NOT NULL AND customer_id IS NOT NULL AND sale_timestamp IS NOT NULL"
 
@@ -56,10 +57,13 @@ SILVER_TABLES = (ORDERS, PAYMENTS, PRODUCTS, INVENTORY)
 
 
 def usable_events(bronze: DataFrame, table: SilverTable) -> DataFrame:
-    """The table's events that have an id, typed, with their ``event_id`` and with copies still in."""
+    """The table's events that have an id, typed, with copies still in and the columns that decide between those."""
     fields = _declared_fields(bronze, EVENT_FIELDS[table.event_type])
     columns = named(**{table.renamed.get(name, name): value for name, value in fields.items()})
-    events = bronze.where(f"event_type = {quoted(table.event_type)}").select(*columns, *LANDING_COLUMNS, "event_id")
+    log_partition = named(log_partition="log_partition" if "log_partition" in bronze.columns else "bigint(NULL)")
+    events = bronze.where(f"event_type = {quoted(table.event_type)}").select(
+        *columns, *LANDING_COLUMNS, *log_partition, "event_id"
+    )
     return events.where(f"{table.id_column} IS NOT NULL")
 
 
@@ -70,7 +74,7 @@ def survivors(events: DataFrame, table: SilverTable) -> DataFrame:
 
 def clean(bronze: DataFrame, table: SilverTable) -> DataFrame:
     """The rows of a silver table."""
-    return survivors(usable_events(bronze, table), table).drop("event_id")
+    return survivors(usable_events(bronze, table), table).drop("log_partition", "event_id")
 
 
 def clean_sales(bronze: DataFrame, extra_fields: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made runs over a folder of the shop's raw tables.
 
 Every plan takes ``(spark, data_dir)`` and returns a DataFrame. A plan that publishes tables also takes ``out_dir``;
-without one it writes to a new folder under ``spark.checkpoint.dir``. Beside each module, its ``_sql`` twin states
-the same results in plain DuckDB SQL, which the tests hold the plans against.
+without one it writes to a new folder under ``spark.checkpoint.dir``. A report takes ``lake_dir``, the
+``out_dir`` of the lakehouse plans, and then reads what is stored there instead of starting from bronze. Beside each
+module, its ``_sql`` twin states the same results in plain DuckDB SQL, which the tests hold the plans against.
 """

@@ -16,7 +16,7 @@ from tillhouse.sources.readers import read_raw
 def register_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the registrations, refuse emails that are taken, and store the new customers."""
     requests = read_raw(spark, data_dir, "customer_requests")
-    return accounts.register_customers(requests, f"{output_folder(spark, out_dir)}/customers")
+    return accounts.register_customers(requests, output_folder(spark, out_dir))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profiles(read_raw(spark, data_dir, "customer_requests"))
 
 
+def list_customers(spark: SparkSession, data_dir: str, *, page_size: int = 10, page: int | None = None) -> DataFrame:
+    """The current customers in the order of registration, with the paging totals: all pages, or one."""
+    return customers.list_customers(read_raw(spark, data_dir, "customer_requests"), page_size, page)
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose customer is unknown, with a likely owner by email."""
     return customers.orphan_orders(read_raw(spark, data_dir, "placed_orders"), customer_profiles(spark, data_dir))
@@ -41,16 +46,15 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store copies of the tables without the deleted customers but with their revenue, and report the changes."""
-    tables = _personal_tables(spark, data_dir)
+    tables = {name: read_raw(spark, data_dir, name) for name in accounts.PERSONAL_DATA}
     deleted = accounts.deleted_customers(tables["customer_requests"])
-    return accounts.erase_customers(tables, deleted, f"{output_folder(spark, out_dir)}/erased")
+    return accounts.erase_customers(tables, deleted, output_folder(spark, out_dir))
 
 
 def customer_data_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all records about the customers who are leaving, to hand over to them, and count them per table."""
-    tables = _personal_tables(spark, data_dir)
-    leaving = accounts.deleted_customers(tables["customer_requests"])
-    records = accounts.export_customer_data(tables, leaving, f"{output_folder(spark, out_dir)}/customer_export")
+    """Store all records about the customers who asked for their data, and about their orders; count them per table."""
+    tables = {name: read_raw(spark, data_dir, name) for name in accounts.EXPORTED_OWNERS | accounts.ORDER_COLUMNS}
+    records = accounts.export_customer_data(tables, tables["export_requests"], output_folder(spark, out_dir))
     return records.groupBy("customer_id", "table_name").count().withColumnRenamed("count", "record_count")
 
 
@@ -65,7 +69,3 @@ def validate_records(
         return quarantine.validate_records(rows, kind, folder, (extra_rules or {}).get(kind.name))
 
     return stacked(in_parallel(spark, validate, quarantine.RECORD_TYPES))
-
-
-def _personal_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, data_dir, name) for name in accounts.PERSONAL_DATA}

@@ -35,7 +35,7 @@ REGISTER_CUSTOMERS = f"""
                  row_number() OVER (PARTITION BY is_valid, lower(email) ORDER BY requested_at, request_id) AS turn
           FROM {_REQUESTS} WHERE action = 'Register')"""
 
-CUSTOMER_PROFILES = f"""
+_PROFILES = f"""
     WITH history AS (
         SELECT *, row_number() OVER in_turn AS turn,
                action = 'AddAddress' AND address.address_id IS NOT NULL AND {' AND '.join(_ADDRESS_RULES.values())}
@@ -55,9 +55,22 @@ CUSTOMER_PROFILES = f"""
            last(last_name ORDER BY turn) FILTER (sets_details) AS last_name,
            last(phone_number ORDER BY turn) FILTER (sets_details) AS phone_number,
            count(*) FILTER (adds) AS address_count,
-           last(address.address_id ORDER BY turn) FILTER (sets_default) AS default_address_id
+           last(address.address_id ORDER BY turn) FILTER (sets_default) AS default_address_id,
+           coalesce(string_agg(address.address_id, ',' ORDER BY turn) FILTER (adds), '') AS address_ids,
+           min(requested_at) AS created_at,
+           max(requested_at) FILTER (sets_details OR adds OR sets_default) AS updated_at,
+           first(request_id ORDER BY turn) AS first_request
     FROM effects GROUP BY 1 HAVING NOT bool_or(action = 'Delete')"""
 
+CUSTOMER_PROFILES = f"SELECT * EXCLUDE (address_ids, created_at, updated_at, first_request) FROM ({_PROFILES})"
+
+LIST_CUSTOMERS = f"""
+    SELECT position, (position + 9) // 10 AS page, customer_id, email, first_name, last_name, phone_number, address_ids,
+           created_at, updated_at, total_count, (total_count + 9) // 10 AS total_pages, page > 1 AS has_previous,
+           page < total_pages AS has_next
+    FROM (SELECT *, row_number() OVER (ORDER BY created_at, first_request) AS position, count(*) OVER () AS total_count
+          FROM ({_PROFILES}))"""
+
 ORPHAN_ORDERS = f"""
     WITH profiles AS ({CUSTOMER_PROFILES})
     SELECT order_id, customer_id, created_at, total_amount,
@@ -97,12 +110,25 @@ CUSTOMER_ERASURE = " UNION ALL ".join(
     for table, owner, is_removed in _PERSONAL
 )
 
-CUSTOMER_DATA_EXPORT = " UNION ALL ".join(
-    f"""SELECT {owner} AS customer_id, '{table}' AS table_name, count(*) AS record_count
-        FROM (SELECT DISTINCT * FROM {table}) WHERE {owner} IN {_DELETED} GROUP BY 1"""
-    for table, owner, _ in _PERSONAL
+_RECORDS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {owner} AS named, {order} AS order_id FROM (SELECT DISTINCT * FROM {table})"
+    for table, owner, order in (
+        ("customer_requests", "customer_id", "NULL"), ("export_requests", "customer_id", "NULL"),
+        ("behaviour_events", "customer_id", "NULL"), ("placed_orders", "customer_id", "order_id"),
+        ("payment_events", "user_id", "order_id"), ("bronze_events", "data.customer_id", "data.order_id"),
+        ("order_events", "NULL", "order_id"), ("stock_movements", "NULL", "order_id"),
+    )
 )
 
+CUSTOMER_DATA_EXPORT = f"""
+    WITH records AS ({_RECORDS}),
+    owners AS (SELECT DISTINCT order_id, named AS customer_id FROM records)
+    SELECT customer_id, table_name, count(*) AS record_count
+    FROM (SELECT named AS customer_id, table_name FROM records
+          UNION ALL
+          SELECT customer_id, table_name FROM records JOIN owners USING (order_id) WHERE named IS NULL)
+    WHERE customer_id IN (SELECT customer_id FROM export_requests) GROUP BY 1, 2"""
+
 
 def _verdicts(record_type: str, record_id: str, rows: str, **rules: str) -> str:
     failures = ", ".join(f"if({rule}, NULL, '{field}')" for field, rule in rules.items())

@@ -1,12 +1,16 @@
 """Defaults and inputs that the plans share."""
 
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import as_utc, instant
+from tillhouse.jobs.refresh import GOLD_TABLES, read_silver
 from tillhouse.operators import silver
 from tillhouse.sources.readers import read_raw
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import Table
 
 # The moment that reports describe unless told otherwise. Nothing reads the wall clock, so a report can be repeated.
 NOW = datetime(2026, 3, 31, 20, tzinfo=UTC)
@@ -21,16 +25,35 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_folder(spark, "output")
 
 
-def cleaned(spark: SparkSession, data_dir: str, table: silver.SilverTable) -> DataFrame:
-    """A silver table computed on the fly, for reports that store nothing."""
+def cleaned(spark: SparkSession, data_dir: str, table: silver.SilverTable, lake_dir: str | None = None) -> DataFrame:
+    """A silver table as a lake stores it or, without a lake, computed on the fly."""
+    if lake_dir:
+        return read_silver(spark, f"{lake_dir}/silver", table)
     return silver.clean(read_raw(spark, data_dir, "bronze_events"), table)
 
 
-def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver sales computed on the fly."""
+def cleaned_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The silver sales as a lake stores them or, without a lake, computed on the fly."""
+    if lake_dir:
+        return Table(spark, lake_dir, "silver/sales").read()
     return silver.clean_sales(read_raw(spark, data_dir, "bronze_events"))
 
 
+def mart(spark: SparkSession, data_dir: str, name: str, lake_dir: str | None = None) -> DataFrame:
+    """A gold table as a lake stores it or, without a lake, computed on the fly."""
+    if lake_dir:
+        return Table(spark, lake_dir, f"gold/{name}").read()
+    return GOLD_TABLES[name].build(cleaned(spark, data_dir, GOLD_TABLES[name].source))
+
+
 def raw_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several raw tables, in the order named."""
     return [read_raw(spark, data_dir, table) for table in tables]
+
+
+def in_loads(stream: DataFrame, feed: str, time: str, ends: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
+    """A stream cut at some times. Each part is a feed of its own, so that its progress is kept apart."""
+    for end in ends:
+        yield f"{feed}_before_{as_utc(end):%Y%m%d_%H%M%S_%f}", stream.where(f"{time} < {instant(end)}")
+        stream = stream.where(f"{time} >= {instant(end)}")
+    yield feed, stream

@@ -5,25 +5,33 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.refresh import GOLD_TABLES
 from tillhouse.operators import customer_value, gold, ranking, reports, sales
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.silver import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, SILVER_TABLES
-from tillhouse.plans.common import TODAY, cleaned, cleaned_sales
+from tillhouse.plans.common import TODAY, cleaned, cleaned_sales, mart, output_folder
+from tillhouse.plans.lakehouse import lakehouse_refresh
 from tillhouse.sources.scratch import materialize
 
 
-def analytics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The sizes of the four fact tables, revenue and payment success, in one row."""
-    return reports.analytics_summary(*(cleaned(spark, data_dir, table) for table in SILVER_TABLES))
+    return reports.analytics_summary(*(cleaned(spark, data_dir, table, lake_dir) for table in SILVER_TABLES))
 
 
-def event_kpis(spark: SparkSession, data_dir: str, *, successful_only: bool = True) -> DataFrame:
+def event_kpis(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, successful_only: bool = True
+) -> DataFrame:
     """Orders, payment revenue, revenue per order and payment success, straight from the events."""
-    return reports.event_kpis(cleaned(spark, data_dir, ORDERS), cleaned(spark, data_dir, PAYMENTS), successful_only)
+    orders, payments = (cleaned(spark, data_dir, table, lake_dir) for table in (ORDERS, PAYMENTS))
+    return reports.event_kpis(orders, payments, successful_only)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The dashboard's revenue, order, payment and customer cards, from the gold marts."""
+    if lake_dir:
+        names = "daily_orders", "order_status", "payment_metrics", "customer_metrics"
+        return reports.dashboard_kpis(*(mart(spark, data_dir, name, lake_dir) for name in names))
     orders = cleaned(spark, data_dir, ORDERS)
     orders = materialize(orders.select("customer_id", "total_amount", "status", "item_count", "event_timestamp"))
     return reports.dashboard_kpis(
@@ -34,118 +42,146 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_charts_from_gold(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    start: date | None = TODAY.replace(month=1, day=1),
+    end: date | None = TODAY,
+    category: str | None = "Cookware",
+) -> DataFrame:
+    """The dashboard's charts under its date and category slicers, from stored gold; builds a lake if given none."""
+    if not lake_dir:
+        lake_dir = output_folder(spark, None)
+        lakehouse_refresh(spark, data_dir, lake_dir, database=None)
+    marts = {name: mart(spark, data_dir, name, lake_dir) for name in GOLD_TABLES}
+    return reports.dashboard_charts(marts, start, end, category)
+
+
+def daily_revenue_growth(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each day's order revenue with its growth over the day before."""
-    return reports.daily_revenue_growth(gold.daily_orders(cleaned(spark, data_dir, ORDERS)))
+    return reports.daily_revenue_growth(mart(spark, data_dir, "daily_orders", lake_dir))
 
 
-def recent_daily_orders(spark: SparkSession, data_dir: str, *, today: date = TODAY, days: int = 7) -> DataFrame:
+def recent_daily_orders(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, today: date = TODAY, days: int = 7
+) -> DataFrame:
     """Orders per day for the last days."""
-    return reports.recent_daily_orders(cleaned(spark, data_dir, ORDERS), today, days)
+    return reports.recent_daily_orders(cleaned(spark, data_dir, ORDERS, lake_dir), today, days)
 
 
-def recent_daily_revenue(spark: SparkSession, data_dir: str, *, today: date = TODAY, days: int = 7) -> DataFrame:
+def recent_daily_revenue(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, today: date = TODAY, days: int = 7
+) -> DataFrame:
     """Revenue from successful payments per day for the last days."""
-    return reports.recent_daily_revenue(cleaned(spark, data_dir, PAYMENTS), today, days)
+    return reports.recent_daily_revenue(cleaned(spark, data_dir, PAYMENTS, lake_dir), today, days)
 
 
-def latest_orders(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def latest_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, count: int = 10) -> DataFrame:
     """The most recent rows of the silver orders table."""
-    return ranking.latest_rows(cleaned(spark, data_dir, ORDERS), "event_timestamp", "order_id", count)
+    return ranking.latest_rows(cleaned(spark, data_dir, ORDERS, lake_dir), "event_timestamp", "order_id", count)
 
 
-def popular_products(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def popular_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, count: int = 10) -> DataFrame:
     """The products with the most reserved units."""
-    return reports.popular_products(cleaned(spark, data_dir, INVENTORY), count)
+    return reports.popular_products(cleaned(spark, data_dir, INVENTORY, lake_dir), count)
 
 
-def top_products_by_name(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_products_by_name(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, count: int = 10
+) -> DataFrame:
     """The product names with the most units sold."""
-    return reports.top_products_by_name(cleaned(spark, data_dir, INVENTORY), cleaned(spark, data_dir, PRODUCTS), count)
+    inventory, products = (cleaned(spark, data_dir, table, lake_dir) for table in (INVENTORY, PRODUCTS))
+    return reports.top_products_by_name(inventory, products, count)
 
 
-def leaderboards(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
+def leaderboards(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, count: int = 20) -> DataFrame:
     """The top products by catalog events, customers by lifetime value and products by stock movements."""
-    products = gold.product_performance(cleaned(spark, data_dir, PRODUCTS))
-    stock = gold.inventory_summary(cleaned(spark, data_dir, INVENTORY))
+    products = mart(spark, data_dir, "product_performance", lake_dir)
+    customers = mart(spark, data_dir, "customer_metrics", lake_dir)
+    stock = mart(spark, data_dir, "inventory_summary", lake_dir)
     return stacked([
         reports.leaderboard(products, "products", "product_id", "event_count", count),
-        reports.leaderboard(_customer_metrics(spark, data_dir), "customers", "customer_id", "lifetime_value", count),
+        reports.leaderboard(customers, "customers", "customer_id", "lifetime_value", count),
         reports.leaderboard(stock, "stock_movers", "product_id", "transaction_count", count),
     ])
 
 
-def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_reconciliation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What is paid, owed or overpaid on each order."""
-    return reports.reconcile_orders(cleaned(spark, data_dir, ORDERS), cleaned(spark, data_dir, PAYMENTS))
+    return reports.reconcile_orders(*(cleaned(spark, data_dir, table, lake_dir) for table in (ORDERS, PAYMENTS)))
 
 
-def daily_orders_vs_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_orders_vs_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each day's ordered revenue beside the payments of that day."""
     return reports.daily_orders_vs_payments(
-        gold.daily_orders(cleaned(spark, data_dir, ORDERS)), gold.daily_payments(cleaned(spark, data_dir, PAYMENTS))
+        mart(spark, data_dir, "daily_orders", lake_dir), mart(spark, data_dir, "daily_payments", lake_dir)
     )
 
 
-def product_price_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_and_stock(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each product's price statistics beside its stock movement."""
     return reports.product_price_and_stock(
-        gold.product_performance(cleaned(spark, data_dir, PRODUCTS)),
-        gold.inventory_summary(cleaned(spark, data_dir, INVENTORY)),
+        mart(spark, data_dir, "product_performance", lake_dir),
+        mart(spark, data_dir, "inventory_summary", lake_dir),
     )
 
 
-def top_decile_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_decile_customer_value(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How much lifetime value the best tenth of customers holds."""
-    return customer_value.top_decile_value(_customer_metrics(spark, data_dir))
+    return customer_value.top_decile_value(mart(spark, data_dir, "customer_metrics", lake_dir))
 
 
-def ltv_histogram(spark: SparkSession, data_dir: str, *, width: Decimal = Decimal(100)) -> DataFrame:
+def ltv_histogram(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, width: Decimal = Decimal(100)
+) -> DataFrame:
     """Customers per lifetime value bin."""
-    return customer_value.ltv_histogram(_customer_metrics(spark, data_dir), width)
+    return customer_value.ltv_histogram(mart(spark, data_dir, "customer_metrics", lake_dir), width)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, today: date = TODAY) -> DataFrame:
     """Each customer's score from 1 to 5 on recency, frequency and spend."""
-    return customer_value.rfm_scores(cleaned_sales(spark, data_dir), today)
+    return customer_value.rfm_scores(cleaned_sales(spark, data_dir, lake_dir), today)
 
 
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Revenue, orders and average order value overall, by region and by payment method."""
-    return sales.sales_kpis(cleaned_sales(spark, data_dir))
+    return sales.sales_kpis(cleaned_sales(spark, data_dir, lake_dir))
 
 
-def revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_to_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Daily revenue with its month-to-date and year-to-date totals."""
-    return sales.revenue_to_date(cleaned_sales(spark, data_dir))
+    return sales.revenue_to_date(cleaned_sales(spark, data_dir, lake_dir))
 
 
-def sales_rollup_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup_growth(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Sales by day, week and month, each with its growth over the period before."""
-    return sales.with_growth(sales.sales_rollup(cleaned_sales(spark, data_dir)))
+    return sales.with_growth(sales.sales_rollup(cleaned_sales(spark, data_dir, lake_dir)))
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_anomalies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each region's daily revenue, flagged where it departs sharply from the four weeks before."""
-    return sales.revenue_anomalies(cleaned_sales(spark, data_dir))
+    return sales.revenue_anomalies(cleaned_sales(spark, data_dir, lake_dir))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The share of each monthly cohort that buys again in later months."""
-    return sales.cohort_retention(cleaned_sales(spark, data_dir))
+    return sales.cohort_retention(cleaned_sales(spark, data_dir, lake_dir))
 
 
-def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vs_returning(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each month's orders, revenue and customers, split into first-time and returning ones."""
-    return sales.new_vs_returning(cleaned_sales(spark, data_dir))
+    return sales.new_vs_returning(cleaned_sales(spark, data_dir, lake_dir))
 
 
 def period_summary(
-    spark: SparkSession, data_dir: str, *, start: date = TODAY.replace(month=1, day=1), end: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    start: date = TODAY.replace(month=1, day=1),
+    end: date = TODAY,
 ) -> DataFrame:
     """Orders, revenue and first-time and returning customers in a range of dates, by default the year so far."""
-    return sales.period_summary(cleaned_sales(spark, data_dir), start, end)
-
-
-def _customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.customer_metrics(cleaned(spark, data_dir, ORDERS))
+    return sales.period_summary(cleaned_sales(spark, data_dir, lake_dir), start, end)

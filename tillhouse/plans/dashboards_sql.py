@@ -3,8 +3,10 @@
 from tillhouse.plans.common_sql import IS_PAID, TODAY, day, month
 from tillhouse.plans.lakehouse_sql import (
     CLEAN_SALES,
+    GOLD_CATEGORY_PERFORMANCE,
     GOLD_CUSTOMER_METRICS,
     GOLD_DAILY_ORDERS,
+    GOLD_DAILY_PAYMENTS,
     GOLD_INVENTORY_SUMMARY,
     GOLD_ORDER_STATUS,
     GOLD_PAYMENT_METRICS,
@@ -207,3 +209,19 @@ PERIOD_SUMMARY = f"""
            count(DISTINCT customer_id) FILTER (first_date >= DATE '2026-01-01') AS new_customers,
            total_customers - new_customers AS returning_customers
     FROM {_SALES} WHERE sale_date BETWEEN DATE '2026-01-01' AND {TODAY}"""
+
+DASHBOARD_CHARTS_FROM_GOLD = f"""
+    WITH days AS (
+        SELECT * FROM ({GOLD_DAILY_ORDERS}) WHERE {day('order_date')} BETWEEN DATE '2026-01-01' AND {TODAY}),
+    points(chart, label, series, value) AS (
+        SELECT 'revenue_trend', {day('order_date')}::VARCHAR, NULL::VARCHAR, total_revenue FROM days
+        UNION ALL SELECT 'order_status', status, NULL, order_count FROM ({GOLD_ORDER_STATUS})
+        UNION ALL SELECT 'payment_methods', payment_method, NULL, payment_count FROM ({GOLD_PAYMENT_METRICS})
+        UNION ALL SELECT 'customer_value', customer_id, NULL, lifetime_value FROM ({GOLD_CUSTOMER_METRICS})
+        UNION ALL SELECT 'categories', category, NULL, product_count FROM ({GOLD_CATEGORY_PERFORMANCE})
+                  WHERE category = 'Cookware'
+        UNION ALL SELECT 'inventory_movement', product_id, NULL, transaction_count FROM ({GOLD_INVENTORY_SUMMARY})
+                  WHERE product_id IN (SELECT product_id FROM ({GOLD_PRODUCT_PERFORMANCE}) WHERE category = 'Cookware')
+        UNION ALL SELECT 'payment_volume', {day('payment_date')}::VARCHAR, status, total_amount
+                  FROM ({GOLD_DAILY_PAYMENTS}) WHERE payment_date IN (SELECT order_date FROM days))
+    SELECT chart, label, series, sum(value) AS value FROM points GROUP BY 1, 2, 3"""

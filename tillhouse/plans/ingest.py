@@ -1,28 +1,36 @@
 """Taking messages in, and watching that it works."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import named, quoted
-from tillhouse.functions.money import MONEY
+from tillhouse.functions.money import MONEY, as_total
+from tillhouse.functions.times import utc_date
+from tillhouse.jobs import incremental
+from tillhouse.jobs.refresh import GOLD_TABLES
 from tillhouse.operators import capture, gold, monitoring, silver
 from tillhouse.operators.frames import stacked
-from tillhouse.plans.common import NOW, TODAY, cleaned, output_folder
+from tillhouse.plans.common import NOW, TODAY, cleaned, in_loads, output_folder
+from tillhouse.plans.lakehouse import lakehouse_refresh
 from tillhouse.sources import bus, envelopes
 from tillhouse.sources.readers import read_raw, stream_raw
 from tillhouse.sources.schemas import FACT_TYPES
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import consumers, ingest
-from tillhouse.streaming.runtime import run_to_end
+from tillhouse.streaming.runtime import Appends, run_to_end
+
+# The enqueue times at which the event log is cut into successive loads.
+LOG_LOAD_ENDS = (datetime(2026, 4, 4, tzinfo=UTC),)
 
 
 def capture_facts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Capture the bus as four fact tables, forward the facts as JSON envelopes, and list the facts."""
     folder = f"{output_folder(spark, out_dir)}/facts"
-    messages = stream_raw(spark, data_dir, "bus_messages")
-    run_to_end(consumers.start_capture(messages, folder, f"{folder}/envelopes", interval=None))
-    return _all_types(spark, folder).selectExpr(
+    facts = consumers.start_capture(stream_raw(spark, data_dir, "bus_messages"), folder, interval=None).run_to_end()
+    consumers.start_forwarding(facts, folder, interval=None).run_to_end()
+    return _all_types(facts).selectExpr(
         "message_id", "event_type", "event_timestamp", "order_id", "customer_id", "payment_id", "product_id",
         "coalesce(total_amount, amount, price) AS amount", "status", "item_count", "payment_method", "name",
         "category", "quantity_change", "quantity_after", "detail_type",
@@ -39,20 +47,32 @@ def hub_to_bronze_stream(
     return ingest.read_bronze(spark, folder)
 
 
+def hub_to_gold_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_ends: Sequence[datetime] = LOG_LOAD_ENDS
+) -> DataFrame:
+    """Carry the event log's new messages through bronze and silver into gold, building the lake first if need be."""
+    lake = output_folder(spark, out_dir)
+    if not all(Table(spark, lake, f"gold/{name}").exists for name in GOLD_TABLES):
+        lakehouse_refresh(spark, data_dir, lake, database=None)
+    for feed, load in in_loads(stream_raw(spark, data_dir, "hub_messages"), "landing", "enqueued_time", load_ends):
+        incremental.update_lakehouse(load, lake, feed=feed)
+    return stacked(_mart_digest(spark, lake, name) for name in GOLD_TABLES)
+
+
 def route_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the event log into four typed tables, and list their rows."""
     folder = f"{output_folder(spark, out_dir)}/routed"
-    run_to_end(ingest.start_routing(stream_raw(spark, data_dir, "hub_messages"), folder, interval=None))
-    routed = _all_types(spark, folder)
+    tables = ingest.start_routing(stream_raw(spark, data_dir, "hub_messages"), folder, interval=None).run_to_end()
+    routed = _all_types(tables)
     return routed.select(*routed.drop("detail_type").columns, "detail_type")
 
 
 def silver_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean bronze into the four silver tables as a stream, and list their rows."""
     folder = f"{output_folder(spark, out_dir)}/streamed_silver"
-    run_to_end(ingest.start_silver(stream_raw(spark, data_dir, "bronze_events"), folder, interval=None))
+    tables = ingest.start_silver(stream_raw(spark, data_dir, "bronze_events"), folder, interval=None).run_to_end()
     return stacked(
-        Table(spark, f"{folder}/{table.name}").read().select(*named(
+        tables.read(table.name).select(*named(
             table_name=quoted(table.name),
             entity_id=table.id_column,
             inventory_order_id="order_id" if table is silver.INVENTORY else "string(NULL)",
@@ -67,8 +87,8 @@ def silver_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def notification_outbox_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Queue a pending email for each order and payment result on the bus, and list the outbox."""
     folder = f"{output_folder(spark, out_dir)}/outbox"
-    run_to_end(consumers.start_outbox(stream_raw(spark, data_dir, "bus_messages"), folder, interval=None))
-    return Table(spark, f"{folder}/notifications").read()
+    tables = consumers.start_outbox(stream_raw(spark, data_dir, "bus_messages"), folder, interval=None).run_to_end()
+    return tables.read("notifications")
 
 
 def bus_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +108,7 @@ def capture_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_orders_with_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders over bronze and the event log's backlog together, from raw JSON to the mart in one query."""
     backlog = envelopes.as_bronze(read_raw(spark, data_dir, "hub_messages"))
-    everything = read_raw(spark, data_dir, "bronze_events").unionByName(backlog)
+    everything = stacked([read_raw(spark, data_dir, "bronze_events"), backlog])
     return gold.daily_orders(silver.clean(everything, silver.ORDERS))
 
 
@@ -102,9 +122,9 @@ def ingest_lag_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     return monitoring.lag_percentiles(read_raw(spark, data_dir, "bronze_events"))
 
 
-def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_freshness(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The number of events and the latest one in each silver table."""
-    tables = {table.event_type: cleaned(spark, data_dir, table) for table in silver.SILVER_TABLES}
+    tables = {table.event_type: cleaned(spark, data_dir, table, lake_dir) for table in silver.SILVER_TABLES}
     return monitoring.event_freshness(tables)
 
 
@@ -118,5 +138,18 @@ def bronze_retention_tiers(spark: SparkSession, data_dir: str, *, today: date =
     return monitoring.retention_tiers(read_raw(spark, data_dir, "bronze_events"), today)
 
 
-def _all_types(spark: SparkSession, folder: str) -> DataFrame:
-    return stacked(Table(spark, f"{folder}/{event_type}").read() for event_type in FACT_TYPES)
+def _all_types(tables: Appends) -> DataFrame:
+    return stacked(tables.read(event_type) for event_type in FACT_TYPES)
+
+
+def _mart_digest(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """A stored mart in a shape that all share: up to three keys as text, its count and its first measure."""
+    table = GOLD_TABLES[name]
+    keys = [utc_date(key) if key == table.date_column else key for key in table.build.keys] + ["NULL", "NULL"]
+    count, measure, *_ = table.build.measures
+    return Table(spark, lake, f"gold/{name}").read().select(*named(
+        table_name=quoted(name),
+        **{f"key_{place + 1}": f"string({key})" for place, key in enumerate(keys[:3])},
+        row_count=count,
+        measure=as_total(measure),
+    ))

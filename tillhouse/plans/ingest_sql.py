@@ -3,6 +3,7 @@
 from tillhouse.plans.common_sql import NOW, TODAY, day, guid, seconds
 from tillhouse.plans.lakehouse_sql import (
     GOLD_DAILY_ORDERS,
+    GOLD_DIGEST,
     SILVER_INVENTORY,
     SILVER_ORDERS,
     SILVER_PAYMENTS,
@@ -120,21 +121,35 @@ BUS_ORDER_LINES = f"""
                        {_time(_text('createdAt'))} AS created_at, json_extract(doc, '$.items[*]') AS items
                 FROM {_MESSAGES} WHERE message_type = 'OrderCreated'))"""
 
-DAILY_ORDERS_WITH_BACKLOG = f"""
-    WITH everything AS (
-        SELECT event_id, event_type, event_timestamp, event_processed_utc_time, partition_id, event_enqueued_utc_time,
-               struct_pack(order_id := data.order_id, customer_id := data.customer_id,
-                           total_amount := data.total_amount, status := data.status,
-                           item_count := data.item_count) AS data
-        FROM bronze_events
-        UNION ALL
-        SELECT sequence_number * 4096 + partition_id, event_type, event_timestamp, enqueued_time, partition_id,
-               enqueued_time,
-               struct_pack(order_id := {_text('Data.OrderId')}, customer_id := {_text('Data.CustomerId')},
-                           total_amount := {_money('Data.TotalAmount')}, status := {_text('Data.Status')},
-                           item_count := {_whole('Data.ItemCount')})
-        FROM {_ENVELOPES} WHERE event_timestamp IS NOT NULL)
-    SELECT * FROM (WITH bronze_events AS (SELECT * FROM everything) {GOLD_DAILY_ORDERS})"""
+# Bronze with the log's valid messages. Their ids sort after all of bronze's, by partition and sequence number.
+_BRONZE_AND_BACKLOG = f"""
+    SELECT [0, 0, event_id] AS event_id, event_type, event_timestamp, event_processed_utc_time, partition_id,
+           event_enqueued_utc_time, data
+    FROM bronze_events
+    UNION ALL
+    SELECT [1, partition_id, sequence_number], event_type, event_timestamp, enqueued_time, partition_id, enqueued_time,
+           struct_pack(order_id := {_text('Data.OrderId')}, customer_id := {_text('Data.CustomerId')},
+                       total_amount := {_money('Data.TotalAmount')}, status := {_text('Data.Status')},
+                       item_count := {_whole('Data.ItemCount')}, payment_id := {_text('Data.PaymentId')},
+                       amount := {_money('Data.Amount')}, payment_method := {_text('Data.PaymentMethod')},
+                       product_id := {_text('Data.ProductId')}, name := {_text('Data.Name')},
+                       category := {_text('Data.Category')}, price := {_money('Data.Price')},
+                       event_type := {_text('Data.EventType')}, quantity_change := {_whole('Data.QuantityChange')},
+                       quantity_after := {_whole('Data.QuantityAfter')}, tax_amount := {_money('Data.TaxAmount')},
+                       region := {_text('Data.Region')})
+    FROM {_ENVELOPES} WHERE event_timestamp IS NOT NULL"""
+
+
+def with_backlog(query: str) -> str:
+    """A query over bronze, run over bronze and the event log together."""
+    return f"""
+        WITH everything AS ({_BRONZE_AND_BACKLOG})
+        SELECT * FROM (WITH bronze_events AS (SELECT * FROM everything) {query})"""
+
+
+DAILY_ORDERS_WITH_BACKLOG = with_backlog(GOLD_DAILY_ORDERS)
+
+HUB_TO_GOLD_INCREMENTAL = with_backlog(GOLD_DIGEST)
 
 INGEST_HEALTH = f"""
     SELECT expected AS event_type, count(event_id) AS event_count, max(event_timestamp) AS latest_event,

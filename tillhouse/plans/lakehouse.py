@@ -11,11 +11,11 @@ from tillhouse.functions.times import instant, on_days
 from tillhouse.jobs import incremental, refresh
 from tillhouse.operators import gold, silver
 from tillhouse.operators.frames import stacked
-from tillhouse.plans.common import TODAY, output_folder
-from tillhouse.sources.readers import read_raw
+from tillhouse.plans.common import TODAY, in_loads, output_folder
+from tillhouse.sources.readers import read_raw, stream_raw
 from tillhouse.sources.tables import Table
 
-# The landing times at which the two incremental plans cut bronze into successive loads.
+# The times at which the incremental plans cut their input into successive loads.
 SILVER_LOAD_ENDS = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 3, 31, 19, 30, tzinfo=UTC))
 GOLD_LOAD_END = datetime(2026, 3, 25, tzinfo=UTC)
 
@@ -50,6 +50,8 @@ def lakehouse_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, database: str | None = "tillhouse_gold"
 ) -> DataFrame:
     """Replace four silver and eight gold tables, name the gold ones in a database, and count them all."""
+    if database and not out_dir:
+        database += "_trial"
     lake, bronze = output_folder(spark, out_dir), read_raw(spark, data_dir, "bronze_events")
     return refresh.refresh_lakehouse(spark, bronze, f"{lake}/silver", f"{lake}/gold", database=database)
 
@@ -57,11 +59,10 @@ def lakehouse_refresh(
 def silver_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_ends: Sequence[datetime] = SILVER_LOAD_ENDS
 ) -> DataFrame:
-    """Load the silver tables as bronze stood at each of some times and then in full, and list their rows."""
-    folder, bronze = f"{output_folder(spark, out_dir)}/silver", read_raw(spark, data_dir, "bronze_events")
-    for end in load_ends:
-        incremental.load_silver(spark, bronze.where(_landed_before(end)), folder)
-    incremental.load_silver(spark, bronze, folder)
+    """Merge the new files of bronze into the silver tables, in loads cut at some landing times, and list their rows."""
+    folder, bronze = f"{output_folder(spark, out_dir)}/silver", stream_raw(spark, data_dir, "bronze_events")
+    for feed, load in in_loads(bronze, "bronze", "event_processed_utc_time", load_ends):
+        incremental.load_silver(load, folder, feed=feed)
     return stacked(
         refresh.read_silver(spark, folder, table).select(*named(
             table_name=quoted(table.name),
@@ -78,7 +79,7 @@ def silver_incremental_load(
 def silver_sales_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the valid sales of orders not yet stored to the silver sales table."""
     bronze = read_raw(spark, data_dir, "bronze_events")
-    return incremental.append_sales(bronze, f"{output_folder(spark, out_dir)}/silver/sales")
+    return incremental.append_sales(bronze, f"{output_folder(spark, out_dir)}/silver")
 
 
 def gold_daily_orders(
@@ -127,12 +128,13 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, new_since: datetime = GOLD_LOAD_END
 ) -> DataFrame:
     """Recompute only the days of the daily orders table that rows landed since a time touch, and mark them."""
-    path, bronze = f"{output_folder(spark, out_dir)}/gold/daily_orders", read_raw(spark, data_dir, "bronze_events")
-    if not Table(spark, path).exists:
+    folder, bronze = f"{output_folder(spark, out_dir)}/gold", read_raw(spark, data_dir, "bronze_events")
+    table = Table(spark, folder, "daily_orders")
+    if not table.exists:
         earlier = bronze.where(_landed_before(new_since))
-        incremental.refresh_daily_orders(earlier, earlier, path)
-    days = incremental.refresh_daily_orders(bronze, bronze.where(f"NOT {_landed_before(new_since)}"), path)
-    return Table(spark, path).read().drop(refresh.DAY_COLUMN).select("*", *named(
+        incremental.refresh_daily_orders(earlier, earlier, folder)
+    days = incremental.refresh_daily_orders(bronze, bronze.where(f"NOT {_landed_before(new_since)}"), folder)
+    return table.read().select("*", *named(
         refreshed=f"{on_days('order_date', days)} IS TRUE"
     ))
 
@@ -141,7 +143,7 @@ def gold_daily_sales_summary(spark: SparkSession, data_dir: str, out_dir: str |
     """Replace the gold table of sales per day, region and payment method."""
     lake = output_folder(spark, out_dir)
     summary = gold.daily_sales_summary(silver_sales_append(spark, data_dir, lake))
-    return Table(spark, f"{lake}/gold/daily_sales_summary").replace(summary).read()
+    return Table(spark, lake, "gold/daily_sales_summary").replace(summary).read()
 
 
 def gold_customer_segments(
@@ -150,7 +152,7 @@ def gold_customer_segments(
     """Replace the gold table of each customer's value, first and last order, and loyalty segment."""
     lake = output_folder(spark, out_dir)
     segments = gold.customer_segments(silver_sales_append(spark, data_dir, lake), today)
-    return Table(spark, f"{lake}/gold/customer_segments").replace(segments).read()
+    return Table(spark, lake, "gold/customer_segments").replace(segments).read()
 
 
 def _silver(spark: SparkSession, data_dir: str, lake: str, table: silver.SilverTable) -> DataFrame:

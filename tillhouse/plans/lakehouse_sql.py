@@ -114,6 +114,24 @@ LAKEHOUSE_REFRESH = " UNION ALL ".join(
     )
 )
 
+# All gold tables in one shape: up to three keys as text, the count and the first measure.
+GOLD_DIGEST = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, keys[1] AS key_1, keys[2] AS key_2, keys[3] AS key_3, {count} AS row_count,
+               {measure}::DECIMAL(38, 2) AS measure FROM (SELECT *, [{keys}] AS keys FROM ({rows}))"""
+    for name, rows, keys, count, measure in (
+        ("daily_orders", GOLD_DAILY_ORDERS, f"{day('order_date')}::VARCHAR", "total_orders", "total_revenue"),
+        ("order_status", GOLD_ORDER_STATUS, "status", "order_count", "total_amount"),
+        ("product_performance", GOLD_PRODUCT_PERFORMANCE, "product_id, product_name, category", "event_count",
+         "avg_price"),
+        ("category_performance", GOLD_CATEGORY_PERFORMANCE, "category", "product_count", "avg_price"),
+        ("payment_metrics", GOLD_PAYMENT_METRICS, "status, payment_method", "payment_count", "total_amount"),
+        ("daily_payments", GOLD_DAILY_PAYMENTS, f"{day('payment_date')}::VARCHAR, status", "payment_count",
+         "total_amount"),
+        ("inventory_summary", GOLD_INVENTORY_SUMMARY, "product_id", "transaction_count", "total_quantity_change"),
+        ("customer_metrics", GOLD_CUSTOMER_METRICS, "customer_id", "total_orders", "lifetime_value"),
+    )
+)
+
 GOLD_INCREMENTAL_REFRESH = f"""
     SELECT *, EXISTS (
         SELECT 1 FROM bronze_events

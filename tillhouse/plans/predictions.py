@@ -68,7 +68,7 @@ def _publish(
 ) -> DataFrame:
     spark = predictions.sparkSession
     folder = f"{output_folder(spark, out_dir)}/models/{model}"
-    stored = Table(spark, f"{folder}/predictions").replace(predictions).read()
-    quality = Table(spark, f"{folder}/quality").replace(measure(stored)).read().first()
+    stored = Table(spark, folder, "predictions").replace(predictions).read()
+    quality = Table(spark, folder, "quality").replace(measure(stored)).read().first()
     log.info("%s model: %s is %s, against %s for the baseline", model, *quality)
     return stored

@@ -19,7 +19,7 @@ from tillhouse.streaming.runtime import run_to_end
 def capture_product_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store product views as behaviour facts with defaults filled in, and list them."""
     views = behaviour.capture_product_views(read_raw(spark, data_dir, "behaviour_events"))
-    facts = Table(spark, f"{output_folder(spark, out_dir)}/behaviour").replace(views).read()
+    facts = Table(spark, output_folder(spark, out_dir), "behaviour").replace(views).read()
     properties = named(**{name: f"properties['{name}']" for name in behaviour.VIEW_DEFAULTS})
     return facts.select("*", *properties).drop("properties")
 
@@ -29,6 +29,11 @@ def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.product_conversion(read_raw(spark, data_dir, "behaviour_events"))
 
 
+def shopping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's visits, with their channel, revenue and progress from view to purchase."""
+    return behaviour.shopping_visits(read_raw(spark, data_dir, "behaviour_events"))
+
+
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active customers for every day."""
     return behaviour.active_customers(read_raw(spark, data_dir, "behaviour_events"))
@@ -71,6 +76,12 @@ def abandoned_carts(spark: SparkSession, data_dir: str, *, now: datetime = NOW)
     return carts.abandoned_carts(*raw_tables(spark, data_dir, "behaviour_events", "placed_orders"), now)
 
 
+def abandoned_cart_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each abandonment with the items and the value of the cart that was left, and list the items."""
+    facts = selling.record_abandoned_carts(read_raw(spark, data_dir, "behaviour_events"), output_folder(spark, out_dir))
+    return facts.selectExpr("event_id", "customer_id", "session_id", "abandoned_at", "inline(items)", "total_value")
+
+
 def abandoned_cart_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert for each cart addition that no order follows within 30 minutes, and list the alerts."""
     alerts = CartAlerts(spark, f"{output_folder(spark, out_dir)}/cart_alerts")

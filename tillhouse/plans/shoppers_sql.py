@@ -126,3 +126,44 @@ RUNNING_METRICS_STREAM = f"""
     UNION ALL
     SELECT 'product', product_id, count(DISTINCT order_id), sum(unit_price::DECIMAL(38, 2) * quantity)
     FROM {SOLD_LINES} WHERE unit_price IS NOT NULL GROUP BY 2"""
+
+SHOPPING_VISITS = f"""
+    WITH numbered AS (
+        SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY customer_id ORDER BY turn) AS visit
+        FROM (SELECT *, row_number() OVER in_turn AS turn,
+                     epoch_us(event_time) - lag(epoch_us(event_time)) OVER in_turn AS pause
+              FROM {_EVENTS} WINDOW in_turn AS (PARTITION BY customer_id ORDER BY event_time, event_id))),
+    visits AS (
+        SELECT customer_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,
+               first(coalesce(source, 'Direct') ORDER BY turn) FILTER (event_type = 'View') AS channel,
+               string_agg(event_type[1], '' ORDER BY turn)
+                   FILTER (event_type IN ('View', 'AddToCart', 'Purchase')) AS steps,
+               coalesce(sum(price::DECIMAL(28, 2) * quantity) FILTER (event_type = 'Purchase'), 0) AS revenue
+        FROM numbered GROUP BY customer_id, visit)
+    SELECT * EXCLUDE (steps, revenue),
+           CASE WHEN steps LIKE '%V%A%P%' THEN 3 WHEN steps LIKE '%V%A%' THEN 2 WHEN steps LIKE '%V%' THEN 1 ELSE 0 END
+               AS stage_reached,
+           revenue
+    FROM visits"""
+
+ABANDONED_CART_FACTS = f"""
+    WITH events AS (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_time, event_id) AS turn FROM {_EVENTS}),
+    earlier AS (
+        SELECT a.event_id, customer_id, a.session_id, a.event_time AS abandoned_at, e.turn, e.event_type, e.product_id,
+               e.product_name, e.price, e.quantity,
+               e.event_type = 'AddToCart' AND NOT {blank('e.product_id')} AND NOT {blank('e.product_name')}
+                   AND e.price > 0 AND e.quantity > 0 AS adds,
+               count(*) FILTER (e.event_type = 'SetQuantity' AND e.quantity > 0) OVER line_back AS sets_since
+        FROM events a JOIN events e USING (customer_id) WHERE a.event_type = 'Abandon' AND e.turn < a.turn
+        WINDOW line_back AS (PARTITION BY a.event_id, e.product_id ORDER BY e.turn DESC)
+        QUALIFY NOT bool_or(e.event_type = 'RemoveItem') OVER line_back AND NOT bool_or(
+            e.event_type IN ('ClearCart', 'Purchase')) OVER (PARTITION BY a.event_id ORDER BY e.turn DESC)),
+    lines AS (
+        SELECT event_id, customer_id, session_id, abandoned_at, product_id,
+               first(product_name ORDER BY turn) FILTER (adds) AS product_name,
+               first(price ORDER BY turn) FILTER (adds) AS price,
+               (sum(if(adds AND sets_since = 0, quantity, 0)) + if(bool_or(adds AND sets_since > 0),
+                    arg_max(quantity, turn) FILTER (sets_since > 0), 0))::BIGINT AS quantity
+        FROM earlier GROUP BY 1, 2, 3, 4, 5 HAVING bool_or(adds))
+    SELECT *, sum(price::DECIMAL(28, 2) * quantity) OVER (PARTITION BY event_id) AS total_value FROM lines"""

@@ -11,7 +11,7 @@ from tillhouse.operators import allocation, catalog, keyed, reservations, silver
 from tillhouse.plans.common import CATALOG_EXPORT, NOW, cleaned, output_folder, raw_tables
 from tillhouse.sources.readers import read_raw, stream_raw
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming import consumers
+from tillhouse.streaming import consumers, stock_alerts
 from tillhouse.streaming.runtime import run_to_end
 
 
@@ -44,6 +44,14 @@ def restore_cancelled_stock(spark: SparkSession, data_dir: str, out_dir: str | N
     return warehouse.restore_cancelled_stock(*inputs, f"{output_folder(spark, out_dir)}/restoration")
 
 
+def release_stale_holds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = NOW
+) -> DataFrame:
+    """Release the stock that unpaid orders hold after a failed payment or past expiry, and store the inventory."""
+    inputs = raw_tables(spark, data_dir, "stock_movements", "order_events", "inventory_items")
+    return warehouse.release_stale_holds(*inputs, now, f"{output_folder(spark, out_dir)}/releases")
+
+
 def apply_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply manual stock adjustments in order, refusing removals above the available stock."""
     movements, inventory = raw_tables(spark, data_dir, "stock_movements", "inventory_items")
@@ -54,7 +62,7 @@ def apply_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None =
 def init_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a warehouse record for each newly created product to the stored inventory."""
     changes, inventory = raw_tables(spark, data_dir, "product_changes", "inventory_items")
-    stored = warehouse.init_inventory(changes, inventory, f"{output_folder(spark, out_dir)}/inventory")
+    stored = warehouse.init_inventory(changes, inventory, output_folder(spark, out_dir))
     return stored.drop("last_restocked_at", "updated_at")
 
 
@@ -68,6 +76,14 @@ def stock_status(spark: SparkSession, data_dir: str, *, level: str | None = None
     return stock.stock_status(read_raw(spark, data_dir, "inventory_items"), level=level, name=name)
 
 
+def low_stock_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise an alert whenever available stock falls to its reorder level, clear it on recovery, and list the alerts."""
+    folder = f"{output_folder(spark, out_dir)}/stock_alerts"
+    movements, inventory = stream_raw(spark, data_dir, "stock_movements"), read_raw(spark, data_dir, "inventory_items")
+    run_to_end(stock_alerts.start_stock_alerts(movements, inventory, folder, interval=None))
+    return stock_alerts.read_stock_alerts(spark, folder)
+
+
 def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the movements have left at or below their reorder level, and how much to order."""
     current = stock.closing_stock(*raw_tables(spark, data_dir, "stock_movements", "inventory_items"))
@@ -96,13 +112,19 @@ def saga_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reservations.saga_metrics(*raw_tables(spark, data_dir, "placed_orders", "order_events", "stock_movements"))
 
 
+def order_saga_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which the order, payment and warehouse records disagree, once for each disagreement."""
+    logs = raw_tables(spark, data_dir, "placed_orders", "order_events", "payment_events", "stock_movements")
+    return reservations.saga_findings(*logs)
+
+
 def catalog_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = CATALOG_EXPORT
 ) -> DataFrame:
     """Merge the product changes since the export into the stored catalog."""
     products, changes = raw_tables(spark, data_dir, "products", "product_changes")
     batch = changes.where(f"changed_at >= {instant(since)}")
-    return warehouse.merge_catalog(products, batch, f"{output_folder(spark, out_dir)}/catalog")
+    return warehouse.merge_catalog(products, batch, output_folder(spark, out_dir))
 
 
 def catalog_replica_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,5 +174,11 @@ def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.audit_order_prices(read_raw(spark, data_dir, "placed_orders"), _price_events(spark, data_dir))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's daily sales respond to its catalog price."""
+    prices = cleaned(spark, data_dir, silver.PRODUCTS)
+    return catalog.price_elasticity(read_raw(spark, data_dir, "placed_orders"), prices)
+
+
 def _price_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(cleaned(spark, data_dir, silver.PRODUCTS).select("product_id", "event_timestamp", "price"))

@@ -1,8 +1,8 @@
 """The results of the stock and catalog plans with their default arguments, in DuckDB SQL."""
 
-from tillhouse.plans.common_sql import LINES, NOW, ORDERS, blank, day, month, page, seconds
+from tillhouse.plans.common_sql import LINES, NOW, ORDERS, SOLD_LINES, blank, day, month, page, seconds
 from tillhouse.plans.lakehouse_sql import SILVER_PRODUCTS
-from tillhouse.plans.ordering_sql import ORDER_STATES
+from tillhouse.plans.ordering_sql import ORDER_STATES, PAYMENT_STATES
 
 _EXPORT = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
 _MOVEMENTS = "(SELECT DISTINCT * FROM stock_movements)"
@@ -216,3 +216,73 @@ ORDER_PRICE_AUDIT = f"""
     FROM {LINES} l LEFT JOIN ({PRICE_HISTORY}) h
       ON h.product_id = l.product_id AND valid_from <= created_at AND created_at < coalesce(valid_to, 'infinity')
     WHERE l.product_id IS NOT NULL AND unit_price IS NOT NULL AND price IS DISTINCT FROM unit_price"""
+
+PRICE_ELASTICITY = f"""
+    WITH dates AS (
+        SELECT unnest(generate_series(min(ordered), max(ordered), INTERVAL 1 DAY)) AS midnight
+        FROM (SELECT {day('created_at')} AS ordered FROM placed_orders)),
+    sold AS (
+        SELECT product_id, {day('created_at')}::TIMESTAMP AS midnight, sum(quantity) AS units
+        FROM {SOLD_LINES} GROUP BY 1, 2),
+    observed AS (
+        SELECT product_id, price::DOUBLE AS price, coalesce(units, 0) AS units
+        FROM ({PRICE_HISTORY})
+        JOIN dates ON timezone('UTC', midnight) >= valid_from AND (timezone('UTC', midnight) < valid_to OR is_current)
+        LEFT JOIN sold USING (product_id, midnight) WHERE price > 0)
+    SELECT product_id, count(*) AS observed_days, sum(units)::BIGINT AS total_units, avg(price) AS mean_price,
+           CASE WHEN min(price) < max(price) AND total_units > 0
+                THEN regr_slope(units, price) * mean_price / avg(units) END AS elasticity
+    FROM observed GROUP BY 1"""
+
+LOW_STOCK_ALERTS_STREAM = f"""
+    SELECT movement_id, product_id, moved_at AS alerted_at, on_hand - reserved AS available, reorder_level,
+           min(moved_at) FILTER (on_hand - reserved > reorder_level)
+               OVER (in_turn ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS cleared_at
+    FROM ({STOCK_LEDGER}) JOIN inventory_items USING (product_id)
+    WINDOW in_turn AS (PARTITION BY product_id ORDER BY moved_at, movement_id)
+    QUALIFY available <= reorder_level AND reorder_level < coalesce(
+        lag(on_hand - reserved) OVER in_turn, quantity_on_hand::BIGINT - quantity_reserved)"""
+
+ORDER_SAGA_AUDIT = f"""
+    WITH paid AS (
+        SELECT order_id, count(*) FILTER (status = 'Completed') AS completed,
+               count(*) FILTER (status = 'Refunded') AS refunded
+        FROM ({PAYMENT_STATES}) GROUP BY 1),
+    audited AS (
+        SELECT order_id, status, coalesce(completed, 0) AS completed_payments,
+               coalesce(refunded, 0) AS refunded_payments, coalesce(held, 0)::BIGINT AS held_units
+        FROM ({ORDER_STATES}) LEFT JOIN paid USING (order_id)
+        LEFT JOIN (SELECT order_id, sum(units) AS held FROM {_OPEN_HOLDS} GROUP BY 1) USING (order_id))
+    SELECT order_id, finding, * EXCLUDE (order_id, finding) FROM (
+        SELECT *, 'charged_twice' AS finding FROM audited WHERE completed_payments > 1
+        UNION ALL SELECT *, 'paid_but_pending' FROM audited WHERE status = 'Pending' AND completed_payments > 0
+        UNION ALL SELECT *, 'refund_due' FROM audited
+                  WHERE status IN ('Cancelled', 'Refunded') AND completed_payments > 0
+        UNION ALL SELECT *, 'shipped_unpaid' FROM audited
+                  WHERE status IN ('Shipped', 'Delivered') AND completed_payments = 0 AND refunded_payments = 0
+        UNION ALL SELECT *, 'stock_still_held' FROM audited
+                  WHERE status IN ('Shipped', 'Delivered', 'Cancelled', 'Refunded') AND held_units > 0)"""
+
+RELEASE_STALE_HOLDS = f"""
+    WITH RECURSIVE due AS (
+        SELECT order_id, product_id, units::BIGINT AS quantity, expires_at, reserved,
+               CASE WHEN order_id IN (SELECT order_id FROM order_events WHERE event_type = 'PaymentFailed')
+                    THEN 'payment_failed' WHEN expires_at < {NOW} THEN 'expired' END AS reason
+        FROM {_OPEN_HOLDS}
+        JOIN (SELECT order_id, product_id, min(moved_at) + INTERVAL 30 MINUTE AS expires_at
+              FROM stock_movements WHERE kind = 'Reserve' GROUP BY 1, 2) USING (order_id, product_id)
+        LEFT JOIN {_CLOSING_STOCK} USING (product_id)
+        WHERE order_id NOT IN (SELECT order_id FROM order_events WHERE event_type = 'PaymentProcessed')),
+    steps AS (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY expires_at, order_id) AS turn
+        FROM due WHERE reason IS NOT NULL),
+    states(product_id, turn, outcome, reserved_after) AS (
+        SELECT DISTINCT product_id, 0::BIGINT, NULL::VARCHAR, reserved::BIGINT FROM steps
+        UNION ALL
+        SELECT s.product_id, s.turn,
+               CASE WHEN reserved_after IS NULL THEN 'not_found' WHEN quantity > reserved_after THEN 'refused'
+                    ELSE 'released' END,
+               reserved_after - if(quantity > reserved_after, 0, quantity)
+        FROM states JOIN steps s ON s.product_id = states.product_id AND s.turn = states.turn + 1)
+    SELECT order_id, product_id, quantity, expires_at, reason, outcome, reserved_after
+    FROM steps JOIN states USING (product_id, turn)"""

@@ -1,50 +1,21 @@
-"""Listing and small files, on any file system that Spark can reach."""
-
-import json
-import uuid
+"""The two things asked of a file system directly: any that Spark can reach, such as HDFS or an object store."""
 
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder on HDFS, an object store or the local disk."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def names(self, child: str) -> list[str]:
-        """The sorted names in a child folder, without hidden ones; none if the folder is missing."""
-        folder = self._locate(child)
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder that Spark's readers do not skip; none if the folder is missing."""
+    files, path = _locate(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_json(self, name: str) -> dict:
-        """The content of a small JSON file."""
-        stream = self._files.open(self._locate(name))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
-    def write_json(self, name: str, content: dict) -> None:
-        """Create a small JSON file, which appears whole or not at all."""
-        target = self._locate(name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, target):
-            raise OSError(f"could not create {self.path}/{name}")
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder removed when the application ends. Only for a folder that this application created."""
+    files, path = _locate(spark, folder)
+    files.deleteOnExit(path)
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for a folder that this application created."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
 
-    def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+def _locate(spark: SparkSession, folder: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

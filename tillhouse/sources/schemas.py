@@ -73,4 +73,5 @@ RAW_SCHEMAS = {
         first_name string, last_name string, phone_number string,
         address struct<address_id: string, street: string, city: string, state: string, postal_code: string,
                        country: string, is_default: boolean, address_type: string>""",
+    "export_requests": "request_id bigint, customer_id string, requested_at timestamp",
 }

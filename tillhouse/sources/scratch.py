@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import remove_on_exit
 from tillhouse.sources.readers import literal_path
 
 
@@ -33,5 +33,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    Folder(rows.sparkSession, folder).remove_on_exit()
+    remove_on_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

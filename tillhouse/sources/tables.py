@@ -1,195 +1,180 @@
-"""Stored tables that change by write-then-publish.
+"""The tables that jobs store: plain folders, written by Spark's own writers and open to any reader.
 
-Overwriting plain Parquet in place loses the table if the job dies, and cannot read what it replaces. So every
-write goes to a new folder in ``_data``, and counts only once a small marker for it exists in ``_published``. The
-marker also holds the schema and the job's progress notes, which therefore change together with the data. Spark
-skips both folders when it lists the table's own, so a plain read of that cannot mix versions by accident.
-
-A table has one writer at a time. Nothing is ever deleted; ``superseded`` names what retention may remove.
+A table is a subfolder that a job names inside the folder that it was given, so no job writes over that folder itself.
+A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Collection, Mapping
-from datetime import date
-from functools import cache
+import re
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import quoted
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.readers import literal_path, small_frame
+from tillhouse.functions.columns import named, quoted
+from tillhouse.functions.times import utc_period
+from tillhouse.sources.folders import visible_names
+from tillhouse.sources.readers import literal_path
+from tillhouse.sources.scratch import materialize
+
+DEFAULT_GRAIN = "month"
+DEFAULT_BUCKETS = 8
 
-_DATA = "_data"
-_MARKERS = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Version(NamedTuple):
-    number: int
-    mode: str
-    token: str
+class Partitioning(NamedTuple):
+    """A partition column that is computed from the rows. Its name says how, so two layouts cannot be confused."""
 
-    @classmethod
-    def parse(cls, name: str) -> "_Version":
-        number, mode, token = name.split("-")
-        return cls(int(number), mode, token)
+    column: str
+    expression: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-{self.mode}-{self.token}"
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with the column."""
+        return rows.select("*", *named(**{self.column: self.expression}))
 
-    @property
-    def folder(self) -> str:
-        return f"{_DATA}/version={self.name}"
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows fall into, spelled as in folder names: at most one per period or bucket."""
+        values = rows.selectExpr(f"coalesce(string({self.expression}), '{_NULL_PARTITION}')").distinct()
+        return {row[0] for row in values.collect()}
 
-    @property
-    def is_whole_table(self) -> bool:
-        return self.mode in ("replace", "compact")
 
+def by_period(time: str, grain: str = DEFAULT_GRAIN) -> Partitioning:
+    """One partition for each UTC day, week or month of a time."""
+    return Partitioning(grain, utc_period(time, grain))
 
-class Table:
-    """A stored table as it was when opened, plus the writes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._root = Folder(spark, path)
-        self._partitions_in = cache(self._root.names)
-        self._versions = [_Version.parse(name) for name in self._root.names(_MARKERS)]
-        self._marker = self._root.read_json(f"{_MARKERS}/{self._versions[-1].name}") if self._versions else {}
+def by_bucket(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+    """A fixed number of partitions, by a hash of the keys."""
+    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64({', '.join(keys)}), {buckets})")
 
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return self._root.path
 
-    @property
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(self._versions)
+class Table:
+    """The table ``name`` in a folder. Reading needs no ``partitioning`` and leaves the partition column out."""
 
-    @property
-    def version(self) -> int:
-        """The number of the latest write; 0 before the first."""
-        return self._versions[-1].number if self._versions else 0
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        partitioning: Partitioning | None = None,
+        file_format: str = "parquet",
+    ):
+        if not re.fullmatch(r"\w+(/\w+)*", name):
+            raise ValueError(f"{name!r} does not name a subfolder")
+        self.spark, self.path = spark, f"{str(folder).rstrip('/')}/{name}"
+        self.partitioning, self.file_format = partitioning, file_format
+        self._written_schema: StructType | None = None
 
     @property
-    def notes(self) -> dict:
-        """What the writer recorded with the latest write."""
-        return self._marker.get("notes", {})
+    def exists(self) -> bool:
+        """Whether anything is stored, if only an empty table."""
+        return bool(visible_names(self.spark, self.path))
 
-    def read(self, *, partitions: Collection[date | None] | None = None, after_version: int = 0) -> DataFrame:
-        """The current rows, optionally only those of some partitions or those written after a version."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(self._marker["schema"])
-        folders = self._live_folders(after_version)
-        if partitions is not None:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
-        if not self._marker["partition_by"]:
-            return self.spark.read.load(paths, self._marker["format"], schema)
-        partitioned = self.spark.read.load(paths, self._marker["format"], schema, basePath=f"{self.path}/{_DATA}")
-        return partitioned.select(*schema.names)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        notes: Mapping | None = None,
-    ) -> "Table":
-        """Replace data, schema and layout. ``rows`` may be computed from the table itself."""
-        layout = {"schema": rows.schema.toNullable().jsonValue(), "format": file_format, "partition_by": partition_by}
-        return self._publish("replace", rows, layout, notes)
-
-    def append(self, rows: DataFrame, *, notes: Mapping | None = None) -> "Table":
-        """Add rows, creating the table if need be. New columns are accepted and read as null in older rows."""
+    @property
+    def stored_partition_column(self) -> str | None:
+        """The column that the stored folders are named by, if any."""
+        return _partition_column(visible_names(self.spark, self.path))
+
+    def partitions(self) -> set[str]:
+        """The stored partitions."""
+        return {name.partition("=")[2] for name in visible_names(self.spark, self.path) if "=" in name}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some partitions; the others are then not even listed."""
+        names = visible_names(self.spark, self.path)
+        if partitions is None:
+            return self._load([self.path]).drop(_partition_column(names) or "")
+        wanted = [name for name in names if name.partition("=")[2] in partitions]
+        rows = self._load([f"{self.path}/{name}" for name in wanted or names[:1]], basePath=self.path)
+        return (rows if wanted else rows.limit(0)).drop(_partition_column(names) or "")
+
+    def read_evolved(self) -> DataFrame:
+        """The rows with every column that any append had, null where one lacked it. This opens all files."""
+        rows = self.spark.read.load(literal_path(self.path), self.file_format, mergeSchema=True)
+        return rows.drop(self.stored_partition_column or "")
+
+    def replace(self, rows: DataFrame) -> "Table":
+        """Replace data, schema and layout. ``rows`` must not read this table, which goes before they are written."""
+        if strangers := [name for name in visible_names(self.spark, self.path) if not re.match(r"part-|\w+=", name)]:
+            raise ValueError(f"{self.path} holds {strangers[0]}, which is no part of a table")
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        return self._made_readable(rows)
+
+    def append(self, rows: DataFrame) -> "Table":
+        """Add rows, creating the table if need be."""
+        self._check_layout()
+        self._writer(rows).save(self.path, mode="append")
+        return self._made_readable(rows)
+
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Collection[str] = ()) -> "Table":
+        """Replace the partitions that occur in ``rows`` or in ``even_if_empty``, and leave all others alone.
+
+        Spark swaps them in only after all rows are written. So ``rows`` may read this table, and a write that fails
+        leaves it as it was.
+        """
+        self._check_layout()
+        if emptied := self.partitions() & set(even_if_empty):
+            rows = materialize(rows)
+            emptied -= self.partitioning.touched_by(rows)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for partition in emptied:
+            self._write_empty(rows, partition)
+        return self._made_readable(rows)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> "Table":
+        """Insert or replace rows by keys that decide their partition. Doing it again changes nothing."""
         if not self.exists:
-            return self.replace(rows, notes=notes)
-        return self._publish("append", rows, self._widened_layout(rows.schema), notes)
-
-    def replace_partitions(self, rows: DataFrame, *, notes: Mapping | None = None) -> "Table":
-        """Replace the partitions that occur in ``rows`` and leave the files of all others as they are."""
-        if not self._marker.get("partition_by"):
-            raise ValueError(f"{self.path} is not a partitioned table")
-        return self._publish("partitions", rows, self._widened_layout(rows.schema), notes)
-
-    def compact(self) -> "Table":
-        """Rewrite the rows as one version of evenly sized files. They do not count as newly written."""
-        rows = self.read() if self._marker.get("partition_by") else self.read().hint("rebalance")
-        return self._publish("compact", rows, self._marker, self.notes)
-
-    def superseded(self) -> list[str]:
-        """The folders of the published versions and partitions that no longer hold any current row."""
-        live = set(self._live_folders())
-        partly_live = {folder.rpartition("/")[0] for folder in live}
-        folders = []
-        for version in self._versions:
-            if version.folder in partly_live:
-                folders += [f"{version.folder}/{name}" for name in self._partitions_in(version.folder)]
-            else:
-                folders.append(version.folder)
-        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
+            return self.replace_partitions(rows)
+        rows = materialize(rows)
+        if touched := self.partitioning.touched_by(rows):
+            stored = self.read(touched)
+            unchanged = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
+            self.replace_partitions(unchanged.unionByName(rows))
+        return self
 
     def register(self, name: str) -> None:
-        """Point the external catalog table ``name`` at a freshly replaced or compacted table."""
-        catalog = self.spark.catalog
-        if not self.exists or not self._versions[-1].is_whole_table:
-            raise ValueError(f"replace or compact {self.path} before registering it")
+        """Give the folder an external table in the catalog. Do so again after its schema or partitions change."""
+        catalog, column = self.spark.catalog, self.stored_partition_column
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table, so dropping it could delete data")
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-        columns = StructType.fromJson(self._marker["schema"]).toDDL()
-        partitions = f"PARTITIONED BY (`{self._marker['partition_by']}`)" if self._marker["partition_by"] else ""
-        location = quoted(f"{self.path}/{self._versions[-1].folder}")
-        definition = f"({columns}) USING {self._marker['format']} {partitions} LOCATION {location}"
+        schema = (self._written_schema or self._load([self.path]).schema).toDDL()
+        layout = f"USING {self.file_format} {f'PARTITIONED BY (`{column}`)' if column else ''}"
+        definition = f"({schema}) {layout} LOCATION {quoted(self.path)}"
         self.spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition}", args={"name": name})
-        if partitions:
+        if column:
             catalog.recoverPartitions(name)
 
-    def _publish(self, mode: str, rows: DataFrame, layout: Mapping, notes: Mapping | None) -> "Table":
-        version = _Version(self.version + 1, mode, uuid.uuid4().hex[:12])
-        partition_by = layout["partition_by"]
-        if partition_by:
-            # Unlike repartition, rebalancing spreads a busy partition over several tasks and files.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.save(f"{self.path}/{version.folder}", layout["format"], partitionBy=partition_by)
-        marker = {**layout, "notes": dict(notes or {})}
-        self._root.write_json(f"{_MARKERS}/{version.name}", marker)
-        self._versions.append(version)
-        self._marker = marker
+    def _load(self, folders: list[str], **options: str) -> DataFrame:
+        return self.spark.read.load(list(map(literal_path, folders)), self.file_format, self._written_schema, **options)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        columns = [self.partitioning.column] if self.partitioning else []
+        if self.partitioning:
+            rows = self.partitioning.add_to(rows)
+        # Each task may write a file to each month. Finer partitions are gathered first, or files would be tiny;
+        # unlike repartitioning, rebalancing spreads a busy one over several tasks.
+        if columns and columns != ["month"]:
+            rows = rows.hint("rebalance", *columns)
+        self._written_schema = rows.schema.toNullable()
+        return rows.write.format(self.file_format).partitionBy(columns)
+
+    def _check_layout(self) -> None:
+        names, column = visible_names(self.spark, self.path), self.partitioning and self.partitioning.column
+        if names and _partition_column(names) != column:
+            raise ValueError(f"{self.path} is partitioned by {_partition_column(names)}, not by {column}")
+
+    def _made_readable(self, rows: DataFrame) -> "Table":
+        """A partitioned write of no rows leaves no file from which a reader could learn the columns."""
+        if self.partitioning and not self.exists:
+            self._write_empty(rows, _NULL_PARTITION)
         return self
 
-    def _widened_layout(self, added: StructType) -> dict:
-        schema = StructType.fromJson(self._marker["schema"])
-        for field in added.toNullable():
-            if field.name not in schema.names:
-                schema.add(field)
-            elif (stored := schema[field.name].dataType.simpleString()) != field.dataType.simpleString():
-                raise ValueError(f"{field.name} is stored as {stored}, not {field.dataType.simpleString()}")
-        return {**self._marker, "schema": schema.jsonValue()}
-
-    def _live_folders(self, after_version: int = 0) -> list[str]:
-        folders, replaced = [], set()
-        for version in reversed(self._versions):
-            if version.number <= after_version:
-                break
-            if after_version and version.mode == "compact":
-                continue
-            if self._marker["partition_by"]:
-                partitions = self._partitions_in(version.folder)
-                folders += [f"{version.folder}/{name}" for name in partitions if name not in replaced]
-                if version.mode == "partitions":
-                    replaced.update(partitions)
-            else:
-                folders.append(version.folder)
-            if version.is_whole_table:
-                break
-        return folders
+    def _write_empty(self, rows: DataFrame, partition: str) -> None:
+        rows.limit(0).write.save(f"{self.path}/{self.partitioning.column}={partition}", self.file_format, "overwrite")
+
+
+def _partition_column(names: list[str]) -> str | None:
+    return next((name.partition("=")[0] for name in names if "=" in name), None)

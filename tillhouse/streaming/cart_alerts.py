@@ -1,96 +1,88 @@
 """Alerts for cart additions that no order follows in time.
 
 A watermarked join would lose late orders and could never take an alert back. So additions and orders are kept in a
-table, and the latest event time seen serves as the clock. An alert is raised once the clock reaches its deadline,
-and withdrawn if an order for its wait turns up afterwards. All three tables are only appended to, and a micro-batch
-reads no further back in them than its oldest event reaches.
+table by period, and a micro-batch judges again only the periods that its events touch or that the clock passes. An
+alert appears once the clock reaches its deadline, and goes if an order for its wait turns up afterwards.
+
+The clock is the latest time at which a shopper's event is known to have both happened and arrived, so an event that
+is dated in the future ends nobody's wait.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import DAY, micros
-from tillhouse.operators.carts import ABANDONED_AFTER, cart_additions, with_following_orders
+from tillhouse.functions.times import shifted, utc_period
+from tillhouse.operators.carts import ABANDONED_AFTER, with_following_orders
 from tillhouse.operators.frames import stacked
-from tillhouse.sources.tables import Table
-from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, has_batch, start_batches
-
-# An event's ``moment`` is its time in microseconds, which Parquet statistics cover in any session.
-_ADDITION = ("event_id", "customer_id", "product_id", "added_at", "moment")
-_BEFORE_ALL_TIME = -(2**62)
+from tillhouse.sources.readers import small_frame
+from tillhouse.sources.tables import DEFAULT_GRAIN, Partitioning, Table, by_period
+from tillhouse.streaming.runtime import DEFAULT_INTERVAL, start_batches
 
 
 class CartAlerts:
-    """The ``raised`` and ``withdrawn`` alerts in one folder, with the events and the checkpoint behind them."""
+    """The table ``alerts`` in a folder, with the events, the clock and the checkpoint behind it."""
 
-    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = ABANDONED_AFTER):
-        self._spark, self._folder, self._wait = spark, folder, wait
-        self._events = Table(spark, f"{folder}/events")
-        self._raised = Table(spark, f"{folder}/raised")
-        self._withdrawn = Table(spark, f"{folder}/withdrawn")
+    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = ABANDONED_AFTER, grain: str = DEFAULT_GRAIN):
+        if not timedelta(0) < wait <= timedelta(days=1):
+            raise ValueError("the wait must be positive and at most a day")
+        self._spark, self._folder, self._wait, self._grain = spark, folder, wait, grain
+        self._events = Table(spark, folder, "events", by_period("moment", grain))
+        self._alerts = Table(spark, folder, "alerts", by_period("added_at", grain))
+        self._clock = Table(spark, folder, "clock", Partitioning("reading", "'latest'"))
 
     def start(
         self, behaviour: DataFrame, placed_orders: DataFrame, *, interval: str | None = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow both streams, raising and withdrawing alerts."""
-        orders = placed_orders.where("customer_id IS NOT NULL").select("customer_id", "created_at")
-        events = stacked([cart_additions(behaviour), orders])
-        timed = events.selectExpr("*", "unix_micros(coalesce(added_at, created_at)) AS moment")
-        return start_batches(timed, self._advance, self._folder, interval)
+        events = stacked([
+            behaviour.selectExpr(
+                "event_id", "customer_id", "product_id", "event_time AS moment",
+                "if(event_type = 'AddToCart', 'addition', NULL) AS kind", "least(event_time, received_at) AS tick",
+            ),
+            placed_orders.selectExpr("customer_id", "created_at AS moment", "'order' AS kind"),
+        ])
+        return start_batches(events, self._advance, self._folder, interval)
 
     def finish(self) -> None:
         """End every wait, because the input has ended. The stream may still be started again later."""
-        if not self._raised.exists:
-            return
-        waiting_since = self._raised.notes["clock"] - micros(self._wait)
-        waiting = self._since(self._events, waiting_since)
-        self._raised.append(self._new_alerts(waiting, waiting_since), notes=self._raised.notes)
+        if self._clock.exists:
+            self._judge(self._periods_between(self._read_clock(self._clock.read())[1], str(date.max)), "true")
 
     def read(self) -> DataFrame:
         """The alerts that stand now."""
-        alerts = self._raised.read().drop("moment")
-        return alerts.join(self._withdrawn.read(), "event_id", "left_anti") if self._withdrawn.exists else alerts
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._raised, batch_id):
-            return
-        append_once(self._spark, [(self._events, batch)], batch_id)
-        arrived = self._events.read(after_version=self._events.version - 1)
-        old_clock, wait = self._raised.notes.get("clock", _BEFORE_ALL_TIME), micros(self._wait)
-        oldest, clock = arrived.selectExpr(
-            f"least(min(moment), {old_clock}L) - {wait}L", f"greatest(max(moment), {old_clock}L)"
-        ).first()
-
-        if self._raised.exists:
-            answered = self._judged(self._since(self._raised, oldest), arrived).where("ordered")
-            append_once(self._spark, [(self._withdrawn, answered.select("event_id"))], batch_id)
-
-        # Due are the waits that this batch ends, and those of late additions, which were over when they came.
-        late = arrived.where(f"moment < {old_clock - wait}L")
-        due = self._since(self._events, old_clock - wait).where(f"moment <= {clock - wait}L").unionByName(late)
-        today = {str(clock // micros(DAY)): {"events": self._events.version - 1, "raised": self._raised.version}}
-        notes = {"batch": batch_id, "clock": clock, "versions_before": today | self._versions_before()}
-        self._raised.append(self._new_alerts(due, oldest), notes=notes)
-
-    def _new_alerts(self, due: DataFrame, oldest: int) -> DataFrame:
-        """Alerts for the additions among the due events that have no order and no alert yet."""
-        unanswered = self._judged(due, self._since(self._events, oldest)).where("NOT ordered").drop("ordered")
-        if not self._raised.exists:
-            return unanswered
-        return unanswered.join(self._since(self._raised, oldest), "event_id", "left_anti")
-
-    def _judged(self, with_additions: DataFrame, with_orders: DataFrame) -> DataFrame:
-        additions = with_additions.where("added_at IS NOT NULL").select(*_ADDITION).distinct()
-        return with_following_orders(additions, with_orders.where("created_at IS NOT NULL"), self._wait)
-
-    def _since(self, table: Table, moment: int) -> DataFrame:
-        """The events or raised alerts from a moment on. None was written before the clock reached that day."""
-        name = "events" if table is self._events else "raised"
-        versions = [held[name] for day, held in self._versions_before().items() if int(day) >= moment // micros(DAY)]
-        return table.read(after_version=min(versions, default=0)).where(f"moment >= {moment}L")
-
-    def _versions_before(self) -> dict[str, dict[str, int]]:
-        """For each day that the clock has shown, the versions that the tables had before it did."""
-        return self._raised.notes.get("versions_before", {})
+        return self._alerts.read()
+
+    def _advance(self, batch: DataFrame) -> None:
+        """Take a micro-batch in. Events that are stored twice count once and the clock moves last, so it can replay."""
+        arrived = batch.where("kind IS NOT NULL").drop("tick")
+        self._events.append(arrived)
+        before = self._clock.read() if self._clock.exists else small_frame(self._spark, [], "tick timestamp")
+        _, waiting_before = self._read_clock(before)
+        clock, waiting_now = self._read_clock(batch.select("tick").union(before))
+        reach = arrived.selectExpr(f"explode(array(moment, {shifted('moment', -self._wait)})) AS moment")
+        periods = self._events.partitioning.touched_by(reach) | self._periods_between(waiting_before, waiting_now)
+        self._judge(periods, f"deadline <= {clock}")
+        self._clock.replace_partitions(self._spark.sql(f"SELECT {clock} AS tick"))
+
+    def _read_clock(self, ticks: DataFrame) -> tuple[str, str]:
+        """The latest tick as an expression, and the first period in which waits are still running then."""
+        waiting = utc_period(shifted("max(tick)", -self._wait), self._grain)
+        latest, period = ticks.selectExpr("unix_micros(max(tick))", f"string({waiting})").first()
+        return ("timestamp(NULL)", "") if latest is None else (f"timestamp_micros({latest}L)", period)
+
+    def _periods_between(self, first: str, last: str) -> set[str]:
+        return {period for period in self._events.partitions() if first <= period <= last}
+
+    def _judge(self, periods: set[str], is_due: str) -> None:
+        stored = sorted(self._events.partitions())
+        following = {later for period, later in zip(stored, stored[1:]) if period in periods}
+        additions = self._events.read(periods).where("kind = 'addition'").selectExpr(
+            "event_id", "customer_id", "product_id", "moment AS added_at"
+        )
+        orders = self._events.read(periods | following).where("kind = 'order'").selectExpr(
+            "customer_id", "moment AS created_at"
+        )
+        judged = with_following_orders(additions.distinct(), orders, self._wait)
+        self._alerts.replace_partitions(judged.where(f"NOT ordered AND {is_due}").drop("ordered"), periods)

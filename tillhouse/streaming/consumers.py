@@ -1,113 +1,89 @@
 """Streams that act on the services' messages: fact capture, the email outbox and the catalog replica."""
 
-import logging
-from collections.abc import Mapping
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.jobs.running import computed_once
 from tillhouse.operators import capture, catalog, notifications
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.keyed import lookup_by_keys
 from tillhouse.sources.envelopes import encode_envelopes
 from tillhouse.sources.schemas import FACT_TYPES
-from tillhouse.sources.tables import Table
-from tillhouse.sources.upserts import MERGE_EVERY, UpsertTable
-from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, drop_repeats, has_batch, start_batches
-
-log = logging.getLogger(__name__)
+from tillhouse.sources.tables import DEFAULT_BUCKETS, DEFAULT_GRAIN, Table, by_bucket, by_period
+from tillhouse.streaming.runtime import DEFAULT_INTERVAL, Appends, drop_repeats, start_batches
 
 
 def start_capture(
     messages: DataFrame,
     folder: str,
-    envelope_path: str | None = None,
     *,
+    grain: str = DEFAULT_GRAIN,
     interval: str | None = DEFAULT_INTERVAL,
     horizon: str | None = None,
-) -> StreamingQuery:
-    """Append bus messages as facts to a table per event type, and unusable ones to ``dead_letters``.
-
-    With an ``envelope_path``, stored facts are also forwarded there. If that fails, capture goes on, and the next
-    micro-batch or start that can write there catches up.
+) -> Appends:
+    """Append bus messages as facts to a table per event type, and unusable ones to ``dead_letters``."""
+    streams = {}
+    for event_type in FACT_TYPES:
+        captured = capture.capture_facts(_unseen(messages.where(capture.becomes(event_type)), horizon))
+        streams[event_type] = capture.facts_of_type(captured, event_type), by_period("event_timestamp", grain)
+    rejected = _unseen(capture.dead_letters(capture.capture_facts(messages)), horizon)
+    return Appends({**streams, "dead_letters": (rejected, by_period("sent_at", grain))}, folder, interval)
+
+
+def start_forwarding(
+    facts: Appends, folder: str, *, grain: str = DEFAULT_GRAIN, interval: str | None = DEFAULT_INTERVAL
+) -> Appends:
+    """Append what ``start_capture`` has stored to ``envelopes``, as JSON.
+
+    This is a stream of its own. If it fails, capture goes on, and it catches up when it is started again.
     """
-    spark = messages.sparkSession
-    facts = {event_type: Table(spark, f"{folder}/{event_type}") for event_type in FACT_TYPES}
-    rejected = Table(spark, f"{folder}/dead_letters")
-    open_envelopes = cache(lambda: Table(spark, envelope_path))
-
-    def forward() -> None:
-        if envelope_path and all(table.exists for table in facts.values()):
-            try:
-                forward_envelopes(facts, open_envelopes())
-            except Exception:
-                log.exception("facts are stored, but could not be forwarded to %s", envelope_path)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as captured:
-            outputs = [(table, capture.facts_of_type(captured, event_type)) for event_type, table in facts.items()]
-            append_once(spark, [*outputs, (rejected, capture.dead_letters(captured))], batch_id)
-        forward()
-
-    forward()
-    unseen = drop_repeats(messages.where(capture.IS_CAPTURED), ["message_id"], "sent_at", horizon)
-    return start_batches(capture.capture_facts(unseen), store, folder, interval)
-
-
-def forward_envelopes(facts: Mapping[str, Table], envelopes: Table) -> None:
-    """Append the facts that have not been forwarded yet, given by event type, as JSON envelopes."""
-    versions = {event_type: table.version for event_type, table in facts.items()}
-    if versions != envelopes.notes:
-        bodies = stacked(
-            encode_envelopes(table.read(after_version=envelopes.notes.get(event_type, 0)), event_type, "message_id")
-            for event_type, table in facts.items()
-        )
-        envelopes.append(bodies, notes=versions)
+    bodies = stacked(
+        encode_envelopes(facts.read(event_type, as_stream=True), event_type, "message_id", "event_timestamp")
+        for event_type in FACT_TYPES
+    )
+    return Appends({"envelopes": (bodies, by_period("event_timestamp", grain))}, folder, interval)
 
 
 def start_outbox(
-    messages: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL, horizon: str | None = None
-) -> StreamingQuery:
+    messages: DataFrame,
+    folder: str,
+    *,
+    grain: str = DEFAULT_GRAIN,
+    interval: str | None = DEFAULT_INTERVAL,
+    horizon: str | None = None,
+) -> Appends:
     """Queue an email in ``notifications`` for each order and payment result; the unusable go to ``dead_letters``."""
-    spark = messages.sparkSession
-    outbox, rejected = Table(spark, f"{folder}/notifications"), Table(spark, f"{folder}/dead_letters")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as drafts:
-            outputs = [(outbox, notifications.pending_notifications(drafts)), (rejected, capture.dead_letters(drafts))]
-            append_once(spark, outputs, batch_id)
-
-    unseen = drop_repeats(messages.where(notifications.CAUSES_EMAIL), ["message_id"], "sent_at", horizon)
-    return start_batches(notifications.draft_notifications(unseen), store, folder, interval)
+    drafts = notifications.draft_notifications(messages)
+    pending = drop_repeats(notifications.pending_notifications(drafts), ["message_id"], "created_at", horizon)
+    return Appends({
+        "notifications": (pending, by_period("created_at", grain)),
+        "dead_letters": (_unseen(capture.dead_letters(drafts), horizon), by_period("sent_at", grain)),
+    }, folder, interval)
 
 
 def start_replica(
-    changes: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL, merge_every: int = MERGE_EVERY
+    changes: DataFrame, folder: str, *, buckets: int = DEFAULT_BUCKETS, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a copy of the catalog current from product changes that may arrive in any order.
 
     A late delete can turn any later update into the one that created the product, so the latest state alone is not
-    enough. Changes are kept in a table, not in a per-product list, and the products that a batch touches are
-    derived from it again. Every ``merge_every`` batches the changes that can no longer matter are left behind.
+    enough. The changes that can still matter are kept beside the replica. Both tables are cut into ``buckets`` by
+    product, and a micro-batch reads and rewrites only the buckets that it touches.
     """
-    spark = changes.sparkSession
-    history, replica = Table(spark, f"{folder}/changes"), UpsertTable(spark, f"{folder}/replica", merge_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(replica, batch_id):
-            return
-        append_once(spark, [(history, batch.distinct())], batch_id)
-        arrived = history.read(after_version=history.version - 1)
-        touched = catalog.product_states(lookup_by_keys(history.read(), arrived, "product_id"))
-        replica.upsert(touched, ["product_id"], delete_flag="is_deleted", notes={"batch": batch_id})
-        if (batch_id + 1) % merge_every == 0:
-            history.replace(catalog.changes_in_effect(history.read()), notes=history.notes)
+    layout = by_bucket("product_id", buckets=buckets)
+    history, replica = (Table(changes.sparkSession, folder, name, layout) for name in ("changes", "replica"))
+
+    def apply(batch: DataFrame) -> None:
+        touched = layout.touched_by(batch)
+        known = batch.unionByName(history.read(touched)) if history.exists else batch
+        history.replace_partitions(catalog.changes_in_effect(known))
+        replica.replace_partitions(catalog.catalog_replica(history.read(touched)), even_if_empty=touched)
 
     return start_batches(changes.where(catalog.IS_CHANGE), apply, folder, interval)
 
 
 def read_replica(spark: SparkSession, folder: str) -> DataFrame:
     """The products that ``start_replica`` holds now."""
-    return UpsertTable(spark, f"{folder}/replica").read()
+    return Table(spark, folder, "replica").read()
+
+
+def _unseen(messages: DataFrame, horizon: str | None) -> DataFrame:
+    return drop_repeats(messages, ["message_id"], "sent_at", horizon)

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import named, one_of, quoted
-from tillhouse.jobs.running import computed_once
 from tillhouse.operators.silver import SILVER_TABLES, usable_events
-from tillhouse.sources.envelopes import IS_VALID, MESSAGE_COLUMNS, decode_envelopes, fact_columns, typed_events
+from tillhouse.sources.envelopes import (
+    IS_VALID,
+    MESSAGE_COLUMNS,
+    as_bronze,
+    decode_envelopes,
+    fact_columns,
+    typed_events,
+)
 from tillhouse.sources.schemas import FACT_TYPES, RAW_SCHEMAS
-from tillhouse.sources.tables import Table
-from tillhouse.streaming.runtime import DEFAULT_INTERVAL, append_once, drop_repeats, start, start_batches
+from tillhouse.sources.tables import DEFAULT_GRAIN, by_period
+from tillhouse.streaming.runtime import DEFAULT_INTERVAL, Appends, drop_repeats, start
 
 _LANDED_SCHEMA = f"""
-    event_timestamp timestamp, {RAW_SCHEMAS['hub_messages']}, unusual_type string,
+    event_timestamp timestamp, {RAW_SCHEMAS['hub_messages']}, unusual_type string, landed_at timestamp,
     layer string, event_type string, year int, month int, day int"""
 
 # A type that no file system is sure to take as a folder name goes to one shared folder, and is kept in its rows.
@@ -31,6 +37,7 @@ def start_bronze(messages: DataFrame, folder: str, *, interval: str | None = DEF
     """
     landed = decode_envelopes(messages).withColumns({
         "layer": F.expr(f"if({IS_VALID}, 'bronze', 'rejects')"),
+        "landed_at": F.current_timestamp(),
         "unusual_type": F.expr(f"if({_FITS_A_FOLDER}, NULL, event_type)"),
         "event_type": F.expr(f"if({IS_VALID}, if({_FITS_A_FOLDER}, event_type, '{_SHARED_FOLDER}'), NULL)"),
     })
@@ -53,48 +60,43 @@ def read_bronze(spark: SparkSession, folder: str, event_types: Sequence[str] | N
     return landed.select(*named(event_type=event_type), "event_timestamp", "year", "month", "day", *MESSAGE_COLUMNS)
 
 
-def start_routing(messages: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Append order, payment, product and inventory messages to a typed table each, named after the event type."""
-    spark = messages.sparkSession
-    tables = {event_type: Table(spark, f"{folder}/{event_type}") for event_type in FACT_TYPES}
+def follow_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that ``start_bronze`` lands, as a stream in the shape of the bronze table."""
+    landed = spark.readStream.schema(_LANDED_SCHEMA).parquet(f"{folder}/messages").where("layer = 'bronze'")
+    return as_bronze(landed)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as events:
-            append_once(spark, [(table, _routed(events, event_type)) for event_type, table in tables.items()], batch_id)
 
-    return start_batches(typed_events(messages), route, folder, interval)
+def start_routing(
+    messages: DataFrame, folder: str, *, grain: str = DEFAULT_GRAIN, interval: str | None = DEFAULT_INTERVAL
+) -> Appends:
+    """Append order, payment, product and inventory messages to a typed table each, named after the event type."""
+    layout = by_period("event_timestamp", grain)
+    return Appends({event_type: (_routed(messages, event_type), layout) for event_type in FACT_TYPES}, folder, interval)
 
 
-def start_silver(bronze: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_silver(
+    bronze: DataFrame, folder: str, *, grain: str = DEFAULT_GRAIN, interval: str | None = DEFAULT_INTERVAL
+) -> Appends:
     """Append bronze events to the four silver tables, keeping the first copy of each that is seen.
 
     Undated events are kept and no watermark could ever pass them, so this stream has no horizon. Where its state
     would grow too large, ``jobs.incremental.load_silver`` does the same without any.
     """
-    spark = bronze.sparkSession
-    tables = [(spec, Table(spark, f"{folder}/{spec.name}")) for spec in SILVER_TABLES]
-
-    def by_type(fields: dict[str, str]) -> str:
-        return f"CASE event_type {' '.join(f'WHEN {quoted(name)} THEN data.{key}' for name, key in fields.items())} END"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as events:
-            outputs = [(table, usable_events(events, spec).select(*spec.columns)) for spec, table in tables]
-            append_once(spark, outputs, batch_id)
-
-    keyed = bronze.where(one_of("event_type", FACT_TYPES)).select("*", *named(
-        entity_id=by_type({spec.event_type: spec.id_column for spec in SILVER_TABLES}),
-        extra_key=by_type({spec.event_type: key for spec in SILVER_TABLES for key in spec.extra_keys}),
-    )).where("entity_id IS NOT NULL")
-    unseen = drop_repeats(keyed, ["event_type", "entity_id", "extra_key"], "event_timestamp")
-    return start_batches(unseen, store, folder, interval)
+    streams = {}
+    for spec in SILVER_TABLES:
+        *ids, time = spec.keys
+        unseen = drop_repeats(usable_events(bronze, spec).select(*spec.columns), ids, time)
+        streams[spec.name] = unseen, by_period(time, grain)
+    return Appends(streams, folder, interval)
 
 
 def _read_layer(spark: SparkSession, folder: str, layer: str) -> DataFrame:
     return spark.read.schema(_LANDED_SCHEMA).parquet(f"{folder}/messages").where(f"layer = {quoted(layer)}")
 
 
-def _routed(events: DataFrame, event_type: str) -> DataFrame:
-    return events.where(f"event_type = {quoted(event_type)}").select(
+def _routed(messages: DataFrame, event_type: str) -> DataFrame:
+    # Only a body that spells the type out, or has an escape that might, is worth parsing for this table.
+    likely = messages.where(rf"contains(body, {quoted(event_type)}) OR contains(body, r'\u')")
+    return typed_events(likely).where(f"event_type = {quoted(event_type)}").select(
         "event_type", "partition_id", "sequence_number", "event_timestamp", *fact_columns(event_type)
     )

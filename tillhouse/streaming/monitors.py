@@ -1,6 +1,8 @@
 """Live figures: sales per minute, the most viewed products, the funnel and running totals.
 
-Each is a streaming aggregate in update mode, so a late event corrects the row it belongs to, however old.
+Each is a streaming aggregate in update mode, so a late event corrects the row it belongs to, however old. A
+micro-batch reads and rewrites only the partitions of the table ``figures`` in which rows change. Figures by time have
+one partition per month, whose size does not depend on the volume of events.
 """
 
 from datetime import datetime, timedelta
@@ -11,19 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import named
 from tillhouse.functions.money import total
-from tillhouse.functions.times import instant, shifted
-from tillhouse.jobs.running import computed_once
+from tillhouse.functions.times import as_utc, instant, shifted
 from tillhouse.operators import behaviour, monitoring, orders
-from tillhouse.operators.keyed import lookup_by_keys
-from tillhouse.sources.upserts import UpsertTable
-from tillhouse.streaming.runtime import (
-    DEFAULT_INTERVAL,
-    drop_repeats,
-    has_batch,
-    start_batches,
-    start_upserts,
-    with_horizon,
-)
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import DEFAULT_BUCKETS, Partitioning, Table, by_bucket, by_period
+from tillhouse.streaming.runtime import DEFAULT_INTERVAL, drop_repeats, start_batches, start_upserts, with_horizon
 
 _HOURS_PER_STATE_ROW = 8
 
@@ -38,14 +32,16 @@ def start_sales_per_minute(
 ) -> StreamingQuery:
     """Keep revenue, orders and their mean value per minute of the raw sales feed current."""
     minutes = monitoring.sales_per_minute(with_horizon(monitoring.raw_sales(bronze), "event_timestamp", horizon))
-    return start_upserts(minutes, ["minute_start"], _figures(bronze.sparkSession, folder), folder, interval)
+    figures = _figures(bronze.sparkSession, folder, by_period("minute_start"))
+    return start_upserts(minutes, ["minute_start"], figures, folder, interval)
 
 
 def recent_sales(
     spark: SparkSession, folder: str, now: datetime, lookback: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """The stored minutes of sales that began within the look-back before now."""
-    minutes = read_monitor(spark, folder)
+    figures, first_month = _figures(spark, folder), str(as_utc(now - lookback).date().replace(day=1))
+    minutes = figures.read({month for month in figures.partitions() if month >= first_month})
     return minutes.where(f"minute_start >= {instant(now - lookback)} AND minute_start < {instant(now)}")
 
 
@@ -61,18 +57,17 @@ def start_top_viewed(
 
     Counts only ever rise, so a window's new leaders are among its stored leaders and its best changed counts.
     """
-    ranking = _figures(events.sparkSession, folder)
+    ranking = _figures(events.sparkSession, folder, by_period("window_end"))
     window, product = ["window_end"], ["product_id", "product_name"]
 
-    def rerank(changed: DataFrame, batch_id: int) -> None:
-        with computed_once(behaviour.rank_views(changed, window, count)) as leaders:
-            if has_batch(ranking, batch_id):
-                return
-            if ranking.exists:
-                contenders = lookup_by_keys(ranking.read(), leaders, "window_end").unionByName(leaders)
-                latest = contenders.groupBy(*window, *product).agg(*named(view_count="max(view_count)"))
-                leaders = behaviour.rank_views(latest, window, count)
-            ranking.upsert(leaders, [*window, "position"], notes={"batch": batch_id})
+    def rerank(changed: DataFrame) -> None:
+        leaders = behaviour.rank_views(changed, window, count)
+        if ranking.exists:
+            leaders = materialize(leaders)
+            contenders = ranking.read(ranking.partitioning.touched_by(leaders)).unionByName(leaders)
+            latest = contenders.groupBy(*window, *product).agg(*named(view_count="max(view_count)"))
+            leaders = behaviour.rank_views(latest, window, count)
+        ranking.replace_partitions(leaders)
 
     counts = _trailing_hour_counts(behaviour.product_views(events), ["event_id"], product, horizon)
     return start_batches(counts.withColumnRenamed("count", "view_count"), rerank, folder, interval)
@@ -91,22 +86,29 @@ def start_funnel(
     funnel = _trailing_hour_counts(staged, ["event_id", "order_id"], ["stage"], horizon).select(
         "window_end", "stage", *named(stage_order=behaviour.STAGE_ORDER, event_count="count")
     )
-    return start_upserts(funnel, ["window_end", "stage"], _figures(events.sparkSession, folder), folder, interval)
+    figures = _figures(events.sparkSession, folder, by_period("window_end"))
+    return start_upserts(funnel, ["window_end", "stage"], figures, folder, interval)
 
 
 def start_running_metrics(
-    placed_orders: DataFrame, folder: str, *, interval: str | None = DEFAULT_INTERVAL, horizon: str | None = None
+    placed_orders: DataFrame,
+    folder: str,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = DEFAULT_INTERVAL,
+    horizon: str | None = None,
 ) -> StreamingQuery:
-    """Keep orders and revenue per day, customer and product current."""
+    """Keep orders and revenue per day, customer and product current, in a table of ``buckets`` partitions by key."""
     placed = placed_orders.select("order_id", "created_at", "customer_id", "total_amount", "items")
     shares = orders.revenue_shares(drop_repeats(orders.without_item_names(placed), ["order_id"], "created_at", horizon))
     keys = ["dimension", "dimension_value"]
     totals = shares.groupBy(*keys).agg(*named(order_count="sum(orders)", revenue=total("revenue")))
-    return start_upserts(totals, keys, _figures(placed_orders.sparkSession, folder), folder, interval)
+    figures = _figures(placed_orders.sparkSession, folder, by_bucket(*keys, buckets=buckets))
+    return start_upserts(totals, keys, figures, folder, interval)
 
 
-def _figures(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/figures")
+def _figures(spark: SparkSession, folder: str, partitioning: Partitioning | None = None) -> Table:
+    return Table(spark, folder, "figures", partitioning)
 
 
 def _trailing_hour_counts(events: DataFrame, ids: list[str], by: list[str], horizon: str | None) -> DataFrame:

@@ -1,18 +1,15 @@
-"""Starting streams, dropping repeats and writing each micro-batch exactly once."""
+"""Starting streams, dropping repeats, and the two ways in which streams store their rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.jobs.running import compute, in_parallel
 from tillhouse.session import is_local
-from tillhouse.sources.tables import Table
-from tillhouse.sources.upserts import UpsertTable
+from tillhouse.sources.tables import Partitioning, Table
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -26,6 +23,34 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
+class Appends:
+    """Running streams that each append to a table of their name, exactly once, through Spark's file sink."""
+
+    def __init__(self, streams: Mapping[str, tuple[DataFrame, Partitioning]], folder: str, interval: str | None):
+        self._streams, self._folder, self.queries = streams, folder, []
+        try:
+            for name, (rows, partitioning) in streams.items():
+                sink = partitioning.add_to(rows).writeStream.format("parquet").option("path", f"{folder}/{name}")
+                writer = sink.partitionBy(partitioning.column)
+                self.queries.append(start(rows.sparkSession, writer, f"{folder}/{name}/_progress", interval))
+        except BaseException:
+            for query in self.queries:
+                query.stop()
+            raise
+
+    def run_to_end(self) -> "Appends":
+        """Wait for streams that were started without an interval."""
+        run_to_end(*self.queries)
+        return self
+
+    def read(self, name: str, *, as_stream: bool = False) -> DataFrame:
+        """The rows of one of the tables."""
+        rows, partitioning = self._streams[name]
+        reader = rows.sparkSession.readStream if as_stream else rows.sparkSession.read
+        stored = reader.schema(partitioning.add_to(rows).schema).parquet(f"{self._folder}/{name}")
+        return stored.drop(partitioning.column)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a stream on a folder's checkpoint, at an interval or, without one, until the input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -34,48 +59,28 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame], object], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream that hands the new or changed rows of each micro-batch, and its number, to ``handle``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    """Hand the new or changed rows of each micro-batch to ``handle``, which after a stop may get a batch again."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     return start(stream.sparkSession, writer, folder, interval)
 
 
 def start_upserts(
-    totals: DataFrame, keys: Sequence[str], table: UpsertTable, folder: str, interval: str | None
+    totals: DataFrame, keys: Sequence[str], table: Table, folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the rows that change."""
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            # The state behind a replayed batch is only rebuilt if its rows are computed.
-            compute(changed)
-        else:
-            table.upsert(changed, keys, notes={"batch": batch_id})
-
-    return start_batches(totals, upsert, folder, interval)
+    """Keep a table equal to a streaming aggregate by rewriting the partitions in which rows change."""
+    return start_batches(totals, lambda changed: table.upsert(changed, keys), folder, interval)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a stream that was started without an interval, and stop it if the wait is interrupted."""
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for streams that were started without an interval, and stop all if one fails or the wait is interrupted."""
     try:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
     finally:
-        query.stop()
-
-
-def has_batch(table: Table | UpsertTable, batch_id: int) -> bool:
-    """Whether a table already holds a micro-batch, as it may when the batch is replayed after a stop."""
-    stored = table.notes.get("batch", -1)
-    if stored > batch_id:
-        raise RuntimeError(f"the table holds batch {stored}, but its checkpoint is only at batch {batch_id}")
-    return stored == batch_id
-
-
-def append_once(spark: SparkSession, outputs: Sequence[tuple[Table, DataFrame]], batch_id: int) -> None:
-    """Append a micro-batch's rows to those tables that do not hold it yet."""
-    missing = [(table, rows) for table, rows in outputs if not has_batch(table, batch_id)]
-    in_parallel(spark, lambda output: output[0].append(output[1], notes={"batch": batch_id}), missing)
+        for query in queries:
+            query.stop()
 
 
 def with_horizon(stream: DataFrame, time: str, horizon: str | None) -> DataFrame:
@@ -86,18 +91,11 @@ def with_horizon(stream: DataFrame, time: str, horizon: str | None) -> DataFrame
 def drop_repeats(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None) -> DataFrame:
     """Pass on one of the rows that agree in the keys and the time.
 
-    The state store gets all copies of a row in one task and combines nothing before the shuffle. So copies are
-    first thinned out where they are read, and a storm of redeliveries cannot swamp that task.
+    A state store gets all copies of a row in one task and combines nothing before the shuffle. So a first step, salted
+    by the task that read them, spreads a storm of redeliveries and leaves one copy per reading task.
     """
-    identity = [*keys, time]
-
-    def thin(batches):
-        for batch in batches:
-            places = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = places.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return with_horizon(stream.mapInArrow(thin, stream.schema), time, horizon).dropDuplicates(identity)
+    salted = with_horizon(stream, time, horizon).withColumn("_reader", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, time, "_reader"]).drop("_reader").dropDuplicates([*keys, time])
 
 
 @contextmanager
