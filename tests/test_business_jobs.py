@@ -34,7 +34,8 @@ def test_a_second_run_changes_nothing(run, odd_data, name):
 
 def test_accepted_orders_are_pending_with_the_catalogs_names_and_prices(run, stored, odd_data):
     run("price_orders")
-    lines = stored("pricing/accepted_orders").where("status = 'Pending'").selectExpr("order_id", "posexplode(items)")
+    pending = stored("pricing/orders/verdict=accepted").where("status = 'Pending'")
+    lines = pending.selectExpr("order_id", "posexplode(items)")
     assert_same(lines.selectExpr("order_id", "pos + 1 AS line_number", "col.*"), duck(odd_data, f"""
         SELECT order_id, line_number, product_id, name AS product_name, price AS unit_price, quantity
         FROM {LINES} JOIN products USING (product_id) JOIN ({sql_of('price_orders')}) USING (order_id)

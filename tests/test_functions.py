@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import raw_frame, tuples
 from tillhouse.functions.columns import quoted
-from tillhouse.functions.money import rounded_mean
+from tillhouse.functions.money import rounded_share
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import on_days, parse_iso, utc_date
 from tillhouse.sources.bus import typed_messages
@@ -17,6 +17,7 @@ from tillhouse.sources.envelopes import encode_envelopes, typed_events
 from tillhouse.sources.readers import small_frame
 
 CENT = Decimal("0.01")
+MEAN = rounded_share("sum(amount)", "count(amount)")
 AMOUNTS = st.decimals(min_value=-(10**16) + 1, max_value=10**16 - 1, places=2)
 TIMES = st.datetimes(datetime(1900, 1, 1), datetime(9000, 1, 1), timezones=st.just(UTC))
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -27,12 +28,12 @@ few_examples = settings(max_examples=12, deadline=None, database=None, derandomi
 def test_the_rounded_mean_is_exact(spark, amounts):
     rows = small_frame(spark, [(amount,) for amount in [*amounts, None]], "amount decimal(18,2)")
     expected = (sum(amounts) / len(amounts)).quantize(CENT, ROUND_HALF_UP)
-    assert rows.selectExpr(rounded_mean("amount")).first()[0] == expected
+    assert rows.selectExpr(MEAN).first()[0] == expected
 
 
 def test_a_mean_just_below_half_a_cent_is_not_rounded_twice(spark):
     rows = spark.range(100_001).selectExpr("CAST(if(id < 50000, 0.01, 0) AS decimal(18,2)) AS amount")
-    assert rows.selectExpr(rounded_mean("amount")).first()[0] == 0
+    assert rows.selectExpr(MEAN).first()[0] == 0
 
 
 def test_blank_is_exactly_unicode_white_space(spark):

@@ -107,9 +107,9 @@ def test_the_jobs_share_one_lake_that_equals_a_rebuild_and_serves_the_dashboard(
     with monkeypatch.context() as patch, pytest.raises(StageFailed, match="gold"):
         patch.setattr(Mart, "combined", stop)
         PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[datetime(2026, 3, 25, tzinfo=UTC)])
-    PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[])
+    PLANS["hub_to_gold_incremental"](spark, odd_data, lake, load_ends=[], database="live")
     for name in refresh.GOLD_TABLES:
-        assert_same(Table(spark, lake, f"gold/{name}").read(), duck(odd_data, with_backlog(sql_of(f"gold_{name}"))))
+        assert_same(spark.table(f"live.{name}").drop("day"), duck(odd_data, with_backlog(sql_of(f"gold_{name}"))))
 
     cards, files = PLANS["dashboard_kpis"](spark, "unused", lake), set(tmp_path.rglob("part-*"))
     assert_same(cards, duck(odd_data, with_backlog(f"SELECT * FROM ({sql_of('dashboard_kpis')})")))

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.helpers import PLANS, physical_plan, sample_data, settings
-from tillhouse.operators import orders, reservations
+from tillhouse.jobs.accounts import PersonalData, without_owners
+from tillhouse.operators import allocation, orders, reservations
 from tillhouse.operators.adjustments import decide_adjustments
 from tillhouse.operators.keyed import join_by_key
 from tillhouse.operators.timelines import SLICE_ROWS_SETTING
@@ -17,6 +18,7 @@ SPLIT_SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
 }
+MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -82,9 +84,10 @@ def test_adaptive_execution_splits_a_hot_key_that_is_joined_to_its_own_aggregate
     assert "skew=true" in physical_plan(regrouped)
 
 
-@pytest.mark.parametrize(
-    "rule", [orders.price_orders, reservations.check_reservations, reservations.catalog_stock_outcomes]
-)
+@pytest.mark.parametrize("rule", [
+    orders.price_orders, reservations.check_reservations, reservations.catalog_stock_outcomes,
+    allocation.demand_and_supply,
+])
 def test_the_lines_of_a_hot_product_are_split_when_they_meet_its_stock(spark, rule):
     product = "string(if(id % 3 > 0, id, 0)) AS product_id"
     placed = spark.range(30_000, numPartitions=8).selectExpr(
@@ -96,8 +99,18 @@ def test_the_lines_of_a_hot_product_are_split_when_they_meet_its_stock(spark, ru
         "string(id) AS product_id", "'Pan' AS name", "true AS is_active",
         *(f"1 AS {column}" for column in ("price", "stock_quantity", "quantity_on_hand", "quantity_reserved")),
     )
-    many_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, SPLIT_SMALL_SKEW | many_tasks):
+    with settings(spark, SPLIT_SMALL_SKEW | MANY_TASKS):
         judged = rule(placed, stock)
         assert judged.toArrow().num_rows == 30_000
     assert re.search(r"skew=true\) \[product_id", physical_plan(judged))
+
+
+@pytest.mark.parametrize("kept", [False, True])
+def test_rows_without_a_customer_are_split_in_an_erasure(spark, kept):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS customer", "md5(string(id)) AS detail"
+    )
+    with settings(spark, SPLIT_SMALL_SKEW | MANY_TASKS):
+        cleaned = without_owners(rows, PersonalData("customer", kept), spark.range(30).toDF("_owner"))
+        assert cleaned.toArrow().num_rows == (60_000 if kept else 59_990)
+    assert "skew=true" in physical_plan(cleaned)

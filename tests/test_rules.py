@@ -224,3 +224,12 @@ def test_any_single_page_of_customers_is_that_page_of_the_whole_list(spark, odd_
     whole = tuples(PLANS["list_customers"](spark, odd_data, page_size=2))
     assert tuples(PLANS["list_customers"](spark, odd_data, page_size=2, page=2)) == whole[2:4] != []
     assert PLANS["list_customers"](spark, odd_data, page_size=500, page=2).isEmpty()
+
+
+def test_only_the_newest_change_of_a_key_inserts_replaces_or_deletes_its_row(spark):
+    snapshot = small_frame(spark, [("kept", 1), ("replaced", 1), ("deleted", 1), (None, 1)], "key string, value int")
+    changes = small_frame(spark, [
+        ("replaced", None, 1), ("replaced", 2, 2), ("deleted", 2, 3), ("deleted", None, 4), ("new", 3, 5), (None, 4, 6),
+    ], "key string, value int, turn int")
+    changed = keyed.apply_changes(snapshot, changes, ["key"], newest_first="turn DESC", is_delete="value IS NULL")
+    assert tuples(changed) == [(None, 4), ("kept", 1), ("new", 3), ("replaced", 2)]

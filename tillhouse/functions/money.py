@@ -19,11 +19,6 @@ def total_or_zero(amount: str) -> str:
     return as_total(f"coalesce(sum({amount}), 0)")
 
 
-def rounded_mean(value: str) -> str:
-    """Aggregate: the mean to two places, halves away from zero."""
-    return rounded_share(f"sum({value})", f"count({value})")
-
-
 def rounded_share(amount: str, count: str) -> str:
     """An amount divided by a count, to two places, halves away from zero.
 

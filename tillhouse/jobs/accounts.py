@@ -96,7 +96,7 @@ def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, folder:
         with stage(f"erasure/{name}"):
             rule = PERSONAL_DATA[name]
             before = _census(tables[name], rule, owners)
-            copy = Table(spark, folder, f"erased/{name}").replace(_without(tables[name], rule, owners)).read()
+            copy = Table(spark, folder, f"erased/{name}").replace(without_owners(tables[name], rule, owners)).read()
             after = _census(copy, rule, owners)
             if after.owned:
                 raise ValueError(f"{after.owned} rows still name an erased customer")
@@ -106,7 +106,8 @@ def erase_customers(tables: Mapping[str, DataFrame], erased: DataFrame, folder:
     return small_frame(spark, in_parallel(spark, erase, tables), schema)
 
 
-def _without(rows: DataFrame, rule: PersonalData, owners: DataFrame) -> DataFrame:
+def without_owners(rows: DataFrame, rule: PersonalData, owners: DataFrame) -> DataFrame:
+    """The rows with those of the customers in the column ``_owner`` removed or anonymised."""
     is_theirs = F.expr(f"{rule.owner} = _owner")
     if not rule.kept:
         return rows.join(owners, is_theirs, "left_anti")

@@ -122,9 +122,7 @@ def refresh_lakehouse(
     """
     quality = refresh_silver(spark, bronze, silver_dir, grain=grain)
     if database:
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {quoted(str(gold_dir))}", args={"name": database}
-        )
+        _create_database(spark, gold_dir, database)
 
     def refresh(name: str) -> DataFrame:
         with stage(f"gold/{name}"):
@@ -135,3 +133,15 @@ def refresh_lakehouse(
         quality.selectExpr("'silver' AS layer", "table_name", "total_rows AS row_count"),
         silver.row_counts(marts).withColumn("layer", F.lit("gold")),
     ])
+
+
+def register_gold(spark: SparkSession, gold_dir: str, database: str) -> None:
+    """Name the stored gold tables in a database, or let their names catch up after an incremental update."""
+    _create_database(spark, gold_dir, database)
+    for name in GOLD_TABLES:
+        if (table := Table(spark, gold_dir, name)).exists:
+            table.register(f"{database}.{name}")
+
+
+def _create_database(spark: SparkSession, folder: str, name: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {quoted(str(folder))}", args={"name": name})

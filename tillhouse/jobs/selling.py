@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import carts, orders
-from tillhouse.operators.frames import stacked
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Partitioning, Table
+
+_BY_VERDICT = Partitioning("verdict", "if(accepted, 'accepted', 'refused')", has_few_values=True)
 
 
 def check_out_carts(behaviour: DataFrame, folder: str) -> DataFrame:
@@ -22,13 +22,7 @@ def record_abandoned_carts(behaviour: DataFrame, folder: str) -> DataFrame:
 
 
 def take_orders(placed_orders: DataFrame, products: DataFrame, folder: str) -> DataFrame:
-    """Store accepted orders as pending and refused ones with their error, and return the verdict on each."""
-    spark = placed_orders.sparkSession
-    accepted, refused = Table(spark, folder, "accepted_orders"), Table(spark, folder, "refused_orders")
-    priced = materialize(orders.price_orders(placed_orders, products))
-    pending = priced.where("accepted").drop("accepted", "error", "error_line")
-    accepted.replace(pending.selectExpr("*", "'Pending' AS status"))
-    refused.replace(priced.where("NOT accepted").drop("accepted", "items", "line_count", "total_amount"))
-    return stacked([accepted.read(), refused.read()]).selectExpr(
-        "order_id", "error IS NULL AS accepted", "error", "error_line", "line_count", "total_amount"
-    )
+    """Store accepted orders as pending and refused ones with their error, a partition each, and return the verdicts."""
+    priced = orders.price_orders(placed_orders, products).selectExpr("*", "if(accepted, 'Pending', NULL) AS status")
+    stored = Table(placed_orders.sparkSession, folder, "orders", _BY_VERDICT).replace(priced).read()
+    return stored.select("order_id", "accepted", "error", "error_line", "line_count", "total_amount")

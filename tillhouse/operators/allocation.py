@@ -29,11 +29,7 @@ _WHOLE_ORDER = "OVER (PARTITION BY order_id)"
 
 def allocate_stock(placed_orders: DataFrame, inventory: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Whether each order is ``accepted``, and its ``allocated_units``. A refused order takes nothing."""
-    demand = order_lines(placed_orders, "created_at").groupBy(*_PRIORITY, "product_id").agg(*named(
-        units="if(every((quantity > 0) IS TRUE), sum(quantity), NULL)"
-    ))
-    supply = inventory.select("product_id", *named(supply=AVAILABLE))
-    backlog = _still_possible(demand.join(supply, "product_id", "left"))
+    backlog = _still_possible(demand_and_supply(placed_orders, inventory))
     passes = []
     while True:
         passes.append(materialize(_accept_uncontested(backlog)))
@@ -49,6 +45,14 @@ def allocate_stock(placed_orders: DataFrame, inventory: DataFrame, lines_per_tas
     )
 
 
+def demand_and_supply(placed_orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The ``units`` that each order wants of each of its products, null if unusable, and the product's ``supply``."""
+    demand = order_lines(placed_orders, "created_at").groupBy(*_PRIORITY, "product_id").agg(*named(
+        units="if(every((quantity > 0) IS TRUE), sum(quantity), NULL)"
+    ))
+    return demand.join(inventory.select("product_id", *named(supply=AVAILABLE)), "product_id", "left")
+
+
 def _still_possible(lines: DataFrame) -> DataFrame:
     """The lines of the orders that the remaining supply could serve."""
     judged = lines.selectExpr("*", f"every((units <= supply) IS TRUE) {_WHOLE_ORDER} AS is_possible")

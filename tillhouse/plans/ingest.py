@@ -9,7 +9,7 @@ from tillhouse.functions.columns import named, quoted
 from tillhouse.functions.money import MONEY, as_total
 from tillhouse.functions.times import utc_date
 from tillhouse.jobs import incremental
-from tillhouse.jobs.refresh import GOLD_TABLES
+from tillhouse.jobs.refresh import GOLD_TABLES, register_gold
 from tillhouse.operators import capture, gold, monitoring, silver
 from tillhouse.operators.frames import stacked
 from tillhouse.plans.common import NOW, TODAY, cleaned, in_loads, output_folder
@@ -48,7 +48,12 @@ def hub_to_bronze_stream(
 
 
 def hub_to_gold_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_ends: Sequence[datetime] = LOG_LOAD_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    load_ends: Sequence[datetime] = LOG_LOAD_ENDS,
+    database: str | None = None,
 ) -> DataFrame:
     """Carry the event log's new messages through bronze and silver into gold, building the lake first if need be."""
     lake = output_folder(spark, out_dir)
@@ -56,6 +61,8 @@ def hub_to_gold_incremental(
         lakehouse_refresh(spark, data_dir, lake, database=None)
     for feed, load in in_loads(stream_raw(spark, data_dir, "hub_messages"), "landing", "enqueued_time", load_ends):
         incremental.update_lakehouse(load, lake, feed=feed)
+    if database:
+        register_gold(spark, f"{lake}/gold", database)
     return stacked(_mart_digest(spark, lake, name) for name in GOLD_TABLES)
 
 

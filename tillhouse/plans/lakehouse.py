@@ -125,7 +125,12 @@ def gold_customer_metrics(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, new_since: datetime = GOLD_LOAD_END
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    new_since: datetime = GOLD_LOAD_END,
+    database: str | None = None,
 ) -> DataFrame:
     """Recompute only the days of the daily orders table that rows landed since a time touch, and mark them."""
     folder, bronze = f"{output_folder(spark, out_dir)}/gold", read_raw(spark, data_dir, "bronze_events")
@@ -134,6 +139,8 @@ def gold_incremental_refresh(
         earlier = bronze.where(_landed_before(new_since))
         incremental.refresh_daily_orders(earlier, earlier, folder)
     days = incremental.refresh_daily_orders(bronze, bronze.where(f"NOT {_landed_before(new_since)}"), folder)
+    if database:
+        refresh.register_gold(spark, folder, database)
     return table.read().select("*", *named(
         refreshed=f"{on_days('order_date', days)} IS TRUE"
     ))

@@ -24,10 +24,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partitioning(NamedTuple):
-    """A partition column that is computed from the rows. Its name says how, so two layouts cannot be confused."""
+    """A partition column that is computed from the rows. Its name says how, so two layouts cannot be confused.
+
+    If it ``has_few_values``, each task writes a file to each partition. Otherwise rows are gathered first.
+    """
 
     column: str
     expression: str
+    has_few_values: bool = False
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with the column."""
@@ -41,7 +45,7 @@ class Partitioning(NamedTuple):
 
 def by_period(time: str, grain: str = DEFAULT_GRAIN) -> Partitioning:
     """One partition for each UTC day, week or month of a time."""
-    return Partitioning(grain, utc_period(time, grain))
+    return Partitioning(grain, utc_period(time, grain), has_few_values=grain not in ("day", "week"))
 
 
 def by_bucket(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
@@ -154,10 +158,8 @@ class Table:
         columns = [self.partitioning.column] if self.partitioning else []
         if self.partitioning:
             rows = self.partitioning.add_to(rows)
-        # Each task may write a file to each month. Finer partitions are gathered first, or files would be tiny;
-        # unlike repartitioning, rebalancing spreads a busy one over several tasks.
-        if columns and columns != ["month"]:
-            rows = rows.hint("rebalance", *columns)
+            # Unlike repartitioning, rebalancing spreads a busy partition over several tasks.
+            rows = rows if self.partitioning.has_few_values else rows.hint("rebalance", *columns)
         self._written_schema = rows.schema.toNullable()
         return rows.write.format(self.file_format).partitionBy(columns)
 

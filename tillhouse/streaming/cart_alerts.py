@@ -30,7 +30,7 @@ class CartAlerts:
         self._spark, self._folder, self._wait, self._grain = spark, folder, wait, grain
         self._events = Table(spark, folder, "events", by_period("moment", grain))
         self._alerts = Table(spark, folder, "alerts", by_period("added_at", grain))
-        self._clock = Table(spark, folder, "clock", Partitioning("reading", "'latest'"))
+        self._clock = Table(spark, folder, "clock", Partitioning("reading", "'latest'", has_few_values=True))
 
     def start(
         self, behaviour: DataFrame, placed_orders: DataFrame, *, interval: str | None = DEFAULT_INTERVAL
