@@ -20,10 +20,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named
-from tillhouse.llm.batches import slices
+from tillhouse.llm.batches import run_starts, slices
 from tillhouse.llm.corpus import texts_of, wrapped
 from tillhouse.llm.minhash import MinHash, set_fingerprints
 from tillhouse.llm.skew import Sieve, with_findings, with_group_totals
@@ -34,8 +35,11 @@ BLOCK_DOCS = 128
 
 # In a block, a long document takes the room of several.
 _ROOM = "(1 + n_shingles DIV 8192)"
+_BLOCK = "pmod(xxhash64(crowd, doc_id), blocks)"
 # A parent block has this many children, and one in this many documents of each visits it.
 _FAN_IN = 8
+# A crowd's shingles are counted in ranges of about this many for each document that a block can hold.
+_RANGE_SHINGLES = 1024
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -52,7 +56,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, block_docs
     stars = star_components(_links(_block_tiles(crowds), candidates, minhash))
     unsettled = materialize(_unsettled(crowds, stars))
     if not unsettled.isEmpty():
-        tiles = _crossing_tiles(materialize(_without_loners(unsettled, candidates, minhash)), block_docs)
+        tiles = _crossing_tiles(materialize(_without_loners(unsettled, candidates, minhash, block_docs)), block_docs)
         stars = star_components(stars.toDF("a", "b").union(_links(tiles, candidates, minhash)))
     labelled = _with_component(sketches.drop("signature"), stars)
     grouped = with_group_totals(labelled, ["fingerprint"], lowest="min(component)").select(
@@ -95,7 +99,7 @@ def _crowds(sketches: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame
 
 
 def _block_tiles(crowds: DataFrame) -> DataFrame:
-    placed = crowds.select("*", *named(block="pmod(xxhash64(crowd, doc_id), blocks)"))
+    placed = crowds.select("*", *named(block=_BLOCK))
     visits_parent = f"block > 0 AND pmod(xxhash64(doc_id, block), {_FAN_IN}) = 0"
     visits = f"explode(if({visits_parent}, array(block, block DIV {_FAN_IN}), array(block))) AS visited"
     return placed.selectExpr("*", visits).selectExpr("*", "xxhash64(crowd, visited) AS tile", "doc_id AS component")
@@ -107,29 +111,47 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _unsettled(crowds: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of crowds that have several blocks and several components."""
-    members = _with_component(crowds.where("blocks > 1").drop("blocks"), stars)
-    spans = with_group_totals(members, ["crowd"], having="low < high", low="min(component)", high="max(component)")
-    return spans.drop("low", "high")
+    """The members of crowds that have several blocks and several components, with the crowd's ``shingles``."""
+    return with_group_totals(
+        _with_component(crowds.where("blocks > 1"), stars), ["crowd"], having="low < high",
+        low="min(component)", high="max(component)", shingles="sum(n_shingles)",
+    ).drop("low", "high")
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
     """Drop the members that have too many shingles of their own to be similar to anything in their crowd.
 
-    This is what keeps the many documents that only share a passage from being compared with each other.
+    This is what keeps the many documents that only share a passage from being compared with each other. Each block
+    lists a shingle once, with its owner if it has only one, and the lists meet by ranges of hashes.
     """
     def list_shingles(batches):
-        for part in slices(batches):
-            shingles, offsets = minhash.shingle_sets(part["text"])
-            owners = part.select(["crowd", "doc_id"]).take(np.repeat(np.arange(len(part)), np.diff(offsets)))
-            yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
+        for block in _tiles(batches):
+            shingles, offsets = _shingle_sets(block, minhash)
+            distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+            owners = np.repeat([member["doc_id"] for member in block], np.diff(offsets))[firsts]
+            parts = ((distinct >> 32) * block[0]["parts"] >> 32).astype(np.int64)
+            bounds = np.append(run_starts(parts), len(parts)).astype(np.int32)
+            yield pa.record_batch({
+                "crowd": pa.repeat(block[0]["crowd"], len(bounds) - 1),
+                "part": parts[bounds[:-1]],
+                "shingles": pa.ListArray.from_arrays(bounds, distinct.view(np.int64)),
+                "owners": pa.ListArray.from_arrays(bounds, pa.array(owners, mask=holders > 1)),
+            })
+
+    def count_own(lists: pa.Table) -> pa.Table:
+        _, firsts, blocks = np.unique(pc.list_flatten(lists["shingles"]), return_index=True, return_counts=True)
+        doc_ids, own = pc.list_flatten(lists["owners"]).take(firsts[blocks == 1]).drop_null().value_counts().flatten()
+        return pa.table({"crowd": pa.repeat(lists["crowd"][0], len(own)), "doc_id": doc_ids, "own": own})
 
-    with_text = members.select("crowd", "doc_id").join(texts, "doc_id")
-    shingles = with_text.mapInArrow(list_shingles, "crowd bigint, doc_id bigint, shingle bigint")
-    holders = shingles.groupBy("crowd", "shingle").agg(*named(doc_id="min(doc_id)", last="max(doc_id)"))
-    own = holders.where("doc_id = last").groupBy("crowd", "doc_id").agg(*named(own="count(*)"))
+    placed = members.select("crowd", "doc_id", *named(
+        tile=f"xxhash64(crowd, {_BLOCK})", parts=f"ceil(shingles / {_RANGE_SHINGLES * block_docs})",
+    ))
+    schema = "crowd bigint, part bigint, shingles array<bigint>, owners array<bigint>"
+    lists = _by_tile(_with_text(placed, texts)).mapInArrow(list_shingles, schema)
+    per_part = lists.groupBy("crowd", "part").applyInArrow(count_own, "crowd bigint, doc_id bigint, own bigint")
+    own = per_part.groupBy("crowd", "doc_id").agg(*named(own="sum(own)"))
     can_match = f"100 * (n_shingles - coalesce(own, 0)) >= {minhash.percent} * n_shingles"
-    return members.join(own, ["crowd", "doc_id"], "left").where(can_match).drop("own")
+    return members.join(own, ["crowd", "doc_id"], "left").where(can_match).drop("own", "blocks", "shingles")
 
 
 def _crossing_tiles(members: DataFrame, block_docs: int) -> DataFrame:
@@ -168,8 +190,15 @@ def _links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     members = tiles.select("tile", "doc_id", "component", "signature")
     schema = "tile bigint, doc_id bigint, component bigint, signature binary"
     plausible = _by_tile(members).mapInArrow(verify_signatures, schema)
-    with_text = plausible.join(texts.selectExpr("doc_id", "CAST(text AS binary) AS text"), "doc_id")
-    return _by_tile(with_text).mapInArrow(verify_sets, "a bigint, b bigint")
+    return _by_tile(_with_text(plausible, texts)).mapInArrow(verify_sets, "a bigint, b bigint")
+
+
+def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return members.join(texts.selectExpr("doc_id", "CAST(text AS binary) AS text"), "doc_id")
+
+
+def _shingle_sets(tile: list[dict], minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    return minhash.shingle_sets(pa.array([member["text"] for member in tile]).view(pa.string()))
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
@@ -191,7 +220,7 @@ def _agreements(tile: list[dict]) -> np.ndarray:
 
 def _spanning_links(tile: list[dict], minhash: MinHash, agreement: int) -> list[dict]:
     """A link from each component of the tile to the smallest one that its members connect it with."""
-    shingles, offsets = minhash.shingle_sets(pa.array([member["text"] for member in tile]).view(pa.string()))
+    shingles, offsets = _shingle_sets(tile, minhash)
     sets = np.split(shingles, offsets[1:-1])
     has_any = np.diff(offsets) > 0
     before = np.array([member["component"] for member in tile])
