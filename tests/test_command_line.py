@@ -10,7 +10,7 @@ def test_every_plan_is_listed_with_its_purpose_and_options(capsys):
     main(["list"])
     lines = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(lines) == list(PLANS) and "None" not in lines.values()
-    assert lines["recent_daily_orders"].endswith("[today, days]")
+    assert lines["recent_daily_orders"].endswith("[lake_dir, today, days]")
 
 
 def test_a_plan_runs_with_options_and_saves_its_result(spark, odd_data, tmp_path):

@@ -188,7 +188,7 @@ def test_pages(harsh_spark, rows, page, size, positions, counts):
 )
 def test_an_impossible_order_search_is_refused(spark, arguments):
     with pytest.raises(ValueError):
-        orders.search_orders(order(spark), **arguments)
+        orders.search_orders(order(spark), raw_frame(spark, "order_events", []), **arguments)
 
 
 def test_search_filters_are_optional_and_take_any_text(spark, odd_rows, odd_data):
