@@ -54,7 +54,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         size = draw.randint(1, 15)
         level = windows.best_level(size)
         assert after(level, size) == min(after(other, size) for other in {0, *levels} if other + size <= capacity)
-        assert bool(windows.place(Piece(0, size, 0, np.zeros(size)))) == (level + size == capacity)
+        assert bool(windows.place(Piece(0, 0, size, 0, np.zeros(size)))) == (level + size == capacity)
         levels = list((Counter(levels) - Counter([level]) + Counter([level + size]) - Counter([capacity])).elements())
     assert windows.count == len(levels) < 30
 
@@ -90,4 +90,5 @@ def test_odd_texts_can_be_read_back_from_the_sequences(harsh_spark, top_up):
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, rows, ids):
     docs = documents(spark, [(None, None), *[(1, "")] * (rows - 1)], partitions=1)
     [sequence] = pack(docs, DEFINITION, capacity=6, pad_id=9).collect()
-    assert (sequence.n_tokens, len(sequence.pieces), np.frombuffer(sequence.ids, "<u4").tolist()) == (rows, rows, ids)
+    assert sequence.n_tokens == len({piece.row_id for piece in sequence.pieces}) == rows
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids

@@ -8,7 +8,7 @@ mix is kept, and a repeated task gives the same sequences if it gets the same ro
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.tokenizing import Encoder
 
 ID_BYTES = 4
-_PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
+_PIECE_FIELDS = ("doc_id", "row_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = "sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{}>>".format(
     ", ".join(f"{field}: bigint" for field in _PIECE_FIELDS)
 )
@@ -31,6 +31,7 @@ class Piece(NamedTuple):
     """The ids of a document from ``start`` on."""
 
     doc_id: int | None
+    row_id: int
     doc_tokens: int
     start: int
     ids: np.ndarray
@@ -113,15 +114,15 @@ def pack(
     it only documents longer than a window are ever cut.
 
     Every document ends in ``end_id``, so a null or empty text is one token. Every row is packed, also one whose id is
-    null or repeated. An empty table gives no sequences.
+    null or repeated; a piece's ``row_id`` tells such rows apart. An empty table gives no sequences.
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be positive")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack_partition(batches):
-        documents = _tokenized(batches, Encoder(definition.value), end_id)
         next_id = TaskContext.get().partitionId() << 32
+        documents = _tokenized(batches, Encoder(definition.value), end_id, row_ids=count(next_id))
         for windows in batched(_filled_windows(documents, capacity, top_up, max_open), max((1 << 20) // capacity, 1)):
             yield _sequences(windows, next_id, capacity, pad_id)
             next_id += len(windows)
@@ -136,13 +137,15 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.selectExpr("sequence_id", *_PIECE_FIELDS, own_ids)
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
+def _tokenized(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, row_ids: Iterator[int]
+) -> Iterator[Piece]:
     for part in slices(batches, 4 << 20):
         ids, offsets = encoder.encode(part["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         offsets = (offsets + np.arange(len(offsets))).tolist()
         for doc_id, start, end in zip(part["doc_id"].to_pylist(), offsets, offsets[1:]):
-            yield Piece(doc_id, end - start, 0, ids[start:end])
+            yield Piece(doc_id, next(row_ids), end - start, 0, ids[start:end])
 
 
 def _filled_windows(documents: Iterable[Piece], capacity: int, top_up: bool, max_open: int) -> Iterator[list[Piece]]:
@@ -165,7 +168,7 @@ def _sequences(windows: tuple[list[Piece], ...], first_id: int, capacity: int, p
     for window in windows:
         filled = 0
         for piece in window:
-            pieces.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, filled))
+            pieces.append((piece.doc_id, piece.row_id, piece.start, len(piece.ids), piece.doc_tokens, filled))
             filled += len(piece.ids)
         gap = 0 if filled.bit_count() == 1 else capacity - filled
         contents.append(np.concatenate([*(piece.ids for piece in window), padding[:gap]], dtype="<u4").tobytes())

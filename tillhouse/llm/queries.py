@@ -106,7 +106,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Pack the documents, and list the pieces with a checksum of the ids that the sequences hold for them."""
     pieces = packed_pieces(pack(docs, read_tokenizer(TOKENIZER, tokenizer_dir), capacity=1024, end_id=0))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset",
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id",
     )
 
 
