@@ -159,8 +159,10 @@ def test_exported_records_read_back_as_the_rows_they_were(spark, run, stored, od
     run("customer_data_export")
     orders = read_raw(spark, odd_data, "placed_orders")
     records = stored("customer_export").where("table_name = 'placed_orders'")
-    theirs = orders.join(records, "customer_id", "left_semi").select(*orders.columns).distinct()
-    assert_same(records.select(F.from_json("record", orders.schema).alias("row")).select("row.*"), theirs)
+    read_back = records.select(F.from_json("record", orders.schema).alias("row")).select("row.*").distinct()
+    theirs = orders.join(read_raw(spark, odd_data, "export_requests"), "customer_id", "left_semi")
+    assert_same(read_back.where("customer_id IS NOT NULL"), theirs.select(*orders.columns).distinct())
+    assert read_back.subtract(orders).isEmpty()
 
 
 def test_an_export_follows_a_customers_orders_into_tables_that_do_not_name_them(spark, tmp_path):
