@@ -94,7 +94,7 @@ def test_later_batches_neither_read_nor_rewrite_untouched_partitions(spark, name
 
     deliver(tmp_path, "placed_orders", [])
     happen(0, "old")
-    first_partitions = {file.parent for file in tmp_path.glob("out/*/*/[mb]*=*/part-*")}
+    first_partitions = {file.parent for file in tmp_path.glob("out/*/*/[bdm]*=*/part-*")}
     happen(40, "new")
     with unreadable(file for partition in first_partitions for file in partition.glob("part-*")):
         for number in (41, 42):

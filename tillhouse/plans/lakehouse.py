@@ -47,13 +47,19 @@ def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def lakehouse_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, database: str | None = "tillhouse_gold"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grain: str | None = None,
+    database: str | None = "tillhouse_gold",
 ) -> DataFrame:
     """Replace four silver and eight gold tables, name the gold ones in a database, and count them all."""
+    # A run into scratch must not take over the names of a real lake.
     if database and not out_dir:
         database += "_trial"
     lake, bronze = output_folder(spark, out_dir), read_raw(spark, data_dir, "bronze_events")
-    return refresh.refresh_lakehouse(spark, bronze, f"{lake}/silver", f"{lake}/gold", database=database)
+    return refresh.refresh_lakehouse(spark, bronze, f"{lake}/silver", f"{lake}/gold", grain=grain, database=database)
 
 
 def silver_incremental_load(

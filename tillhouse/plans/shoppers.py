@@ -10,7 +10,7 @@ from tillhouse.jobs import selling
 from tillhouse.operators import behaviour, carts, monitoring
 from tillhouse.plans.common import NOW, output_folder, raw_tables
 from tillhouse.sources.readers import read_raw, stream_raw
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import DEFAULT_BUCKETS, Table
 from tillhouse.streaming import monitors
 from tillhouse.streaming.cart_alerts import CartAlerts
 from tillhouse.streaming.runtime import run_to_end
@@ -113,8 +113,11 @@ def conversion_funnel_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return monitors.read_monitor(spark, folder)
 
 
-def running_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def running_metrics_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring the order counts and revenue per day, customer and product up to date."""
     folder = f"{output_folder(spark, out_dir)}/running_metrics"
-    run_to_end(monitors.start_running_metrics(stream_raw(spark, data_dir, "placed_orders"), folder, interval=None))
+    orders = stream_raw(spark, data_dir, "placed_orders")
+    run_to_end(monitors.start_running_metrics(orders, folder, buckets=buckets, interval=None))
     return monitors.read_monitor(spark, folder)

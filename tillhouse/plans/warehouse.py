@@ -11,6 +11,7 @@ from tillhouse.operators import allocation, catalog, keyed, reservations, silver
 from tillhouse.plans.common import CATALOG_EXPORT, NOW, cleaned, output_folder, raw_tables
 from tillhouse.sources.readers import read_raw, stream_raw
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import DEFAULT_BUCKETS
 from tillhouse.streaming import consumers, stock_alerts
 from tillhouse.streaming.runtime import run_to_end
 
@@ -76,11 +77,13 @@ def stock_status(spark: SparkSession, data_dir: str, *, level: str | None = None
     return stock.stock_status(read_raw(spark, data_dir, "inventory_items"), level=level, name=name)
 
 
-def low_stock_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def low_stock_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Raise an alert whenever available stock falls to its reorder level, clear it on recovery, and list the alerts."""
     folder = f"{output_folder(spark, out_dir)}/stock_alerts"
     movements, inventory = stream_raw(spark, data_dir, "stock_movements"), read_raw(spark, data_dir, "inventory_items")
-    run_to_end(stock_alerts.start_stock_alerts(movements, inventory, folder, interval=None))
+    run_to_end(stock_alerts.start_stock_alerts(movements, inventory, folder, buckets=buckets, interval=None))
     return stock_alerts.read_stock_alerts(spark, folder)
 
 
@@ -127,10 +130,13 @@ def catalog_merge(
     return warehouse.merge_catalog(products, batch, output_folder(spark, out_dir))
 
 
-def catalog_replica_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_replica_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring a service's copy of the catalog up to date from the stream of product changes."""
     folder = f"{output_folder(spark, out_dir)}/catalog_replica"
-    run_to_end(consumers.start_replica(stream_raw(spark, data_dir, "product_changes"), folder, interval=None))
+    changes = stream_raw(spark, data_dir, "product_changes")
+    run_to_end(consumers.start_replica(changes, folder, buckets=buckets, interval=None))
     return consumers.read_replica(spark, folder)
 
 

@@ -17,14 +17,14 @@ from tillhouse.functions.times import shifted, utc_period
 from tillhouse.operators.carts import ABANDONED_AFTER, with_following_orders
 from tillhouse.operators.frames import stacked
 from tillhouse.sources.readers import small_frame
-from tillhouse.sources.tables import DEFAULT_GRAIN, Partitioning, Table, by_period
+from tillhouse.sources.tables import Partitioning, Table, by_period
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, start_batches
 
 
 class CartAlerts:
     """The table ``alerts`` in a folder, with the events, the clock and the checkpoint behind it."""
 
-    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = ABANDONED_AFTER, grain: str = DEFAULT_GRAIN):
+    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = ABANDONED_AFTER, grain: str = "day"):
         if not timedelta(0) < wait <= timedelta(days=1):
             raise ValueError("the wait must be positive and at most a day")
         self._spark, self._folder, self._wait, self._grain = spark, folder, wait, grain

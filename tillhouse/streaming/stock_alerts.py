@@ -16,7 +16,7 @@ from tillhouse.operators import stock
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.keyed import join_by_key, lookup_by_keys
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import DEFAULT_BUCKETS, DEFAULT_GRAIN, Table, by_bucket, by_period
+from tillhouse.sources.tables import DEFAULT_BUCKETS, Table, by_bucket, by_period
 from tillhouse.streaming.runtime import DEFAULT_INTERVAL, start_batches
 
 
@@ -25,7 +25,7 @@ def start_stock_alerts(
     inventory: DataFrame,
     folder: str,
     *,
-    grain: str = DEFAULT_GRAIN,
+    grain: str = "day",
     buckets: int = DEFAULT_BUCKETS,
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
