@@ -28,6 +28,8 @@ LAYOUTS = {
         {BODY}</div><div class="sidebar"><p>{OTHER}</div></div><form><p>{OTHER}<button>Send</button></form>""",
     "nameless": f"""<div class="q">{LINKS}</div><div class="w">{BRIEF}</div><div class="e">{TITLE}<div class="r">{BODY}
         </div></div><div class="t">{f'<div class="y"><p>{prose(5, 30)}</div>' * 4}</div><div class="u">{BRIEF}</div>""",
+    "site name first": f"""<div class="q"><h1>Site</h1>{BRIEF}</div><div class="e"><h2>The title</h2>{BODY}</div>
+        <div class="t"><h2>Readers say</h2>{f'<div class="y"><p>{OTHER}</div>' * 9}</div>""",
     "table": f"<form><table><tr><td class=l>{LINKS}<td class=m>{TITLE}{BODY}<tr><td class=b>{BRIEF}</table></form>",
     "flat": f"{LINKS}{TITLE}{BODY}<div>{BRIEF}</div>",
 }

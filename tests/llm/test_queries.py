@@ -14,6 +14,7 @@ WITH_SQL = [
     (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
     (queries.url_verdicts, queries_sql.URL_RULE_MATCHES),
 ]
+# Addresses made up for the test.
 ODD_URLS = [
     None, "", "example.net/en/", "HTTP://WWW.Example.NET/en/A?x=/de/#y", "http://example.net", "http://ÉX.net/É",
     "x?y://org/fr/a://b", "http://notexample.net/en/", "http://planet/", "http://a.net:80/", "://", "a://b\n.org/fr/\n",

@@ -103,7 +103,9 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """The fused score of each eligible path. Parents come before their children."""
     eligible = [path for path in paths if path.is_eligible]
     has_article = any(path.in_article for path in eligible)
-    headlines = sorted((path for path in eligible if path.tag == "h1"), key=lambda path: not path.in_article)[:1]
+    headlines = _headline(paths, [
+        path for path in eligible if path.tag == "h1" or (path.tag == "h2" and path.in_article == has_article)
+    ])
     nearness = _smoothed(paths, dict.fromkeys(headlines, 1.0))
     outside = _OUTSIDE_ARTICLE if all(path.in_article for path in headlines) else _OUTSIDE_WITH_HEADLINE
     weights = {
@@ -118,6 +120,15 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     return scores | {path: min(scores[path] / _THROUGH_BOX, max(scores.values())) for path in headlines}
 
 
+def _headline(paths: list[_Path], headings: list[_Path]) -> list[_Path]:
+    """The heading, if any, with the most text beside it. One in an article wins, and an ``h1`` may be a box away."""
+    if len(headings) < 2:
+        return headings
+    beside = _smoothed(paths, {path: path.chars / math.sqrt(path.blocks) for path in paths if path.is_eligible})
+    reach = {"h1": 1 / _THROUGH_BOX, "h2": _THROUGH_SECTION}
+    return [max(headings, key=lambda path: (path.in_article, beside[path] * reach[path.tag]))]
+
+
 def _is_mostly_links(link_chars: int, chars: int) -> bool:
     return 3 * link_chars > 2 * chars
 
