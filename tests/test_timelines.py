@@ -50,8 +50,10 @@ def test_a_storm_of_copies_is_combined_before_the_shuffle_by_key(spark, rows, mo
     assert tuple(numbered.where("key = 'hot'").selectExpr("count(DISTINCT n)", "max(n)").first()) == (2001, 2001)
 
 
-def test_the_number_of_slices_is_bounded(rows, monkeypatch):
+@pytest.mark.parametrize("partitions", ["8", "2000"])
+def test_the_number_of_slices_is_bounded(spark, rows, monkeypatch, partitions):
     monkeypatch.setattr("tillhouse.operators.timelines.MAX_CUTS", 30)
-    timelines = Timelines.of(rows, [], ORDER, rows_per_slice=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        timelines = Timelines.of(rows, [], ORDER, rows_per_slice=1)
     assert timelines.sliced.select(SLICE).distinct().count() <= 31
     assert timelines.numbered("n").rows.selectExpr("count(DISTINCT n) = max(n)").first()[0]

@@ -23,6 +23,9 @@ SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 50_000
 
+# On a large cluster this many tasks trim the sample first, which bounds what the one that merges it gets.
+_TRIMMING_TASKS = 32
+
 # The number of a row's slice within its hot key; null for rows of other keys.
 SLICE = "_slice"
 
@@ -160,8 +163,11 @@ def _as_struct(expressions: Sequence[str]) -> str:
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The sampled places of every key that the sample hit more than once."""
     places = rows.select(*named(_key=_as_struct(keys), place=_as_struct(order)))
+    sample = places.sample(fraction=1 / rows_per_slice, seed=1)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _TRIMMING_TASKS:
+        sample = sample.repartition(_TRIMMING_TASKS)
     # A full sample is trimmed at random. Trimming by a hash would keep or lose all copies of a row together.
-    sample = places.sample(fraction=1 / rows_per_slice, seed=1).orderBy(F.rand(seed=2**40)).limit(MAX_CUTS)
+    sample = sample.orderBy(F.rand(seed=2**40)).limit(MAX_CUTS)
     hits = sample.groupBy("_key").agg(*named(_cuts="array_sort(collect_set(place))", hits="count(*)"))
     return hits.where("hits > 1").selectExpr("_key", "_cuts", "hits > size(_cuts) AS has_copies")
 
