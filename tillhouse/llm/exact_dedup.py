@@ -5,7 +5,8 @@ the SHA-256 of the whole text. The groups that survive a step reach the next as
 neither hashed in full nor shuffled. All counting is combined before the shuffle.
 
 A null text is empty, and empty texts are copies of each other. Every row counts, so a repeated row is a copy. A null
-id is lower than any other.
+id is lower than any other. Texts of any length are compared whole, other columns play no part whatever their names, and
+an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame

@@ -67,7 +67,9 @@ def extract_main_text(pages: DataFrame, *, threshold: float = THRESHOLD) -> Data
     """For each row: ``page_id``, ``url``, the main ``text`` of its whole ``html`` and that text's ``n_chars``.
 
     Blocks are joined by line breaks. A null or empty page, or one that is all furniture, gives an empty text. Each row
-    is handled by itself, without a shuffle, so null and repeated ids and addresses simply pass through.
+    is handled by itself, without a shuffle, so null and repeated ids and addresses simply pass through. Paths that
+    tie are selected together. Pages may be of any length, other columns are ignored whatever their names, and an empty
+    table gives no rows.
     """
     def extract(batches):
         for part in slices(batches, column="html"):

@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, the likeliest language of its whole text as ``lang_pred``, and its posterior ``score``.
 
     A null text, one without letters, and any text if the model knows no language, is ``und`` with score 0. A tie goes
-    to the language that sorts first. Each row is scored by itself, whatever its id.
+    to the language that sorts first. Each row is scored by itself, whatever its id or length. Other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     bits = model.log_likelihoods.shape[1].bit_length() - 1
     matrix = docs.sparkSession.sparkContext.broadcast(np.pad(model.log_likelihoods, ((0, 0), (0, 1))))

@@ -7,7 +7,8 @@ a few blocks of the target proportions, and the whole of it meets every target t
 
 Only SQL runs, on ids and sizes. Results depend on the seed but not on how the input is partitioned. A null source is a
 source like any other. A null or empty text has size 0 and is never taken. Every row counts towards its source; rows
-that share an id, or have none, are taken to be copies of each other.
+that share an id, or have none, are taken to be copies of each other. Ties in the shuffle go to the smaller id, and a
+long text simply spans many blocks. Other columns play no part whatever their names, and an empty table gives no rows.
 """
 
 from collections.abc import Mapping

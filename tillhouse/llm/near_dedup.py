@@ -11,7 +11,9 @@ has already connected, and returns fewer links than it got documents.
    cover all remaining pairs, except those inside its largest component. So no bucket is capped.
 
 A text without words, or a null one, is linked with nothing. So is a row without an id, which is kept and has a null
-component. Rows that share an id are taken to be copies: each is reported, and they stay or go together.
+component. Rows that share an id are taken to be copies: each is reported, and they stay or go together. A pair exactly
+at the threshold is linked. Texts of any length are shingled whole, other columns play no part whatever their names, and
+an empty table gives no rows.
 """
 
 from collections.abc import Iterable, Iterator

@@ -4,7 +4,9 @@ Texts are measured once, and each rule that a document fails sets one bit. Polic
 trying another policy, or asking what a rule contributes, reads the ledger and never the texts. Everything is a SQL
 expression on one row; building the ledger needs no shuffle.
 
-Every row is judged by itself, whatever its id. A null or empty text has no words and fails ``too_few_words``.
+Every row is judged by itself, whatever its id. A null or empty text has no words and fails ``too_few_words``. A
+measurement exactly at a limit passes. Texts of any length are measured whole, other columns play no part whatever their
+names, and an empty table gives no rows.
 """
 
 from collections.abc import Iterable, Sequence

@@ -56,7 +56,8 @@ def remove_repeated_passages(
     ``bucket_bytes`` of text; like ``minimiser_words``, that changes only how the work is divided.
 
     A null text is empty. A row without an id has no place in the order: it loses nothing and is earlier than nothing.
-    Rows that share an id are taken to be copies: none is earlier than another, and all lose the same positions.
+    Rows that share an id are taken to be copies: none is earlier than another, and all lose the same positions. Texts
+    of any length are read whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if min(window_words, minimiser_words, bucket_bytes) < 1:
         raise ValueError("all sizes must be positive")

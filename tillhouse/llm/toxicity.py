@@ -110,7 +110,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, the ``margin`` of the worst sentence of its whole text, and a ``score`` from 0 to 1.
 
-    A null text, or one without letters, scores as an empty sentence. Each row is scored by itself, whatever its id.
+    A null text, or one without letters, scores as an empty sentence. Each row is scored by itself, whatever its id,
+    so equal texts tie. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     def score(batches):
         kernel = SubsequenceKernel(model.landmarks, model.decay, model.power)
