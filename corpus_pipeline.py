@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all documents that the one before it kept. All but the last return rows of their input unchanged, with
-whatever columns those have. No stage fails on an empty table.
+whatever columns those have and whatever their names. Texts of any length are handled whole, and an empty table gives an
+empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the standard policy rejects, which include null and empty texts."""
+    """Drop the rows that the standard policy rejects, which include null and empty texts. Ids play no part."""
     return quality.drop_rejected(docs, quality.STANDARD)
 
 
@@ -26,12 +27,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles. Rows without words or id stay."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles.
+
+    Rows without words or without an id stay, and rows that repeat an id stay or go together.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by weight. A document comes up to twice, under its own id, and never without words."""
+    """Interleave the sources by weight. A document comes up to twice, under its own id, and never without words.
+
+    A null source is a source of its own, and rows with the same id, or with none, count as copies of one of them.
+    """
     return training_mix(docs).documents(docs)
 
 
