@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import SPACE, Memo, flat_bytes, offsets_of, python_strings, strings_at
 
-_PARTS_PER_CALL = 256
+_PARTS_PER_TEXT = 128
+_TEXTS_PER_CALL = 64
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -21,8 +23,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A byte-level tokenizer never joins a space to a visible character before it. With such a tokenizer, texts are cut
-    at those places and each distinct part is tokenized once, which is several times faster.
+    A byte-level tokenizer never joins white space to a visible character before it. With such a tokenizer, texts are
+    cut at those places and each distinct part is tokenized once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -39,11 +41,7 @@ class Encoder:
             ids = pa.array(lists, pa.large_list(pa.uint32()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = flat_bytes(pa.array(python_strings(texts), pa.large_string()))
-        ends_visible = (data > SPACE) & (data < 0x7F)
-        # No white space lies among the two-byte characters from U+00C0 on.
-        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == SPACE) & ends_visible[:-1]
+        is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = strings_at(data, cuts).dictionary_encode()
@@ -51,13 +49,25 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        strings, found = python_strings(parts), []
-        for start in range(0, len(strings), _PARTS_PER_CALL):
-            some = [strings[start:start + _PARTS_PER_CALL]]
-            found += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        """Parts are tokenized end to end wherever that is safe, and told apart again by the bytes of their tokens."""
+        data, offsets = flat_bytes(parts)
+        breaks = np.union1d(offsets[::_PARTS_PER_TEXT], offsets[~_safe_cuts(data)[offsets]])
+        found = []
+        for texts in batched(python_strings(strings_at(data, breaks)), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                found += encoding.ids
         ids = np.array(found, np.uint32)
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(parts)[1])
-        return pa.LargeListArray.from_arrays(firsts, ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between two bytes, and both ends, whether a space or line break follows a visible character."""
+    ends_visible = (data > SPACE) & (data < 0x7F)
+    # No white space lies among the two-byte characters from U+00C0 on.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = ((data[1:] == SPACE) | (data[1:] == ord("\n"))) & ends_visible[:-1]
+    return is_safe
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -65,7 +75,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     splitter, added, model = definition["pre_tokenizer"] or {}, definition["added_tokens"], definition["model"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-    spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    spans_spaces = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     if not is_byte_level or model.get("type") != "BPE" or definition["normalizer"] or marks_words or spans_spaces:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
