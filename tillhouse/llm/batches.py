@@ -24,6 +24,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: str =
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES, dtype=np.int64)
         for start, end in pairwise([*run_starts(ends // size), len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would otherwise keep what a part needed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ are closed by a perfect fit. Each input partition is packed online as it is read
 mix is kept, and a repeated task gives the same sequences if it gets the same rows in the same order, as from files.
 """
 
+import os
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import batched, count
@@ -121,6 +122,8 @@ def pack(
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack_partition(batches):
+        # A task has one core, and each further thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         next_id = TaskContext.get().partitionId() << 32
         documents = _tokenized(batches, Encoder(definition.value), end_id, row_ids=count(next_id))
         for windows in batched(_filled_windows(documents, capacity, top_up, max_open), max((1 << 20) // capacity, 1)):
