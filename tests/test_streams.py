@@ -140,13 +140,13 @@ def test_facts_are_stored_while_forwarding_fails_and_forwarded_once_afterwards(s
 
     for piece in range(2):
         deliver_piece(data, odd_rows, piece)
-        facts = consumers.start_capture(stream_raw(spark, data, "bus_messages"), folder, interval=None).run_to_end()
-        if piece == 0:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        with monkeypatch.context() as patch:
+            if piece == 0:
                 patch.setattr(consumers, "encode_envelopes", refuse)
-                consumers.start_forwarding(facts, folder, interval=None).run_to_end()
+            assert not PLANS["capture_facts_stream"](spark, data, str(tmp_path)).isEmpty()
+        assert Table(spark, folder, "envelopes").exists == (piece == 1)
 
-    forwarded = consumers.start_forwarding(facts, folder, interval=None).run_to_end().read("envelopes")
+    forwarded = spark.read.parquet(f"{folder}/envelopes")
     assert list(json.loads(forwarded.first().body)) == ["EventType", "Timestamp", "Data"]
     decoded = typed_events(forwarded.selectExpr("body", "0 AS partition_id", "message_id AS sequence_number"))
     for event_type in FACT_TYPES:

@@ -1,5 +1,6 @@
 """Taking messages in, and watching that it works."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -21,15 +22,23 @@ from tillhouse.sources.tables import Table
 from tillhouse.streaming import consumers, ingest
 from tillhouse.streaming.runtime import Appends, run_to_end
 
+log = logging.getLogger(__name__)
+
 # The enqueue times at which the event log is cut into successive loads.
 LOG_LOAD_ENDS = (datetime(2026, 4, 4, tzinfo=UTC),)
 
 
-def capture_facts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def capture_facts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, forward: bool = True
+) -> DataFrame:
     """Capture the bus as four fact tables, forward the facts as JSON envelopes, and list the facts."""
     folder = f"{output_folder(spark, out_dir)}/facts"
     facts = consumers.start_capture(stream_raw(spark, data_dir, "bus_messages"), folder, interval=None).run_to_end()
-    consumers.start_forwarding(facts, folder, interval=None).run_to_end()
+    if forward:
+        try:
+            consumers.start_forwarding(facts, folder, interval=None).run_to_end()
+        except Exception:
+            log.exception("the facts are stored but were not all forwarded; the next run catches up")
     return _all_types(facts).selectExpr(
         "message_id", "event_type", "event_timestamp", "order_id", "customer_id", "payment_id", "product_id",
         "coalesce(total_amount, amount, price) AS amount", "status", "item_count", "payment_method", "name",
