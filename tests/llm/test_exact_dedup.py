@@ -1,5 +1,7 @@
 """Exact de-duplication."""
 
+from hashlib import sha256
+
 import pytest
 
 from tests.helpers import assert_same, tuples
@@ -33,6 +35,12 @@ def test_repeated_rows_are_copies_and_a_null_id_is_lowest(spark):
     assert_same(drop_exact_duplicates(cluttered(docs)), cluttered(documents(spark, [(1, "a"), (None, "bb"), (3, "")])))
 
 
+def test_rows_that_share_an_id_or_have_none_get_the_digest_of_their_own_text(spark):
+    rows = [(None, "a"), (None, "bb"), (1, "ccc"), (1, "éé"), (2, "éé"), (3, None)]
+    found = exact_duplicates(cluttered(documents(spark, rows)), with_sha256=True).select("doc_id", "text_sha256")
+    assert_same(found, [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in rows])
+
+
 def test_texts_can_be_compared_in_a_normal_form_and_stay_unchanged(spark):
     docs = documents(spark, [(1, "Tea"), (2, " TEA "), (3, "teas")])
     kept = drop_exact_duplicates(docs, normalised="lower(trim(text))")

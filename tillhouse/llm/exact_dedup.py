@@ -11,58 +11,64 @@ an empty table gives no rows.
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import first_label, named
 from tillhouse.llm.corpus import texts_of, wrapped
 from tillhouse.llm.skew import SIEVE_BITS, Sieve, with_group_totals
 from tillhouse.sources.scratch import materialize
 
 PREFIX_CHARS = 128
 
+_DIGEST = "unhex(sha2(content, 256))"
+
 
 def exact_duplicates(
-    docs: DataFrame, *, normalised: str = "text", prefix_chars: int = PREFIX_CHARS, sieve_bits: int = SIEVE_BITS
+    docs: DataFrame,
+    *,
+    normalised: str = "text",
+    with_sha256: bool = False,
+    prefix_chars: int = PREFIX_CHARS,
+    sieve_bits: int = SIEVE_BITS,
 ) -> DataFrame:
     """For each row: ``doc_id``, the largest id with the same text as ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are compared by the expression ``normalised``, such as ``lower(text)``. ``settled_by`` names the last step
     that the row needed: ``length``, ``prefix`` or ``content``. All rows that carry ``keep_id`` are reported as kept.
+    ``with_sha256`` adds each row's ``text_sha256``; rows settled early are then hashed too, but still not shuffled.
     """
-    outlined = _outlined(texts_of(docs), normalised, prefix_chars)
-    outlines, survivors = _refine(outlined, sieve_bits)
-    _, unique = survivors.split(outlines)
-    suspects, _ = survivors.split(outlined)
-    hashed = materialize(suspects.selectExpr("doc_id", "unhex(sha2(content, 256)) AS digest"))
-    grouped = with_group_totals(hashed, ["digest"], keep_id="max(doc_id)", group_size="sum(1L)")
-    settled = grouped.selectExpr("doc_id", "keep_id", "group_size", "'content' AS settled_by").union(
-        unique.selectExpr("doc_id", "doc_id", "1L", "if(shares_length, 'prefix', 'length')")
+    refined = _refined(texts_of(docs), normalised, prefix_chars, sieve_bits)
+    hashed = materialize(refined.select("doc_id", *named(
+        digest=_DIGEST if with_sha256 else f"if(shares_prefix, {_DIGEST}, NULL)",
+        settled_by=first_label({"content": "shares_prefix", "prefix": "shares_length"}, "length"),
+    )))
+    suspects, unique = hashed.where("settled_by = 'content'"), hashed.where("settled_by != 'content'")
+    settled = with_group_totals(suspects, ["digest"], keep_id="max(doc_id)", group_size="sum(1L)").unionByName(
+        unique.select("*", *named(keep_id="doc_id", group_size="1L"))
     )
-    return settled.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "settled_by")
+    digests = ["lower(hex(digest)) AS text_sha256"] if with_sha256 else []
+    return settled.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", *digests, "settled_by")
 
 
 def drop_exact_duplicates(
     docs: DataFrame, *, normalised: str = "text", prefix_chars: int = PREFIX_CHARS, sieve_bits: int = SIEVE_BITS
 ) -> DataFrame:
     """One unchanged row for each text: the one with the largest id, or any one of several that have it."""
-    outlined = _outlined(wrapped(docs), normalised, prefix_chars)
-    _, survivors = _refine(outlined, sieve_bits)
-    suspects, unique = survivors.split(outlined)
-    by_content = suspects.groupBy(*named(digest="unhex(sha2(content, 256))"))
+    refined = _refined(wrapped(docs), normalised, prefix_chars, sieve_bits)
+    by_content = refined.where("shares_prefix").groupBy(*named(digest=_DIGEST))
     winners = by_content.agg(*named(original="max_by(original, struct(doc_id))"))
-    return unique.select("original.*").union(winners.select("original.*"))
+    return refined.where("NOT shares_prefix").select("original.*").union(winners.select("original.*"))
 
 
-def _outlined(texts: DataFrame, normalised: str, prefix_chars: int) -> DataFrame:
+def _refined(texts: DataFrame, normalised: str, prefix_chars: int, sieve_bits: int) -> DataFrame:
+    """Each row with its ``content`` and the outcomes of the first two steps: ``shares_length``, ``shares_prefix``."""
     contents = texts.select("*", *named(content=f"coalesce({normalised}, '')"))
-    return contents.select("*", *named(
+    outlined = contents.select("*", *named(
         length="octet_length(content)", prefix_hash=f"xxhash64(left(content, {prefix_chars}))",
     ))
-
-
-def _refine(outlined: DataFrame, sieve_bits: int) -> tuple[DataFrame, Sieve]:
-    """Each row's outline with the outcome of the first step, and the outlines that survive the second."""
-    outlines = materialize(outlined.select("doc_id", "length", "prefix_hash"))
-    outlines = Sieve(_shared(outlines, "length"), sieve_bits).mark(outlines, "shares_length")
-    return outlines, Sieve(_shared(outlines.where("shares_length"), "length", "prefix_hash"), sieve_bits)
+    outlines = materialize(outlined.select("length", "prefix_hash"))
+    lengths = Sieve(_shared(outlines, "length"), sieve_bits)
+    survivors, _ = lengths.split(outlines)
+    prefixes = Sieve(_shared(survivors, "length", "prefix_hash"), sieve_bits)
+    return prefixes.mark(lengths.mark(outlined, "shares_length"), "shares_prefix")
 
 
 def _shared(outlines: DataFrame, *keys: str) -> DataFrame:

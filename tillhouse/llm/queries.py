@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import quality
-from tillhouse.llm.corpus import read_table, texts_of
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.html_text import extract_main_text
 from tillhouse.llm.language_id import fit_language_model, identify_languages
@@ -51,12 +51,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of identical texts, with the text's SHA-256 for use outside this corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = texts_of(docs).selectExpr("struct(doc_id) AS identity", "sha2(text, 256) AS text_sha256")
-    groups = exact_duplicates(docs).selectExpr("*", "struct(doc_id) AS identity")
-    return groups.join(digests.dropDuplicates(["identity"]), "identity").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256", "settled_by",
-    )
+    return exact_duplicates(read_table(spark, data_dir, "documents"), with_sha256=True)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
