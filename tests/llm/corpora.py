@@ -18,7 +18,8 @@ SAMPLE = sample_data("sf0.01")
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "original", "kept", "size", "length", "salt", "words", "lines", "n_words", "failed_bits", "content", "digest",
-    "sieved", "sieve_word", "component", "origin", "identity", "slot", "position", "score", "spans", "odd.name",
+    "sieved", "sieve_word", "component", "origin", "identity", "slot", "position", "score", "spans", "text_hash",
+    "shares_prefix", "odd.name",
 )
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()

@@ -79,3 +79,13 @@ def test_exhausted_sources_shorten_the_mix_and_rows_come_back_whole(spark):
     docs = cluttered(documents(spark, rows))
     mixed = plan_mix(docs, {"x": 1, None: 1}, volume=10, max_epochs=2).documents(docs)
     assert_same(mixed, cluttered(documents(spark, rows[:3] * 2)))
+
+
+def test_different_rows_that_share_an_id_or_have_none_stay_apart(spark):
+    rows = [(None, "a", "x"), (None, "b c", "x"), (None, "a", "y"), (1, "d e f", "x"), (1, "g h i j", "x")]
+    docs = cluttered(documents(spark, rows))
+    mix = plan_mix(docs, {"x": 1, "y": 1}, volume=2, max_epochs=2)
+    assert_same(mix.documents(docs), cluttered(documents(spark, rows * 2)))
+    assert_same(mix.usage().select("doc_id", "source", "size", "taken"), [
+        (None, "x", 1, 2), (None, "x", 2, 4), (None, "y", 1, 2), (1, "x", 3, 6), (1, "x", 4, 8),
+    ])

@@ -24,6 +24,6 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(CAST(text AS string), '') AS text", *more)
 
 
-def wrapped(docs: DataFrame) -> DataFrame:
+def wrapped(docs: DataFrame, *more: str) -> DataFrame:
     """``texts_of`` with the whole input row in the struct ``original``; selecting ``original.*`` restores it."""
-    return texts_of(docs, "struct(*) AS original")
+    return texts_of(docs, "struct(*) AS original", *more)

@@ -6,9 +6,10 @@ der Corput point falls, and a source's ``k``-th slot gets its ``k``-th block. An
 a few blocks of the target proportions, and the whole of it meets every target to the word.
 
 Only SQL runs, on ids and sizes. Results depend on the seed but not on how the input is partitioned. A null source is a
-source like any other. A null or empty text has size 0 and is never taken. Every row counts towards its source; rows
-that share an id, or have none, are taken to be copies of each other. Ties in the shuffle go to the smaller id, and a
-long text simply spans many blocks. Other columns play no part whatever their names, and an empty table gives no rows.
+source like any other. A null or empty text has size 0 and is never taken. Every row counts towards its source. Ids may
+be null or repeated: only rows with the same id, source and text are copies of each other. Ties in the shuffle go to the
+smaller id, and a long text simply spans many blocks. Other columns play no part whatever their names, and an empty
+table gives no rows.
 """
 
 from collections.abc import Mapping
@@ -23,6 +24,9 @@ from tillhouse.sources.scratch import materialize
 # A source is shuffled and numbered in this many independent piles, so that no task has to sort all of it.
 PILES = 1024
 
+_IDENTITY = "struct(doc_id, origin, text_hash) AS identity"
+_ORIGIN_AND_HASH = ("struct(CAST(source AS string) AS source) AS origin", "xxhash64(CAST(text AS string)) AS text_hash")
+
 
 class Mix(NamedTuple):
     """A planned mix. ``origin``, in its tables, is the source inside a struct, so that a null source joins too."""
@@ -38,28 +42,23 @@ class Mix(NamedTuple):
 
         Slots give the order of the blocks; their numbers have gaps.
         """
-        words = self.block_words
-        blocks = f"explode(sequence(position DIV {words}, (position + taken - 1) DIV {words})) AS block"
-        spans = self.draws.selectExpr("*", blocks).select("*", *named(
-            low=f"greatest(position, block * {words})", high=f"least(position + taken, (block + 1) * {words})",
-        ))
-        return spans.join(self.schedule, ["origin", "block"]).selectExpr(
-            "slot", f"low % {words} AS offset", "origin.source", "doc_id", "epoch", "low - position AS start",
-            "high - low AS length",
+        return self._spans().selectExpr(
+            "slot", f"low % {self.block_words} AS offset", "origin.source", "doc_id", "epoch",
+            "low - position AS start", "high - low AS length",
         )
 
     def usage(self) -> DataFrame:
         """For each document: its ``size``, its source's size and ``target``, and the words ``taken``, with repeats.
 
-        Rows with the same id and source are added up.
+        Copies of a row are added up.
         """
         offered = self.sizes.join(self.piles, ["origin", "pile"]).selectExpr(
-            "doc_id", "origin.source", "size", "source_size", "target", "0L AS length",
+            _IDENTITY, "size", "source_size", "target", "0L AS length",
         )
-        both = offered.unionByName(self.pieces().select("doc_id", "source", "length"), allowMissingColumns=True)
+        used = self._spans().selectExpr(_IDENTITY, "high - low AS length")
         totals = named(size="sum(size)", source_size="max(source_size)", target="max(target)", taken="sum(length)")
-        by_document = both.groupBy("doc_id", "source").agg(*totals)
-        return by_document.select("doc_id", "size", "source_size", "target", "taken", "source")
+        by_document = offered.unionByName(used, allowMissingColumns=True).groupBy("identity").agg(*totals)
+        return by_document.select("identity.doc_id", "size", "source_size", "target", "taken", "identity.origin.source")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The unchanged rows of the planned ``docs`` in the order of the mix, once for each epoch that takes them.
@@ -67,12 +66,21 @@ class Mix(NamedTuple):
         The one document of a source in which its target ends stays whole if at least half of it is taken.
         """
         starts = self.draws.where("2 * taken >= size").selectExpr(
-            "struct(doc_id) AS identity", "origin", "position", f"position DIV {self.block_words} AS block",
+            _IDENTITY, "origin", "position", f"position DIV {self.block_words} AS block",
         )
-        by_id = wrapped(docs).selectExpr("struct(doc_id) AS identity", "original").dropDuplicates(["identity"])
-        placed = starts.join(self.schedule, ["origin", "block"]).join(by_id, "identity")
+        originals = wrapped(docs, *_ORIGIN_AND_HASH).selectExpr(_IDENTITY, "original").dropDuplicates(["identity"])
+        placed = starts.join(self.schedule, ["origin", "block"]).join(originals, "identity")
         return placed.orderBy("slot", "position").select("original.*")
 
+    def _spans(self) -> DataFrame:
+        """The draws cut at the ends of blocks: the source's words from ``low`` to ``high``, and their ``slot``."""
+        words = self.block_words
+        blocks = f"explode(sequence(position DIV {words}, (position + taken - 1) DIV {words})) AS block"
+        spans = self.draws.selectExpr("*", blocks).select("*", *named(
+            low=f"greatest(position, block * {words})", high=f"least(position + taken, (block + 1) * {words})",
+        ))
+        return spans.join(self.schedule, ["origin", "block"])
+
 
 def plan_mix(
     docs: DataFrame,
@@ -91,9 +99,9 @@ def plan_mix(
     """
     if volume < 0 or max_epochs < 0 or block_words < 1:
         raise ValueError("volume and max_epochs cannot be negative, and a block needs at least one word")
-    sizes = materialize(texts_of(docs, "struct(CAST(source AS string) AS source) AS origin").select(
-        "doc_id", "origin", *named(size=f"bigint(regexp_count(text, {WORD}))", pile=_pile(f"{seed}, doc_id")),
-    ))
+    sizes = materialize(texts_of(docs, *_ORIGIN_AND_HASH).select("doc_id", "origin", "text_hash", *named(
+        size=f"bigint(regexp_count(text, {WORD}))", pile=_pile(f"{seed}, coalesce(doc_id, text_hash)"),
+    )))
     piles = sizes.groupBy("origin", "pile").agg(*named(pile_size="sum(size)"))
     sources = materialize(_with_quotas(_targets(sizes, weights, volume, max_epochs), block_words))
     piles = materialize(piles.join(sources.select("origin", "source_size", "target", "quota"), "origin"))
@@ -150,9 +158,10 @@ def _draws(sizes: DataFrame, piles: DataFrame, seed: int) -> DataFrame:
     earlier_piles = _sum_before("pile_size", f"xxhash64({seed}, epoch, pile), pile", "origin, epoch")
     epochs = epochs.select("*", *named(pile_position=f"epoch * source_size + {earlier_piles}"))
     uses = sizes.where("size > 0").join(epochs.where("pile_position < quota"), ["origin", "pile"])
-    earlier_docs = _sum_before("size", f"xxhash64({seed}, epoch, doc_id), doc_id, size", "origin, pile, epoch")
+    earlier_docs = _sum_before("size", f"xxhash64({seed}, epoch, doc_id), doc_id, text_hash", "origin, pile, epoch")
     uses = uses.select("*", *named(position=f"pile_position + {earlier_docs}")).where("position < quota")
-    return uses.selectExpr("doc_id", "origin", "epoch", "size", "position", "least(size, quota - position) AS taken")
+    taken = named(taken="least(size, quota - position)")
+    return uses.select("doc_id", "origin", "text_hash", "epoch", "size", "position", *taken)
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
