@@ -143,7 +143,10 @@ class Memo:
         if self._keys is None or self._keys.nbytes + self._values.nbytes > self._size:
             self._keys, self._values = distinct, self._compute(distinct)
             return self._values
-        places = pc.index_in(distinct, self._keys).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the strings asked for, which are far fewer than those remembered.
+        asked_at = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_at >= 0), np.full(len(distinct), -1)
+        places[asked_at[known]] = known
         is_new = places < 0
         new = distinct.filter(is_new)
         places[is_new] = len(self._keys) + np.arange(len(new))

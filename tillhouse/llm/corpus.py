@@ -13,6 +13,17 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python 4 MB at a time, unless it has chosen a size itself.
+
+    The JVM and the worker each hold a batch about twice, all outside the heap. Results do not depend on the size.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""

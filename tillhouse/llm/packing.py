@@ -126,7 +126,7 @@ def pack(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         next_id = TaskContext.get().partitionId() << 32
         documents = _tokenized(batches, Encoder(definition.value), end_id, row_ids=count(next_id))
-        for windows in batched(_filled_windows(documents, capacity, top_up, max_open), max((1 << 20) // capacity, 1)):
+        for windows in batched(_filled_windows(documents, capacity, top_up, max_open), max((1 << 18) // capacity, 1)):
             yield _sequences(windows, next_id, capacity, pad_id)
             next_id += len(windows)
 
@@ -143,7 +143,7 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, row_ids: Iterator[int]
 ) -> Iterator[Piece]:
-    for part in slices(batches, 4 << 20):
+    for part in slices(batches, 2 << 20):
         ids, offsets = encoder.encode(part["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         offsets = (offsets + np.arange(len(offsets))).tolist()

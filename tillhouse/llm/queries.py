@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import quality
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import prefer_small_batches, read_table
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.html_text import extract_main_text
 from tillhouse.llm.language_id import fit_language_model, identify_languages
@@ -99,6 +99,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents, and list the pieces with a checksum of the ids that the sequences hold for them."""
+    prefer_small_batches(docs.sparkSession)
     pieces = packed_pieces(pack(docs, read_tokenizer(TOKENIZER, tokenizer_dir), capacity=1024, end_id=0))
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id",
