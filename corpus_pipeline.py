@@ -8,7 +8,7 @@ empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import quality
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import prefer_small_batches, read_table
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_dedup import drop_near_duplicates
@@ -31,13 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id stay, and rows that repeat an id stay or go together.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by weight. A document comes up to twice, under its own id, and never without words.
 
-    A null source is a source of its own, and rows with the same id, or with none, count as copies of one of them.
+    A null source is a source of its own, and only rows with the same id, source and text count as copies.
     """
     return training_mix(docs).documents(docs)
 
