@@ -91,6 +91,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that the shuffles of their plan write."""
+    rows.collect()
+    steps, written = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            written += step.metrics().apply("shuffleRecordsWritten").value()
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps.extend(step.children().apply(index) for index in range(step.children().size()))
+    return written
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -7,11 +7,15 @@ share of each of its two shelves times the customer's taste for that shelf.
 Within a category the score falls with a product's place, and a product of an untouched category scores no more than
 those before it in the whole shop. So a customer's best products all lie at the front of their own shelves, no deeper
 than it takes to get past what they own. The result is exact, and no step pairs all customers with all products.
+
+A few places per shelf tell a score that enough new products reach to fill a customer's list. Products are scored as
+they are looked up, and those below that bar go no further.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.functions.times import instant
@@ -28,6 +32,9 @@ _SHOP_INTEREST = 10
 
 _PLACES_PER_BLOCK = 1000
 
+# Most buyers reach no deeper into a shelf. This decides which join serves a place, never a result.
+_FRONT_PLACES = 100
+
 # The shelf of the whole shop is the one without a category.
 _SHELVES = "explode(if(category IS NULL, array(category), array(category, NULL))) AS shelf"
 
@@ -51,40 +58,69 @@ def recommend_products(placed_orders: DataFrame, behaviour: DataFrame, cutoff: d
     products = materialize(products.where("buyers > 0").join(categories, "product_id", "left"))
 
     tastes, places = materialize(_tastes(interests, products)), materialize(_shelf_places(products))
-    offers = join_by_key(_reaches(tastes, count), places, ["shelf", "place"], "inner")
-    pair = ["customer_id", "product_id"]
-    candidates = offers.select(*pair).distinct().join(purchases, pair, "left_anti")
-    shelved = join_by_key(join_by_key(candidates, places, ["product_id"]), tastes, ["customer_id", "shelf"], "inner")
-    unowned = shelved.groupBy(*pair).agg(*named(score="sum(taste * share)"))
+    fronts = materialize(places.where(f"place <= {_FRONT_PLACES}"))
+    tastes = materialize(join_by_key(tastes, _bars(tastes, fronts, places, count), ["customer_id"]))
+    offers = _offers(_reaches(tastes, count), fronts, places).where("bar IS NULL OR score >= bar")
+
+    # A product may be offered from both of its shelves. Its category then gives the whole score, which is the higher.
+    pairs = stacked([offers, purchases.selectExpr("*", "true AS is_owned")]).groupBy("customer_id", "product_id")
+    unowned = pairs.agg(*named(score="max(score)", owned="count(is_owned)")).where("owned = 0")
     best = top_per_key(unowned, ["customer_id"], "score DESC, product_id", count)
     return best.select("customer_id", "position", "product_id", "score")
 
 
 def _shelf_places(products: DataFrame) -> DataFrame:
-    """Each product's ``place`` on its shelves by popularity, and its ``share`` of them."""
+    """Each product's ``place`` on its shelves by popularity, its ``share`` of them and its ``shop_share``."""
     shelved = products.selectExpr("product_id", "popularity", _SHELVES)
     totals = shelved.groupBy("shelf").agg(*named(shelf_popularity="sum(popularity)"))
     placed = Timelines.of(shelved, ["shelf"], ["-popularity", "product_id"]).numbered("place").rows
-    return join_by_key(placed, totals, ["shelf"]).selectExpr(
-        "shelf", "place", "product_id", "popularity / shelf_popularity AS share"
-    )
+    placed = placed.withColumn("shop_popularity", products.agg(F.sum("popularity")).scalar())
+    return join_by_key(placed, totals, ["shelf"]).select("shelf", "place", "product_id", *named(
+        share="popularity / shelf_popularity", shop_share="popularity / shop_popularity"
+    ))
 
 
 def _tastes(interests: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's ``taste`` for every shelf that they touched, and how many of its products they have ``owned``."""
     categories = products.select("product_id", "category")
     shelved = join_by_key(interests.drop("category"), categories, ["product_id"], "inner")
-    tastes = shelved.selectExpr("*", _SHELVES).groupBy("customer_id", "shelf").agg(*named(
+    # Views do not change the taste for the whole shop.
+    shelved = shelved.selectExpr("*", _SHELVES).where("shelf IS NOT NULL OR is_owned")
+    tastes = shelved.groupBy("customer_id", "shelf").agg(*named(
         taste=f"if(shelf IS NULL, {_SHOP_INTEREST}, sum(interest))", owned="count(is_owned)"
     ))
     return lookup_by_keys(tastes, interests.where("is_owned"), "customer_id")
 
 
+def _bars(tastes: DataFrame, fronts: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """A ``bar`` that ``count`` products new to a buyer reach: all on one shelf, or each in another category.
+
+    The first ``owned + n`` places of a shelf hold at least n new products, and none scores less than the last place.
+    """
+    deep = _offers(tastes.selectExpr("*", f"owned + {count} AS place"), fronts, places)
+    firsts = _offers(tastes.where("shelf IS NOT NULL").selectExpr("*", "owned + 1 AS place"), fronts, places)
+    wide = top_per_key(firsts, ["customer_id"], "score DESC, shelf", count).where(f"position = {count}")
+    return stacked([deep, wide]).groupBy("customer_id").agg(*named(bar="max(score)"))
+
+
 def _reaches(tastes: DataFrame, count: int) -> DataFrame:
     """The places on each shelf among which a buyer's best products must be."""
     # A reseller may own most of the catalog, so places are counted out in blocks and never form one huge array.
     blocks = tastes.selectExpr("*", f"explode(sequence(1L, owned + {count}, {_PLACES_PER_BLOCK})) AS first_place")
     return blocks.selectExpr(
-        "customer_id", "shelf",
+        *tastes.columns,
         f"explode(sequence(first_place, least(first_place + {_PLACES_PER_BLOCK - 1}, owned + {count}))) AS place",
     )
+
+
+def _offers(reaches: DataFrame, fronts: DataFrame, places: DataFrame) -> DataFrame:
+    """The product at each place that a buyer reaches, with its ``score`` from that shelf and the whole shop.
+
+    The ``fronts`` of the shelves do not grow with the catalog, so Spark can broadcast them long after ``places`` has
+    become too large for that, and only the rows that reach deeper are shuffled.
+    """
+    offers = stacked([
+        join_by_key(reaches.where(f"place <= {_FRONT_PLACES}"), fronts, ["shelf", "place"], "inner"),
+        join_by_key(reaches.where(f"place > {_FRONT_PLACES}"), places, ["shelf", "place"], "inner"),
+    ])
+    return offers.selectExpr("*", f"taste * share + if(shelf IS NULL, 0, {_SHOP_INTEREST} * shop_share) AS score")
