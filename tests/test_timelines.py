@@ -1,9 +1,11 @@
 """Sliced windows give what plain windows give, and keep every slice small."""
 
+import re
+
 import pytest
 
-from tests.helpers import assert_same, physical_plan, settings
-from tillhouse.operators.timelines import SLICE, SLICE_ROWS_SETTING, Timelines
+from tests.helpers import PLANS, assert_same, duck, physical_plan, settings, shuffled_rows, sql_of
+from tillhouse.operators.timelines import SLICE, SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Timelines
 
 ORDER = ["moment", "id"]
 
@@ -57,3 +59,36 @@ def test_the_number_of_slices_is_bounded(spark, rows, monkeypatch, partitions):
         timelines = Timelines.of(rows, [], ORDER, rows_per_slice=1)
     assert timelines.sliced.select(SLICE).distinct().count() <= 31
     assert timelines.numbered("n").rows.selectExpr("count(DISTINCT n) = max(n)").first()[0]
+
+
+@pytest.mark.parametrize("drop_repeats", [False, True])
+@pytest.mark.parametrize("most_cuts", [100, 50_000])
+def test_a_large_table_gets_more_tasks_and_no_further_shuffle(spark, monkeypatch, most_cuts, drop_repeats):
+    monkeypatch.setattr("tillhouse.operators.timelines.MAX_CUTS", most_cuts)
+    many = spark.range(30_000, numPartitions=3).selectExpr("id", "id % 6000 AS key")
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        numbered = Timelines.of(many, ["key"], ["id"], drop_repeats=drop_repeats, rows_per_slice=40).numbered("n").rows
+    assert physical_plan(numbered).count("Exchange hashpartitioning") == 1
+    tasks = numbered.selectExpr("spark_partition_id() AS task", "n = id DIV 6000 + 1 AS is_right")
+    sizes = tasks.groupBy("task", "is_right").count().collect()
+    assert all(size.is_right and size["count"] < 2000 for size in sizes)
+    assert sum(size["count"] for size in sizes) == 30_000
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(200, 1), (9000, 2)])
+def test_copies_in_a_large_table_leave_its_other_rows_in_the_same_tasks(spark, rows, copies, shuffles):
+    stormy = rows.union(rows.where("id < 100")).union(spark.range(copies).selectExpr("-1L", "NULL", "NULL", "5L"))
+    with settings(spark, {SLICE_ROWS_SETTING: "40", TASK_ROWS_SETTING: "700", "spark.sql.shuffle.partitions": "4"}):
+        numbered = Timelines.of(stormy, ["key"], ORDER, drop_repeats=True).numbered("n").rows
+    assert physical_plan(numbered).count("Exchange hashpartitioning") == shuffles
+    assert 6000 < shuffled_rows(numbered) < 6500
+    expected = stormy.distinct().selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY moment, id) AS n")
+    assert_same(numbered, expected)
+
+
+def test_visits_are_cut_in_as_many_tasks_as_their_events_need(spark, odd_rows, odd_data):
+    with settings(spark, {SLICE_ROWS_SETTING: "4", TASK_ROWS_SETTING: str(len(odd_rows["behaviour_events"]) // 30)}):
+        visits = PLANS["shopping_visits"](spark, odd_data)
+    (tasks,) = re.findall(r"hashpartitioning\(customer_id#\d+, _slice#\d+, (\d+)\)", physical_plan(visits))
+    assert 20 < int(tasks) < 40
+    assert_same(visits, duck(odd_data, sql_of("shopping_visits")))
