@@ -120,7 +120,7 @@ def _trailing_hour_counts(events: DataFrame, ids: list[str], by: list[str], hori
     hour, step = 3600, 900
     just_before = events.withColumn("event_time", F.expr(shifted("event_time", -timedelta(microseconds=1))))
     length, slide = hour + (_HOURS_PER_STATE_ROW - 1) * step, _HOURS_PER_STATE_ROW * step
-    in_runs = drop_repeats(just_before, ids, "event_time", horizon).select("*", *named(
+    in_runs = drop_repeats(just_before, ids, "event_time", horizon, thin_locally=True).select("*", *named(
         run=f"window(event_time, '{length} seconds', '{slide} seconds')"
     ))
     elapsed = "unix_seconds(event_time) - unix_seconds(run.start)"
