@@ -1,5 +1,7 @@
 """What the live monitors shuffle and keep, and how they count copies and incomplete rows."""
 
+from datetime import UTC, datetime, timedelta
+
 from tests.helpers import PLANS, assert_same, deliver, minute
 from tillhouse.sources.readers import stream_raw
 from tillhouse.streaming import monitors
@@ -25,6 +27,11 @@ def assert_thinned_and_shuffled_once(query):
     assert [state.customMetrics["numDroppedDuplicateRows"] for state in repeats] == [0]
 
 
+def stored_keys(spark, folder):
+    """The keys by which a monitor shuffles and keeps its subtotals."""
+    return spark.read.load(f"{folder}/checkpoint", "statestore").select("key.*")
+
+
 def test_a_storm_of_views_is_thinned_before_its_only_shuffle(spark, tmp_path):
     views = [view for number in range(STORM) for view in (event(number, 1, "pan"), event(-1, 1, "pot"))]
     deliver(tmp_path, "behaviour_events", views)
@@ -48,3 +55,22 @@ def test_views_are_copies_only_if_they_agree_in_id_and_time(harsh_spark, tmp_pat
     assert_same(ranking, in_the_first_hours(
         (1, "pan", "Pan", 3), (2, None, None, 2), (3, "", "", 1), (4, "pan", None, 1)
     ))
+
+
+def test_counts_are_kept_by_one_time_and_a_horizon_lets_them_go(spark, tmp_path):
+    deliver(tmp_path, "behaviour_events", [event(1, 61, "old"), event(2, 6061, "new")])
+    events = stream_raw(spark, str(tmp_path), "behaviour_events")
+    run_to_end(monitors.start_top_viewed(events, f"{tmp_path}/out", interval=None, horizon="1 day"))
+    keys = stored_keys(spark, f"{tmp_path}/out")
+    assert keys.dtypes == [("run", "timestamp"), ("product_id", "string"), ("product_name", "string")]
+    assert [key.product_id for key in keys.collect()] == ["new"]
+    assert monitors.read_monitor(spark, f"{tmp_path}/out").count() == 8
+
+
+def test_an_hour_holds_its_end_but_not_its_start_also_before_1970(spark, tmp_path):
+    quarter, tick = timedelta(minutes=15), timedelta(microseconds=1)
+    ends = [datetime(1970, 1, 1, tzinfo=UTC) + number * quarter for number in range(-12, 16)]
+    times = [end + ticks * tick for end in ends[:-4] for ticks in (-1, 0, 1)]
+    deliver(tmp_path, "behaviour_events", [event(1, 0) | {"event_time": time} for time in times])
+    counts = PLANS["top_viewed_products_stream"](spark, str(tmp_path)).select("window_end", "view_count")
+    assert_same(counts, [(end, sum(end - 4 * quarter < time <= end for time in times)) for end in ends])

@@ -115,17 +115,19 @@ def _trailing_hour_counts(events: DataFrame, ids: list[str], by: list[str], hori
     """Count distinct events per ``window_end``. A trailing hour includes its end, unlike Spark's windows.
 
     Every event lies in four hours. One row of state counts a run of consecutive hours, so that an event touches one
-    row or two instead of four.
+    row or two instead of four. A run is named by its last instant, which is narrower than Spark's window and, unlike
+    that window's start, keeps the watermark by which a horizon lets state go.
     """
     hour, step = 3600, 900
     just_before = events.withColumn("event_time", F.expr(shifted("event_time", -timedelta(microseconds=1))))
     length, slide = hour + (_HOURS_PER_STATE_ROW - 1) * step, _HOURS_PER_STATE_ROW * step
     in_runs = drop_repeats(just_before, ids, "event_time", horizon, thin_locally=True).select("*", *named(
         run=f"window(event_time, '{length} seconds', '{slide} seconds')"
-    ))
-    elapsed = "unix_seconds(event_time) - unix_seconds(run.start)"
+    )).withColumn("run", F.window_time("run"))
+    run_start = f"(unix_seconds(run) + 1 - {length})"
+    elapsed = f"unix_seconds(event_time) - {run_start}"
     counters = (f"count_if({elapsed} BETWEEN {start} AND {start + hour - 1})" for start in range(0, slide, step))
     runs = in_runs.groupBy("run", *by).agg(*named(counts=f"array({', '.join(counters)})"))
     return runs.selectExpr("run", *by, "posexplode(counts) AS (place, count)").where("count > 0").selectExpr(
-        f"timestamp_seconds(unix_seconds(run.start) + {hour} + {step} * place) AS window_end", *by, "count"
+        f"timestamp_seconds({run_start} + {hour} + {step} * place) AS window_end", *by, "count"
     )
