@@ -1,8 +1,9 @@
 """What the live monitors shuffle and keep, and how they count copies and incomplete rows."""
 
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
-from tests.helpers import PLANS, assert_same, deliver, minute
+from tests.helpers import PLANS, assert_same, deliver, minute, settings
 from tillhouse.sources.readers import stream_raw
 from tillhouse.streaming import monitors
 from tillhouse.streaming.runtime import run_to_end
@@ -15,6 +16,12 @@ def event(number, at, product=None, name=None, kind="View"):
     return {"event_id": number, "event_time": time, "event_type": kind, "product_id": product, "product_name": name}
 
 
+def order(order_id, at, customer=None, amount=None, items=None):
+    time = None if at is None else minute(at)
+    lines = items and [item and dict(zip(("product_id", "unit_price", "quantity"), item)) for item in items]
+    return {"order_id": order_id, "created_at": time, "customer_id": customer, "total_amount": amount, "items": lines}
+
+
 def in_the_first_hours(*rows):
     """The rows in each of the four trailing hours that hold the day's first quarter of an hour."""
     return [(minute(end), *row) for end in (15, 30, 45, 60) for row in rows]
@@ -74,3 +81,35 @@ def test_an_hour_holds_its_end_but_not_its_start_also_before_1970(spark, tmp_pat
     deliver(tmp_path, "behaviour_events", [event(1, 0) | {"event_time": time} for time in times])
     counts = PLANS["top_viewed_products_stream"](spark, str(tmp_path)).select("window_end", "view_count")
     assert_same(counts, [(end, sum(end - 4 * quarter < time <= end for time in times)) for end in ends])
+
+
+def test_a_storm_of_orders_is_thinned_before_its_only_shuffle(spark, tmp_path):
+    deliver(tmp_path, "placed_orders", [
+        order(order_id, 1, "ann", 6, [("pan", 2, 3)]) for number in range(STORM) for order_id in (str(number), "again")
+    ])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        placed = stream_raw(spark, str(tmp_path), "placed_orders")
+        query = monitors.start_running_metrics(placed, f"{tmp_path}/out", interval=None)
+        run_to_end(query)
+        assert "product_name" not in query._jsq.explainInternal(False)
+    assert_thinned_and_shuffled_once(query)
+    assert_same(monitors.read_monitor(spark, f"{tmp_path}/out"), [
+        (*key, STORM + 1, 6 * (STORM + 1)) for key in (("day", "2026-03-02"), ("customer", "ann"), ("product", "pan"))
+    ])
+
+
+def test_incomplete_and_repeated_orders_add_to_the_totals_once(harsh_spark, tmp_path):
+    huge = Decimal("9999999999999999.99")
+    placed = [
+        order("a", 1, "ann", 10, [("pan", 2, 1), None, ("pan", 3, 2), (None, 1, 1), ("pot", None, 1), ("pot", 1, 0)]),
+        order("a", 1, "other", 99, [("other", 1, 1)]), order("a", 2, "ann", -4, []), order("b", None, "", 7),
+        order(None, 3, None, huge, [("", huge, 2)]), order("", 3, "bob"),
+    ]
+    for rows in ([], placed * 3, placed[::-1], []):
+        deliver(tmp_path, "placed_orders", rows)
+        totals = PLANS["running_metrics_stream"](harsh_spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same(totals, [
+        ("day", "2026-03-02", 4, huge + 6),
+        ("customer", "ann", 2, 6), ("customer", "", 1, 7), ("customer", "bob", 1, None),
+        ("product", "pan", 1, 8), ("product", "", 1, 2 * huge),
+    ])

running_metrics_stream: shuffle each order once

Symptom: The stream shuffled 51 MB for 11 MB of input, and kept every order id in two state stores.
Evidence: Whole orders with their items went through a salted and then an exact de-duplication, at 21 MB of shuffle each. The totals themselves need 10 MB.
Fix: The reading tasks thin out copies, as in the other monitors, and only the exact de-duplication remains. Spark refuses this monitor's older checkpoints, so start it on a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 514 -> 362 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 710 -> 656 s, shuffle 3.38 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 450 -> 370 s, shuffle 0.57 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -100,7 +100,8 @@ def start_running_metrics(
 ) -> StreamingQuery:
     """Keep orders and revenue per day, customer and product current, in a table of ``buckets`` partitions by key."""
     placed = placed_orders.select("order_id", "created_at", "customer_id", "total_amount", "items")
-    shares = orders.revenue_shares(drop_repeats(orders.without_item_names(placed), ["order_id"], "created_at", horizon))
+    unique = drop_repeats(orders.without_item_names(placed), ["order_id"], "created_at", horizon, thin_locally=True)
+    shares = orders.revenue_shares(unique)
     keys = ["dimension", "dimension_value"]
     totals = shares.groupBy(*keys).agg(*named(order_count="sum(orders)", revenue=total("revenue")))
     figures = _figures(placed_orders.sparkSession, folder, by_bucket(*keys, buckets=buckets))
