@@ -113,3 +113,28 @@ def test_incomplete_and_repeated_orders_add_to_the_totals_once(harsh_spark, tmp_
         ("customer", "ann", 2, 6), ("customer", "", 1, 7), ("customer", "bob", 1, None),
         ("product", "pan", 1, 8), ("product", "", 1, 2 * huge),
     ])
+
+
+def test_the_funnel_shuffles_each_event_once_and_without_the_name_of_its_stage(spark, tmp_path):
+    deliver(tmp_path, "behaviour_events", [event(1, 1), event(2, 2), event(3, 3, kind="AddToCart")] * STORM)
+    deliver(tmp_path, "placed_orders", [order("a", 4)] * STORM)
+    streams = [stream_raw(spark, str(tmp_path), table) for table in ("behaviour_events", "placed_orders")]
+    query = monitors.start_funnel(*streams, f"{tmp_path}/out", interval=None)
+    run_to_end(query)
+    assert_thinned_and_shuffled_once(query)
+    assert stored_keys(spark, f"{tmp_path}/out").dtypes == [("run", "timestamp"), ("stage_order", "int")]
+    funnel = monitors.read_monitor(spark, f"{tmp_path}/out")
+    assert_same(funnel, in_the_first_hours(("View", 1, 2), ("AddToCart", 2, 1), ("Purchase", 3, 1)))
+
+
+def test_incomplete_and_repeated_rows_enter_the_funnel_once(harsh_spark, tmp_path):
+    events = [
+        event(1, 1), event(1, 1, kind="AddToCart"), event(1, 2, kind="AddToCart"), event(None, 3), event(2, None),
+        *(event(3, 4, kind=kind) for kind in (None, "", "view", "Purchase")),
+    ]
+    placed = [order("1", 1), order("1", 2), order("", 5), order(None, 5), order("undated", None)]
+    for event_rows, order_rows in (([], []), (events * 3, []), ([], placed * 3), (events[::-1], placed[::-1])):
+        deliver(tmp_path, "behaviour_events", event_rows)
+        deliver(tmp_path, "placed_orders", order_rows)
+        funnel = PLANS["conversion_funnel_stream"](harsh_spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same(funnel, in_the_first_hours(("View", 1, 2), ("AddToCart", 2, 1), ("Purchase", 3, 4)))

conversion_funnel_stream: shuffle a stage's number, not its name

Symptom: The stream shuffled 55 MB for 62 MB of input, of which it reads few columns. Thinning copies where they are read and the narrower time key had brought that to 27.5 MB.
Evidence: 25 MB of the rest is the one shuffle that exact de-duplication needs, and each of its 1,476,237 rows carried the name of its stage as text.
Fix: Events are de-duplicated and counted with stage_order, and the counts get the name afterwards. The stored key changes, so start the monitor on a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 828 -> 466 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2006 -> 1209 s, shuffle 3.38 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 709 -> 492 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import named, quoted
 from tillhouse.functions.money import total
 from tillhouse.functions.times import as_utc, instant, shifted
 from tillhouse.operators import behaviour, monitoring, orders
@@ -83,8 +83,11 @@ def start_funnel(
 ) -> StreamingQuery:
     """Keep the events per funnel stage current for the hour that ends at each quarter hour."""
     staged = behaviour.funnel_events(events, placed_orders)
-    funnel = _trailing_hour_counts(staged, ["event_id", "order_id"], ["stage"], horizon).select(
-        "window_end", "stage", *named(stage_order=behaviour.STAGE_ORDER, event_count="count")
+    # Events are shuffled with their stage's number, which is narrower than its name.
+    numbered = staged.select(*named(stage_order=behaviour.STAGE_ORDER), "event_time", "event_id", "order_id")
+    stage = f"elt(stage_order, {', '.join(map(quoted, behaviour.FUNNEL_STAGES))})"
+    funnel = _trailing_hour_counts(numbered, ["event_id", "order_id"], ["stage_order"], horizon).selectExpr(
+        "window_end", f"{stage} AS stage", "stage_order", "count AS event_count"
     )
     figures = _figures(events.sparkSession, folder, by_period("window_end"))
     return start_upserts(funnel, ["window_end", "stage"], figures, folder, interval)
